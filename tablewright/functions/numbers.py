@@ -11,6 +11,11 @@ PLAIN_INTEGER = r"\A-?[0-9]+\z"
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
+def sql_double(value: float | None) -> str:
+    """A fitted number as SQL text that reads back exactly. Wide formulas are built far faster as text."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def finite(col: ColumnLike) -> Column:
     """Null for NaN and the infinities. Spark sorts NaN above infinity, so one comparison covers all three."""
     return F.when(F.abs(col) < float("inf"), as_column(col))

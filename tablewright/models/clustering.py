@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import quoted
+from tablewright.functions.numbers import sql_double
 from tablewright.models.training_rows import feature_array, weighted_examples
 from tablewright.runtime import local_table, map_concurrently
 from tablewright.sources.sinks import write_table
@@ -37,7 +38,8 @@ def fit_centres(
 
 
 def _squared_distances(cols: Sequence[str], centres: Centres) -> Column:
-    distances = [" + ".join(f"pow({quoted(c)} - {x!r}D, 2)" for c, x in zip(cols, centre)) for centre in centres]
+    offsets = [[f"({quoted(col)} - {sql_double(x)})" for col, x in zip(cols, centre)] for centre in centres]
+    distances = [" + ".join(f"{offset} * {offset}" for offset in centre) for centre in offsets]
     return F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
 
 

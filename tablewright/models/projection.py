@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import quoted
+from tablewright.functions.numbers import sql_double
 from tablewright.operators.correlation import collect_moments
 from tablewright.runtime import local_table
 from tablewright.sources.sinks import write_table
@@ -34,7 +35,7 @@ class Projection:
         scores = {}
         for number, direction in enumerate(self.directions[:k], start=1):
             terms = [
-                f"({quoted(feature)} - {mean!r}D) * {loading / deviation!r}D"
+                f"({quoted(feature)} - {sql_double(mean)}) * {sql_double(loading / deviation)}"
                 for feature, mean, deviation, loading in zip(self.features, self.means, self.deviations, direction)
                 if deviation > 0
             ]
@@ -44,7 +45,8 @@ class Projection:
     def loadings(self, spark: SparkSession) -> DataFrame:
         """One row per component and feature, with the share of variance `explained` and its running sum."""
         total = sum(self.variances)
-        shares = [(v / total, c / total) if total else (None, None) for v, c in zip(self.variances, np.cumsum(self.variances))]
+        parts = zip(self.variances, np.cumsum(self.variances))
+        shares = [(own / total, so_far / total) if total else (None, None) for own, so_far in parts]
         rows = [
             (number, feature, loading, *share)
             for number, (direction, share) in enumerate(zip(self.directions, shares), start=1)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import ColumnLike, as_column, quoted
+from tablewright.functions.logic import quoted
+from tablewright.functions.numbers import sql_double
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles
 from tablewright.operators.reshape import melt
 from tablewright.runtime import local_table
@@ -23,13 +24,13 @@ class Scale:
     centre: float | None = None
     divisor: float | None = None
 
-    def apply(self, value: ColumnLike) -> Column:
-        """Scale a value. Nothing is clipped."""
-        return (as_column(value) - F.lit(self.centre).cast("double")) / self.divisor
+    def apply(self, col: str) -> Column:
+        """Scale a column. Nothing is clipped."""
+        return F.expr(f"({quoted(col)} - {sql_double(self.centre)}) / {sql_double(self.divisor)}")
 
-    def undo(self, scaled: ColumnLike) -> Column:
-        """The value in its original units."""
-        return as_column(scaled) * self.divisor + self.centre
+    def undo(self, col: str) -> Column:
+        """A scaled column in its original units."""
+        return F.expr(f"{quoted(col)} * {sql_double(self.divisor)} + {sql_double(self.centre)}")
 
 
 Scaler = dict[str, Scale]

@@ -17,21 +17,22 @@ FENCE_WIDTH = 1.5
 def summary_stats(
     df: DataFrame, col: str, by: Sequence[str] = (), levels: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Describe the non-null values of each group that has any.
+    """Describe a numeric column per group; undefined statistics are null. `df` is read twice.
 
-    Gives `n_values`, `min`, `max`, `mean`, the sample `variance` and `std`, the exact quantiles named in
-    `levels` (by default the `median`), and `n_distinct`. `df` is read twice.
+    Gives `n_null`, and of the other values `n_values`, `n_distinct`, `min`, `max`, `mean`, the sample
+    `variance` and `std`, and the exact quantiles named in `levels`, by default the `median`.
     """
-    present = df.where(F.col(col).isNotNull())
-    moments = present.groupBy(*by).agg(
-        F.count("*").alias("n_values"),
+    moments = df.groupBy(*by).agg(
+        F.count_if(F.col(col).isNull()).alias("n_null"),
+        F.count(col).alias("n_values"),
         F.min(col).alias("min"),
         F.max(col).alias("max"),
         F.avg(col).alias("mean"),
         F.var_samp(col).alias("variance"),
     )
-    quantiles = exact_quantiles(present, col, levels or {"median": 0.5}, by, n_distinct=F.count("*"))
-    return attach(moments.withColumn("std", F.sqrt("variance")), quantiles, by)
+    quantiles = exact_quantiles(df, col, levels or {"median": 0.5}, by, n_distinct=F.count("*"))
+    described = attach(moments, quantiles, by, "left")
+    return described.withColumns({"std": F.sqrt("variance"), "n_distinct": F.zeroifnull("n_distinct")})
 
 
 def null_profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), name: str = "field") -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -32,6 +32,15 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = False)
     return df.withColumns({c: F.col(quoted(c)).cast(to) for c, to in types.items()})
 
 
+def with_computed(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row, such as a parsed document.
+
+    After `withColumn`, the optimizer copies the expression into every filter that uses it. It cannot copy
+    it out of a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(costly)))
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Append tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda done, df: done.unionByName(df, allowMissingColumns=True), dfs)
