@@ -43,15 +43,16 @@ def period_start(ts: ColumnLike, freq: str) -> Column:
     return day if freq == "D" else F.trunc(day, "month")
 
 
+def add_periods(date: ColumnLike, periods: Column | int, freq: str) -> Column:
+    """The date so many days (`D`) or months (`M`) later."""
+    return F.date_add(date, periods) if freq == "D" else F.add_months(date, periods)
+
+
 def periods_between(first: Column, last: Column, freq: str = "D") -> Column:
     """The first days of all periods from that of `first` to that of `last`; null when `last` is earlier."""
     first, last = period_start(first, freq), period_start(last, freq)
-    if freq == "D":
-        days = F.transform(F.sequence(F.lit(0), F.datediff(last, first)), lambda n: F.date_add(first, n))
-    else:
-        months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-        days = F.transform(F.sequence(F.lit(0), months), lambda n: F.add_months(first, n))
-    return F.when(first <= last, days)
+    steps = F.datediff(last, first) if freq == "D" else (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.when(first <= last, F.transform(F.sequence(F.lit(0), steps), lambda n: add_periods(first, n, freq)))
 
 
 def minute_of_day(ts: ColumnLike) -> Column:

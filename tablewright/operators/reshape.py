@@ -75,3 +75,8 @@ def split_by_entity(
         for entity, sources in entities.items()
     ]
     return df.select(*shared, F.inline(F.array(*rows)))
+
+
+def pad_categories(df: DataFrame, keys: Sequence[str], col: str, categories: Sequence) -> DataFrame:
+    """Append, for each distinct key, a row per category that is otherwise null, so that charts list it."""
+    return union_all(df, df.select(*keys).distinct().withColumn(col, F.explode(F.lit(list(categories)))))

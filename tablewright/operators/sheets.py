@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import any_of
-from tablewright.operators.joins import with_group_aggregates
+from tablewright.operators.joins import attach, with_group_aggregates
 from tablewright.operators.series import forward_fill, split_long_series
 
 FILE = "file_path"
@@ -66,3 +66,8 @@ def drop_subtotals(
     label = F.col(col)
     marks = [*map(label.startswith, prefixes), *map(label.endswith, suffixes), *map(label.contains, fragments)]
     return df.where(label.isNotNull() & ~any_of(marks))
+
+
+def sheet_grid(sheet: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Every place where a listed row and column of a file meet, with the labels of both and its `cell`, if any."""
+    return attach(rows, columns, [FILE]).join(sheet, [FILE, "row_no", "col_no"], "left")

@@ -69,9 +69,8 @@ def write_date_partitions(df: DataFrame, path: str, date: Column | str, grain: s
     _writer(with_date_parts(df, date, grain), DATE_PARTS[grain]).parquet(path)
 
 
-def full_refresh(rows: DataFrame, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Reload a dimension table. The rows are checked and computed first, so a bad load leaves it as it was."""
-    require_columns(rows, required)
+def full_refresh(rows: DataFrame, path: str) -> DataFrame:
+    """Reload a dimension table. The rows are computed first, so a load that fails on them leaves it as it was."""
     return write_table(materialize(rows), path)
 
 
