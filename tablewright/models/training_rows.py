@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import quoted
+from tablewright.runtime import shuffle_tasks
 
 ROWS_PER_TASK = 10_000
 
@@ -23,7 +24,7 @@ def tasks_for(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> i
 
     An iterative fit pays for every task in every step, so a small table is not spread over the whole cluster.
     """
-    return min(math.ceil(rows / rows_per_task), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(math.ceil(rows / rows_per_task), shuffle_tasks(df.sparkSession))
 
 
 @contextmanager

@@ -4,7 +4,7 @@ One SQL aggregate per pair would mean thousands of expressions, beyond what Spar
 each Arrow batch is reduced to a few matrix products, and Spark merges the partial moments per pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import holds, quoted
+from tablewright.functions.logic import ColumnLike, as_column, holds, quoted
 from tablewright.operators.joins import attach
 
 MAX_COLUMNS = 1_000
@@ -92,10 +92,17 @@ def pearson_of_moments() -> Column:
     return F.when(F.col("varies"), F.when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Pearson's `r` and `n_rows` for every `field_a` that sorts before a `field_b`, on pairwise complete rows."""
-    cols = sorted(cols)
-    names = F.lit(cols)
+def correlation_matrix(
+    df: DataFrame, fields: Sequence[str] | Mapping[str, ColumnLike], weight: str | None = None
+) -> DataFrame:
+    """Pearson's `r` and `n_rows` for every `field_a` that sorts before a `field_b`, on pairwise complete rows.
+
+    `fields` are column names, or named expressions; those names need not be valid column names.
+    """
+    sources = fields if isinstance(fields, Mapping) else {name: quoted(name) for name in fields}
+    cols = [f"_field_{number}" for number in range(len(sources))]
+    df = df.withColumns({col: as_column(sources[name]) for col, name in zip(cols, sorted(sources))})
+    names = F.lit(sorted(sources))
     pairs = df.sparkSession.range(0, len(cols) - 1, numPartitions=1).select(
         F.col("id").cast("int").alias("a"), F.explode(F.expr(f"sequence(int(id) + 1, {len(cols) - 1})")).alias("b")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import ColumnLike, as_column, flag, named, quoted
 from tablewright.operators.joins import attach
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, shuffle_tasks
 
 SHORT_SERIES_SETTING = "spark.tablewright.shortSeriesRows"
 SHORT_SERIES_ROWS = 50_000
@@ -64,7 +64,7 @@ def split_long_series(
     lengths = (df if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
     longest, total = lengths.agg(F.max("_rows"), F.sum("_rows")).first()
     short = int(spark.conf.get(SHORT_SERIES_SETTING, str(SHORT_SERIES_ROWS)))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spark)
     if not longest or longest <= max(short, total / tasks):
         return df, Series(keys, order)
     spans = SPANS_PER_TASK * min(tasks, math.ceil(total / short))
