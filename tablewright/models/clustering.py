@@ -14,6 +14,8 @@ from tablewright.sources.sinks import write_table
 
 Centres = list[list[float]]
 
+POINTS_PER_TASK = 100_000
+
 _SCHEMA = "cluster int, centre array<double>"
 
 
@@ -24,7 +26,7 @@ def fit_centres(
 
     A fit ends when no centre moves by more than `tolerance`.
     """
-    with weighted_examples(df, feature_array(cols)) as points:
+    with weighted_examples(df, feature_array(cols), rows_per_task=POINTS_PER_TASK) as points:
         if points is None:
             return {}
 

@@ -28,7 +28,9 @@ def tasks_for(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> i
 
 
 @contextmanager
-def weighted_examples(df: DataFrame, features: Column, label: Column | None = None) -> Iterator[DataFrame | None]:
+def weighted_examples(
+    df: DataFrame, features: Column, label: Column | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> Iterator[DataFrame | None]:
     """Yield the distinct `features` (a vector) and `label` with their row count as `weight`; None for no rows.
 
     Equal rows are merged before the shuffle, so a mass of copies costs nothing. The rest are placed and
@@ -37,11 +39,11 @@ def weighted_examples(df: DataFrame, features: Column, label: Column | None = No
     columns = [features.alias("features")] + ([] if label is None else [label.cast("double").alias("label")])
     distinct = df.groupBy(*columns).agg(F.count("*").cast("double").alias("weight")).persist()
     try:
-        tasks = tasks_for(df, distinct.count())
+        tasks = tasks_for(df, distinct.count(), rows_per_task)
         if tasks == 0:
             yield None
         else:
-            placed = distinct.repartition(tasks, *distinct.columns).sortWithinPartitions(*distinct.columns)
+            placed = distinct.repartition(tasks, *distinct.columns).sortWithinPartitions(F.xxhash64(*distinct.columns))
             yield placed.withColumn("features", array_to_vector(F.col("features")))
     finally:
         distinct.unpersist()

@@ -14,7 +14,7 @@ from tablewright.functions.logic import label_by_priority, named, quoted
 
 
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each row the columns of its group, from a table with one row per key. Null is a key like any other.
+    """Give each row the columns of its group, from a table keyed by group. Null is a key like any other.
 
     A plain join would reuse the partitioning of the aggregate that made `groups`, and adaptive execution
     cannot split a hot key in such a join. The null-safe comparison has shuffles of its own, which it can
@@ -63,13 +63,13 @@ def filter_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataF
 def inner_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_left", "_right")
 ) -> DataFrame:
-    """An inner join in which other columns that both sides have are told apart by a suffix."""
+    """An inner join in which a null matches nothing. Other columns that both sides have get a suffix."""
     clashes = set(left.columns) & set(right.columns) - set(keys)
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in clashes})
         for side, suffix in zip((left, right), suffixes)
     )
-    return left.join(right, list(keys))
+    return attach(left.dropna(subset=list(keys)), right, keys)
 
 
 def enrich(fact: DataFrame, *dimensions: tuple[DataFrame, Mapping[str, str]]) -> DataFrame:

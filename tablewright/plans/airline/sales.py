@@ -1,13 +1,14 @@
 """A ticket in the setting it was sold in: the booking snapshot of that day, and the flight."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import minute_of_day
 from tablewright.models.encoding import flag_name, one_hot
-from tablewright.operators.joins import attach
+from tablewright.operators.calendars import resample
+from tablewright.operators.joins import attach, distinct_keys, inner_join, natural_right_join
 from tablewright.plans.airline.seats import remain_days, seat_curves
-from tablewright.plans.airline.staging import DEPARTURE, SNAPSHOT
+from tablewright.plans.airline.staging import DEPARTURE, SNAPSHOT, load_staged
 
 # Odd flight numbers leave from the hub, even ones from the island.
 HUB, ISLAND = "HUB", "ISL"
@@ -25,12 +26,13 @@ def direction() -> Column:
 
 def join_bookings(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each ticket with every snapshot of its fare class on the day it was issued."""
-    return tickets.join(bookings.select(*FARE_CLASS_SNAPSHOT, "sold_seats", "available_seats"), FARE_CLASS_SNAPSHOT)
+    snapshots = bookings.select(*FARE_CLASS_SNAPSHOT, "sold_seats", "available_seats")
+    return inner_join(tickets, snapshots, FARE_CLASS_SNAPSHOT)
 
 
 def join_flights(rows: DataFrame, flights: DataFrame) -> DataFrame:
     """Each row with the capacity and departure time of every listing of its flight."""
-    return rows.join(flights.select(*DEPARTURE, "cabin_authorised_cap", "leg_departure_date_time"), DEPARTURE)
+    return inner_join(rows, flights.select(*DEPARTURE, "cabin_authorised_cap", "leg_departure_date_time"), DEPARTURE)
 
 
 def with_sale_features(rows: DataFrame) -> DataFrame:
@@ -58,3 +60,25 @@ def describe_sales(tickets: DataFrame, bookings: DataFrame, flights: DataFrame)
     """Join distinct economy tickets, bookings and flights, and add the cabin's load and the sale features."""
     loads = seat_curves(bookings).select(*SNAPSHOT, "total_sold_seats", "before_ss")
     return with_sale_features(attach(join_flights(join_bookings(tickets, bookings), flights), loads, SNAPSHOT))
+
+
+def unmatched_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure month, the distinct economy tickets, and how many lack a booking snapshot or a flight.
+
+    Those are the tickets that the fare tables lose in their joins.
+    """
+    coupons, bookings, flights = load_staged(spark, data_dir)
+    tickets = coupons.distinct()
+    for name, known in (("booking", distinct_keys(bookings, FARE_CLASS_SNAPSHOT)), ("flight", distinct_keys(flights, DEPARTURE))):
+        tickets = natural_right_join(known.withColumn(name, F.lit(True)), tickets)
+    return resample(
+        tickets,
+        [],
+        "flight_departure_date",
+        "M",
+        period="month_start",
+        tickets=F.count("*"),
+        without_booking=F.count_if(F.isnull("booking")),
+        without_flight=F.count_if(F.isnull("flight")),
+        lost=F.count_if(F.isnull("booking") | F.isnull("flight")),
+    )

@@ -12,7 +12,7 @@ from tablewright.models.forests import Forest, ForestSettings, fit_forest
 from tablewright.models.projection import Projection, fit_projection
 from tablewright.models.regression_metrics import regression_metrics
 from tablewright.operators.reshape import union_all
-from tablewright.operators.splits import TEST, TRAIN, split_where
+from tablewright.operators.splits import TEST, TRAIN, split_by_group, split_random, split_where
 from tablewright.plans.airline.fares import TICKET, load_analysis_table
 from tablewright.plans.airline.features import (
     ALL_FEATURES,
@@ -72,6 +72,19 @@ def fare_segment_experiments(
     return results
 
 
+def fare_flight_holdout(spark: SparkSession, data_dir: str, held_out_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """How well a fare forest prices flights that it has never seen: its errors per origin and `split`.
+
+    Whole flight numbers are held out, so no ticket of a test flight is among the training rows.
+    """
+    rows = materialize(load_candidates(spark, data_dir).select("flight_number", "startseg", TARGET, *ALL_FEATURES))
+    held_out = split_random(rows.select("flight_number").distinct(), 1 - held_out_share, seed).where(TEST)
+    rows = split_by_group(rows, ["flight_number"], held_out)
+    forest = fit_forest(rows.where(TRAIN), ALL_FEATURES, TARGET, ForestSettings(seed=seed))
+    errors = regression_metrics(forest.predict(rows, "predicted"), TARGET, "predicted", ["startseg", "split"])
+    return errors.select("startseg", "split", "n_rows", "rmse", "mae", "r2")
+
+
 def fare_principal_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The principal components of the standardised core features. Saves them and each ticket's first two scores."""
     out = output_folder(spark, out_dir)

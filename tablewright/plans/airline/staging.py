@@ -2,14 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from tablewright.functions.dates import parse_dates
+from tablewright.functions.logic import any_of
 from tablewright.functions.numbers import finite
 from tablewright.functions.text import empty_to_null
-from tablewright.operators.reshape import select_columns, union_all
+from tablewright.operators.reshape import select_columns, union_all, with_computed
 from tablewright.runtime import concurrently, map_concurrently, materialize, output_folder
 from tablewright.sources.files import path_columns, read_matching, read_trailing_partitions
 from tablewright.sources.sinks import DATE_PARTS, read_stored, with_date_parts, write_csv, write_date_partitions
@@ -33,6 +34,7 @@ STAGED_COUPON = (
     "ticketno string, flight_number bigint, flight_departure_date date, capture_date date, airline_code string, "
     "fare_class string, cabin_code string, startseg string, fare double, discountcode string"
 )
+_COUPON_DATES = ["flightdate", "issuedate"]
 _SOURCE_MONTH = r"/(?:year=)?([0-9]{4})/(?:month=)?([0-9]{1,2})/(?:(?:day=)?[0-9]{1,2}/)?[^/]+\z"
 
 
@@ -69,16 +71,12 @@ class Staged(NamedTuple):
         return Staged(*(table.distinct() for table in self))
 
 
-def has_real_dates() -> Column:
-    """Whether a raw coupon's flight and issue dates are both real dates."""
-    return parse_dates("flightdate").isNotNull() & parse_dates("issuedate").isNotNull()
-
-
 def type_coupons(coupons: DataFrame) -> DataFrame:
     """The coupons with real dates, renamed and typed. Empty text and non-finite fares become null."""
     cleaned = {name: empty_to_null(name) for name in select_columns(coupons, types=StringType)}
-    cleaned |= {"flightdate": parse_dates("flightdate"), "issuedate": parse_dates("issuedate"), "fare": finite("fare")}
-    return coupons.where(has_real_dates()).withColumns(cleaned).withColumnsRenamed(COUPON_NAMES)
+    cleaned |= {name: F.col("_dates")[name] for name in _COUPON_DATES} | {"fare": finite("fare")}
+    dated = with_computed(coupons, "_dates", F.struct(*[parse_dates(name).alias(name) for name in _COUPON_DATES]))
+    return dated.withColumns(cleaned).drop("_dates").dropna(subset=_COUPON_DATES).withColumnsRenamed(COUPON_NAMES)
 
 
 def stage(coupons: DataFrame, bookings: DataFrame, flights: DataFrame, lookups: DataFrame) -> Staged:
@@ -135,7 +133,7 @@ def ingest_airline_files(
         arriving_csv(spark, f"{landing_dir}/{dataset.name}", SCHEMAS[dataset.table], files_per_batch).withColumns(source)
         for dataset in DATASETS
     ]
-    rejected = arrivals[0].where(~has_real_dates())
+    rejected = arrivals[0].where(any_of(parse_dates(name).isNull() for name in _COUPON_DATES))
     streams = [ingest_new_files(rejected, f"{out}/quarantine/coupon", f"{out}/progress/quarantine")]
     for dataset, rows in zip(DATASETS, stage(*arrivals, read_table(spark, data_dir, "lookups"))):
         filed = with_date_parts(rows, dataset.staged_date, dataset.grain)

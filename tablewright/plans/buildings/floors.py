@@ -9,9 +9,10 @@ from pyspark.sql.types import DoubleType
 
 from tablewright.functions.numbers import finite, row_sum
 from tablewright.operators.calendars import complete_calendar, resample
+from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.ranking import last_per_key
 from tablewright.operators.repair import repair_readings
-from tablewright.operators.reshape import select_columns, split_by_entity
+from tablewright.operators.reshape import select_columns, split_by_entity, union_all
 from tablewright.operators.series import Series, flag_steps, split_long_series
 from tablewright.runtime import concurrently, materialize, output_folder
 from tablewright.sources.sinks import write_table
@@ -136,3 +137,14 @@ def hvac_utilization(spark: SparkSession, data_dir: str, air_handlers: Mapping[s
     }
     months = materialize(resample(days, FLOOR, "day", "M", period="month_start", **totals))
     return complete_calendar(months, FLOOR, "month_start", "M").fillna(0, list(totals))
+
+
+def hvac_sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate a floor's readings while its air handler runs, per floor name, to spot redundant sensors."""
+    sensors = ["outdoor_temp", *HANDLER_MEASURES, "fcu_on"]
+    running = materialize(load_floors(spark, data_dir).readings.where("fan_minutes > 0").select("floor", *sensors))
+    matrices = [
+        correlation_matrix(running.where(F.col("floor") == floor), sensors).select(F.lit(floor).alias("floor"), "*")
+        for floor in AIR_HANDLERS.values()
+    ]
+    return union_all(*matrices)

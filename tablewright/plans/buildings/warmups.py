@@ -5,11 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.models.encoding import one_hot
 from tablewright.models.forests import ForestSettings, fit_forest
 from tablewright.models.regression_metrics import regression_metrics
 from tablewright.operators.episodes import episode_summary, first_run, horizon_pairs
 from tablewright.operators.reshape import union_all
-from tablewright.operators.splits import TRAIN, split_where
+from tablewright.operators.splits import TRAIN, split_by_time, split_where
 from tablewright.plans.buildings.floors import (
     AIR_HANDLERS,
     FLOOR,
@@ -26,6 +27,7 @@ from tablewright.runtime import map_concurrently, materialize, output_folder
 from tablewright.sources.sinks import write_csv, write_table
 
 FIRST_TEST_DAY = dt.date(2022, 11, 1)
+MAX_HORIZON = 50
 EPISODE = [*FLOOR, "episode_date"]
 CONDITIONS = ("outdoor_temp", "supply_temp", "mixed_temp")
 
@@ -51,6 +53,19 @@ def summarize_runs(runs: DataFrame, first_test_day: dt.date = FIRST_TEST_DAY) ->
     return split_where(episodes, F.col("episode_date") < first_test_day)
 
 
+def run_pairs(runs: DataFrame, max_horizon: int = MAX_HORIZON) -> DataFrame:
+    """Every stretch of a run as an example of its own: start, target and running time."""
+    return horizon_pairs(runs, EPISODE, "ts", "return_temp", "fan_minutes", max_horizon).selectExpr(
+        *FLOOR,
+        "ts AS start_ts",
+        "horizon",
+        "return_temp AS start_temp",
+        "outdoor_temp",
+        "reached AS target_temp",
+        "spent AS operation_time",
+    )
+
+
 def measure_warmups(heated: DataFrame) -> DataFrame:
     """The temperature range and running time of each heated day's first warm-up, from the reading before it.
 
@@ -77,19 +92,10 @@ def heating_episodes(
 
 
 def heating_horizon_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_horizon: int = 50
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_horizon: int = MAX_HORIZON
 ) -> DataFrame:
-    """Store every stretch of a warm-up as a training example of its own: start, target and running time."""
-    runs = heating_runs(load_floors(spark, data_dir))
-    pairs = horizon_pairs(runs, EPISODE, "ts", "return_temp", "fan_minutes", max_horizon).selectExpr(
-        *FLOOR,
-        "ts AS start_ts",
-        "horizon",
-        "return_temp AS start_temp",
-        "outdoor_temp",
-        "reached AS target_temp",
-        "spent AS operation_time",
-    )
+    """Store every stretch of a warm-up as a training example, which multiplies the few episodes."""
+    pairs = run_pairs(heating_runs(load_floors(spark, data_dir)), max_horizon)
     return write_table(pairs, f"{output_folder(spark, out_dir)}/heating_pairs")
 
 
@@ -98,11 +104,15 @@ def warmup_validation_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_warmups(heated_days(load_floors(spark, data_dir).with_rising()))
 
 
+def _with_rise(examples: DataFrame) -> DataFrame:
+    """Trees split on one column at a time, so they are given the difference that matters most."""
+    return examples.withColumn("rise", F.col("target_temp") - F.col("start_temp"))
+
+
 def heating_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the minutes that a warm-up takes, with a forest per floor name. Stores the errors per floor and split."""
     episodes = summarize_runs(heating_runs(load_floors(spark, data_dir))).dropna()
-    # Trees split on one column at a time, so they are given the difference that matters most.
-    episodes = materialize(episodes.withColumn("rise", F.col("target_temp") - F.col("start_temp")))
+    episodes = materialize(_with_rise(episodes))
     features = ["start_temp", "target_temp", "rise", *CONDITIONS]
 
     def predict(floor: str) -> DataFrame:
@@ -114,3 +124,14 @@ def heating_time_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     errors = regression_metrics(scored, "operation_time", "predicted_minutes", ["floor", "split"])
     write_table(errors, f"{output_folder(spark, out_dir)}/heating_time_errors")
     return scored
+
+
+def heating_pair_model(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
+    """Learn running times from all stretches of the earlier days' warm-ups, and report the errors per floor and split."""
+    pairs = run_pairs(heating_runs(load_floors(spark, data_dir))).dropna().withColumn("day", F.to_date("start_ts"))
+    floors = one_hot({"floor": list(AIR_HANDLERS.values())})
+    pairs = split_by_time(materialize(_with_rise(pairs).withColumns(floors)), "day", train_share)
+    features = ["start_temp", "target_temp", "rise", "outdoor_temp", *floors]
+    forest = fit_forest(pairs.where(TRAIN), features, "operation_time", ForestSettings(depth=6))
+    errors = regression_metrics(forest.predict(pairs, "predicted"), "operation_time", "predicted", ["floor", "split"])
+    return errors.select("floor", "split", "n_rows", "rmse", "mape", "r2")

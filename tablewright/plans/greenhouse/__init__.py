@@ -1 +1,20 @@
 """Greenhouse telemetry: from raw JSON messages to data profiles, device checks and a climate model."""
+
+from tablewright.plans.greenhouse import climate, devices, messages, profiles
+
+JOBS = (
+    messages.telemetry_flatten,
+    profiles.telemetry_column_profile,
+    profiles.telemetry_null_patterns,
+    profiles.telemetry_outliers,
+    profiles.telemetry_quartiles_approx,
+    profiles.telemetry_correlations,
+    profiles.telemetry_daily_weather,
+    devices.command_status_match,
+    devices.actuator_state_profile,
+    devices.command_minute_readings,
+    devices.command_log_profile,
+    climate.telemetry_gap_fill,
+    climate.telemetry_training_table,
+    climate.telemetry_multi_target_model,
+)

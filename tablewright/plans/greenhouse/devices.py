@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_minute
 from tablewright.functions.logic import mask_values
+from tablewright.operators.calendars import match_time_bucket
 from tablewright.operators.joins import enrich
+from tablewright.operators.profiling import distinct_profile
 from tablewright.operators.ranking import last_per_key
 from tablewright.operators.reshape import split_by_entity
 from tablewright.plans.greenhouse.messages import ACTUATORS, MINUTE, READING, load_readings
-from tablewright.sources.tables import lookup, read_tables
+from tablewright.sources.tables import lookup, read_table, read_tables
 
 MOVES = ("Open", "Close")
 RUNNING = 1
@@ -69,3 +71,17 @@ def actuator_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(position).alias("mean_position"),
         F.avg(mask_values(temperature, ~F.col("run_status").eqNullSafe(RUNNING))).alias("running_temp"),
     )
+
+
+def command_minute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window positions that a controller reported in the minutes when any of its devices was told to move."""
+    commands = move_commands(read_table(spark, data_dir, "greenhouse_feed"))
+    readings = load_readings(spark, data_dir).select(*READING, *ACTUATORS)
+    return match_time_bucket(readings, commands, ["controller_id"], MINUTE)
+
+
+def command_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How filled and how varied the fields of commands are, apart for `remote` ones, which carry a client address."""
+    feed = read_table(spark, data_dir, "greenhouse_feed").where("control IS NOT NULL")
+    commands = feed.select("message_id", "control.*").distinct().withColumn("remote", F.isnotnull("client_ip"))
+    return distinct_profile(commands, ["device_no", "command", "duration", "actor", "reason"], ["remote"])

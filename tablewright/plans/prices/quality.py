@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import label_by_priority
+from tablewright.functions.logic import label_by_priority, named
 from tablewright.functions.numbers import finite, row_mean, row_sum
 from tablewright.operators.calendars import flag_holidays, missing_dates
-from tablewright.operators.profiling import check_totals, histogram, null_profile
-from tablewright.operators.reshape import split_by_entity
+from tablewright.operators.correlation import correlation_matrix
+from tablewright.operators.profiling import check_totals, histogram, null_profile, summary_stats
+from tablewright.operators.reshape import melt, split_by_entity
 from tablewright.sources.tables import PRICE_MEASURES, lookup, read_table, read_tables
 
+PRICES = [measure for measure in PRICE_MEASURES if measure.startswith("price_")]
 # What each published summary is made of.
 COMPONENTS = {"north": ("n1", "n2"), "south": ("s1", "s2"), "total": ("north", "south")}
 
@@ -53,3 +55,19 @@ def price_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataF
     """The distribution of all delivered overall prices per grade, in equal bins."""
     prices = read_table(spark, data_dir, "market_prices").where("grade IS NOT NULL")
     return histogram(prices.withColumn("price", finite("price_total")), "price", bins, ["grade"])
+
+
+def _finite_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "market_prices").select("grade", *[finite(name).alias(name) for name in PRICES])
+
+
+def price_grade_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range, centre and spread of every price column per grade, to decide which grades are worth forecasting."""
+    prices = melt(_finite_prices(spark, data_dir).where("grade IS NOT NULL"), ["grade"], PRICES, "measure")
+    described = {f"{name}_price": name for name in ("min", "max", "mean", "median", "std")}
+    return summary_stats(prices, "value", ["grade", "measure"]).select("grade", "measure", "n_values", *named(described))
+
+
+def price_market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the overall, regional and market prices, to see whether the overall one can stand for the rest."""
+    return correlation_matrix(_finite_prices(spark, data_dir), PRICES)

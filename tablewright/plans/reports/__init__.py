@@ -1 +1,15 @@
 """Spreadsheet reports: vehicle statistics checked against dictionaries, and meat ledgers with stacked headers."""
+
+from tablewright.plans.reports import arrivals, ledgers, vehicles
+
+JOBS = (
+    vehicles.vehicle_master_refresh,
+    vehicles.domestic_report_load,
+    vehicles.import_report_load,
+    vehicles.report_column_types,
+    arrivals.ingest_vehicle_sales,
+    arrivals.ingest_report_quality,
+    ledgers.stock_ledger_load,
+    ledgers.shipment_ledger_load,
+    ledgers.stock_order_lag_model,
+)

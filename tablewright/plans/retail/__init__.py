@@ -1 +1,27 @@
 """Online shop: from raw orders, products and members to recommender datasets, profiles and recommendations."""
+
+from tablewright.plans.retail import datasets, evaluation, profiles, recommendations
+
+JOBS = (
+    datasets.export_interactions,
+    datasets.retail_catalog,
+    datasets.retail_user_profiles,
+    datasets.retail_training_set,
+    profiles.retail_loss_funnel,
+    profiles.retail_activity_profile,
+    profiles.retail_tier_summary,
+    profiles.retail_attribute_correlation,
+    profiles.color_code_audit,
+    profiles.product_column_profile,
+    profiles.order_line_histograms,
+    profiles.heavy_buyer_products,
+    profiles.retail_distinct_approx,
+    recommendations.popular_items,
+    recommendations.bought_together,
+    recommendations.similar_items,
+    recommendations.recommend_by_metadata,
+    recommendations.recommend_for_users,
+    recommendations.rerank_for_users,
+    evaluation.recommender_ranking_metrics,
+    evaluation.recommender_tuning,
+)

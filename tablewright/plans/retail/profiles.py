@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablewright.functions.logic import named, recode
 from tablewright.functions.numbers import sum_or_zero
@@ -15,10 +16,10 @@ from tablewright.operators.joins import (
     semi_join,
     with_group_aggregates,
 )
-from tablewright.operators.profiling import activity_profile, row_funnel
+from tablewright.operators.profiling import activity_profile, distinct_profile, histogram, row_funnel
 from tablewright.operators.quantiles import value_counts
 from tablewright.operators.ranking import top_k
-from tablewright.operators.reshape import melt, union_all
+from tablewright.operators.reshape import melt, select_columns, union_all
 from tablewright.plans.retail.rules import (
     PROGRAMMES,
     TIERS,
@@ -32,6 +33,7 @@ from tablewright.runtime import map_concurrently, materialize
 from tablewright.sources.tables import read_table, read_tables
 
 ACTIVITY_THRESHOLDS = (2, 5, 10, 100, 200)
+QUANTITY_EDGES = (1, 2, 10, 100, 2**31)
 PARENT_BRANDS = {"Jorquist": "Brenvik"}
 # A sketch of 2^14 hashes has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -111,6 +113,19 @@ def color_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of values and of distinct ones in each text column of the products, also when case is ignored."""
+    products = read_table(spark, data_dir, "products")
+    return distinct_profile(products, select_columns(products, types=StringType))
+
+
+def order_line_histograms(spark: SparkSession, data_dir: str, price_bins: int = 20) -> DataFrame:
+    """Order lines by unit price in equal bins, and by quantity in bands that set bulk orders apart."""
+    orders = read_table(spark, data_dir, "shop_orders")
+    binnings = {"prod_prc": price_bins, "prod_qty": QUANTITY_EDGES}
+    return union_all(*[histogram(orders, col, bins).selectExpr(f"'{col}' AS field", "*") for col, bins in binnings.items()])
+
+
 def heavy_buyer_products(spark: SparkSession, data_dir: str, min_purchases: int = 100, k: int = 20) -> DataFrame:
     """The product names with the most listings among the products that heavy buyers ordered."""
     bought = materialize(value_counts(load_purchases(spark, data_dir).distinct(), ["user_id", "item_id"]))

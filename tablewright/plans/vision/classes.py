@@ -151,14 +151,26 @@ def image_augmentation(
     return write_table(augmented.select(columns), f"{output_folder(spark, out_dir)}/augmented_images")
 
 
+def _train_and_score(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    vectors = materialize(feature_vectors(load_class_images(spark, data_dir)))
+    publish_classifiers(vectors, f"{out}/image_classifiers")
+    return materialize(score_images(vectors, f"{out}/image_classifiers"))
+
+
 def image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish a classifier per dataset, and score the validation images from the saved copy.
 
     Stores the accuracy and loss per dataset and split.
     """
     out = output_folder(spark, out_dir)
-    vectors = materialize(feature_vectors(load_class_images(spark, data_dir)))
-    publish_classifiers(vectors, f"{out}/image_classifiers")
-    scored = materialize(score_images(vectors, f"{out}/image_classifiers"))
+    scored = _train_and_score(spark, data_dir, out)
     write_table(accuracy_and_loss(scored, ["dataset", "split"]), f"{out}/image_classifier_metrics")
     return scored.where(VALIDATION).select("path", "dataset", "label", predicted_class().alias("predicted"), "scores")
+
+
+def image_classifier_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the classifiers and report on the validation images per class; stores the confusions and worst images."""
+    out = output_folder(spark, out_dir)
+    scored = _train_and_score(spark, data_dir, out).where(VALIDATION)
+    reports = {"image_class_report": image_class_report, "image_confusion": image_confusion, "worst_images": worst_images}
+    return map_concurrently(spark, lambda name: write_table(reports[name](scored), f"{out}/{name}"), reports)[0]

@@ -43,6 +43,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measured(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner then knows.
+
+    Use it for a join side that is usually small but derived from a large table. Spark would judge it by that
+    table and shuffle both sides; now it broadcasts this one exactly when it is under the broadcast threshold.
+    """
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate of a table's size, which costs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

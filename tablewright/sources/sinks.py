@@ -33,7 +33,7 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     """A stored Parquet table with its columns in the schema's order; empty when it was never written."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
-        return local_table(spark, [], struct)
+        return local_table(spark, [], struct).limit(0)
     return spark.read.schema(struct).parquet(path).select(*map(quoted, struct.names))
 
 
@@ -91,9 +91,15 @@ def merge_into_partitions(
     Other partitions are neither read nor written. Plain Parquet commits one partition at a time, so allow
     one writer per table, and make `merge` idempotent: repeating a write that stopped then completes it.
     """
-    rows = materialize(rows)
-    stored = _in_partitions_of(read_stored(rows.sparkSession, path, rows.schema), rows, partition_by)
-    merged = materialize(merge(stored, rows))
+    if not partition_by:
+        raise ValueError("Slices can be replaced only in a partitioned table.")
+    stored = read_stored(rows.sparkSession, path, rows.schema)
+    if exists(rows.sparkSession, path):
+        # The new content must not depend on the files that it is about to replace.
+        rows = materialize(rows)
+        merged = materialize(merge(_in_partitions_of(stored, rows, partition_by), rows))
+    else:
+        merged = merge(stored, rows)
     _writer(merged, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -106,8 +112,6 @@ def replace_where(rows: DataFrame, path: str, partition_by: Sequence[str], predi
 
 def _in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Filter on partition columns alone, with literal values, so that the scan is pruned."""
-    if not partition_by:
-        raise ValueError("Slices can be replaced only in a partitioned table.")
     partition = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in partition_by])
     touched = collect_bounded(rows.select(partition).distinct(), MAX_REWRITTEN_PARTITIONS, "partitions")
     return stored.where(partition.isin([row[0] for row in touched]))
