@@ -53,7 +53,10 @@ def _with_terms(days: DataFrame, date: str, holidays: DataFrame) -> DataFrame:
 
 
 def relative_history(history: DataFrame, keys: Sequence[str], date: str, holidays: DataFrame) -> DataFrame:
-    """The input of fitting and forecasting: series of more than a week, relative to their own mean."""
+    """The input of fitting and forecasting: series of more than a week, relative to their own mean.
+
+    A series that never moves has no level. It would only dilute the shared effects, and is forecast as it is.
+    """
     series = Window.partitionBy(*keys)
     rows = history.where("demand IS NOT NULL").select(
         *keys,
@@ -62,9 +65,9 @@ def relative_history(history: DataFrame, keys: Sequence[str], date: str, holiday
         F.count("*").over(series).alias("_days"),
         F.max(date).over(series).alias("_last"),
         F.avg("demand").over(series).alias("_mean"),
-        F.avg(F.abs("demand")).over(series).alias("_level"),
+        F.when(F.stddev_pop("demand").over(series) > 0, F.avg(F.abs("demand")).over(series)).alias("_level"),
     )
-    relative = F.zeroifnull(F.try_divide(F.col("demand") - F.col("_mean"), "_level"))
+    relative = (F.col("demand") - F.col("_mean")) / F.col("_level")
     rows = rows.where(F.col("_days") > RECENT_DAYS).withColumn("_relative", relative)
     return materialize(_with_terms(rows, "_date", holidays))
 
@@ -75,7 +78,7 @@ def _deviations(rows: DataFrame, keys: Sequence[str], calendar: LinearModel) ->
     week = F.sort_array(F.collect_list("_deviation").over(ordered.rowsBetween(1 - RECENT_DAYS, 0)))
     rows = rows.withColumn("_deviation", F.col("_relative") - calendar.prediction("_relative"))
     rows = rows.withColumns({"_usual": F.avg("_deviation").over(ordered), "_week": week})
-    return rows.withColumn("_recent", F.expr("_week[int(size(_week) / 2)] - _usual"))
+    return rows.withColumn("_recent", F.expr("get(_week, int(size(_week) / 2)) - _usual"))
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,10 @@ class PooledForecaster:
         leads = local_table(rows.sparkSession, leads, _LEAD_SCHEMA).withColumnRenamed("days", "horizon")
         expected = self.calendar.prediction("_relative") + F.col("_usual") + F.col("persistence") * F.col("_recent")
         quantiles = [
-            (F.col("_mean") + F.col("_level") * (expected + F.col("errors")[at])).alias(name)
+            (F.col("_mean") + F.zeroifnull(F.col("_level") * (expected + F.col("errors")[at]))).alias(name)
             for at, name in enumerate(QUANTILES)
         ]
-        return attach(ahead, leads, ["horizon"]).select(*keys, "forecast_date", "horizon", *quantiles)
+        return attach(ahead, leads, ["horizon"], "left").select(*keys, "forecast_date", "horizon", *quantiles)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store both parts."""
@@ -117,6 +120,7 @@ class PooledForecaster:
 
 def fit_pooled_forecaster(rows: DataFrame, keys: Sequence[str]) -> PooledForecaster:
     """Learn from all series of a `relative_history`. Yearly terms are used only if one covers a whole year."""
+    rows = rows.where("_level IS NOT NULL")
     covers_a_year = not rows.where(F.col("_days") > YEAR).isEmpty()
     terms = _weekly_terms("_date") | (_yearly_terms("_date") if covers_a_year else {})
     calendar = fit_ridge(rows, list(terms), ["_relative"], penalty=1e-3)

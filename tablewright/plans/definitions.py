@@ -8,7 +8,8 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
-def _files() -> dict[str, Path]:
+def definition_files() -> dict[str, Path]:
+    """The SQL files by the name of what they compute."""
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
@@ -19,7 +20,7 @@ def _uses(sql: str) -> list[str]:
 
 def standalone(sql: str) -> str:
     """A statement over the raw tables alone: `sql` with all that it uses as common table expressions."""
-    files, parts = _files(), {}
+    files, parts = definition_files(), {}
 
     def include(names: list[str]) -> None:
         for name in names:
@@ -33,4 +34,4 @@ def standalone(sql: str) -> str:
 
 def sql_definition(name: str) -> str:
     """The standalone statement of the result with that name."""
-    return standalone(_files()[name].read_text(encoding="utf-8"))
+    return standalone(definition_files()[name].read_text(encoding="utf-8"))

@@ -17,13 +17,13 @@ from tablewright.sources.tables import read_table
 _ZONE_SENSORS = ("inner_temperature1", "inner_hum1", "plantation_temperature_1", "plantation_hum_1", "inner_co2")
 _SITE_SENSORS = ("outer_temperature", "outer_light", "wind_speed", "rain", "soil_ec", "soil_ph")
 _WINDOWS = ("top_window$1", "top_window$2", "side_window$1")
-_KEYS = (
+READING_KEYS = (
     "day_night",
     *(f"sensor_{sensor}${zone}" for zone in (1, 2) for sensor in _ZONE_SENSORS),
     *(f"sensor_{sensor}$1" for sensor in _SITE_SENSORS),
     *(window + state for window in _WINDOWS for state in ("", "$run_status", "$auto_manual_mode")),
 )
-_READING_SCHEMA = ", ".join(["event_date_min string", *(f"{quoted(key)} double" for key in _KEYS)])
+_READING_SCHEMA = ", ".join(["event_date_min string", *(f"{quoted(key)} double" for key in READING_KEYS)])
 
 
 def field_name(key: str) -> str:
@@ -33,7 +33,7 @@ def field_name(key: str) -> str:
 
 MINUTE = "event_date_min"
 READING = ["controller_id", MINUTE]
-FIELDS = [field_name(key) for key in _KEYS]
+FIELDS = [field_name(key) for key in READING_KEYS]
 ACTUATORS = [field_name(window) for window in _WINDOWS]
 SENSORS = [field for field in FIELDS if field.startswith("sensor_")]
 CONTINUOUS_SENSORS = [field for field in SENSORS if field != "sensor_rain_1"]

@@ -10,7 +10,7 @@ from tablewright.operators.correlation import correlated_columns, correlation_ma
 from tablewright.operators.profiling import box_fences, flag_outliers, magnitude_band, null_patterns, summary_stats
 from tablewright.operators.reshape import melt
 from tablewright.plans.greenhouse.messages import CONTINUOUS_SENSORS, FIELDS, MINUTE, READING, SENSORS, load_readings
-from tablewright.runtime import concurrently, materialize, output_folder
+from tablewright.runtime import concurrently, local_table, materialize, output_folder
 from tablewright.sources.sinks import write_csv, write_table
 
 DAY, NIGHT = 1, 2
@@ -20,10 +20,12 @@ def telemetry_column_profile(spark: SparkSession, data_dir: str, out_dir: str |
     """Profile every field, and save the list of those that carry no information."""
     values = melt(materialize(load_readings(spark, data_dir).select(FIELDS)), [], FIELDS)
     verdict = label_by_priority({"empty": F.col("n_distinct") == 0, "constant": F.col("n_distinct") == 1}, "keep")
-    profile = summary_stats(values, "value", ["field"]).select(
+    fields = local_table(spark, zip(FIELDS), "field string")
+    described = fields.join(summary_stats(values, "value", ["field"]), "field", "left")
+    profile = described.fillna(0, ["n_null", "n_values", "n_distinct"]).select(
         "field",
         "n_null",
-        (F.col("n_null") / (F.col("n_null") + F.col("n_values"))).alias("null_rate"),
+        F.try_divide("n_null", F.col("n_null") + F.col("n_values")).alias("null_rate"),
         "n_distinct",
         *named({f"{name}_value": name for name in ("min", "max", "mean", "median", "std")}),
         magnitude_band(F.col("max")).alias("band"),

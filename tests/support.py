@@ -1,16 +1,23 @@
 """Helpers for comparing results, building small inputs and running the SQL definitions."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.plans.definitions import sql_definition
+from tablewright.plans.definitions import definition_files, sql_definition
+from tablewright.runtime import local_table, materialize
 from tablewright.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -38,7 +45,8 @@ def _close(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
         return len(actual) == len(expected) and all(_close(a, e, tolerance) for a, e in zip(actual, expected))
     if isinstance(actual, float) and isinstance(expected, float | int):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance)
     return actual == expected
 
 
@@ -90,3 +98,98 @@ def lookup_rows(**lists) -> list[dict]:
 def column(df: DataFrame, name: str, *order: str) -> list:
     """The values of a column in the given order."""
     return [row[name] for row in df.orderBy(*(order or [name])).collect()]
+
+
+def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
+    """The expression for each value, which it reads from the column `v`."""
+    rows = local_table(spark, enumerate(values), f"at int, v {data_type}")
+    return column(rows.withColumn("result", expression), "result", "at")
+
+
+def pinball_loss(forecast: pd.DataFrame) -> float:
+    """The mean quantile loss of `p10`, `p50` and `p90` over the rows that have an `actual`."""
+    scored = forecast.dropna(subset="actual")
+    errors = {level: scored.actual - scored[f"p{round(100 * level)}"] for level in (0.1, 0.5, 0.9)}
+    return np.mean([np.maximum(level * error, (level - 1) * error) for level, error in errors.items()])
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Run(NamedTuple):
+    """A job's result and the folder it wrote to."""
+
+    result: DataFrame
+    out: Path
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        return self.result.toArrow().to_pandas()
+
+    def table(self, name: str) -> pd.DataFrame:
+        """A Parquet output, read without Spark."""
+        return duckdb.read_parquet(f"{self.out}/{name}/**/*.parquet", hive_partitioning=True).df()
+
+    def csv(self, name: str) -> pd.DataFrame:
+        """A CSV output as text, read without Spark."""
+        files = sorted(self.out.glob(f"{name}/**/*.csv"))
+        return pd.concat([pd.read_csv(file, dtype=str, keep_default_na=False) for file in files], ignore_index=True)
+
+
+class Runs:
+    """Jobs run side by side over one folder of tables. A job's failure is raised when its run is asked for."""
+
+    def __init__(self, spark, data_dir: str, out_root: Path, jobs):
+        def run(job) -> Run:
+            out = out_root / job.__name__
+            options = {"out_dir": str(out)} if "out_dir" in signature(job).parameters else {}
+            return Run(materialize(job(spark, data_dir, **options)), out)
+
+        with ThreadPoolExecutor(6) as pool:
+            self._futures = {job.__name__: pool.submit(run, job) for job in jobs}
+
+    def __getitem__(self, name: str) -> Run:
+        return self._futures[name].result()
+
+
+def table_jobs(jobs) -> list:
+    """The jobs that need nothing but the folder of the raw tables."""
+
+    def required(job) -> list[str]:
+        return [name for name, parameter in signature(job).parameters.items() if parameter.default is parameter.empty]
+
+    return [job for job in jobs if required(job) == ["spark", "data_dir"]]
+
+
+def defined_in_sql(jobs) -> list[str]:
+    """The names of those of them whose result has an SQL definition."""
+    return [job.__name__ for job in table_jobs(jobs) if job.__name__ in definition_files()]
+
+
+def same_rows(actual: pd.DataFrame, expected: pd.DataFrame, cols: list[str]) -> None:
+    """Both frames hold the same rows in those columns."""
+    assert_rows(actual[cols].values.tolist(), expected[cols].values.tolist(), tolerance=1e-6)
+
+
+def mae(actual, predicted) -> float:
+    """The mean absolute error."""
+    return np.abs(actual - predicted).mean()
