@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import ColumnLike, as_column, flag, named, quoted
 from tablewright.operators.joins import attach
-from tablewright.runtime import materialize, shuffle_tasks
+from tablewright.operators.reshape import union_all
+from tablewright.runtime import materialize, materialize_measured, shuffle_tasks
 
 SHORT_SERIES_SETTING = "spark.tablewright.shortSeriesRows"
 SHORT_SERIES_ROWS = 50_000
 SPANS_PER_TASK = 4
 
+_LOOKS = {"before": "lag", "after": "lead"}
+
 
 @dataclass(frozen=True)
 class Series:
@@ -87,7 +90,8 @@ def running_total(
     if total:
         carried[total] = F.sum("_sum").over(across.rowsBetween(*whole))
     spans = df.groupBy(*series.piece).agg(F.sum(value).alias("_sum")).select(*series.piece, *named(carried))
-    return attach(summed, spans, series.piece).withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+    carried_over = attach(summed, materialize_measured(spans), series.piece)
+    return carried_over.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
 
 
 def number_rows(df: DataFrame, series: Series, name: str, total: str | None = None) -> DataFrame:
@@ -95,9 +99,12 @@ def number_rows(df: DataFrame, series: Series, name: str, total: str | None = No
     return running_total(df, series, F.lit(1), name, total)
 
 
-def _nearest(function: str, col: str, depth: int, window: WindowSpec) -> Column:
-    looks = [F.expr(f"{function}({quoted(col)}, {n}) IGNORE NULLS").over(window) for n in range(1, depth + 1)]
-    return F.array(*looks)
+def _look_around(df: DataFrame, window: WindowSpec, cols: Sequence[str], depths: Mapping[str, int]) -> DataFrame:
+    def nearest(col: str, side: str) -> Column:
+        looks = [f"{_LOOKS[side]}({quoted(col)}, {n}) IGNORE NULLS" for n in range(1, depths[side] + 1)]
+        return F.array(*[F.expr(look).over(window) for look in looks])
+
+    return df.withColumns({f"{col}_{side}": nearest(col, side) for side in depths for col in cols})
 
 
 def nearest_known(df: DataFrame, series: Series, cols: Sequence[str], before: int = 0, after: int = 0) -> DataFrame:
@@ -105,35 +112,40 @@ def nearest_known(df: DataFrame, series: Series, cols: Sequence[str], before: in
 
     Each is an array of exactly that many values, nearest first, with nulls where the series has no more.
     """
-    sides = [side for side in (("before", "lag", before), ("after", "lead", after)) if side[2]]
-    window = series.window
-    df = df.withColumns({f"{c}_{side}": _nearest(look, c, depth, window) for side, look, depth in sides for c in cols})
+    depths = {side: depth for side, depth in (("before", before), ("after", after)) if depth}
+    inside = _look_around(df, series.window, cols, depths)
     if series.span is None:
-        return df
-    ends = {"_gives_before": F.lead(F.lit(1)).over(window), "_gives_after": F.lag(F.lit(1)).over(window)}
-    result = inside = materialize(df.withColumns({name: beyond.isNull() for name, beyond in ends.items()}))
-    for side, _, depth in sides:
-        completed = {
-            f"{c}_{side}": F.slice(F.concat(F.array_compact(f"{c}_{side}"), f"_beyond_{c}"), 1, depth) for c in cols
-        }
-        beyond = _beyond_each_span(inside.where(f"_gives_{side}"), series, cols, side, depth)
-        result = attach(result, beyond, series.piece).withColumns(completed).drop(*[f"_beyond_{c}" for c in cols])
-    return result.drop(*ends)
-
-
-def _beyond_each_span(ends: DataFrame, series: Series, cols: Sequence[str], side: str, depth: int) -> DataFrame:
-    """Per span, the nearest known values in the spans on one side of it.
-
-    The end row of each span knows that span's outermost values. Those are laid out one per slot, behind an
-    empty slot from which the span looks back.
+        return inside
+
+    # Each span borrows, as extra rows at its ends, the nearest values that lie beyond it.
+    at_end = {"_lends_before": F.lead(F.lit(1)), "_lends_after": F.lag(F.lit(1))}
+    ends = inside.withColumns({name: further.over(series.window).isNull() for name, further in at_end.items()})
+    ends = ends.select(*series.piece, *at_end, *cols, *[f"{col}_{side}" for side in depths for col in cols])
+    ends = materialize(ends.where(" OR ".join(at_end)))
+    borrowed = [_borrowed_rows(ends, series, cols, side, depth) for side, depth in depths.items()]
+    window = Window.partitionBy(*series.piece).orderBy("_beyond", *series.order)
+    extended = _look_around(union_all(df.withColumn("_beyond", F.lit(0)), *borrowed), window, cols, depths)
+    return extended.where("_beyond = 0").drop("_beyond")
+
+
+def _borrowed_rows(ends: DataFrame, series: Series, cols: Sequence[str], side: str, depth: int) -> DataFrame:
+    """Per span, `depth` rows with the nearest known values of the spans on one side; `_beyond` orders them.
+
+    The end row of a span knows that span's outermost values. Those are laid out one per slot, behind an
+    empty slot from which the span looks back over the others, however many of them hold no value.
     """
-    outermost = {c: F.array_compact(F.concat(F.array(c), f"{c}_{side}")) for c in cols}
-    slots = ends.select(*series.piece, *named(outermost), F.explode(F.lit(list(range(depth + 1)))).alias("_slot"))
-    slots = slots.withColumns({c: F.when(F.col("_slot") < depth, F.get(c, "_slot")) for c in cols})
-    direction = F.asc if side == "before" else F.desc
+    names = list(map(quoted, cols))
+    outermost = [
+        f"if(_slot < {depth}, get(array_compact(array({name}) || {quoted(f'{col}_{side}')}), _slot), NULL) AS {name}"
+        for col, name in zip(cols, names)
+    ]
+    slots = ends.where(f"_lends_{side}").selectExpr("*", f"explode(sequence(0, {depth})) AS _slot")
+    direction, sign = (F.asc, -1) if side == "before" else (F.desc, 1)
     across = Window.partitionBy(*series.keys).orderBy(direction(series.span), F.desc("_slot"))
-    seen = slots.withColumns({f"_beyond_{c}": _nearest("lag", c, depth, across) for c in cols})
-    return seen.where(F.col("_slot") == depth).drop("_slot", *cols)
+    seen = _look_around(slots.selectExpr(*series.piece, "_slot", *outermost), across, cols, {"before": depth})
+    rows = seen.where(F.col("_slot") == depth).selectExpr("*", f"explode(sequence(1, {depth})) AS _step")
+    values = [f"{quoted(f'{col}_before')}[_step - 1] AS {name}" for col, name in zip(cols, names)]
+    return rows.selectExpr(*series.piece, f"{sign} * _step AS _beyond", *values)
 
 
 def shift(df: DataFrame, series: Series, cols: Mapping[str, str], rows: int) -> DataFrame:

@@ -45,10 +45,10 @@ class Preparation:
     targets: Scaler
 
     def apply(self, examples: DataFrame) -> DataFrame:
-        """The complete examples, with one scaled column per feature and target."""
+        """The complete examples, with one scaled column per feature and target, and the targets `unscaled`."""
         rows = _complete(examples, self.dropped).withColumns(one_hot(self.vocabulary))
         scaled = {name: scale.apply(name) for name, scale in (self.features | self.targets).items()}
-        return rows.select(*READING, "split", *named(scaled))
+        return rows.select(*READING, "split", F.struct(*TARGETS).alias("unscaled"), *named(scaled))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the dropped fields, the category levels, and the feature names with their ranges."""
@@ -138,14 +138,14 @@ def telemetry_multi_target_model(
     examples = materialize(build_examples(*_load_series(spark, data_dir), horizon))
     preparation = fit_preparation(examples.where(TRAIN))
     training, series = split_long_series(examples.where(TRAIN).drop("measured"), ["controller_id"], [MINUTE])
-    training = materialize(preparation.apply(split_by_position(training, series, TRAIN_SHARE)))
+    training = materialize(preparation.apply(split_by_position(training, series, TRAIN_SHARE)).drop("unscaled"))
     model = fit_boosted(training.where(TRAIN), training.where(TEST), list(preparation.features), TARGETS)
 
     estimates = {f"{target}_estimate": model.prediction(target) for target in TARGETS}
     outcomes = {}
     for field, target, estimate in zip(CLIMATE, TARGETS, estimates):
-        undo = preparation.targets[target].undo
-        outcomes[field] = {"actual": undo(target), "predicted": undo(estimate), "scaled": target, "estimate": estimate}
+        predicted = preparation.targets[target].undo(estimate)
+        outcomes[field] = {"actual": f"unscaled.{target}", "predicted": predicted, "scaled": target, "estimate": estimate}
     scored = split_by_entity(preparation.apply(examples.where(TEST)).withColumns(estimates), "target", outcomes, READING)
     scored = materialize(scored)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import semi_join
+from tablewright.operators.ranking import last_per_key
 from tablewright.operators.sheets import FILE
 from tablewright.sources.files import path_columns
 
@@ -24,5 +25,5 @@ def with_origin(rows: DataFrame, *parts: str) -> DataFrame:
 
 def latest_versions(cells: DataFrame) -> DataFrame:
     """The cells of the last-sorting file of each folder."""
-    files = with_origin(cells.select(FILE).distinct(), *_PARTS)
-    return semi_join(cells, files.groupBy(*_PARTS).agg(F.max(FILE).alias(FILE)), [FILE])
+    files = cells.select(FILE).distinct().withColumn("folder", F.substring_index(FILE, "/", len(_PARTS)))
+    return semi_join(cells, last_per_key(files, ["folder"], FILE), [FILE])

@@ -81,6 +81,18 @@ def retail_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _weighted_accounts(members: DataFrame) -> DataFrame:
+    """At most three rows per account and gender, with a weight `n`, that stand for all its distinct listings.
+
+    A correlation sees only the count, mean and variance of the ages. Two ages, one deviation either side of
+    the mean, have the same; so an account listed with many ages does not multiply its orders.
+    """
+    accounts = plausible_members(members).distinct().withColumn("aged", F.isnotnull("age"))
+    ages = value_counts(accounts, ["usr_id", "gender", "aged"], mean=F.avg("age"), spread=F.stddev_pop("age"))
+    ages = ages.selectExpr("*", "if(spread > 0, array(mean - spread, mean + spread), array(mean)) AS ages")
+    return ages.selectExpr("usr_id", "gender", "explode(ages) AS age", "n / size(ages) AS n")
+
+
 def retail_attribute_correlation(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
     """Correlate quantity, price, age and flags for channel, brand and genders over orders joined to both sides."""
     orders, products, members = read_tables(spark, data_dir, "shop_orders", "products", "members")
@@ -89,11 +101,10 @@ def retail_attribute_correlation(spark: SparkSession, data_dir: str, threshold:
         "prod_cd", "color_cd", recode("brnd_nm", PARENT_BRANDS).alias("brand"), F.col("gender").alias("buy_gender")
     )
     listings = value_counts(listings, listings.columns).withColumnRenamed("n", "n_listings")
-    accounts = value_counts(plausible_members(members).distinct(), ["usr_id", "gender", "age"])
     lines = orders.dropna(subset=["usr_id", "prod_cd", "color_cd"]).distinct().withColumnRenamed("ord_channel", "channel")
 
     numbers, categories = ["prod_qty", "prod_prc", "age"], ["channel", "brand", "buy_gender", "gender"]
-    joined = attach(attach(lines, listings, ["prod_cd", "color_cd"]), accounts, ["usr_id"])
+    joined = attach(attach(lines, listings, ["prod_cd", "color_cd"]), _weighted_accounts(members), ["usr_id"])
     joined = materialize(joined.selectExpr(*numbers, *categories, "n * n_listings AS weight"))
     attributes = {name: name for name in numbers} | one_hot(fit_vocabulary(joined, categories))
     matrix = correlation_matrix(joined, attributes, "weight").withColumn("strong", is_strong(threshold))

@@ -1,5 +1,6 @@
-"""Table sinks. Every write can be repeated: it replaces what the same write left before."""
+"""Table sinks. Every write can be repeated: it replaces an earlier output, and refuses to replace anything else."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,19 +10,30 @@ from pyspark.sql.types import StructType
 from tablewright.functions.dates import calendar_features
 from tablewright.functions.logic import holds, quoted
 from tablewright.runtime import collect_bounded, estimated_bytes, local_table, materialize
-from tablewright.sources.files import CSV_DIALECT, exists
+from tablewright.sources.files import CSV_DIALECT, exists, list_names
 
 DATE_PARTS = {"month": ("year", "month"), "day": ("year", "month", "day")}
 MAX_REWRITTEN_PARTITIONS = 100_000
 SMALL_WRITE_BYTES = 4 * 2**20
 
+_SPARK_OUTPUT = re.compile(r"\.?part-|_temporary$|\.spark-staging-|\w+=")
 
-def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Bring the rows of each folder together, so that it gets few files.
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if the path holds anything that Spark did not write, so that a mistyped folder costs no data."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+        if foreign:
+            raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output.")
+
+
+def _writer(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer for `path` that brings the rows of each folder together, so that it gets few files.
 
     A large write is rebalanced, which also splits a hot folder over many tasks. Rebalancing would leave a
     small write to a single task, and creating its folders one after another is the slow part.
     """
+    _require_replaceable(df.sparkSession, path)
     if partition_by and estimated_bytes(df) <= SMALL_WRITE_BYTES:
         df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     elif partition_by:
@@ -39,24 +51,24 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `df` as the whole content of a Parquet table, and return that table."""
-    _writer(df, partition_by).parquet(path)
+    _writer(df, path, partition_by).parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Export headered UTF-8 CSV, which `read_csv` reads back without loss."""
     times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    _writer(df, partition_by).options(**CSV_DIALECT, timestampNTZFormat=times).csv(path)
+    _writer(df, path, partition_by).options(**CSV_DIALECT, timestampNTZFormat=times).csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Export one JSON object per line."""
-    _writer(df, partition_by).json(path)
+    _writer(df, path, partition_by).json(path)
 
 
 def write_text(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Export the one column that names no folder as lines of text."""
-    _writer(df, partition_by).text(path)
+    _writer(df, path, partition_by).text(path)
 
 
 def with_date_parts(df: DataFrame, date: Column | str, grain: str) -> DataFrame:
@@ -66,7 +78,7 @@ def with_date_parts(df: DataFrame, date: Column | str, grain: str) -> DataFrame:
 
 def write_date_partitions(df: DataFrame, path: str, date: Column | str, grain: str = "month") -> None:
     """Store a Parquet table with a folder per month or day of `date`."""
-    _writer(with_date_parts(df, date, grain), DATE_PARTS[grain]).parquet(path)
+    _writer(with_date_parts(df, date, grain), path, DATE_PARTS[grain]).parquet(path)
 
 
 def full_refresh(rows: DataFrame, path: str) -> DataFrame:
@@ -100,7 +112,7 @@ def merge_into_partitions(
         merged = materialize(merge(_in_partitions_of(stored, rows, partition_by), rows))
     else:
         merged = merge(stored, rows)
-    _writer(merged, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    _writer(merged, path, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def replace_where(rows: DataFrame, path: str, partition_by: Sequence[str], predicate: Column) -> None:

@@ -106,3 +106,11 @@ def test_slices_keep_their_greatest_version_whatever_arrives_when(spark, tmp_pat
     for batch in ([("a", 2, 1), ("a", 2, 1), ("b", 1, 1)], [("a", 1, 1), ("b", 3, 1), ("b", 2, 1)], [("a", 2, 1), ("a", 2, 1)]):
         replace_slices(local_table(spark, batch, schema), path, ["month"], ["key"], "version")
     assert_rows(sinks.read_stored(spark, path, schema), [("a", 2, 1), ("a", 2, 1), ("b", 3, 1)])
+
+
+def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            sinks.write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
