@@ -37,7 +37,9 @@ def _outcomes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def accuracy_and_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, the share of right predictions as `accuracy`, and the mean cross-entropy as `loss`."""
     right = (predicted_class() == F.col("label")).cast("int")
-    return scored.groupBy(*by).agg(*named({"n_rows": F.count("*"), "accuracy": F.avg(right), "loss": F.avg(cross_entropy())}))
+    return scored.groupBy(*by).agg(
+        *named({"n_rows": F.count("*"), "accuracy": F.avg(right), "loss": F.avg(cross_entropy())})
+    )
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -77,6 +79,10 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def top_losses(scored: DataFrame, key: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The `k` rows with the greatest `loss`, to six decimals and then by `key`, beside the `mean_loss`."""
-    losses = materialize(scored.select(*by, key, "label", predicted_class().alias("predicted"), cross_entropy().alias("loss")))
-    worst = top_k(losses, [F.round("loss", 6).desc(), key], k, by).select(*by, "rank", key, "label", "predicted", "loss")
+    losses = materialize(
+        scored.select(*by, key, "label", predicted_class().alias("predicted"), cross_entropy().alias("loss"))
+    )
+    worst = top_k(losses, [F.round("loss", 6).desc(), key], k, by).select(
+        *by, "rank", key, "label", "predicted", "loss"
+    )
     return attach(worst, losses.groupBy(*by).agg(F.avg("loss").alias("mean_loss")), by)

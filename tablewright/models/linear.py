@@ -36,7 +36,9 @@ class LinearModel:
     def prediction(self, target: str) -> Column:
         """The estimate of one target from the feature columns."""
         at = self.targets.index(target)
-        terms = [f"{sql_double(slope)} * {quoted(name)}" for name, slope in zip(self.features, self.slopes[at]) if slope]
+        terms = [
+            f"{sql_double(slope)} * {quoted(name)}" for name, slope in zip(self.features, self.slopes[at]) if slope
+        ]
         return F.expr(" + ".join([sql_double(self.intercepts[at]), *terms]))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -84,7 +86,9 @@ def fit_boosted(
     the training error decides.
     """
     cols, width = [*features, *targets], len(features)
-    fitted, held_out = map_concurrently(training.sparkSession, lambda df: collect_moments(df, cols), [training, validation])
+    fitted, held_out = map_concurrently(
+        training.sparkSession, lambda df: collect_moments(df, cols), [training, validation]
+    )
     held_out = held_out if held_out.n else fitted
     drift = held_out.mean - fitted.mean
     judge = (held_out.covariance + np.outer(drift, drift)) / np.outer(fitted.scale, fitted.scale)

@@ -28,7 +28,8 @@ def parse_manifest(lines: DataFrame, key: str) -> DataFrame:
     record = parse_object(
         "line",
         f"`source-ref` string, {quoted(f'{key}-metadata')} struct<`class-map` map<string, string>>, "
-        f"{quoted(key)} struct<image_size array<struct<width int, height int>>, annotations array<struct<{annotation}>>>",
+        f"{quoted(key)} struct<image_size array<struct<width int, height int>>, "
+        f"annotations array<struct<{annotation}>>>",
     )
     record_of, labelled = F.col("_record"), F.col("_record")[key]
     parsed = with_computed(lines.where(strip("line") != ""), "_record", record)
@@ -45,7 +46,9 @@ def parse_manifest(lines: DataFrame, key: str) -> DataFrame:
         "no source-ref": F.col("source_ref").isNull(),
         "not exactly one positive image size": ~holds((F.col("size.width") > 0) & (F.col("size.height") > 0)),
         "box without integer sides": F.exists("annotations", lambda box: any_of(box[side].isNull() for side in _SIDES)),
-        "class missing from the class-map": F.exists("annotations", lambda box: F.col("class_map")[box["class_id"]].isNull()),
+        "class missing from the class-map": F.exists(
+            "annotations", lambda box: F.col("class_map")[box["class_id"]].isNull()
+        ),
     }
     return parsed.withColumn("reason", label_by_priority(faults)).drop("_record")
 
@@ -67,7 +70,9 @@ def _fractions() -> dict[str, tuple[Column, Column]]:
     """The normalised values of a pixel box, each as an integer numerator and denominator."""
     left, top, height, width = (F.col(f"box_{side}").cast("bigint") for side in _SIDES)
     across, down = F.col("image_width").cast("bigint"), F.col("image_height").cast("bigint")
-    return dict(zip(NORMALISED, [(2 * left + width, 2 * across), (2 * top + height, 2 * down), (width, across), (height, down)]))
+    return dict(
+        zip(NORMALISED, [(2 * left + width, 2 * across), (2 * top + height, 2 * down), (width, across), (height, down)])
+    )
 
 
 def normalize_boxes(boxes: DataFrame) -> DataFrame:
@@ -81,7 +86,9 @@ def denormalize_boxes(boxes: DataFrame, tolerance: float) -> DataFrame:
     across, down = F.col("image_width"), F.col("image_height")
     left, top, width, height = (cx - w / 2) * across, (cy - h / 2) * down, w * across, h * down
     outside = F.greatest(-left, -top, left + width - across, top + height - down) > tolerance
-    return boxes.withColumns({"box_left": left, "box_top": top, "box_width": width, "box_height": height, "outside": outside})
+    return boxes.withColumns(
+        {"box_left": left, "box_top": top, "box_width": width, "box_height": height, "outside": outside}
+    )
 
 
 def label_line(decimals: int = 4) -> Column:
@@ -112,4 +119,6 @@ def merge_vocabularies(base: DataFrame, extra: DataFrame, order: str) -> DataFra
     """Give each `class_name` a `class_id` from 0: those of `base` by their first `order`, then new ones by name."""
     names = union_all(base.select("class_name", order), extra.select("class_name")).where("class_name IS NOT NULL")
     firsts = materialize(names.groupBy("class_name").agg(F.min(order).alias(order)))
-    return rank_rows(firsts, [F.asc_nulls_last(order), "class_name"]).selectExpr("class_name", "int(rank - 1) AS class_id")
+    return rank_rows(firsts, [F.asc_nulls_last(order), "class_name"]).selectExpr(
+        "class_name", "int(rank - 1) AS class_id"
+    )

@@ -33,7 +33,9 @@ def pixel_histogram() -> Column:
 
     def counts(values: Column) -> Column:
         ends = F.filter(F.sequence(F.lit(1), F.size(values)), lambda n: ~values[n - 1].eqNullSafe(F.get(values, n)))
-        return bind(ends, lambda at: F.flatten(F.transform(at, lambda end, run: run_bins(values, F.get(at, run - 1), end))))
+        return bind(
+            ends, lambda at: F.flatten(F.transform(at, lambda end, run: run_bins(values, F.get(at, run - 1), end)))
+        )
 
     def run_bins(values: Column, start: Column, end: Column) -> Column:
         """Zeros for the levels skipped since the previous run, then this run's length."""
@@ -56,7 +58,7 @@ def otsu_threshold(histogram: str) -> Column:
         def step(state: Column, level: Column) -> Column:
             here = F.col(histogram)[level].cast("bigint")
             dark, mass = state["dark"] + here, state["mass"] + here * level
-            # The product of both counts and the squared gap of the means, with a single division so that ties stay ties.
+            # Both counts times the squared gap of the means, with a single division so that ties stay ties.
             gap = (mass * whole["n"] - whole["mass"] * dark).cast("double")
             merit = F.try_divide(gap * gap, dark * (whole["n"] - dark))
             best = F.greatest(state["best"], F.struct(merit.alias("merit"), (-level).alias("lowest")))
@@ -66,7 +68,9 @@ def otsu_threshold(histogram: str) -> Column:
         start = F.expr("named_struct('dark', 0L, 'mass', 0L, 'best', named_struct('merit', 0D, 'lowest', 0))")
         return F.aggregate(levels, start, step, lambda state: -state["best"]["lowest"])
 
-    return bind(F.struct(histogram_sum(histogram, "1").alias("n"), histogram_sum(histogram, "level").alias("mass")), sweep)
+    return bind(
+        F.struct(histogram_sum(histogram, "1").alias("n"), histogram_sum(histogram, "level").alias("mass")), sweep
+    )
 
 
 def map_intensity(mode: str, threshold: Column | int = WHITE // 2) -> Column:
@@ -86,7 +90,9 @@ def foreground_box(images: DataFrame, threshold: int) -> DataFrame:
     The box is `x_min`, `y_min`, `crop_width` and `crop_height`, and is null without bright pixels.
     """
     places = F.expr(f"filter(sequence(0, size(pixels) - 1), at -> pixels[at] > {threshold})")
-    found = with_computed(with_computed(images, "_bright", places), "_xs", F.expr("transform(_bright, at -> at % width)"))
+    found = with_computed(
+        with_computed(images, "_bright", places), "_xs", F.expr("transform(_bright, at -> at % width)")
+    )
     top, bottom = (f"int(array_{end}(_bright) div width)" for end in ("min", "max"))
     return found.selectExpr(
         *images.columns,
@@ -143,14 +149,18 @@ def augment_dataset(images: DataFrame, key: str, copies: int, seed: int, shift_f
         return F.floor(stable_uniform(seed, key, "copy_no", F.lit(choice)) * options).cast("int")
 
     rows = images.withColumn("copy_no", F.explode(F.lit(list(range(1, copies + 1)))))
-    rows = rows.withColumns({"flip_x": draw("flip_x", 2) == 1, "flip_y": draw("flip_y", 2) == 1, "turns": draw("turns", 4)})
+    rows = rows.withColumns(
+        {"flip_x": draw("flip_x", 2) == 1, "flip_y": draw("flip_y", 2) == 1, "turns": draw("turns", 4)}
+    )
 
     # A pixel's place in the source is the offset of its column plus that of its line, so it is enough to
     # reorder those two short lists. An odd number of turns swaps them.
     columns, lines = "sequence(0, (width - 1) * channels, channels)", "sequence(0, size(pixels) - 1, width * channels)"
     columns = f"if(flip_x <> (turns IN (2, 3)), reverse({columns}), {columns})"
     lines = f"if(flip_y <> (turns IN (1, 2)), reverse({lines}), {lines})"
-    rows = rows.selectExpr("*", f"if(turns % 2 = 0, {columns}, {lines}) AS _x", f"if(turns % 2 = 0, {lines}, {columns}) AS _y")
+    rows = rows.selectExpr(
+        "*", f"if(turns % 2 = 0, {columns}, {lines}) AS _x", f"if(turns % 2 = 0, {lines}, {columns}) AS _y"
+    )
     for axis in "xy":
         reach = F.expr(f"size(_{axis}) div {shift_fraction}")
         rows = rows.withColumn(f"shift_{axis}", (draw(f"shift_{axis}", 2 * reach + 1) - reach).cast("int"))

@@ -71,7 +71,9 @@ def bright_regions(threshold: int) -> Column:
 
     @F.arrow_udf(f"array<struct<{_REGION}>>")
     def outlines(width: pa.Array, pixels: pa.Array) -> pa.Array:
-        masks = (image.values.to_numpy().reshape(-1, across) > threshold for image, across in zip(pixels, width.to_pylist()))
+        masks = (
+            image.values.to_numpy().reshape(-1, across) > threshold for image, across in zip(pixels, width.to_pylist())
+        )
         found = [[_outline(*numbered) for numbered in enumerate(_connected_runs(mask), start=1)] for mask in masks]
         return pa.array(found, pa.list_(region))
 

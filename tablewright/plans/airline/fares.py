@@ -45,13 +45,19 @@ def undo_discounts(coupons: DataFrame, lookups: DataFrame) -> DataFrame:
     rule = ["year", "discountcode"]
     departure = "flight_departure_date"
     tickets = flag_in_intervals(coupons, departure, lookup(lookups, "season"), "peak_season_s", "peak_season_e", "peak")
-    tickets = attach(tickets.withColumn("year", F.year(departure)), _current_rules(lookups, "discount", rule), rule, "left")
+    tickets = attach(
+        tickets.withColumn("year", F.year(departure)), _current_rules(lookups, "discount", rule), rule, "left"
+    )
 
     rate = F.zeroifnull(F.when(F.col("peak") == 1, F.col("peak_season")).otherwise(F.col("low_season")))
-    undiscounted = F.when(F.col("fare_class") == FULL_FARE_CLASS, F.try_divide("fare", 1 - rate)).otherwise(F.col("fare"))
+    undiscounted = F.when(
+        F.col("fare_class") == FULL_FARE_CLASS, F.try_divide("fare", 1 - rate)
+    ).otherwise(F.col("fare"))
     rebated = (F.col("discountcode") == CHILD_CODE) & ~F.col("fare_class").isin(*CLASSES_WITHOUT_CHILD_REBATE)
     list_fare = undiscounted + F.when(rebated, CHILD_REBATE).otherwise(0)
-    return tickets.select(*coupons.columns, "peak", rate.alias("rate"), list_fare.alias("fix_fare")).where("fix_fare <> 0")
+    return tickets.select(
+        *coupons.columns, "peak", rate.alias("rate"), list_fare.alias("fix_fare")
+    ).where("fix_fare <> 0")
 
 
 def apply_time_rules(sales: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -62,7 +68,9 @@ def apply_time_rules(sales: DataFrame, lookups: DataFrame) -> DataFrame:
     rule = ["year", "startseg", "departureweekday"]
     other_half = F.col("startseg") == F.when(F.col("minute_of_day") < NOON, ISLAND).otherwise(HUB)
     premium = F.when(F.col("option").isNotNull() & other_half, 0).otherwise(F.col("premium"))
-    return attach(sales, _current_rules(lookups, "premium_rule", rule), rule).withColumn("premium", premium).drop("option")
+    return attach(
+        sales, _current_rules(lookups, "premium_rule", rule), rule
+    ).withColumn("premium", premium).drop("option")
 
 
 def build_analysis_table(staged: Staged, lookups: DataFrame) -> DataFrame:
@@ -97,7 +105,9 @@ def fare_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ["year", "month", "startseg", "fare_basis"]
     subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     # Tickets are counted per fare first, so the sixteen groupings multiply those counts and not the rows.
-    fares = value_counts(load_analysis_table(spark, data_dir), [*dimensions, "fix_fare"], seats=F.sum("total_sold_seats"))
+    fares = value_counts(
+        load_analysis_table(spark, data_dir), [*dimensions, "fix_fare"], seats=F.sum("total_sold_seats")
+    )
     cube = fares.groupingSets([[*subset, "fix_fare"] for subset in subsets], *dimensions, "fix_fare").agg(
         F.sum("n").alias("n"), F.sum("seats").alias("seats")
     )

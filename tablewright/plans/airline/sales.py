@@ -69,7 +69,10 @@ def unmatched_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     coupons, bookings, flights = load_staged(spark, data_dir)
     tickets = coupons.distinct()
-    for name, known in (("booking", distinct_keys(bookings, FARE_CLASS_SNAPSHOT)), ("flight", distinct_keys(flights, DEPARTURE))):
+    for name, known in (
+        ("booking", distinct_keys(bookings, FARE_CLASS_SNAPSHOT)),
+        ("flight", distinct_keys(flights, DEPARTURE)),
+    ):
         tickets = natural_right_join(known.withColumn(name, F.lit(True)), tickets)
     return resample(
         tickets,

@@ -51,7 +51,9 @@ def fare_segment_experiments(
 ) -> DataFrame:
     """Compare a forest per origin, fare basis and feature set, trained on one year and tested on the next."""
     rows = _load_two_years(spark, data_dir, train_year, [*SEGMENT, *ALL_FEATURES])
-    sizes = rows.groupBy(*SEGMENT).agg(F.count_if(F.expr(TRAIN)).alias("n_train"), F.count_if(F.expr(TEST)).alias("n_test"))
+    sizes = rows.groupBy(*SEGMENT).agg(
+        F.count_if(F.expr(TRAIN)).alias("n_train"), F.count_if(F.expr(TEST)).alias("n_test")
+    )
     segments = collect_bounded(sizes.where("n_train >= 2 AND n_test >= 2"), MAX_SEGMENTS, "fare segments")
 
     def experiment(trial: tuple[Row, str]) -> tuple:
@@ -160,5 +162,7 @@ def fare_cluster_regression(
     rows = _load_two_years(spark, data_dir, train_year, [*TICKET, *CORE_FEATURES])
     scored = predict_by_cluster(rows, publish_cluster_models(rows.where(TRAIN), f"{out}/fare_cluster_models"))
     scored = materialize(scored.drop(*CORE_FEATURES))
-    write_table(regression_metrics(scored, TARGET, "predicted_fare", ["cluster", "split"]), f"{out}/fare_cluster_errors")
+    write_table(
+        regression_metrics(scored, TARGET, "predicted_fare", ["cluster", "split"]), f"{out}/fare_cluster_errors"
+    )
     return scored

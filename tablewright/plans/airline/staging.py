@@ -130,7 +130,9 @@ def ingest_airline_files(
     out = output_folder(spark, out_dir)
     source = path_columns("_metadata.file_path", _SOURCE_MONTH, {"source_year": "int", "source_month": "int"})
     arrivals = [
-        arriving_csv(spark, f"{landing_dir}/{dataset.name}", SCHEMAS[dataset.table], files_per_batch).withColumns(source)
+        arriving_csv(
+            spark, f"{landing_dir}/{dataset.name}", SCHEMAS[dataset.table], files_per_batch
+        ).withColumns(source)
         for dataset in DATASETS
     ]
     rejected = arrivals[0].where(any_of(parse_dates(name).isNull() for name in _COUPON_DATES))
@@ -160,7 +162,9 @@ def split_airline_archive(spark: SparkSession, export_dir: str, out_dir: str | N
         folders = DATE_PARTS[dataset.grain]
         concurrently(
             spark,
-            lambda: write_csv(filed.where("year IS NOT NULL").drop("_copies"), f"{out}/archive/{dataset.name}", folders),
+            lambda: write_csv(
+                filed.where("year IS NOT NULL").drop("_copies"), f"{out}/archive/{dataset.name}", folders
+            ),
             lambda: write_csv(filed.where("year IS NULL").select(rows.columns), f"{out}/quarantine/{dataset.name}"),
         )
         return filed.groupBy(F.lit(dataset.name).alias("dataset"), *folders).agg(

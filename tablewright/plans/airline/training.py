@@ -94,10 +94,14 @@ def snapshot_features(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     listing = ["leg_departure_date_time", "cabin_authorised_cap"]
     current = top_k(flights.dropna(subset=listing), [F.desc(name) for name in listing], 1, DEPARTURE)
     snapshots = join_flights(daily_loads(bookings), current)
-    return with_flags(with_sale_features(snapshots.withColumn("startseg", F.when(direction() == 1, HUB).otherwise(ISLAND))))
+    return with_flags(
+        with_sale_features(snapshots.withColumn("startseg", F.when(direction() == 1, HUB).otherwise(ISLAND)))
+    )
 
 
-def score_booking_snapshots(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_booking_snapshots(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Price every booking snapshot with the newest finished fare model; fails if there is none."""
     version = latest_version(spark, model_dir)
     forest = Forest.load(spark, version_path(model_dir, version))

@@ -127,7 +127,7 @@ def heating_time_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def heating_pair_model(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
-    """Learn running times from all stretches of the earlier days' warm-ups, and report the errors per floor and split."""
+    """Learn running times from all stretches of the earlier warm-ups, and report the errors per floor and split."""
     pairs = run_pairs(heating_runs(load_floors(spark, data_dir))).dropna().withColumn("day", F.to_date("start_ts"))
     floors = one_hot({"floor": list(AIR_HANDLERS.values())})
     pairs = split_by_time(materialize(_with_rise(pairs).withColumns(floors)), "day", train_share)

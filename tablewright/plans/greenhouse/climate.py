@@ -145,12 +145,18 @@ def telemetry_multi_target_model(
     outcomes = {}
     for field, target, estimate in zip(CLIMATE, TARGETS, estimates):
         predicted = preparation.targets[target].undo(estimate)
-        outcomes[field] = {"actual": f"unscaled.{target}", "predicted": predicted, "scaled": target, "estimate": estimate}
-    scored = split_by_entity(preparation.apply(examples.where(TEST)).withColumns(estimates), "target", outcomes, READING)
+        outcomes[field] = (
+            {"actual": f"unscaled.{target}", "predicted": predicted, "scaled": target, "estimate": estimate}
+        )
+    scored = split_by_entity(
+        preparation.apply(examples.where(TEST)).withColumns(estimates), "target", outcomes, READING
+    )
     scored = materialize(scored)
 
     original, scaled = error_aggregates("actual", "predicted"), error_aggregates("scaled", "estimate")
-    errors = {name: original[name] for name in ("mse", "rmse")} | {f"scaled_{name}": scaled[name] for name in ("mse", "rmse")}
+    errors = {name: original[name] for name in ("mse", "rmse")} | {
+        f"scaled_{name}": scaled[name] for name in ("mse", "rmse")
+    }
     with publishing(spark, f"{output_folder(spark, out_dir)}/climate_model") as folder:
         concurrently(
             spark,

@@ -25,7 +25,8 @@ encoded AS (
     UNION ALL
     SELECT controller_id, event_date_min, split, role, field || '_' || regexp_replace(level::VARCHAR, '\.0$', ''),
            (v = level)::INT
-    FROM complete JOIN (SELECT DISTINCT field, v AS level FROM complete WHERE category AND split = 'train') USING (field)
+    FROM complete JOIN (SELECT DISTINCT field, v AS level FROM complete WHERE category AND split = 'train')
+    USING (field)
 ),
 ranges AS (
     SELECT role, name, min(v) AS low, if(max(v) - min(v) < 1e-9, 1, max(v) - min(v)) AS width

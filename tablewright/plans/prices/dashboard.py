@@ -12,7 +12,14 @@ from tablewright.functions.numbers import finite
 from tablewright.operators.joins import attach, with_group_aggregates
 from tablewright.operators.reshape import melt, pad_categories, union_all
 from tablewright.plans.prices.forecasts import HORIZON_DAYS, baseline_forecast, export_forecast, read_forecast
-from tablewright.plans.prices.series import MINOR_GRADES, SERIES_DAY, USABLE, board_cutoffs, complete_series, daily_prices
+from tablewright.plans.prices.series import (
+    MINOR_GRADES,
+    SERIES_DAY,
+    USABLE,
+    board_cutoffs,
+    complete_series,
+    daily_prices,
+)
 from tablewright.runtime import concurrently, materialize, output_folder
 from tablewright.sources.sinks import DATE_PARTS, read_stored, with_date_parts, write_table
 from tablewright.sources.tables import PRICE_MEASURES, SCHEMAS, read_table
@@ -24,12 +31,16 @@ REAL, FORECAST = "real", "forecast"
 DELIVERY = ["board_id", "source_file"]
 QUARANTINE_SHARDS = 16
 
-_ACTUALS_SCHEMA = "board_id bigint, trade_date date, grade string, measure string, value double, tag string, source_file string"
+_ACTUALS_SCHEMA = (
+    "board_id bigint, trade_date date, grade string, measure string, value double, tag string, source_file string"
+)
 
 
 def covered_days(deliveries: DataFrame) -> DataFrame:
     """Each board, grade and day that any delivery speaks for, with the `source_file` that counts."""
-    grades = deliveries.where(USABLE).groupBy(*DELIVERY, "grade").agg(F.min("trade_date").alias("low"), F.max("trade_date").alias("high"))
+    grades = deliveries.where(USABLE).groupBy(*DELIVERY, "grade").agg(
+        F.min("trade_date").alias("low"), F.max("trade_date").alias("high")
+    )
     ranges = with_group_aggregates(grades, DELIVERY, first=F.min("low"), last=F.max("high"))
     days = ranges.withColumn("trade_date", F.explode(periods_between(F.col("first"), F.col("last"))))
     return days.groupBy(*SERIES_DAY).agg(F.max("source_file").alias("source_file"))
@@ -54,7 +65,9 @@ def apply_deliveries(deliveries: DataFrame, out_dir: str) -> None:
         days = materialize(covered_days(deliveries))
         rows = union_all(actual_prices(deliveries, days), days.withColumn("tag", F.lit(REAL)))
         folders = ["tag", *DATE_PARTS["month"]]
-        replace_slices(with_date_parts(rows, "trade_date", "month"), f"{out_dir}/prices", folders, SERIES_DAY, "source_file")
+        replace_slices(
+            with_date_parts(rows, "trade_date", "month"), f"{out_dir}/prices", folders, SERIES_DAY, "source_file"
+        )
 
     def quarantine() -> None:
         unusable = deliveries.where(f"NOT ({USABLE})").withColumn("shard", F.pmod("board_id", F.lit(QUARANTINE_SHARDS)))
@@ -78,7 +91,9 @@ def actuals_with_forecast(actuals: DataFrame, forecast: DataFrame) -> DataFrame:
     """History and the median forecast in one long table, the grades without a forecast being padded with nulls."""
     medians = forecast.selectExpr("board_id", "forecast_date AS trade_date", "grade", "p50 AS value")
     padded = pad_categories(medians, ["board_id", "trade_date"], "grade", MINOR_GRADES)
-    return union_all(actuals.drop("source_file"), padded.withColumns({"measure": F.lit("price_total"), "tag": F.lit(FORECAST)}))
+    return union_all(
+        actuals.drop("source_file"), padded.withColumns({"measure": F.lit("price_total"), "tag": F.lit(FORECAST)})
+    )
 
 
 def price_forecast_dashboard(

@@ -42,7 +42,11 @@ def read_forecast(spark: SparkSession, export_dir: str, version: str) -> DataFra
 
 
 def price_baseline_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON_DAYS, version: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = HORIZON_DAYS,
+    version: str | None = None,
 ) -> DataFrame:
     """Forecast and export p10, p50 and p90 prices for every board and grade with a weekly seasonal baseline."""
     forecast = materialize(baseline_forecast(load_series(spark, data_dir), horizon))
@@ -51,7 +55,11 @@ def price_baseline_forecast(
 
 
 def price_global_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON_DAYS, version: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = HORIZON_DAYS,
+    version: str | None = None,
 ) -> DataFrame:
     """Learn one holiday-aware forecaster from the training days of all series, publish it, and export its quantiles.
 
@@ -69,7 +77,9 @@ def price_global_forecast(
             lambda: model.save(spark, folder),
         )
     export_forecast(forecast, f"{out}/price_global", version)
-    actuals = series.where(f"{TEST} AND NOT imputed").selectExpr(*SERIES, "trade_date AS forecast_date", "demand AS actual")
+    actuals = series.where(f"{TEST} AND NOT imputed").selectExpr(
+        *SERIES, "trade_date AS forecast_date", "demand AS actual"
+    )
     day = [*SERIES, "forecast_date"]
     return forecast.join(actuals, day, "left").select(*day, "horizon", "actual", *QUANTILES)
 

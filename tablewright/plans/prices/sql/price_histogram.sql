@@ -1,4 +1,6 @@
-WITH prices AS (SELECT grade, price_total AS price FROM market_prices WHERE grade IS NOT NULL AND isfinite(price_total)),
+WITH prices AS (
+    SELECT grade, price_total AS price FROM market_prices WHERE grade IS NOT NULL AND isfinite(price_total)
+),
 bins AS (
     SELECT grade, min(price) AS lo, max(price) AS hi, unnest(range(if(min(price) = max(price), 1, 10)))::INT AS bin
     FROM prices GROUP BY grade

@@ -51,7 +51,9 @@ def apply_domestic_reports(cells: DataFrame, lookups: DataFrame, out_dir: str) -
 def log_report_quality(cells: DataFrame, lookups: DataFrame, out_dir: str) -> None:
     """Log each vehicle report's row counts and verdict, and store its unknown names. A file is logged once."""
     spark = cells.sparkSession
-    loaded = map_concurrently(spark, lambda load: load(cells, lookups).select(FILE, "unknown", "accepted"), LOADERS.values())
+    loaded = map_concurrently(
+        spark, lambda load: load(cells, lookups).select(FILE, "unknown", "accepted"), LOADERS.values()
+    )
     rows = union_all(*loaded)
     names = unknown_names(rows)
 

@@ -43,7 +43,9 @@ def _current_sheet(cells: DataFrame, sheet_no: int) -> DataFrame:
 def stock_movements(cells: DataFrame) -> DataFrame:
     """One row per ledger line and item of each month's latest ledger. A blank is 0, and text is null."""
     sheet, levels = _current_sheet(cells, STOCK_SHEET), list(STOCK_HEADER_ROWS)
-    items = flatten_headers(sheet, STOCK_HEADER_ROWS, levels, STOCK_FIRST_COL).withColumn("item", join_columns(levels, "_"))
+    items = flatten_headers(sheet, STOCK_HEADER_ROWS, levels, STOCK_FIRST_COL).withColumn(
+        "item", join_columns(levels, "_")
+    )
     items = with_origin(drop_subtotals(items, "item", prefixes=["Total_"], suffixes=["_Subtotal"]), "territory")
 
     lines = sheet_rows(sheet.where(F.col("row_no") >= STOCK_FIRST_ROW), STOCK_LABEL_COLUMNS)
@@ -66,7 +68,9 @@ def shipments(cells: DataFrame) -> DataFrame:
     days = days.withColumn("entry_date", parse_dates("date", [DASHED]))
     days = days.where(F.col("entry_date").isNotNull() & F.col("measure").isin(*SHIPMENT_MEASURES))
 
-    sums = [sum_or_zero(F.when(F.col("measure") == name, plain_decimal("cell"))).alias(name) for name in SHIPMENT_MEASURES]
+    sums = [
+        sum_or_zero(F.when(F.col("measure") == name, plain_decimal("cell"))).alias(name) for name in SHIPMENT_MEASURES
+    ]
     grid = sheet_grid(sheet, products.where("item IS NOT NULL"), with_origin(days, "territory"))
     return grid.groupBy(FILE, "item", "entry_date", "territory").agg(*sums)
 
@@ -75,7 +79,9 @@ def stock_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Flatten the purchase ledgers into daily rows per item, and store orders and receipts apart."""
     out = output_folder(spark, out_dir)
     rows = materialize(stock_movements(read_table(spark, data_dir, "report_cells")))
-    map_concurrently(spark, lambda kind: write_table(rows.where(F.col("kind") == kind), f"{out}/stock_{kind}s"), MOVEMENTS)
+    map_concurrently(
+        spark, lambda kind: write_table(rows.where(F.col("kind") == kind), f"{out}/stock_{kind}s"), MOVEMENTS
+    )
     return rows
 
 
@@ -95,7 +101,9 @@ def stock_order_lag_model(
     daily = orders.groupBy(*item, "entry_date").agg(F.sum("quantity").alias("demand"))
 
     windows = [f"window_{number}" for number in range(1, lags + 1)]
-    examples = lag_features(daily, Series(item, ["entry_date"]), "demand", lags).select(*item, "entry_date", *windows, "demand")
+    examples = lag_features(daily, Series(item, ["entry_date"]), "demand", lags).select(
+        *item, "entry_date", *windows, "demand"
+    )
     examples = materialize(split_random(examples, 0.8, seed, [*item, "entry_date"]))
     forest = fit_forest(examples.where(TRAIN), windows, "demand", ForestSettings(depth=6, seed=seed))
     scored = forest.predict(examples, "predicted")

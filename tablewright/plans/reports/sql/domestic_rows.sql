@@ -7,7 +7,8 @@ kept AS (
     SELECT *, last_value(nullif(replace(c[1], ' ', ''), '') IGNORE NULLS) OVER down AS raw_company,
            last_value(c[4] IGNORE NULLS) OVER down AS category,
            regexp_replace(replace(replace(c[5], chr(10), ''), '  ', ' '), '^\s+|\s+$', '', 'g') AS raw_model,
-           [coalesce(if(regexp_full_match(x, '-?\d+'), try_cast(x AS BIGINT), 0), 0) FOR x IN [c[6], c[8], c[10]]] AS counts
+           [coalesce(if(regexp_full_match(x, '-?\d+'), try_cast(x AS BIGINT), 0), 0) FOR x IN [c[6], c[8], c[10]]]
+               AS counts
     FROM lines
     WHERE c[5] NOT LIKE '%total' AND c[5] NOT LIKE '%Local build%' AND c[5] NOT LIKE '%OEM import%'
     WINDOW down AS (PARTITION BY file_path ORDER BY row_no)

@@ -13,7 +13,8 @@ lines AS (
     FROM sheet s WHERE col_no = 4 AND row_no >= 11
 )
 SELECT file_path, row_no, col_no, lines.territory,
-       try_cast(if(regexp_full_match(written, '\d{4}-\d\d-\d\d'), written, NULL) AS DATE) AS entry_date, lines.kind, item,
+       try_cast(if(regexp_full_match(written, '\d{4}-\d\d-\d\d'), written, NULL) AS DATE) AS entry_date, lines.kind,
+       item,
        CASE WHEN cell IS NULL THEN 0 WHEN regexp_full_match(cell, '-?\d+(\.\d+)?') THEN cell::DOUBLE END AS quantity
 FROM lines JOIN items USING (file_path) LEFT JOIN sheet USING (file_path, row_no, col_no)
 WHERE NOT starts_with(item, 'Total_') AND NOT ends_with(item, '_Subtotal')

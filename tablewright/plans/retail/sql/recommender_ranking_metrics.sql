@@ -10,7 +10,9 @@ items AS (
 ),
 rankings AS (SELECT min_events, model, list(prod_cd ORDER BY score DESC, prod_cd) AS ranking FROM items GROUP BY ALL),
 users AS (SELECT min_events, model, usr_id, list(DISTINCT prod_cd) AS bought FROM training GROUP BY ALL),
-later AS (SELECT usr_id, list(DISTINCT prod_cd) AS wanted FROM purchases WHERE reg_dt >= DATE '2022-04-01' GROUP BY ALL),
+later AS (
+    SELECT usr_id, list(DISTINCT prod_cd) AS wanted FROM purchases WHERE reg_dt >= DATE '2022-04-01' GROUP BY ALL
+),
 lists AS (
     SELECT min_events, model, len(ranking) AS n_items,
            [i FOR i IN ranking[:25 + len(bought)] IF NOT list_contains(bought, i)][:25] AS listed,

@@ -38,7 +38,9 @@ def _defect_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vision_files").where(F.col("path").startswith("defect/") & is_original())
 
 
-def image_otsu_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None, invert: bool = False) -> DataFrame:
+def image_otsu_thresholds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, invert: bool = False
+) -> DataFrame:
     """The level that best separates foreground from background in every grey image, with facts about its levels.
 
     Stores each image's histogram and its binarised form, and lists the unreadable images.
@@ -64,7 +66,9 @@ def image_otsu_thresholds(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def defect_region_crop(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = 50) -> DataFrame:
+def defect_region_crop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = 50
+) -> DataFrame:
     """Store every inspection image cropped to the box that holds its bright pixels, and list the unreadable ones."""
     out = output_folder(spark, out_dir)
     files = _defect_files(spark, data_dir)

@@ -56,7 +56,9 @@ def manifest_records(files: DataFrame, key: str = ANNOTATION_KEY) -> DataFrame:
     return parse_manifest(lines.repartition(shuffle_tasks(files.sparkSession), "job", "line_no"), key)
 
 
-def labeling_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = STORE_PREFIX) -> DataFrame:
+def labeling_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = STORE_PREFIX
+) -> DataFrame:
     """Write each job's input manifest, one `source-ref` line per JPEG frame, and return it as read back."""
     folder = f"{output_folder(spark, out_dir)}/input_manifests"
     frames = _job_files(read_table(spark, data_dir, "vision_files"), "images/.*").where(F.col("path").contains(".jpg"))
@@ -65,7 +67,9 @@ def labeling_manifest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return with_group_aggregates(lines, ["job"], job_images=F.count("*"))
 
 
-def annotation_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = ANNOTATION_KEY) -> DataFrame:
+def annotation_boxes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = ANNOTATION_KEY
+) -> DataFrame:
     """Export one row per labelled box as CSV per job, and quarantine faulty manifest lines with a reason."""
     out = output_folder(spark, out_dir)
     records = materialize(manifest_records(read_table(spark, data_dir, "vision_files"), key))
@@ -88,9 +92,13 @@ def detector_label_export(
     """
     out = output_folder(spark, out_dir)
     files = read_table(spark, data_dir, "vision_files")
-    boxes = attach(explode_annotations(manifest_records(files, key), ["job", "line_no"]), class_lists(files), ["job"], "left")
+    boxes = attach(
+        explode_annotations(manifest_records(files, key), ["job", "line_no"]), class_lists(files), ["job"], "left"
+    )
     class_id = F.nullifzero(F.array_position("classes", F.col("class_name"))) - 1
-    boxes = materialize(boxes.withColumns({"stem": token("image_file_name", ".", 1), "class_id": class_id}).drop("classes"))
+    boxes = materialize(
+        boxes.withColumns({"stem": token("image_file_name", ".", 1), "class_id": class_id}).drop("classes")
+    )
 
     lines = F.sort_array(F.collect_list(F.struct("line_no", "box_no", label_line().alias("text"))))
     texts = boxes.where("class_id IS NOT NULL").groupBy(*LABEL_FILE).agg(
@@ -125,7 +133,9 @@ def label_dataset_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     boxes = labels.where("reason IS NULL").select(*LABEL_FILE, "classes", F.inline("boxes"))
     boxes = boxes.withColumn("class_name", F.get("classes", "class_id")).withColumnRenamed("class_id", "old_id")
-    merged = attach(boxes, vocabulary, ["class_name"]).select(*LABEL_FILE, "box_no", "old_id", "class_name", "class_id", *NORMALISED)
+    merged = attach(boxes, vocabulary, ["class_name"]).select(
+        *LABEL_FILE, "box_no", "old_id", "class_name", "class_id", *NORMALISED
+    )
     faulty = labels.where("reason IS NOT NULL").select(*LABEL_FILE, "reason", "body")
     stored, _ = concurrently(
         spark,

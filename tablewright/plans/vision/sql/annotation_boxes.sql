@@ -20,4 +20,5 @@ boxes AS (
 SELECT job, line_no, box_no, image_file_name, class_name, n[1] AS box_left, n[2] AS box_top, n[3] AS box_height,
        n[4] AS box_width, n[5] AS image_width, n[6] AS image_height
 FROM boxes
-QUALIFY bool_and(class_name IS NOT NULL AND list_count(n) = 6 AND n[5] > 0 AND n[6] > 0) OVER (PARTITION BY job, line_no)
+QUALIFY bool_and(class_name IS NOT NULL AND list_count(n) = 6 AND n[5] > 0 AND n[6] > 0)
+    OVER (PARTITION BY job, line_no)

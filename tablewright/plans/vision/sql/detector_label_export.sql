@@ -9,5 +9,6 @@ WITH boxes AS (
     JOIN (SELECT job, class_name, min(old_id) AS class_id FROM listed_classes GROUP BY ALL) USING (job, class_name)
 )
 SELECT job, stem, count(*) AS n_boxes,
-       string_agg(class_id || ' ' || array_to_string(numbers, ' ') || chr(10), '' ORDER BY line_no, box_no) AS label_text
+       string_agg(class_id || ' ' || array_to_string(numbers, ' ') || chr(10), '' ORDER BY line_no, box_no)
+           AS label_text
 FROM boxes GROUP BY job, stem

@@ -6,7 +6,8 @@ sides AS (
     FROM levels WINDOW whole AS (PARTITION BY path), upto AS (PARTITION BY path ORDER BY v)
 ),
 best AS (
-    SELECT path, coalesce(first(v ORDER BY pow(s0 * n1 - s1 * n0, 2) / (n0 * n1) DESC, v) FILTER (n1 > 0), 0) AS threshold
+    SELECT path, coalesce(first(v ORDER BY pow(s0 * n1 - s1 * n0, 2) / (n0 * n1) DESC, v) FILTER (n1 > 0), 0)
+           AS threshold
     FROM sides GROUP BY path
 )
 SELECT path, threshold, count(*)::INT AS n_levels, first(v ORDER BY n DESC, v) AS mode_level,

@@ -6,7 +6,8 @@ WITH frames AS (
     GROUP BY ALL
 )
 SELECT job, stem, box_no, image_path, try_cast(class AS INT) AS class_id,
-       (cx - w / 2) * across AS box_left, (cy - h / 2) * down AS box_top, w * across AS box_width, h * down AS box_height,
+       (cx - w / 2) * across AS box_left, (cy - h / 2) * down AS box_top, w * across AS box_width,
+       h * down AS box_height,
        box_left < -0.01 OR box_top < -0.01 OR box_left + box_width > across + 0.01 OR box_top + box_height > down + 0.01
            AS outside
 FROM label_groups JOIN frames USING (job, stem)

@@ -1,7 +1,8 @@
 -- uses: label_groups, listed_classes
 WITH vocabulary AS (
     SELECT class_name, (row_number() OVER (ORDER BY min(entry_id) NULLS LAST, class_name) - 1)::INT AS class_id
-    FROM (SELECT base_class.label AS class_name, entry_id FROM lookups UNION ALL SELECT class_name, NULL FROM listed_classes)
+    FROM (SELECT base_class.label AS class_name, entry_id FROM lookups UNION ALL SELECT class_name, NULL
+        FROM listed_classes)
     WHERE class_name IS NOT NULL GROUP BY class_name
 )
 SELECT job, stem, box_no, old_id, class_name, class_id, cx, cy, w, h

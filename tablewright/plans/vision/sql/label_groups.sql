@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT split_part(path, '/', 2) AS job, split_part(path, '/', 4)[:-5] AS stem, regexp_extract_all(body, '\S+') AS tokens
+    SELECT split_part(path, '/', 2) AS job, split_part(path, '/', 4)[:-5] AS stem,
+           regexp_extract_all(body, '\S+') AS tokens
     FROM vision_files WHERE regexp_full_match(path, 'yard/[^/]+/labels/[^/]+\.txt')
 )
 SELECT job, stem, n::INT + 1 AS box_no, tokens[5 * n + 1] AS class,

@@ -120,7 +120,9 @@ def test_clusters_have_converged(runs):
     rows = runs["fare_clusters"].frame
     centres = runs["fare_clusters"].table("fare_centres").sort_values("cluster").centre
     assert (_squared_distances(rows[["pc1", "pc2"]].to_numpy(), centres).argmin(axis=1) == rows.cluster).all()
-    assert np.allclose(rows.groupby("cluster")[["pc1", "pc2"]].transform("mean"), rows[["centre1", "centre2"]], atol=0.01)
+    assert np.allclose(
+        rows.groupby("cluster")[["pc1", "pc2"]].transform("mean"), rows[["centre1", "centre2"]], atol=0.01
+    )
 
 
 def test_the_elbow_is_near_the_best_of_ten_converged_runs(runs, components):

@@ -50,7 +50,12 @@ def _stop_once_after(monkeypatch, module, name: str) -> None:
 
 def test_the_archive_is_split_without_loss_and_a_rerun_adds_nothing(spark, tables, tmp_path):
     for dataset in DATASETS:
-        parts = _files(read_table(spark, tables, dataset.table), F.monotonically_increasing_id() % 2, write_csv, tmp_path / dataset.name)
+        parts = _files(
+            read_table(spark, tables, dataset.table),
+            F.monotonically_increasing_id() % 2,
+            write_csv,
+            tmp_path / dataset.name,
+        )
         _land(tmp_path / "exports", parts, prefix=f"bulk_{dataset.name}")
     for _ in range(2):
         run = Run(split_airline_archive(spark, f"{tmp_path}/exports", f"{tmp_path}/out"), tmp_path / "out")
@@ -70,7 +75,9 @@ def test_airline_files_are_staged_once_and_feed_the_training_table(spark, tables
             _land(tmp_path / "landing" / name / month, contents[wave])
         run = Run(ingest_airline_files(spark, f"{tmp_path}/landing", tables, f"{tmp_path}/out", 1), tmp_path / "out")
     assert_matches_definition(run.result, "staged_coupons", tables)
-    assert set(run.table("quarantine/coupon").groupby(["source_year", "source_month"]).groups) == {(2021, 3), (2022, 12)}
+    assert (
+        set(run.table("quarantine/coupon").groupby(["source_year", "source_month"]).groups) == {(2021, 3), (2022, 12)}
+    )
     assert list(run.out.glob("staging/flight/year=2022/month=1/day=2"))
     training = snapshot_training_table(spark, f"{run.out}/staging", f"{tmp_path}/snapshots")
     assert_matches_definition(training, "fare_training_table", tables)
@@ -85,7 +92,10 @@ def test_price_corrections_win_even_when_they_arrive_first(spark, tables, tmp_pa
     write_table(deliveries.select("board_id", "trade_date", "grade", "source_file"), str(other_tag))
     untouched = set(other_tag.iterdir())
     for name in "bcab":
-        _land(tmp_path / "landing", _files(deliveries.where(F.col("source_file") == name), F.lit(0), write_csv, tmp_path / name))
+        _land(
+            tmp_path / "landing",
+            _files(deliveries.where(F.col("source_file") == name), F.lit(0), write_csv, tmp_path / name),
+        )
         if name == "c":
             _stop_once_after(monkeypatch, dashboard, "apply_deliveries")
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -105,8 +115,12 @@ def test_price_corrections_win_even_when_they_arrive_first(spark, tables, tmp_pa
         (arrivals.ingest_report_quality, "log_report_quality", "report_quality_log"),
     ],
 )
-def test_reports_may_come_late_twice_and_across_a_stop(spark, tables, tmp_path, monkeypatch, ingest, handler, definition):
-    files = _files(read_table(spark, tables, "report_cells"), F.abs(F.hash("file_path") % 3), write_table, tmp_path / "parts")
+def test_reports_may_come_late_twice_and_across_a_stop(
+    spark, tables, tmp_path, monkeypatch, ingest, handler, definition
+):
+    files = _files(
+        read_table(spark, tables, "report_cells"), F.abs(F.hash("file_path") % 3), write_table, tmp_path / "parts"
+    )
     _land(tmp_path / "landing", files[:2])
     _stop_once_after(monkeypatch, arrivals, handler)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):

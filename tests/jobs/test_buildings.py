@@ -25,7 +25,9 @@ def test_repairs_are_counted_and_untimed_rows_quarantined(runs, data_dir):
 def test_episodes_are_exported_per_floor_and_split(runs):
     run = runs["heating_episodes"]
     assert len(run.table("heating_runs")) == run.frame.n_readings.sum()
-    assert len(run.csv("heating_episodes/floor=2F/split=test")) == len(run.frame.query("floor == '2F' and split == 'test'"))
+    assert len(run.csv("heating_episodes/floor=2F/split=test")) == len(
+        run.frame.query("floor == '2F' and split == 'test'")
+    )
 
 
 def test_running_times_are_predicted_better_than_by_the_floor_mean(runs, defined):

@@ -13,7 +13,16 @@ from tablewright.plans.prices.series import export_forecast_input
 from tablewright.runtime import local_table
 from tablewright.sources.sinks import write_csv
 from tablewright.sources.tables import read_table, table_path
-from tests.support import Run, Runs, assert_matches_definition, assert_rows, defined_in_sql, pinball_loss, run_sql, write_tables
+from tests.support import (
+    Run,
+    Runs,
+    assert_matches_definition,
+    assert_rows,
+    defined_in_sql,
+    pinball_loss,
+    run_sql,
+    write_tables,
+)
 
 JOBS = prices.JOBS + demand.JOBS
 
@@ -54,16 +63,19 @@ def test_the_learned_price_forecast_beats_the_baseline(runs, defined):
 def test_the_demand_forecast_beats_forecasting_nothing(runs, defined, freq, name, horizon):
     run, series = runs["demand_forecast"], defined("demand_series_export").query("freq == @freq")
     forecast = run.frame.query("freq == @freq")
-    assert len(forecast) == series[series.is_train].item_id.nunique() * horizon == len(run.csv(f"demand_forecast/{name}"))
+    assert (
+        len(forecast) == series[series.is_train].item_id.nunique() * horizon == len(run.csv(f"demand_forecast/{name}"))
+    )
     assert forecast.actual.sum() == forecast.merge(series).demand.sum()
     assert forecast.eval("0 <= p10 <= p50 <= p90").all()
     assert pinball_loss(forecast) < pinball_loss(forecast.assign(p10=0, p50=0, p90=0))
 
 
 def test_held_out_rows_do_not_reach_the_forecasts(spark, runs, data_dir, tmp_path):
+    inflated = "price_total * if(trade_date > '2022-09-01', 9, 1)"
     changed = {
         "lookups": "SELECT * FROM lookups",
-        "market_prices": "SELECT * REPLACE (price_total * if(trade_date > '2022-09-01', 9, 1) AS price_total) FROM market_prices",
+        "market_prices": f"SELECT * REPLACE ({inflated} AS price_total) FROM market_prices",
         "shop_orders": "SELECT * FROM shop_orders WHERE reg_dt < '2022-01-01'",
     }
     for name, sql in changed.items():
@@ -77,14 +89,21 @@ def test_order_exports_are_appended_by_column_name(spark, tmp_path):
     noon = dt.datetime(2021, 12, 31, 12)
     write_tables(tmp_path, shop_orders=[{"ord_no": 1, "prod_cd": "A", "prod_qty": 2, "reg_dt": noon}])
     later = [(noon, 3, "A"), (noon + dt.timedelta(1), None, "A")]
-    local_table(spark, later, "reg_dt timestamp_ntz, prod_qty int, prod_cd string").write.parquet(table_path(tmp_path, "shop_orders_2"))
+    local_table(spark, later, "reg_dt timestamp_ntz, prod_qty int, prod_cd string").write.parquet(
+        table_path(tmp_path, "shop_orders_2")
+    )
     run = Run(demand_series_export(spark, str(tmp_path), f"{tmp_path}/out"), tmp_path / "out")
     assert_rows(run.csv("demand/daily").values, [("A", "2021-12-31", "5"), ("A", "2022-01-01", "0")])
     assert_rows(run.csv("demand/monthly_train").values, [("A", "2021-12-01", "5")])
 
 
 def test_an_export_is_cleaned_and_rolled_up_by_month_and_year(spark, tmp_path):
-    write_tables(tmp_path, shop_orders=[{"ord_no": 1, "prod_cd": code, "prod_qty": 4, "reg_dt": dt.datetime(2022, 1, 9)} for code in ("AB", "ab")])
+    write_tables(
+        tmp_path,
+        shop_orders=[
+            {"ord_no": 1, "prod_cd": code, "prod_qty": 4, "reg_dt": dt.datetime(2022, 1, 9)} for code in ("AB", "ab")
+        ],
+    )
     (tmp_path / "export").mkdir()
     parts = ["ab,2022-01-01T00:00:00Z,-1,1,3\nab,2023-01-01T00:00:00Z,-3,-2,-1\n", "Ab,2022-01-31T00:00:00Z,1,2,4\n"]
     for number, rows in enumerate(parts):

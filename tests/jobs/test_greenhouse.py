@@ -30,7 +30,9 @@ def test_useless_fields_are_listed_and_left_out_of_training(runs):
 def test_every_counted_outlier_is_stored(runs):
     run = runs["telemetry_outliers"]
     stored = run.table("telemetry_outlying_readings")
-    assert (stored.iqr_outlier.sum(), stored.z_outlier.sum()) == (run.frame.iqr_outliers.sum(), run.frame.z_outliers.sum())
+    assert (
+        (stored.iqr_outlier.sum(), stored.z_outlier.sum()) == (run.frame.iqr_outliers.sum(), run.frame.z_outliers.sum())
+    )
     assert len(run.csv("telemetry_outlier_summary")) == len(run.frame)
 
 
@@ -48,7 +50,10 @@ def test_estimated_quartiles_are_close_in_rank(runs, defined):
 def test_the_climate_model_beats_the_training_means(runs, defined):
     run, table = runs["telemetry_multi_target_model"], defined("telemetry_training_table").sort_values(READING)
     ranges = run.table("climate_model/*/preparation/ranges").query("scaler == 'targets'").sort_values("feature")
-    train, test = (np.stack(table[table.split == split].targets) * ranges.divisor.values + ranges.centre.values for split in ("train", "test"))
+    train, test = (
+        np.stack(table[table.split == split].targets) * ranges.divisor.values + ranges.centre.values
+        for split in ("train", "test")
+    )
     scored = run.frame.pivot(index=READING, columns="target").sort_index()
     assert np.allclose(scored.actual, test)
     assert (abs(scored.predicted - test).mean(axis=0) / abs(train.mean(axis=0) - test).mean(axis=0)).mean() < 0.9

@@ -28,7 +28,9 @@ def test_models_missing_from_the_master_are_stored(runs):
 
 def test_a_master_list_without_a_field_leaves_the_table_alone(spark, runs, data_dir, tmp_path):
     run = runs["vehicle_master_refresh"]
-    run_sql("SELECT entry_id, {model: master.model} AS master FROM lookups", data_dir).write_parquet(table_path(tmp_path, "lookups"))
+    run_sql("SELECT entry_id, {model: master.model} AS master FROM lookups", data_dir).write_parquet(
+        table_path(tmp_path, "lookups")
+    )
     with pytest.raises(ValueError, match="missing: category, importer"):
         vehicle_master_refresh(spark, str(tmp_path), str(run.out))
     assert len(run.table("vehicle_master")) == len(run.frame)

@@ -32,7 +32,10 @@ def test_interactions_from_exports_in_a_korean_encoding(spark, tmp_path):
         write_csv(read_table(spark, tables, name), f"{tmp_path}/utf8/{name}")
         (exported,) = tmp_path.glob(f"utf8/{name}/*.csv")
         (tmp_path / f"{name}.csv").write_bytes(exported.read_bytes().decode().encode("cp949"))
-    run = Run(export_interactions(spark, f"{tmp_path}/shop_orders.csv", f"{tmp_path}/products.csv", str(tmp_path), "cp949"), tmp_path)
+    run = Run(
+        export_interactions(spark, f"{tmp_path}/shop_orders.csv", f"{tmp_path}/products.csv", str(tmp_path), "cp949"),
+        tmp_path,
+    )
     assert_matches_definition(run.result, "retail_interactions", tables)
     assert len(list(tmp_path.glob("interactions/*"))) == 6
     assert len(run.csv("interactions/nm_support_5")) == len(run.frame.query("variant == 'nm' and support == 5"))
@@ -47,15 +50,23 @@ def test_the_three_training_datasets_agree(runs):
 
 def test_user_and_item_exports(runs):
     users, items = runs["retail_user_profiles"], runs["retail_catalog"]
-    assert (len(users.csv("users/all")), len(users.csv("users/under_60"))) == (len(users.frame), users.frame.under_60.sum())
+    assert (len(users.csv("users/all")), len(users.csv("users/under_60"))) == (
+        len(users.frame),
+        users.frame.under_60.sum(),
+    )
     assert sorted(items.csv("items").item_id) == sorted(items.frame.item_id)
     assert 0 < items.table("catalog_report").loss_rate.item() < 1
 
 
 def test_distinct_estimates_are_close(runs, data_dir):
     counts = "count(*), count(DISTINCT usr_id), count(DISTINCT prod_cd), count(DISTINCT ord_no) FROM shop_orders"
-    exact = run_sql(f"SELECT coalesce(strftime(reg_dt, '%Y-%m'), 'unknown'), {counts} GROUP BY 1 UNION ALL SELECT 'all', {counts}", data_dir)
-    for estimate, truth in zip(sorted(runs["retail_distinct_approx"].result.collect()), sorted(exact.fetchall()), strict=True):
+    exact = run_sql(
+        f"SELECT coalesce(strftime(reg_dt, '%Y-%m'), 'unknown'), {counts} GROUP BY 1 UNION ALL SELECT 'all', {counts}",
+        data_dir,
+    )
+    for estimate, truth in zip(
+        sorted(runs["retail_distinct_approx"].result.collect()), sorted(exact.fetchall()), strict=True
+    ):
         assert estimate[:2] == truth[:2] and estimate[2:] == pytest.approx(truth[2:], rel=0.05)
 
 
@@ -78,7 +89,8 @@ def test_reranking_moves_later_purchases_up(runs, baskets):
     assert (rows.groupby("user_id")["rank"].agg(lambda ranks: sorted(ranks) == list(range(1, 26)))).all()
     assert (rows.personalised == rows.user_id.isin(bought)).all()
     assert rows[~rows.personalised].eval("rank == popular_rank").all()
-    hits = rows[rows.personalised & np.array([item in later.get(user, ()) for user, item in zip(rows.user_id, rows.item_id)])]
+    bought_later = np.array([item in later.get(user, ()) for user, item in zip(rows.user_id, rows.item_id)])
+    hits = rows[rows.personalised & bought_later]
     assert hits["rank"].mean() < hits.popular_rank.mean()
 
 

@@ -19,7 +19,9 @@ def test_result_equals_its_sql_definition(runs, data_dir, name):
 
 def test_manifests_hold_one_key_per_line(runs):
     run = runs["labeling_manifest"]
-    lines = [json.loads(line) for file in run.out.glob("input_manifests/*/*.json") for line in file.read_text().splitlines()]
+    lines = [
+        json.loads(line) for file in run.out.glob("input_manifests/*/*.json") for line in file.read_text().splitlines()
+    ]
     assert sorted(lines, key=str) == sorted(({"source-ref": ref} for ref in run.frame.source_ref), key=str)
 
 
@@ -40,7 +42,11 @@ def test_merging_twice_renumbers_once(spark, runs, data_dir):
 
 
 def test_real_folders_can_stand_in_for_the_file_table(spark, tmp_path):
-    for name in ["defect/train/Swell_round/a.bmp", "defect/train/Hole/.ipynb_checkpoints/a.bmp", "yard/j1/labels/f.txt"]:
+    for name in [
+        "defect/train/Swell_round/a.bmp",
+        "defect/train/Hole/.ipynb_checkpoints/a.bmp",
+        "yard/j1/labels/f.txt",
+    ]:
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text("0 1 1 1 1")
     files = list_files(spark, str(tmp_path))

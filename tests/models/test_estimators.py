@@ -26,14 +26,19 @@ def planted(spark):
     rng = np.random.default_rng(9)
     a, b, noise, error = rng.normal(size=(4, 600))
     rows = zip(range(600), a, b, noise, a + b, [0.1] * 600, 5 + 3 * a - 2 * b + error / 10)
-    return materialize(local_table(spark, rows, "id int, a double, b double, noise double, both double, flat double, y double"))
+    return materialize(
+        local_table(spark, rows, "id int, a double, b double, noise double, both double, flat double, y double")
+    )
 
 
 def test_flags_have_the_same_columns_when_scoring(spark):
     training = local_table(spark, [("b", 2.0), ("a", 1.5), (None, 2.0)], "colour string, state double")
     flags = one_hot(fit_vocabulary(training, training.columns))
     assert list(flags) == ["colour_a", "colour_b", "state_1.5", "state_2"]
-    assert_rows(local_table(spark, [("z", 2.0), (None, None)], training.schema).select(*named(flags)), [(0, 0, 0, 1), (0, 0, 0, 0)])
+    assert_rows(
+        local_table(spark, [("z", 2.0), (None, None)], training.schema).select(*named(flags)),
+        [(0, 0, 0, 1), (0, 0, 0, 0)],
+    )
     assert_rows(label_index(training, "colour"), [("a", 0), ("b", 1)])
     with pytest.raises(ValueError, match="at most 3 category levels"):
         fit_vocabulary(training, training.columns, max_levels=3)
@@ -58,14 +63,19 @@ def test_a_forest_generalises_ignores_row_order_and_survives_saving(spark, plant
     scored = forest.predict(held_out, "p")
     assert regression_metrics.regression_metrics(scored, "y", "p").first().r2 > 0.8
     assert forest.importances()["a"] > forest.importances()["b"] > forest.importances()["flat"] == 0
-    for twin in (Forest.load(spark, str(tmp_path)), fit_forest(training.repartition(5), forest.features, "y", SMALL_FOREST)):
+    for twin in (
+        Forest.load(spark, str(tmp_path)),
+        fit_forest(training.repartition(5), forest.features, "y", SMALL_FOREST),
+    ):
         assert_rows(twin.predict(held_out, "p"), scored, tolerance=0)
 
 
 def test_ridge_recovers_the_planted_line(spark, planted, tmp_path):
     fit_ridge(planted, ["a", "b", "flat"], ["y", "both"]).save(spark, f"{tmp_path}/model")
     model = LinearModel.load(spark, f"{tmp_path}/model")
-    assert np.column_stack([model.intercepts, model.slopes]) == pytest.approx(np.array([[5, 3, -2, 0], [0, 1, 1, 0]]), abs=0.02)
+    assert np.column_stack([model.intercepts, model.slopes]) == pytest.approx(
+        np.array([[5, 3, -2, 0], [0, 1, 1, 0]]), abs=0.02
+    )
 
 
 def test_boosting_learns_signal_and_stops_early_on_noise(planted):
@@ -77,7 +87,10 @@ def test_boosting_learns_signal_and_stops_early_on_noise(planted):
 
 
 def test_variance_inflation_tells_constant_collinear_and_finite_apart(planted):
-    verdicts = {row.feature: row for row in selection.select_by_vif(planted, ["a", "b", "both", "flat", "noise", "y"], 10).collect()}
+    verdicts = {
+        row.feature: row
+        for row in selection.select_by_vif(planted, ["a", "b", "both", "flat", "noise", "y"], 10).collect()
+    }
     assert [row.status for row in verdicts.values()] == ["collinear"] * 3 + ["constant", "finite", "finite"]
     assert [name for name, row in verdicts.items() if row.keep] == ["noise"]
 
@@ -111,7 +124,13 @@ def test_regression_metrics_by_hand(spark):
 
 
 @pytest.mark.parametrize(
-    ("freedom", "tabulated"), [(1, 12.706204736), (2, 4.302652730), (10, 2.228138852), (1_000, 1.962339081), (10**12, 1.959963985)]
+    ("freedom", "tabulated"), [
+        (1, 12.706204736),
+        (2, 4.302652730),
+        (10, 2.228138852),
+        (1_000, 1.962339081),
+        (10**12, 1.959963985),
+    ]
 )
 def test_student_t_quantiles(freedom, tabulated):
     assert regression_metrics.student_t_quantile(0.975, freedom) == pytest.approx(tabulated, abs=1e-8)
@@ -119,7 +138,9 @@ def test_student_t_quantiles(freedom, tabulated):
 
 
 def test_a_saved_classifier_separates_planted_classes(spark, planted, tmp_path):
-    rows, features = planted.withColumn("label", F.expr("CASE WHEN y < 3 THEN 'low' WHEN y < 7 THEN 'mid' ELSE 'top' END")), F.array("a", "b")
+    rows, features = planted.withColumn(
+        "label", F.expr("CASE WHEN y < 3 THEN 'low' WHEN y < 7 THEN 'mid' ELSE 'top' END")
+    ), F.array("a", "b")
     fit_classifier(rows.where("id < 500"), features, "label", ["low", "mid", "top"]).save(spark, str(tmp_path))
     scored = Classifier.load(spark, str(tmp_path)).score(rows.where("id >= 500"), features)
     assert classification_metrics.accuracy_and_loss(scored).first().accuracy > 0.9
@@ -127,7 +148,9 @@ def test_a_saved_classifier_separates_planted_classes(spark, planted, tmp_path):
 
 def test_classification_metrics_with_a_tie_and_a_class_the_model_lacks(spark):
     rows = [(1, "a", [0.5, 0.5]), (2, "a", [0.2, 0.8]), (3, "b", [0.0, 1.0]), (4, "new", [0.1, 0.9])]
-    scored = local_table(spark, rows, "id int, label string, scores array<double>").withColumn("classes", F.lit(["a", "b"]))
+    scored = local_table(spark, rows, "id int, label string, scores array<double>").withColumn(
+        "classes", F.lit(["a", "b"])
+    )
     confusion = [("a", "a", 1, 0.5, None), ("a", "b", 1, 0.5, 1), ("b", "b", 1, 1, None), ("new", "b", 1, 1, 2)]
     report = [("a", 2, 1, 0.5, 2 / 3), ("b", 1, 1 / 3, 1, 0.5), ("new", 1, 0, 0, 0), (None, 4, 4 / 9, 0.5, 7 / 18)]
     losses = -np.log([1e-15, 0.2, 0.5, 1])

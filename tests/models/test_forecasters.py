@@ -30,15 +30,23 @@ def holidays(spark):
 
 def test_the_seasonal_baseline_by_hand(spark):
     months = [dt.date(2022, month, 1) for month in range(1, 9)]
-    rows = [("a", *entry) for entry in zip(months, [10, 20, 8, 24, 9])] + [("short", months[0], 1), ("short", months[1], 1)]
+    rows = [
+        ("a", *entry) for entry in zip(months, [10, 20, 8, 24, 9])
+    ] + [("short", months[0], 1), ("short", months[1], 1)]
     forecast = forecast_quantiles(local_table(spark, rows, SERIES), ["item_id"], "period_start", 3, period=2, freq="M")
     steps = [(1, 24, 1), (2, 9, 1), (3, 24, math.sqrt(2))]
-    assert_rows(forecast, [("a", months[4 + h], h, mid - 1.4 * wider, mid, mid + 3.4 * wider) for h, mid, wider in steps])
+    assert_rows(
+        forecast, [("a", months[4 + h], h, mid - 1.4 * wider, mid, mid + 3.4 * wider) for h, mid, wider in steps]
+    )
 
 
 def test_the_pooled_forecaster_shares_the_calendar_between_levels(spark, holidays, tmp_path):
     rng, levels = np.random.default_rng(10), {"cheap": 10, "dear": 5_000, "zero": 0}
-    rows = [(item, day, level * (_pattern(day) + rng.normal(0, 0.01))) for item, level in levels.items() for day in DAYS[:400]]
+    rows = [
+        (item, day, level * (_pattern(day) + rng.normal(0, 0.01)))
+        for item, level in levels.items()
+        for day in DAYS[:400]
+    ]
     rows += [("young", day, 5.0) for day in DAYS[393:400]] + [("void", day, None) for day in DAYS[:400]]
     history = relative_history(local_table(spark, rows, SERIES), ["item_id"], "period_start", holidays)
     fit_pooled_forecaster(history, ["item_id"]).save(spark, str(tmp_path))
@@ -58,7 +66,9 @@ def test_demand_quantiles_cover_what_they_promise(spark, holidays, tmp_path):
     )
     sold = sales[(sales.demand > 0) & (sales.period_start < ORIGIN)].values.tolist() + [("returned", DAYS[0], -1)]
     history = materialize(local_table(spark, sold, SERIES))
-    fit_demand_forecaster(history, holidays, fit_traffic(history, holidays, ORIGIN), "D", ORIGIN).save(spark, str(tmp_path))
+    fit_demand_forecaster(
+        history, holidays, fit_traffic(history, holidays, ORIGIN), "D", ORIGIN
+    ).save(spark, str(tmp_path))
     forecast = DemandForecaster.load(spark, str(tmp_path)).forecast(history, holidays, 28).toPandas()
 
     assert len(forecast) == 41 * 28 and forecast.eval("0 <= p10 <= p50 <= p90").all()

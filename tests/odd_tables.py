@@ -27,29 +27,67 @@ class Dice(random.Random):
 def _lookups() -> list[dict]:
     day = dt.date
     names = {
-        "company": [("AlfaCo", "Old"), ("AlfaCo", "Alfa"), ("Beta Ltd", "Beta"), ("베타", "Beta"), (None, "Gamma"), ("Void", None)],
+        "company": [
+            ("AlfaCo", "Old"),
+            ("AlfaCo", "Alfa"),
+            ("Beta Ltd", "Beta"),
+            ("베타", "Beta"),
+            (None, "Gamma"),
+            ("Void", None),
+        ],
         "brand": [("Alfa", "Arrow"), ("Beta", "Bolt"), ("BOLT", "Bolt"), ("Beta", "Bolt")],
     }
-    models = [("Velmora", "V  One", "V0"), ("Arrow", " A1\t", "A  Zero"), ("Bolt", "B1", "A1"), (None, None, "Gone"), ("Bolt", "B2", "V0")]
-    rates = [(2022, "RS", 0.9, 0.9), (2022, "RS", 0.2, 0.25), (2021, "RS", None, 0.5), (2022, "ST", 1.0, 0.0), (2022, None, 0.5, 0.5)]
-    seasons = [(day(2021, 12, 30), day(2022, 1, 1)), (day(2022, 1, 1), day(2022, 1, 1)), (day(2022, 1, 2), None), (day(2022, 1, 9), day(2022, 1, 3))]
+    models = [
+        ("Velmora", "V  One", "V0"),
+        ("Arrow", " A1\t", "A  Zero"),
+        ("Bolt", "B1", "A1"),
+        (None, None, "Gone"),
+        ("Bolt", "B2", "V0"),
+    ]
+    rates = [
+        (2022, "RS", 0.9, 0.9),
+        (2022, "RS", 0.2, 0.25),
+        (2021, "RS", None, 0.5),
+        (2022, "ST", 1.0, 0.0),
+        (2022, None, 0.5, 0.5),
+    ]
+    seasons = [
+        (day(2021, 12, 30), day(2022, 1, 1)),
+        (day(2022, 1, 1), day(2022, 1, 1)),
+        (day(2022, 1, 2), None),
+        (day(2022, 1, 9), day(2022, 1, 3)),
+    ]
     rules = [
         (year, origin, weekday, int(weekday > 4), (1, 1, None, 0)[weekday % 4], "half" if weekday % 3 else None)
         for year in (2021, 2022)
         for origin in ("HUB", "ISL", "FAR")
         for weekday in range(7)
     ]
-    kinds = [("TS", "B", "Tops", "T  shirt / Top/Top|"), ("TS", "B", "Wear", "Tee"), ("SH", "J", "Legs", " / a / / b"), ("SH", "B", None, "x")]
+    kinds = [
+        ("TS", "B", "Tops", "T  shirt / Top/Top|"),
+        ("TS", "B", "Wear", "Tee"),
+        ("SH", "J", "Legs", " / a / / b"),
+        ("SH", "B", None, "x"),
+    ]
     entries = {
         **{name: (("raw", "canonical"), pairs) for name, pairs in names.items()},
         "master": (("brand", "model", "former_model"), models),
-        "fare_class": (("class_value", "class_group"), [("Y", "economic"), ("Y", "economic"), ("B", "economic"), ("A", "event"), (None, "economic")]),
+        "fare_class": (
+            ("class_value", "class_group"),
+            [("Y", "economic"), ("Y", "economic"), ("B", "economic"), ("A", "event"), (None, "economic")],
+        ),
         "discount": (("year", "discountcode", "peak_season", "low_season"), rates),
         "season": (("peak_season_s", "peak_season_e"), seasons),
-        "premium_rule": (("year", "startseg", "departureweekday", "weekend", "premium", "option"), [*rules[1:], (2022, "HUB", 0, 1, 0, None)]),
+        "premium_rule": (
+            ("year", "startseg", "departureweekday", "weekend", "premium", "option"),
+            [*rules[1:], (2022, "HUB", 0, 1, 0, None)],
+        ),
         "taxonomy": (("item_code", "brand", "detail", "item_name"), kinds),
         "holiday": (("holiday_date",), [(day(2022, 1, 5),), (day(2022, 1, 5),), (None,), (day(2022, 2, 1),)]),
-        "device": (("device_no", "actuator", "nickname"), [(1, "side_window_1", "old"), (1, "top_window_1", None), (2, "fan", "Fan"), (None, "top_window_2", "x")]),
+        "device": (
+            ("device_no", "actuator", "nickname"),
+            [(1, "side_window_1", "old"), (1, "top_window_1", None), (2, "fan", "Fan"), (None, "top_window_2", "x")],
+        ),
         "base_class": (("label",), [("van",), (None,), ("cone",), ("van",)]),
     }
     lists = {name: [dict(zip(fields, row)) for row in rows] for name, (fields, rows) in entries.items()}
@@ -58,40 +96,90 @@ def _lookups() -> list[dict]:
 
 def _airline(dice: Dice) -> dict:
     departures = [(number, dt.date(2021, 12, 29) + dt.timedelta(n)) for number in (1, 2, -3) for n in range(7)]
-    captures = [dt.date(2012, 12, 31), dt.date(2013, 1, 1), dt.date(2021, 12, 20), dt.date(2022, 12, 31), dt.date(2023, 1, 1)]
+    captures = (
+        [dt.date(2012, 12, 31), dt.date(2013, 1, 1), dt.date(2021, 12, 20), dt.date(2022, 12, 31), dt.date(2023, 1, 1)]
+    )
 
     def written(day):
-        return dice.spoil(day.strftime(dice.pick("%Y-%m-%d", "%Y%m%d")), "", "2022-02-30", "2022-1-01", "2022-0101", f"{day}\n", f" {day}")
+        return dice.spoil(
+            day.strftime(dice.pick("%Y-%m-%d", "%Y%m%d")),
+            "",
+            "2022-02-30",
+            "2022-1-01",
+            "2022-0101",
+            f"{day}\n",
+            f" {day}",
+        )
 
     coupons = [
         (
-            dice.pick("", *"abcdefghijk"), dice.spoil(number, 77), written(day), written(dice.choice(captures)), dice.spoil("Q0", ""),
-            dice.spoil(dice.pick("Y", "B"), "y", "A", "B "), dice.spoil("Y", "C"), dice.spoil(dice.pick("HUB", "ISL"), "", "FAR"),
-            dice.spoil(dice.pick(9_000.0, 12_000.0, 12_000.0, 15_500.0), 0.0, -5_000.0, NAN, INF, 1e6), dice.pick(None, "", "CH", "RS", "ST"),
+            dice.pick("", *"abcdefghijk"),
+            dice.spoil(number, 77),
+            written(day),
+            written(dice.choice(captures)),
+            dice.spoil("Q0", ""),
+            dice.spoil(dice.pick("Y", "B"), "y", "A", "B "), dice.spoil("Y", "C"), dice.spoil(
+                dice.pick("HUB", "ISL"), "", "FAR"
+            ),
+            dice.spoil(dice.pick(9_000.0, 12_000.0, 12_000.0, 15_500.0), 0.0, -5_000.0, NAN, INF, 1e6), dice.pick(
+                None, "", "CH", "RS", "ST"
+            ),
         )
         for number, day in dice.choices(departures, k=600)
     ]
     bookings = [
-        (*departure, dice.choice(captures), dice.spoil("Q0"), dice.spoil(dice.pick("Y", "B")), dice.spoil("Y", "C"), dice.spoil(dice.randrange(5)), dice.spoil(dice.randrange(3)))
+        (
+            *departure,
+            dice.choice(captures),
+            dice.spoil("Q0"),
+            dice.spoil(dice.pick("Y", "B")),
+            dice.spoil("Y", "C"),
+            dice.spoil(dice.randrange(5)),
+            dice.spoil(dice.randrange(3)),
+        )
         for departure in dice.choices(departures, k=300)
     ]
     times = [dt.time(11, 59), dt.time(12), dt.time(0, 5)]
     flights = [
-        (number, day, dice.spoil("Y", "C"), dice.spoil(dice.pick(6, 9), 0), dice.spoil(dt.datetime.combine(day, dice.choice(times))), None)
+        (
+            number,
+            day,
+            dice.spoil("Y", "C"),
+            dice.spoil(dice.pick(6, 9), 0),
+            dice.spoil(dt.datetime.combine(day, dice.choice(times))),
+            None,
+        )
         for number, day in dice.choices(departures, k=40)
     ]
-    return {"coupons": dice.with_repeats(coupons), "bookings": dice.with_repeats(bookings), "flights": dice.with_repeats(flights)}
+    return {
+        "coupons": dice.with_repeats(coupons),
+        "bookings": dice.with_repeats(bookings),
+        "flights": dice.with_repeats(flights),
+    }
 
 
 def _retail(dice: Dice) -> dict:
-    codes = [f"{brand}{year}0000{kind}{n}" for brand in "BJ" for year in "0MZ" for kind in ("TS", "SH") for n in range(3)]
+    codes = [
+        f"{brand}{year}0000{kind}{n}" for brand in "BJ" for year in "0MZ" for kind in ("TS", "SH") for n in range(3)
+    ]
     users = [f"u{n}" for n in range(30)] + ["guest"] * 12 + ["U1", ""]
-    days = [dt.datetime(2021, 3, 14, 2, 30, 0, 999_999), dt.datetime(2021, 12, 31, 23, 59), dt.datetime(2022, 3, 13, 2, 30), dt.datetime(2022, 4, 1)]
+    days = [
+        dt.datetime(2021, 3, 14, 2, 30, 0, 999_999),
+        dt.datetime(2021, 12, 31, 23, 59),
+        dt.datetime(2022, 3, 13, 2, 30),
+        dt.datetime(2022, 4, 1),
+    ]
     colours = ("RED", "RED", "red", "BLU")
     orders = [
         (
-            dice.pick(0, dice.randrange(60)), dice.spoil(dice.choice(users)), dice.spoil(dice.choice(codes[:-3]), "2800", "TK1", "Y9", "", codes[0].lower()),
-            dice.spoil(dice.choice(colours), " RED", ""), dice.spoil(1, -1, 40), dice.spoil(dice.pick(100, 250)), dice.spoil(dice.pick("APP", "PC"), "pc", "a.b`c"),
+            dice.pick(0, dice.randrange(60)), dice.spoil(dice.choice(users)), dice.spoil(
+                dice.choice(codes[:-3]), "2800", "TK1", "Y9", "", codes[0].lower()
+            ),
+            dice.spoil(
+                dice.choice(colours), " RED", ""
+            ), dice.spoil(1, -1, 40), dice.spoil(dice.pick(100, 250)), dice.spoil(
+                dice.pick("APP", "PC"), "pc", "a.b`c"
+            ),
             dice.spoil(dice.choice(days), dt.datetime(1969, 12, 31, 23, 59, 59, 500_000)),
         )
         for _ in range(900)
@@ -99,33 +187,59 @@ def _retail(dice: Dice) -> dict:
     orders += [(100 + n, "u0", dice.choice(codes), None, 1, 100, "PC", days[1]) for n in range(100)]
     products = [
         (
-            dice.choice(codes), dice.spoil(dice.pick('"Aero", light', "똠방 티", "Cap", "cap", "two\nlines")), dice.spoil("TOP", "TICKET"), dice.spoil(dice.choice(colours), "GRN"), None,
-            dice.spoil(dice.pick("Brenvik", "Jorquist", "Golf")), dice.spoil(dice.pick("F", "M")), dice.spoil(dice.pick("Golf,Snow/Golf", "Snow| Warm", "golf,,New"), ""),
+            dice.choice(codes), dice.spoil(
+                dice.pick('"Aero", light', "똠방 티", "Cap", "cap", "two\nlines")
+            ), dice.spoil("TOP", "TICKET"), dice.spoil(dice.choice(colours), "GRN"), None,
+            dice.spoil(dice.pick("Brenvik", "Jorquist", "Golf")), dice.spoil(dice.pick("F", "M")), dice.spoil(
+                dice.pick("Golf,Snow/Golf", "Snow| Warm", "golf,,New"), ""
+            ),
             dice.spoil(dice.pick(10, 20)), dice.spoil(dice.choice(days[:2])),
         )
         for _ in range(160)
     ]
     members = [
-        (dice.choice(users), dice.spoil(dice.pick("F", "M")), dice.spoil(dice.pick(30, 59, 60), 2022), None, *[dice.spoil(dice.pick("gold", "vip"), "Gold") for _ in range(6)])
+        (
+            dice.choice(users),
+            dice.spoil(dice.pick("F", "M")),
+            dice.spoil(dice.pick(30, 59, 60), 2022),
+            None,
+            *[dice.spoil(dice.pick("gold", "vip"), "Gold") for _ in range(6)],
+        )
         for _ in range(45)
     ]
-    return {"shop_orders": dice.with_repeats(orders), "products": dice.with_repeats(products), "members": dice.with_repeats(members)}
+    return {
+        "shop_orders": dice.with_repeats(orders),
+        "products": dice.with_repeats(products),
+        "members": dice.with_repeats(members),
+    }
 
 
 def _prices(dice: Dice) -> list:
     rows = []
-    for board, file, first, days in [(1, "a", 0, 70), (1, "b", 20, 45), (1, "c", 30, 2), (2, "a", 0, 9), (3, "a", 5, 1), (5, "a", -700, 740)]:
+    for board, file, first, days in [
+        (1, "a", 0, 70),
+        (1, "b", 20, 45),
+        (1, "c", 30, 2),
+        (2, "a", 0, 9),
+        (3, "a", 5, 1),
+        (5, "a", -700, 740),
+    ]:
         for offset in [0, days - 1, *dice.choices(range(days), k=min(2 * days, 150))]:
             day = dice.spoil(dt.date(2022, 1, 1) + dt.timedelta(first + offset), chance=0.02)
             measures = [dice.spoil(float(dice.pick(10, 11, 20)), 0.0, NAN, INF, chance=0.2) for _ in range(14)]
             rows.append((board, file, day, dice.spoil(dice.pick("1", "1", "2"), "sow", ""), *measures))
-    rows += [(board, "a", dt.date(2022, 1, 3), grade, price, *[None] * 13) for board, grade, price in [(1, "1+", None), (4, "offgrade", 5.0)]]
+    rows += [
+        (board, "a", dt.date(2022, 1, 3), grade, price, *[None] * 13)
+        for board, grade, price in [(1, "1+", None), (4, "offgrade", 5.0)]
+    ]
     return dice.with_repeats(rows)
 
 
 def _reports(dice: Dice) -> list:
     def number():
-        return dice.spoil(dice.pick("7", "-2", "1.5"), "-", "", " 3", "1,200", "4\n", "1e3", "5.", "9" * 25, chance=0.25)
+        return dice.spoil(
+            dice.pick("7", "-2", "1.5"), "-", "", " 3", "1,200", "4\n", "1e3", "5.", "9" * 25, chance=0.25
+        )
 
     def date():
         return dice.spoil(dice.pick("2022-01-03", "2022-01-04", None), "2022-02-30", "20220105", "Sum", chance=0.2)
@@ -134,18 +248,35 @@ def _reports(dice: Dice) -> list:
         stray = ["Who", "Gamma", "", "Void"] if faulty else []
         if kind == "domestic" and col in (1, 4, 5):
             models = ["V One", "V\n0", " A  Zero", "A1", "B2", "Gone", "Sub total", "an OEM import", None]
-            return dice.choice({1: ["Alfa Co", "베타", "Beta", "  ", None, None], 4: ["Car", "Van", None], 5: models}[col] + stray)
+            return dice.choice(
+                {1: ["Alfa Co", "베타", "Beta", "  ", None, None], 4: ["Car", "Van", None], 5: models}[col] + stray
+            )
         if kind == "import" and col in (1, 2, 3):
-            return dice.choice({1: ["AlfaCo", "Beta \n Ltd", None], 2: ["BOLT", "Alfa", None], 3: ["A1", "V One", "-", "New", None]}[col] + stray)
+            return dice.choice(
+                {
+                    1: ["AlfaCo", "Beta \n Ltd", None],
+                    2: ["BOLT", "Alfa", None],
+                    3: ["A1", "V One", "-", "New", None],
+                }[col]
+                + stray
+            )
         if kind == "ledger" and sheet == 1 and (row in (3, 4) or col in (2, 4)):
-            return dice.pick("Cold", "Total", "Subtotal", "Loin", "Loin", None, None) if row < 11 else date() if col == 2 else dice.pick("order(kg)", "receipt(kg)(x)", "order", "(", None)
+            return dice.pick(
+                "Cold", "Total", "Subtotal", "Loin", "Loin", None, None
+            ) if row < 11 else date() if col == 2 else dice.pick("order(kg)", "receipt(kg)(x)", "order", "(", None)
         if kind == "ledger" and sheet == 2 and (row in (4, 5) or col in (2, 3, 4)):
-            return date() if row == 4 else dice.pick("packs", "weight", "Packs", None) if row == 5 else dice.pick("a", "b", None)
+            return date() if row == 4 else dice.pick(
+                "packs", "weight", "Packs", None
+            ) if row == 5 else dice.pick("a", "b", None)
         return number()
 
     cells = []
     for kind, sheets, width in [("domestic", (1, 4), 10), ("import", (1,), 18), ("ledger", (1, 2), 15)]:
-        names = [f"{kind}/{folder}/{name}" for folder in ("north/2022/01", "north/2022/02", "south/2021/12") for name in "abc"]
+        names = [
+            f"{kind}/{folder}/{name}"
+            for folder in ("north/2022/01", "north/2022/02", "south/2021/12")
+            for name in "abc"
+        ]
         for path in [*names, f"{kind}/north/2022/stray", f"{kind}/north/2022/01/deep/z"]:
             faulty, height = dice.random() < 0.3, dice.pick(5, 17, 19, 19)
             places = [(sheet, row, col) for sheet in sheets for row in range(3, height) for col in range(1, width + 1)]
@@ -156,7 +287,10 @@ def _reports(dice: Dice) -> list:
 
 def _buildings(dice: Dice) -> list:
     rows = []
-    for building, start, days, chance in [(1, dt.datetime(2022, 3, 5), 12, 0.0005), (2, dt.datetime(2022, 10, 31), 3, 0.08)]:
+    for building, start, days, chance in [
+        (1, dt.datetime(2022, 3, 5), 12, 0.0005),
+        (2, dt.datetime(2022, 10, 31), 3, 0.08),
+    ]:
         for step in range(96 * days):
             hour = step % 96 / 4
             heating = 5 <= hour < 9 or 13 <= hour < 14
@@ -164,9 +298,27 @@ def _buildings(dice: Dice) -> list:
             for _ in range(dice.pick(0, 2) if dice.random() < chance else 1):
                 floors = []
                 for floor in range(3):
-                    room = dice.spoil(round(warmth - floor * (warmth - 14) / 3 + dice.pick(0, 0, 0.1, -0.7), 1), 0.0, 0.0, NAN, chance=0.03)
-                    floors += [room, dice.spoil(30.0), dice.spoil(18.0, INF), dice.spoil(15.0 * heating, 7.0, chance=0.04), 0.0, dice.spoil(1.0 * heating), dice.spoil(0.0)]
-                when = dice.spoil(start + dt.timedelta(minutes=15 * step), start + dt.timedelta(minutes=15 * step, seconds=1), chance=chance)
+                    room = dice.spoil(
+                        round(warmth - floor * (warmth - 14) / 3 + dice.pick(0, 0, 0.1, -0.7), 1),
+                        0.0,
+                        0.0,
+                        NAN,
+                        chance=0.03,
+                    )
+                    floors += [
+                        room,
+                        dice.spoil(30.0),
+                        dice.spoil(18.0, INF),
+                        dice.spoil(15.0 * heating, 7.0, chance=0.04),
+                        0.0,
+                        dice.spoil(1.0 * heating),
+                        dice.spoil(0.0),
+                    ]
+                when = dice.spoil(
+                    start + dt.timedelta(minutes=15 * step),
+                    start + dt.timedelta(minutes=15 * step, seconds=1),
+                    chance=chance,
+                )
                 rows.append((building, when, dice.spoil(dice.pick(2.4, 2.5, 5.4), 30.0, NAN, chance=0.2), *floors))
     rows.append((3, dt.datetime(2022, 1, 1), *[None] * 22))
     dice.shuffle(rows)
@@ -178,18 +330,42 @@ def _greenhouse(dice: Dice) -> list:
     for controller, minutes in [(1, 260), (2, 190), (3, 1)]:
         for minute in [*range(minutes), *dice.choices(range(minutes), k=minutes // 10)]:
             when = dt.datetime(2022, 3, 13, 0, 30) + dt.timedelta(minutes=minute)
-            reading = {"event_date_min": dice.spoil(str(when), "2022-02-30 00:00:00", f"{when}.0", 5, chance=0.02), "memo": {"a": [1]}}
+            reading = {
+                "event_date_min": dice.spoil(str(when), "2022-02-30 00:00:00", f"{when}.0", 5, chance=0.02),
+                "memo": {"a": [1]},
+            }
             for key in READING_KEYS:
-                usual = dice.pick(1, 2) if "sensor" not in key else 1.2 if "soil" in key else round(20 + minute / 50 + dice.random(), 1)
+                usual = dice.pick(1, 2) if "sensor" not in key else 1.2 if "soil" in key else round(
+                    20 + minute / 50 + dice.random(), 1
+                )
                 if "soil_ph" not in key and not (key.endswith("$2") and minute % 40 < 3):
                     reading[key] = dice.spoil(usual, "ERR", "12", True, [1], {"x": 1}, 100, 0, chance=0.006)
             text = json.dumps(reading)
-            rows.append((7_000 + controller % 2, controller, dice.spoil(text, text[:-1], text + "}", f"[{text}]", "", text.replace("1.2", "1e999")), None))
+            rows.append(
+                (
+                    7_000 + controller % 2,
+                    controller,
+                    dice.spoil(text, text[:-1], text + "}", f"[{text}]", "", text.replace("1.2", "1e999")),
+                    None,
+                )
+            )
             if minute % 3 == 0:
-                command = {"device_no": dice.spoil(dice.pick(1, 2, 9)), "command": dice.pick("Open", "Close", "Stop", "open"), "duration": dice.pick(None, 0, 5)}
-                command |= {"event_date": dice.spoil(f"{when}.123", "2022-03-13 25:00:00.000", str(when)[:16], str(when)[:15]), "client_ip": dice.pick(None, "lan")}
+                command = {
+                    "device_no": dice.spoil(dice.pick(1, 2, 9)),
+                    "command": dice.pick("Open", "Close", "Stop", "open"),
+                    "duration": dice.pick(None, 0, 5),
+                }
+                command |= {
+                    "event_date": dice.spoil(f"{when}.123", "2022-03-13 25:00:00.000", str(when)[:16], str(when)[:15]),
+                    "client_ip": dice.pick(None, "lan"),
+                }
                 rows.append((7_000, controller, None, command))
-    return dice.with_repeats([(number, site, controller, dt.datetime(2022, 4, 1), *content) for number, (site, controller, *content) in enumerate(rows)])
+    return dice.with_repeats(
+        [
+            (number, site, controller, dt.datetime(2022, 4, 1), *content)
+            for number, (site, controller, *content) in enumerate(rows)
+        ]
+    )
 
 
 def _vision(dice: Dice) -> list:
@@ -197,35 +373,79 @@ def _vision(dice: Dice) -> list:
         width, height, channels = dice.pick(1, 3, 8, 11), dice.pick(1, 5, 12), dice.spoil(dice.pick(1, 1, 3), 2) or 1
         levels = dice.pick([0], [255], [0, 50, 51, 120, 121, 255], [10, 20, 30], range(256))
         pixels = dice.choices(levels, k=width * height * channels)
-        pixels = dice.spoil(pixels, pixels[1:], [256, *pixels[1:]], [None, *pixels[1:]], [-1, *pixels[1:]], [], chance=0.15)
-        return {"path": path, "width": dice.spoil(width, 0, chance=0.04), "height": height, "channels": channels, "pixels": pixels}
+        pixels = dice.spoil(
+            pixels, pixels[1:], [256, *pixels[1:]], [None, *pixels[1:]], [-1, *pixels[1:]], [], chance=0.15
+        )
+        return {
+            "path": path,
+            "width": dice.spoil(width, 0, chance=0.04),
+            "height": height,
+            "channels": channels,
+            "pixels": pixels,
+        }
 
     def manifest_line():
         def box():
-            sides = {side: dice.spoil(dice.pick(1, 5, -3, 40), 1.5, "2", chance=0.02) for side in ("left", "top", "height", "width")}
+            sides = {
+                side: dice.spoil(dice.pick(1, 5, -3, 40), 1.5, "2", chance=0.02)
+                for side in ("left", "top", "height", "width")
+            }
             return {"class_id": dice.spoil(dice.randrange(3), 7, chance=0.04), **sides}
 
         size = {"width": dice.spoil(32, 0, "32"), "height": 160}
-        boxes = {"image_size": dice.spoil([size], [], [size, size]), "annotations": [box() for _ in range(dice.randrange(4))]}
-        record = {"source-ref": dice.spoil(dice.pick("s://a/f1.jpg", "f1.v2.jpg", "a/f2")), dice.spoil("gt-boxes") or "other": boxes}
-        text = json.dumps(record | {"gt-boxes-metadata": dice.spoil({"class-map": {"0": "van", "1": "Cone", "2": "crate"}})})
+        boxes = {
+            "image_size": dice.spoil([size], [], [size, size]),
+            "annotations": [box() for _ in range(dice.randrange(4))],
+        }
+        record = {
+            "source-ref": dice.spoil(dice.pick("s://a/f1.jpg", "f1.v2.jpg", "a/f2")),
+            dice.spoil("gt-boxes") or "other": boxes,
+        }
+        text = json.dumps(
+            record | {"gt-boxes-metadata": dice.spoil({"class-map": {"0": "van", "1": "Cone", "2": "crate"}})}
+        )
         return dice.spoil(text, text[:-2], " ", "[]", text + "\r", chance=0.15) or ""
 
     def label_text():
-        lines = [[dice.spoil(dice.pick("0", "1", "02"), "9", "-1", "1.0", "0" * 10, chance=0.05) or "3"] for _ in range(dice.randrange(3))]
-        lines = [line + [dice.spoil(dice.pick("0.5", "0.25", "1", "-0.1"), ".5", "1e-3", chance=0.02) or "" for _ in range(4)] for line in lines]
+        lines = [
+            [dice.spoil(dice.pick("0", "1", "02"), "9", "-1", "1.0", "0" * 10, chance=0.05) or "3"]
+            for _ in range(dice.randrange(3))
+        ]
+        lines = [
+            line + [
+                dice.spoil(dice.pick("0.5", "0.25", "1", "-0.1"), ".5", "1e-3", chance=0.02) or "" for _ in range(4)
+            ]
+            for line in lines
+        ]
         return dice.spoil(dice.pick("\n", "\r\n", " ").join(dice.pick(" ", "\t").join(line) for line in lines))
 
-    folders = [f"{dataset}/{split}/{label}" for dataset in ("defect", "scalp") for split in ("train", "val") for label in ("Hole", "hole", "Swell_a", "bSwell")]
-    folders += ["defect/test/Hole", "defect/train/Hole/.ipynb_checkpoints", "defect/train/.ipynb_checkpoints", "sketch/val/ring", "scalp/val/new", "mono/train/only"]
+    folders = [
+        f"{dataset}/{split}/{label}"
+        for dataset in ("defect", "scalp")
+        for split in ("train", "val")
+        for label in ("Hole", "hole", "Swell_a", "bSwell")
+    ]
+    folders += [
+        "defect/test/Hole",
+        "defect/train/Hole/.ipynb_checkpoints",
+        "defect/train/.ipynb_checkpoints",
+        "sketch/val/ring",
+        "scalp/val/new",
+        "mono/train/only",
+    ]
     files = [image(f"{folder}/{n}.png") for folder in folders for n in range(5)]
-    listed = json.dumps({"labels": [{"label": "Cone"}, {"label": "van"}, {"label": "Cone"}, {"other": 1}, {"label": "äpfel"}]})
+    listed = json.dumps(
+        {"labels": [{"label": "Cone"}, {"label": "van"}, {"label": "Cone"}, {"other": 1}, {"label": "äpfel"}]}
+    )
     for job, classes in [("a", listed), ('b "=é', listed.replace("van", "crate")), ("007", listed[:-1]), ("d", None)]:
         files += [{"path": f"yard/{job}/data.json", "body": classes}]
         files += [{"path": f"yard/{job}/output.manifest", "body": "\n".join(manifest_line() for _ in range(40))}]
         for stem in [f"f{n}" for n in range(12)] + ["f1.v2", 'f"똠']:
             files.append({"path": f"yard/{job}/labels/{stem}.txt", "body": label_text()})
-            files += [image(f"yard/{job}/images/{stem}.{suffix}") for suffix in dice.sample(["jpg", "JPG", "png", "jpg.bak"], 2)]
+            files += [
+                image(f"yard/{job}/images/{stem}.{suffix}")
+                for suffix in dice.sample(["jpg", "JPG", "png", "jpg.bak"], 2)
+            ]
     return [file | {"modified_at": dt.datetime(2022, 1, 1)} for file in files]
 
 

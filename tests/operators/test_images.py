@@ -14,7 +14,9 @@ from tests.support import assert_rows, column
 
 
 def _table(spark, images):
-    rows = [(n, image.shape[1], image.shape[0], image.shape[2], image.ravel().tolist()) for n, image in enumerate(images)]
+    rows = [
+        (n, image.shape[1], image.shape[0], image.shape[2], image.ravel().tolist()) for n, image in enumerate(images)
+    ]
     return local_table(spark, rows, "id int, width int, height int, channels int, pixels array<smallint>")
 
 
@@ -26,9 +28,14 @@ def _random_images(channels, levels=range(256), count=30):
 def test_histogram_and_otsu_threshold_in_exact_arithmetic(spark):
     def merit(values, level):
         dark, light = values[values <= level].tolist(), values[values > level].tolist()
-        return dark and light and len(dark) * len(light) * (Fraction(sum(dark), len(dark)) - Fraction(sum(light), len(light))) ** 2 or 0
-
-    images = _random_images([1]) + _random_images([1], [0, 100, 200]) + [np.full((2, 2, 1), 255), np.array([[[10], [20], [30]]])]
+        return dark and light and len(dark) * len(light) * (
+            Fraction(sum(dark), len(dark)) - Fraction(sum(light), len(light))
+        ) ** 2 or 0
+
+    images = _random_images([1]) + _random_images([1], [0, 100, 200]) + [
+        np.full((2, 2, 1), 255),
+        np.array([[[10], [20], [30]]]),
+    ]
     result = _table(spark, images).withColumn("h", pixels.pixel_histogram()).withColumn("t", pixels.otsu_threshold("h"))
     assert column(result, "h", "id") == [np.bincount(image.ravel(), minlength=256).tolist() for image in images]
     assert column(result, "t", "id") == [max(range(256), key=lambda level: merit(image, level)) for image in images]
@@ -36,7 +43,12 @@ def test_histogram_and_otsu_threshold_in_exact_arithmetic(spark):
 
 @pytest.mark.parametrize(
     ("mode", "expected"),
-    [("binary", [0, 0, 255]), ("binary_inverted", [255, 255, 0]), ("truncate", [9, 50, 50]), ("invert", [246, 205, 204])],
+    [
+        ("binary", [0, 0, 255]),
+        ("binary_inverted", [255, 255, 0]),
+        ("truncate", [9, 50, 50]),
+        ("invert", [246, 205, 204]),
+    ],
 )
 def test_intensity_maps(spark, mode, expected):
     assert _table(spark, [np.array([[[9], [50], [51]]])]).select(pixels.map_intensity(mode, 50)).first()[0] == expected
@@ -72,7 +84,9 @@ def test_augmented_copies_are_exactly_the_stated_transformation(spark):
     copies = pixels.augment_dataset(_table(spark, images), "id", 8, seed=1).collect()
     for copy in copies:
         turned = np.rot90(images[copy.id][:: -1 if copy.flip_y else 1, :: -1 if copy.flip_x else 1], -copy.turns)
-        ys, xs = (np.clip(np.arange(n) - shift, 0, n - 1) for n, shift in zip(turned.shape, (copy.shift_y, copy.shift_x)))
+        ys, xs = (
+            np.clip(np.arange(n) - shift, 0, n - 1) for n, shift in zip(turned.shape, (copy.shift_y, copy.shift_x))
+        )
         assert (copy.height, copy.width, copy.channels) == turned.shape
         assert copy.pixels == turned[ys][:, xs].ravel().tolist()
         assert 5 * abs(copy.shift_x) <= copy.width and 5 * abs(copy.shift_y) <= copy.height
@@ -108,7 +122,9 @@ def test_regions_against_a_flood_fill(spark):
     images = _random_images([1], [0, 0, 120, 121, 255], count=60) + [ring_around_a_dot, ring_around_a_dot * 0]
     expected = []
     for n, image in enumerate(images):
-        for number, region in enumerate(_flood_fill(set(map(tuple, np.argwhere(image[:, :, 0] > 120).tolist()))), start=1):
+        for number, region in enumerate(
+            _flood_fill(set(map(tuple, np.argwhere(image[:, :, 0] > 120).tolist()))), start=1
+        ):
             points = np.array(list(region))[:, ::-1]
             expected.append((n, number, len(points), *points.min(axis=0), *points.max(axis=0), _hull_area(points)))
     assert_rows(_table(spark, images).select("id", F.inline(bright_regions(120))), expected)
@@ -128,4 +144,6 @@ def test_boxes_survive_the_trip_through_label_text(spark):
 def test_merged_vocabularies_keep_the_base_ids(spark, any_layout):
     base = local_table(spark, [(1, "person"), (5, None), (7, "car"), (9, "person")], "entry int, class_name string")
     extra = local_table(spark, zip(["van", "car", "crate", "van"]), "class_name string")
-    assert column(boxes.merge_vocabularies(base, extra, "entry"), "class_name", "class_id") == ["person", "car", "crate", "van"]
+    assert column(
+        boxes.merge_vocabularies(base, extra, "entry"), "class_name", "class_id"
+    ) == ["person", "car", "crate", "van"]

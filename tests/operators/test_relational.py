@@ -29,7 +29,9 @@ def names(spark):
 
 @pytest.fixture
 def hot(spark):
-    return spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS v")
+    return spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS v"
+    )
 
 
 @pytest.mark.parametrize(
@@ -70,8 +72,12 @@ def test_inner_join_suffixes_clashing_columns(facts):
 
 def test_outer_joins(facts, names):
     assert column(joins.natural_right_join(names, facts), "name", "v") == ["first", "first", None, "none"]
-    assert column(joins.natural_right_join(names, facts, null_safe=False), "name", "v") == ["first", "first", None, None]
-    assert column(joins.enrich(facts, (names.toDF("id", "name"), {"key": "id"})), "name", "v") == ["first", "first", None, None]
+    assert (
+        column(joins.natural_right_join(names, facts, null_safe=False), "name", "v") == ["first", "first", None, None]
+    )
+    assert column(
+        joins.enrich(facts, (names.toDF("id", "name"), {"key": "id"})), "name", "v"
+    ) == ["first", "first", None, None]
 
 
 def test_pruning_leaves_facts_and_dimensions_consistent(spark, facts, names):
@@ -109,12 +115,18 @@ def test_a_random_split_survives_reordering(spark):
 def test_splits_by_time_position_and_group(spark, any_layout):
     rows = local_table(spark, enumerate([1, 1, 1, 1, 1, 2, 3, 4, 5, 5, 6]), "id int, t int")
     assert column(splits.split_by_time(rows, "t", 0.8).where(splits.TEST), "t") == [6]
-    assert column(splits.split_by_position(*split_long_series(rows, [], ["id"]), 0.8).where(splits.TEST), "id") == [8, 9, 10]
+    assert column(
+        splits.split_by_position(*split_long_series(rows, [], ["id"]), 0.8).where(splits.TEST), "id"
+    ) == [8, 9, 10]
     assert column(splits.split_by_group(rows, ["t"], rows.where("id = 8")).where(splits.TEST), "id") == [8, 9]
 
 
 def test_dictionaries_translate_once_and_the_last_entry_wins(spark):
-    entries = local_table(spark, [(1, "old", "stale"), (2, "old", "new"), (3, "new", "newer")], "entry_id int, raw string, canonical string")
+    entries = local_table(
+        spark,
+        [(1, "old", "stale"), (2, "old", "new"), (3, "new", "newer")],
+        "entry_id int, raw string, canonical string",
+    )
     rows = local_table(spark, zip(["old", "new", "newer", "odd", None]), "name string")
     lenient, raw_only = (dictionaries.build_dictionary(entries, accept_canonical=accept) for accept in (True, False))
     known = [("new", False), ("newer", False), ("odd", True), (None, False)]
@@ -127,7 +139,9 @@ def test_dictionaries_translate_once_and_the_last_entry_wins(spark):
 
 def test_a_lenient_cast_leaves_columns_that_would_lose_a_value(spark):
     table = local_table(spark, [("1", "1"), (None, "-")], "clean string, mixed string")
-    assert reshape.cast_columns(table, {"clean": "int", "mixed": "int"}, lenient=True).dtypes == [("clean", "int"), ("mixed", "string")]
+    assert reshape.cast_columns(
+        table, {"clean": "int", "mixed": "int"}, lenient=True
+    ).dtypes == [("clean", "int"), ("mixed", "string")]
 
 
 def test_renaming_refuses_to_merge_columns(facts):
@@ -144,5 +158,7 @@ def test_transposing_twice_gives_the_table_back(spark):
 
 
 def test_padding_adds_null_rows_once_per_key(facts):
-    padded = reshape.pad_categories(facts.where("key = 'a'").withColumn("grade", F.lit("1")), ["key"], "grade", ["x", "y"])
+    padded = reshape.pad_categories(
+        facts.where("key = 'a'").withColumn("grade", F.lit("1")), ["key"], "grade", ["x", "y"]
+    )
     assert_rows(padded, [("a", 1, "1"), ("a", 2, "1"), ("a", None, "x"), ("a", None, "y")])

@@ -17,12 +17,16 @@ def frame():
     long = np.where(rng.random(150) < 0.3, np.nan, rng.integers(0, 20, 150))
     long[:12] = long[60:95] = long[-9:] = np.nan
     values = {"long": long, "void": [np.nan] * 7, "one": [4.0], None: [1.0, np.nan, 3.0]}
-    return pd.DataFrame([(key, 3 * at, v) for key, part in values.items() for at, v in enumerate(part)], columns=["key", "t", "v"])
+    return pd.DataFrame(
+        [(key, 3 * at, v) for key, part in values.items() for at, v in enumerate(part)], columns=["key", "t", "v"]
+    )
 
 
 @pytest.fixture
 def laid_out(spark, frame, any_layout):
-    rows, series = ops.split_long_series(local_table(spark, _rows(frame), "key string, t int, v double"), ["key"], ["t"])
+    rows, series = ops.split_long_series(
+        local_table(spark, _rows(frame), "key string, t int, v double"), ["key"], ["t"]
+    )
     assert (series.span is None) == (any_layout == "whole")
     return rows, series
 

@@ -30,7 +30,9 @@ def test_a_value_on_the_fence_is_an_outlier_only_when_inclusive(spark):
     judged = profiling.flag_outliers(_values(spark, [1, 2, 3, 4, 7, None]), "v", deviations=1.5)
     assert column(judged.where("iqr_outlier"), "v") == []
     assert column(judged.where("z_outlier"), "v") == [7]
-    assert column(judged.withColumns(profiling.box_fences()).where(profiling.beyond_fences("v", inclusive=True)), "v") == [7]
+    assert column(
+        judged.withColumns(profiling.box_fences()).where(profiling.beyond_fences("v", inclusive=True)), "v"
+    ) == [7]
 
 
 def test_histograms(spark):
@@ -43,23 +45,36 @@ def test_histograms(spark):
 def test_null_patterns_need_equal_rows_not_equal_counts(spark):
     names = [f"c{n:02}" for n in range(70)]
     holes = [{"c01", "c69", "c02"}, {"c01", "c69"}, {"c02"}, set()]
-    table = local_table(spark, [[None if c in row else 1 for c in names] for row in holes], ", ".join(f"{c} int" for c in names))
-    assert_rows(profiling.null_patterns(table, names), [("c01", 2, "c01", 2, 1), ("c69", 2, "c01", 2, 1), ("c02", 2, "c02", 1, 1)])
+    table = local_table(
+        spark, [[None if c in row else 1 for c in names] for row in holes], ", ".join(f"{c} int" for c in names)
+    )
+    assert_rows(
+        profiling.null_patterns(table, names),
+        [("c01", 2, "c01", 2, 1), ("c69", 2, "c01", 2, 1), ("c02", 2, "c02", 1, 1)],
+    )
 
 
 def test_column_profiles(spark):
-    table = local_table(spark, [("Red", 1.0, None), ("RED", 1.0, None), (None, None, None)], "colour string, one double, void double")
+    table = local_table(
+        spark, [("Red", 1.0, None), ("RED", 1.0, None), (None, None, None)], "colour string, one double, void double"
+    )
     assert profiling.uninformative_columns(table, table.columns) == {"one": "constant", "void": "empty"}
-    assert_rows(profiling.distinct_profile(table, table.columns), [("colour", 2, 2, 1), ("one", 2, 1, 1), ("void", 0, 0, 0)])
+    assert_rows(
+        profiling.distinct_profile(table, table.columns), [("colour", 2, 2, 1), ("one", 2, 1, 1), ("void", 0, 0, 0)]
+    )
 
 
 def test_correlations_are_pairwise_complete_and_merge_across_batches(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=200)
-    frame = pd.DataFrame({"a": 1e7 + base, "b": base + rng.normal(size=200) / 9, "c": rng.normal(size=200), "flat": 0.1, "void": np.nan})
+    frame = pd.DataFrame(
+        {"a": 1e7 + base, "b": base + rng.normal(size=200) / 9, "c": rng.normal(size=200), "flat": 0.1, "void": np.nan}
+    )
     frame = frame.mask(rng.random(frame.shape) < 0.2)
     frame["flat_beside_b"] = np.where(frame.b.notna(), 0.3, base)
-    table = local_table(spark, frame.astype(object).where(frame.notna(), None).values, ", ".join(f"{c} double" for c in frame))
+    table = local_table(
+        spark, frame.astype(object).where(frame.notna(), None).values, ", ".join(f"{c} double" for c in frame)
+    )
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         matrix = correlated_columns(correlation_matrix(table.repartition(3), list(frame)), 0.9).collect()
     assert len(matrix) == 15

@@ -31,13 +31,19 @@ def test_complete_calendar_spans_own_shared_or_global_dates(spark, range_by, len
 
 
 def test_missing_dates(spark):
-    table = local_table(spark, [("a", day(1)), ("a", day(1)), ("a", day(4)), ("a", None), ("b", day(2))], "key string, d date")
+    table = local_table(
+        spark, [("a", day(1)), ("a", day(1)), ("a", day(4)), ("a", None), ("b", day(2))], "key string, d date"
+    )
     assert_rows(calendars.missing_dates(table, ["key"], "d"), [("a", day(2)), ("a", day(3))])
 
 
 def test_overlapping_open_and_reversed_intervals_add_no_rows(spark):
-    intervals = local_table(spark, [(day(1), day(2)), (day(2), day(2)), (day(3), None), (day(5), day(4))], "a date, b date")
-    flagged = calendars.flag_in_intervals(local_table(spark, zip([None, *map(day, range(1, 6))]), "d date"), "d", intervals, "a", "b", "inside")
+    intervals = local_table(
+        spark, [(day(1), day(2)), (day(2), day(2)), (day(3), None), (day(5), day(4))], "a date, b date"
+    )
+    flagged = calendars.flag_in_intervals(
+        local_table(spark, zip([None, *map(day, range(1, 6))]), "d date"), "d", intervals, "a", "b", "inside"
+    )
     assert column(flagged, "inside", "d") == [0, 1, 1, 0, 0, 0]
 
 
@@ -52,8 +58,12 @@ def test_readings_are_matched_to_events_of_their_minute(spark):
 @pytest.mark.parametrize("season", [[2, -3, 1], [2, -3, 5, -4]])
 def test_decomposition_recovers_a_planted_trend_and_season(spark, season):
     period, half = len(season), len(season) // 2
-    rows = [("long", t, 0.5 * t + season[t % period]) for t in range(13)] + [("short", t, 1.0) for t in range(2 * period - 1)]
-    parts = calendars.seasonal_decompose(local_table(spark, rows, "key string, t int, v double"), ["key"], "t", "v", period)
+    rows = [("long", t, 0.5 * t + season[t % period]) for t in range(13)] + [
+        ("short", t, 1.0) for t in range(2 * period - 1)
+    ]
+    parts = calendars.seasonal_decompose(
+        local_table(spark, rows, "key string, t int, v double"), ["key"], "t", "v", period
+    )
     expected = [(t, season[t % period], *((0.5 * t, 0) if half <= t < 13 - half else (None, None))) for t in range(13)]
     assert_rows(parts.select("t", "seasonal", "trend", "residual"), expected)
 
@@ -64,20 +74,32 @@ def test_nearest_imputation_against_a_full_search(spark):
     expected = [("void", day(1), None, 0, None)]
     for gap in (n for n, value in values.items() if value is None):
         near = sorted((abs(n - gap), n) for n, value in values.items() if value is not None)[:5]
-        expected.append(("a", day(gap), None, 5, np.average([values[n] for _, n in near], weights=[1 / d for d, _ in near])))
-    table = local_table(spark, [("a", day(n), v) for n, v in values.items()] + [("void", day(1), None)], "key string, d date, v double")
+        expected.append(
+            ("a", day(gap), None, 5, np.average([values[n] for _, n in near], weights=[1 / d for d, _ in near]))
+        )
+    table = local_table(
+        spark, [("a", day(n), v) for n, v in values.items()] + [("void", day(1), None)], "key string, d date, v double"
+    )
     assert_rows(impute_nearest(table, ["key"], "d", "v", 5), expected)
 
 
 @pytest.mark.parametrize(("lead_in", "minutes"), [(False, [0, 15]), (True, [-15, 0, 15])])
 def test_first_run_ends_at_the_first_long_gap(spark, lead_in, minutes):
     states = {-30: False, -15: None, 0: True, 15: True, 30: False, 45: True}
-    table = local_table(spark, [(1, at(minute), on) for minute, on in states.items()], "key int, ts timestamp_ntz, running boolean")
-    assert column(episodes.first_run(table, ["key"], "ts", F.col("running"), 15, lead_in), "ts") == list(map(at, minutes))
+    table = local_table(
+        spark, [(1, at(minute), on) for minute, on in states.items()], "key int, ts timestamp_ntz, running boolean"
+    )
+    assert (
+        column(episodes.first_run(table, ["key"], "ts", F.col("running"), 15, lead_in), "ts") == list(map(at, minutes))
+    )
 
 
 def test_horizon_pairs_sum_the_effort_after_the_start(spark):
-    table = local_table(spark, [(1, 0, 18, 5), (1, 1, 19, 10), (1, 2, 21, 15), (1, 3, 22, 1), (2, 0, 9, 9)], "run int, t int, v double, e double")
+    table = local_table(
+        spark,
+        [(1, 0, 18, 5), (1, 1, 19, 10), (1, 2, 21, 15), (1, 3, 22, 1), (2, 0, 9, 9)],
+        "run int, t int, v double, e double",
+    )
     pairs = episodes.horizon_pairs(table, ["run"], "t", "v", "e", 2).select("t", "horizon", "spent", "reached")
     assert_rows(pairs, [(0, 1, 10, 19), (0, 2, 25, 21), (1, 1, 15, 21), (1, 2, 16, 22), (2, 1, 1, 22)])
 
@@ -85,7 +107,9 @@ def test_horizon_pairs_sum_the_effort_after_the_start(spark):
 @pytest.mark.parametrize(("look_back", "horizon", "stride"), [(3, 1, 1), (4, 2, 3), (1, 1, 5)])
 def test_sliding_samples_are_full_and_stay_in_their_series(spark, any_layout, look_back, horizon, stride):
     lengths = {"a": 23, "b": 4}
-    table = local_table(spark, [(key, t, t) for key, n in lengths.items() for t in range(n)], "key string, t int, v int")
+    table = local_table(
+        spark, [(key, t, t) for key, n in lengths.items() for t in range(n)], "key string, t int, v int"
+    )
     samples = episodes.sliding_samples(*split_long_series(table, ["key"], ["t"]), "v", look_back, horizon, stride)
     expected = [
         (key, t, list(range(t - look_back, t)), list(range(t, t + horizon)))
@@ -97,8 +121,12 @@ def test_sliding_samples_are_full_and_stay_in_their_series(spark, any_layout, lo
 
 def test_crossing_time_interpolates_inside_and_follows_steep_points_outside(spark):
     def ramp(*values):
-        return F.array(*[F.struct(F.lit(15 * n).alias("time"), F.lit(float(v)).alias("value")) for n, v in enumerate(values)])
+        return F.array(
+            *[F.struct(F.lit(15 * n).alias("time"), F.lit(float(v)).alias("value")) for n, v in enumerate(values)]
+        )
 
     rising = ramp(10, 12, 14, 18, 18.1)
-    assert evaluate(spark, episodes.crossing_time(rising, F.col("v")), [11, 14, 8, 22, None], "double") == [7.5, 30, -15, 60, None]
+    assert evaluate(
+        spark, episodes.crossing_time(rising, F.col("v")), [11, 14, 8, 22, None], "double"
+    ) == [7.5, 30, -15, 60, None]
     assert evaluate(spark, episodes.crossing_time(ramp(20), F.col("v")), [19, 20, 21], "double") == [None, 0, None]

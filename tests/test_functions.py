@@ -19,18 +19,30 @@ NAN, INF = float("nan"), float("inf")
     [
         (lambda: text.strip("v"), {" \ta  b\n　": "a  b", " \n": "", None: None}),
         (lambda: text.halve_spaces("v"), {"a   b    c": "a  b  c"}),
-        (lambda: text.clean_text("v", text.drop_newlines, text.drop_spaces, text.empty_to_null, F.upper), {"a\n b": "AB", " \n": None}),
+        (
+            lambda: text.clean_text("v", text.drop_newlines, text.drop_spaces, text.empty_to_null, F.upper),
+            {"a\n b": "AB", " \n": None},
+        ),
         (lambda: text.token("v", "/", -1), {"a/b/c.jpg": "c.jpg", "plain": "plain", "a/": ""}),
         (lambda: text.words("v"), {" 1\t2\r\n3\n": ["1", "2", "3"], "": []}),
         (lambda: text.normalize_tags("v", "[,/|]"), {"b,a/b": "a|b", "b|| a,B": "| a|B|b", None: None}),
         (lambda: text.join_columns(["v", F.lit("z")], " | "), {"a": "a | z", None: None}),
         (lambda: text.code_fields("v", {"type": (7, 8)})["type"], {"BM0013PT00435": "PT", "BM": ""}),
-        (lambda: numbers.plain_decimal("v"), {"-1.50": -1.5, "1.": None, ".5": None, "1e3": None, "4\n": None, "٣": None}),
+        (
+            lambda: numbers.plain_decimal("v"),
+            {"-1.50": -1.5, "1.": None, ".5": None, "1e3": None, "4\n": None, "٣": None},
+        ),
         (lambda: numbers.plain_integer("v"), {"-007": -7, "1.0": None, "+1": None, "9" * 30: None}),
-        (lambda: logic.recode("v", {"a": "b", "b": "a", "c": None}), {"a": "b", "b": "a", "c": None, "d": "d", None: None}),
+        (
+            lambda: logic.recode("v", {"a": "b", "b": "a", "c": None}),
+            {"a": "b", "b": "a", "c": None, "d": "d", None: None},
+        ),
         (lambda: logic.mask_values("v", F.col("v") == "NaN"), {"NaN": None, "x": "x"}),
         (lambda: ~logic.holds(F.col("v") == "x"), {"x": False, "y": True, None: True}),
-        (lambda: logic.label_by_priority({"A": F.col("v") < "b", "B": F.col("v") < "c"}, "C"), {"a": "A", "b": "B", None: "C"}),
+        (
+            lambda: logic.label_by_priority({"A": F.col("v") < "b", "B": F.col("v") < "c"}, "C"),
+            {"a": "A", "b": "B", None: "C"},
+        ),
     ],
 )
 def test_text_expressions(spark, build, cases):
@@ -40,7 +52,9 @@ def test_text_expressions(spark, build, cases):
 def test_dates_must_be_real_and_written_exactly(spark):
     leap_day = dt.date(2020, 2, 29)
     wrong = ["2021-02-29", "2020-2-29", "2020-0229", " 20200229", "2020-02-29\n", "00000101", "", None]
-    assert evaluate(spark, dates.parse_dates("v"), ["2020-02-29", "20200229", *wrong]) == [leap_day] * 2 + [None] * len(wrong)
+    assert evaluate(
+        spark, dates.parse_dates("v"), ["2020-02-29", "20200229", *wrong]
+    ) == [leap_day] * 2 + [None] * len(wrong)
     assert evaluate(spark, dates.parse_dates("v"), [20200229], "int") == [leap_day]
     assert evaluate(spark, dates.parse_dates("v", [dates.ISO_PREFIX]), ["2020-02-29T00:00:00Z"]) == [leap_day]
 
@@ -60,13 +74,17 @@ def test_local_times_ignore_the_session_zone(spark, zone):
 def test_calendar_features(spark):
     features = F.array(*dates.calendar_features("v").values())
     times = [dt.datetime(2022, 12, 5, 13, 7), dt.datetime(2022, 11, 6)]
-    assert evaluate(spark, features, times, "timestamp_ntz") == [[2022, 12, 5, 13, 7, 787, 0, 1], [2022, 11, 6, 0, 0, 0, 6, 4]]
+    assert evaluate(
+        spark, features, times, "timestamp_ntz"
+    ) == [[2022, 12, 5, 13, 7, 787, 0, 1], [2022, 11, 6, 0, 0, 0, 6, 4]]
 
 
 def test_numeric_expressions(spark):
     assert evaluate(spark, numbers.finite("v"), [1.0, NAN, INF, -INF, None], "double") == [1.0, None, None, None, None]
     assert evaluate(spark, numbers.at_least("v", 0.0), [-1.0, 2.0, None], "double") == [0.0, 2.0, None]
-    assert evaluate(spark, numbers.numeric_buckets("v", 1_000), [1_999.5, -1.0, 2_000.0], "double") == [1_000, -1_000, 2_000]
+    assert evaluate(
+        spark, numbers.numeric_buckets("v", 1_000), [1_999.5, -1.0, 2_000.0], "double"
+    ) == [1_000, -1_000, 2_000]
 
 
 def test_row_totals_skip_nulls(spark):

@@ -30,7 +30,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_every_run_gets_its_own_folder_on_shared_storage(spark):
     first, second = output_folder(spark), output_folder(spark)
     assert first != second and first.startswith(shared_folder(spark))
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize_measured(spark.range(3)).inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in file for file in materialize_measured(spark.range(3)).inputFiles()
+    )
 
 
 def test_a_collect_beyond_its_bound_fails_instead_of_losing_rows(spark):
@@ -50,7 +52,9 @@ def test_every_job_has_a_subcommand_with_typed_options():
     assert all(job.__name__ in parser.format_help() for job in JOBS)
     options = parser.parse_args(["rerank_for_users", "--data-dir", "d", "--k", "3", "--train-end", "2022-01-31"])
     assert (options.k, options.train_end.day) == (3, 31)
-    assert parser.parse_args(["hvac_floor_readings", "--data-dir", "d", "--air-handlers", '{"ahu05": "1F"}']).air_handlers == {"ahu05": "1F"}
+    assert parser.parse_args(
+        ["hvac_floor_readings", "--data-dir", "d", "--air-handlers", '{"ahu05": "1F"}']
+    ).air_handlers == {"ahu05": "1F"}
 
 
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, data_dir, tmp_path):

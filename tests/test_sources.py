@@ -33,7 +33,11 @@ def test_a_header_that_contradicts_the_schema_fails(spark, tmp_path):
 
 def test_only_files_with_every_token_are_opened(spark, tmp_path):
     (tmp_path / "deep").mkdir()
-    for name, content in {"deep/a 1+_raw.csv": "n\n1\n", "raw_a 1+.csv": "n\n2\n", "raw_b.csv": "other,layout\nx,y\n"}.items():
+    for name, content in {
+        "deep/a 1+_raw.csv": "n\n1\n",
+        "raw_a 1+.csv": "n\n2\n",
+        "raw_b.csv": "other,layout\nx,y\n",
+    }.items():
         (tmp_path / name).write_text(content)
     assert column(files.read_matching(spark, str(tmp_path), ["raw", "a 1+"], "n int"), "n") == [1, 2]
 
@@ -59,11 +63,15 @@ def test_trailing_months_are_read_and_no_others(spark, tmp_path):
     sinks.write_date_partitions(local_table(spark, zip(days), "d date"), str(tmp_path / "t"), "d")
     for outside in tmp_path.glob("t/year=2023/*/*.parquet"):
         outside.write_bytes(b"made unreadable for the test")
-    assert column(files.read_trailing_partitions(spark, str(tmp_path / "t"), "d date", "2022-12", 365), "d") == days[1:3]
+    assert (
+        column(files.read_trailing_partitions(spark, str(tmp_path / "t"), "d date", "2022-12", 365), "d") == days[1:3]
+    )
 
 
 def test_a_large_write_spreads_a_hot_folder_over_tasks(spark, tmp_path):
-    rows = spark.range(0, 400_000, numPartitions=8).selectExpr("xxhash64(id) AS a", "id AS b", "if(id % 3 = 0, 0, id % 5) AS part")
+    rows = spark.range(0, 400_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS a", "id AS b", "if(id % 3 = 0, 0, id % 5) AS part"
+    )
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
         assert sinks.write_table(rows, str(tmp_path / "t"), ["part"]).count() == 400_000
     assert len(list(tmp_path.glob("t/part=0/*.parquet"))) > 1
@@ -93,17 +101,30 @@ def test_a_failed_refresh_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_replace_where_rewrites_only_its_partitions_and_can_be_repeated(spark, tmp_path):
     path, schema = str(tmp_path / "t"), "day int, tag string, month int"
-    sinks.write_table(local_table(spark, [(1, "real", 1), (2, "plan", 1), (3, None, 1), (1, "real", 2), (1, "real", None)], schema), path, ["month"])
+    sinks.write_table(
+        local_table(spark, [(1, "real", 1), (2, "plan", 1), (3, None, 1), (1, "real", 2), (1, "real", None)], schema),
+        path,
+        ["month"],
+    )
     untouched = set(tmp_path.glob("t/month=2/*"))
     for _ in range(2):
-        sinks.replace_where(local_table(spark, [(9, "real", 1), (9, "real", None)], schema), path, ["month"], F.col("tag") == "real")
-    assert_rows(sinks.read_stored(spark, path, schema), [(9, "real", 1), (2, "plan", 1), (3, None, 1), (1, "real", 2), (9, "real", None)])
+        sinks.replace_where(
+            local_table(spark, [(9, "real", 1), (9, "real", None)], schema), path, ["month"], F.col("tag") == "real"
+        )
+    assert_rows(
+        sinks.read_stored(spark, path, schema),
+        [(9, "real", 1), (2, "plan", 1), (3, None, 1), (1, "real", 2), (9, "real", None)],
+    )
     assert set(tmp_path.glob("t/month=2/*")) == untouched
 
 
 def test_slices_keep_their_greatest_version_whatever_arrives_when(spark, tmp_path):
     path, schema = str(tmp_path / "t"), "key string, version int, month int"
-    for batch in ([("a", 2, 1), ("a", 2, 1), ("b", 1, 1)], [("a", 1, 1), ("b", 3, 1), ("b", 2, 1)], [("a", 2, 1), ("a", 2, 1)]):
+    for batch in (
+        [("a", 2, 1), ("a", 2, 1), ("b", 1, 1)],
+        [("a", 1, 1), ("b", 3, 1), ("b", 2, 1)],
+        [("a", 2, 1), ("a", 2, 1)],
+    ):
         replace_slices(local_table(spark, batch, schema), path, ["month"], ["key"], "version")
     assert_rows(sinks.read_stored(spark, path, schema), [("a", 2, 1), ("a", 2, 1), ("b", 3, 1)])
 
