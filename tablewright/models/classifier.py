@@ -48,9 +48,9 @@ def fit_classifier(
 ) -> Classifier:
     """Learn to tell the listed classes apart. Every row's `label` must be one of them."""
     estimator = LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=iterations)
-    with weighted_examples(df, features, F.array_position(F.lit(list(classes)), F.col(label)) - 1) as examples:
-        if examples is None:
-            raise ValueError("A classifier needs at least one training row.")
-        model = estimator.fit(examples)
+    examples = weighted_examples(df, features, F.array_position(F.lit(list(classes)), F.col(label)) - 1)
+    if examples is None:
+        raise ValueError("A classifier needs at least one training row.")
+    model = estimator.fit(examples)
     model.setFeaturesCol("_features").setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
     return Classifier(classes, model)

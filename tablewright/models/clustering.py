@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import quoted
 from tablewright.functions.numbers import sql_double
 from tablewright.models.training_rows import feature_array, weighted_examples
-from tablewright.runtime import local_table, map_concurrently
+from tablewright.runtime import local_table, map_concurrently, materialize
 from tablewright.sources.sinks import write_table
 
 Centres = list[list[float]]
@@ -26,17 +26,18 @@ def fit_centres(
 
     A fit ends when no centre moves by more than `tolerance`.
     """
-    with weighted_examples(df, feature_array(cols), rows_per_task=POINTS_PER_TASK) as points:
-        if points is None:
-            return {}
-
-        def fit(k: int) -> tuple[int, Centres]:
-            if k == 1:
-                return k, [list(df.agg(*[F.avg(quoted(col)) for col in cols]).first())]
-            kmeans = KMeans(k=k, weightCol="weight", initSteps=3, maxIter=300, tol=tolerance, seed=seed)
-            return k, sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
-
-        return dict(map_concurrently(df.sparkSession, fit, ks))
+    points = weighted_examples(df, feature_array(cols), rows_per_task=POINTS_PER_TASK)
+    if points is None:
+        return {}
+    points = materialize(points)
+
+    def fit(k: int) -> tuple[int, Centres]:
+        if k == 1:
+            return k, [list(df.agg(*[F.avg(quoted(col)) for col in cols]).first())]
+        kmeans = KMeans(k=k, weightCol="weight", initSteps=3, maxIter=300, tol=tolerance, seed=seed)
+        return k, sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
+
+    return dict(map_concurrently(df.sparkSession, fit, ks))
 
 
 def _squared_distances(cols: Sequence[str], centres: Centres) -> Column:

@@ -1,15 +1,14 @@
 """Rows laid out for an iterative MLlib fit."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import quoted
-from tablewright.runtime import shuffle_tasks
+from tablewright.runtime import materialize, shuffle_tasks
 
 ROWS_PER_TASK = 10_000
 
@@ -27,23 +26,18 @@ def tasks_for(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> i
     return min(math.ceil(rows / rows_per_task), shuffle_tasks(df.sparkSession))
 
 
-@contextmanager
 def weighted_examples(
     df: DataFrame, features: Column, label: Column | None = None, rows_per_task: int = ROWS_PER_TASK
-) -> Iterator[DataFrame | None]:
-    """Yield the distinct `features` (a vector) and `label` with their row count as `weight`; None for no rows.
+) -> DataFrame | None:
+    """The distinct `features` (a vector) and `label`, with their row count as `weight`; None for no rows.
 
     Equal rows are merged before the shuffle, so a mass of copies costs nothing. The rest are placed and
     ordered by their values, which makes a seeded fit independent of how the input was ordered or partitioned.
     """
     columns = [features.alias("features")] + ([] if label is None else [label.cast("double").alias("label")])
-    distinct = df.groupBy(*columns).agg(F.count("*").cast("double").alias("weight")).persist()
-    try:
-        tasks = tasks_for(df, distinct.count(), rows_per_task)
-        if tasks == 0:
-            yield None
-        else:
-            placed = distinct.repartition(tasks, *distinct.columns).sortWithinPartitions(F.xxhash64(*distinct.columns))
-            yield placed.withColumn("features", array_to_vector(F.col("features")))
-    finally:
-        distinct.unpersist()
+    distinct = materialize(df.groupBy(*columns).agg(F.count("*").cast("double").alias("weight")))
+    tasks = tasks_for(df, distinct.count(), rows_per_task)
+    if tasks == 0:
+        return None
+    placed = distinct.repartition(tasks, *distinct.columns).sortWithinPartitions(F.xxhash64(*distinct.columns))
+    return placed.withColumn("features", array_to_vector(F.col("features")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import elapsed, period_start, periods_between
 from tablewright.functions.logic import named
 from tablewright.operators.joins import attach, mark_members, semi_join
+from tablewright.runtime import before_fan_out
 
 
 def resample(
@@ -32,7 +33,8 @@ def complete_calendar(
     if range_by is not None:
         shared = bounds.groupBy(*range_by).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
         bounds = attach(bounds.select(*keys), shared, range_by)
-    spine = bounds.select(*keys, F.explode(periods_between(F.col("_first"), F.col("_last"), freq)).alias(date))
+    periods = F.explode(periods_between(F.col("_first"), F.col("_last"), freq))
+    spine = before_fan_out(bounds).select(*keys, periods.alias(date))
     return attach(spine, df, [*keys, date], "left")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import any_of
 from tablewright.operators.joins import attach, with_group_aggregates
 from tablewright.operators.series import forward_fill, split_long_series
+from tablewright.runtime import before_fan_out
 
 FILE = "file_path"
 
@@ -70,4 +71,4 @@ def drop_subtotals(
 
 def sheet_grid(sheet: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Every place where a listed row and column of a file meet, with the labels of both and its `cell`, if any."""
-    return attach(rows, columns, [FILE]).join(sheet, [FILE, "row_no", "col_no"], "left")
+    return attach(before_fan_out(rows), columns, [FILE]).join(sheet, [FILE, "row_no", "col_no"], "left")

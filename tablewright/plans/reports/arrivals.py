@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.ranking import latest_per_key
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sheets import FILE
 from tablewright.plans.reports.paths import of_kind, with_origin
@@ -37,7 +38,7 @@ def _store_per_file(rows: DataFrame, table: str) -> None:
 def apply_domestic_reports(cells: DataFrame, lookups: DataFrame, out_dir: str) -> None:
     """Let each valid domestic report replace its territory's month in the sales table, unless that is newer."""
     rows = domestic_rows(cells, lookups)
-    sales = rows.where("accepted").selectExpr(
+    sales = latest_per_key(rows.where("accepted"), ["territory", "year", "month"], FILE).selectExpr(
         "territory", "year", "month", "row_no", "'Domestic' AS import_or_domestic", *NAMES, "domestic AS qty", FILE
     )
     month = ["import_or_domestic", "year", "month"]

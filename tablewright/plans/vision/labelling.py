@@ -20,7 +20,7 @@ from tablewright.operators.boxes import (
 )
 from tablewright.operators.joins import attach, with_group_aggregates
 from tablewright.operators.ranking import top_k
-from tablewright.runtime import concurrently, materialize, output_folder, shuffle_tasks
+from tablewright.runtime import before_fan_out, concurrently, materialize, output_folder
 from tablewright.sources.files import path_columns, read_jsonl
 from tablewright.sources.sinks import write_csv, write_jsonl, write_table
 from tablewright.sources.tables import lookup, read_table, read_tables
@@ -53,7 +53,7 @@ def manifest_records(files: DataFrame, key: str = ANNOTATION_KEY) -> DataFrame:
     lines = _job_files(files, r"output\.manifest").select("job", F.posexplode(F.split("body", "\n")))
     # One manifest may hold a large share of all lines, so they are dealt out before the costly parse.
     lines = lines.selectExpr("job", "pos + 1 AS line_no", "col AS line")
-    return parse_manifest(lines.repartition(shuffle_tasks(files.sparkSession), "job", "line_no"), key)
+    return parse_manifest(before_fan_out(lines, "job", "line_no"), key)
 
 
 def labeling_manifest(

@@ -64,6 +64,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle tasks, evenly or by key, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes going in, and would leave a few rows with much work to one.
+    """
+    return df.repartition(shuffle_tasks(df.sparkSession), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.operators.joins import anti_join
-from tablewright.operators.ranking import latest_per_key
+from tablewright.operators.joins import anti_join, attach, distinct_keys
 from tablewright.sources.sinks import merge_into_partitions
 
 
@@ -14,13 +14,15 @@ def replace_slices(
 ) -> None:
     """Let arriving rows replace the stored rows with the same `keys`, which must lie in one partition.
 
-    With a `version` column, each slice ends up with the rows of its greatest version only, stored or new.
-    The table then depends neither on the order of arrival nor on batches that are passed twice.
+    With a `version` column, `rows` must hold one version of each slice, and a slice that is stored in a greater
+    version stays. The table then depends neither on the order of arrival nor on batches that are passed twice.
     """
-    identity = [*keys, version] if version else list(keys)
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = anti_join(stored, new, identity).unionByName(new)
-        return latest_per_key(both, keys, version) if version else both
+        if version:
+            held = distinct_keys(stored, [*keys, version]).withColumnRenamed(version, "_held")
+            is_current = F.col("_held").isNull() | (F.col("_held") <= F.col(version))
+            new = attach(new, held, keys, "left").where(is_current).drop("_held")
+        return anti_join(stored, new, keys).unionByName(new)
 
     merge_into_partitions(rows, table, partition_by, merge)

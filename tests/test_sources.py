@@ -120,11 +120,12 @@ def test_replace_where_rewrites_only_its_partitions_and_can_be_repeated(spark, t
 
 def test_slices_keep_their_greatest_version_whatever_arrives_when(spark, tmp_path):
     path, schema = str(tmp_path / "t"), "key string, version int, month int"
-    for batch in (
+    batches = (
         [("a", 2, 1), ("a", 2, 1), ("b", 1, 1)],
-        [("a", 1, 1), ("b", 3, 1), ("b", 2, 1)],
-        [("a", 2, 1), ("a", 2, 1)],
-    ):
+        [("a", 1, 1), ("b", 3, 1)],
+        [("a", 2, 1), ("a", 2, 1), ("b", 2, 1)],
+    )
+    for batch in batches:
         replace_slices(local_table(spark, batch, schema), path, ["month"], ["key"], "version")
     assert_rows(sinks.read_stored(spark, path, schema), [("a", 2, 1), ("a", 2, 1), ("b", 3, 1)])
 
