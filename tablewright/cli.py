@@ -15,27 +15,28 @@ from tablewright.sources.sinks import write_table
 _READERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
+def _how_to_read(annotation: type) -> dict:
+    """How argparse reads a parameter of that type. Lists and mappings are given as JSON."""
+    kind = typing.get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
+    return {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, json.loads)}
+
+
 def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
-    """One option per parameter of the job. Lists and mappings are given as JSON."""
+    """A subcommand with one option per parameter of the job, after the session."""
     description = inspect.getdoc(job)
-    parser = commands.add_parser(
-        job.__name__, help=description.splitlines()[0].replace("%", "%%"), description=description
-    )
+    summary = description.splitlines()[0].replace("%", "%%")
+    parser = commands.add_parser(job.__name__, help=summary, description=description)
     parser.set_defaults(job=job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kind = parameter.annotation
-        kind = typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind
-        reading = (
-            {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, json.loads)}
-        )
         required = parameter.default is parameter.empty
-        note = None if required else f"default: {parameter.default}"
         parser.add_argument(
-            f"--{name.replace('_', '-')}", required=required, default=argparse.SUPPRESS, help=note, **reading
+            f"--{name.replace('_', '-')}",
+            required=required,
+            default=argparse.SUPPRESS,
+            help=None if required else f"default: {parameter.default}",
+            **_how_to_read(parameter.annotation),
         )
-    parser.add_argument(
-        "--result-dir", help="store the result as the Parquet table <folder>/<job> instead of showing it"
-    )
+    parser.add_argument("--result-dir", help="store the result as Parquet in <folder>/<job> instead of showing it")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -51,9 +51,8 @@ def add_periods(date: ColumnLike, periods: Column | int, freq: str) -> Column:
 def periods_between(first: Column, last: Column, freq: str = "D") -> Column:
     """The first days of all periods from that of `first` to that of `last`; null when `last` is earlier."""
     first, last = period_start(first, freq), period_start(last, freq)
-    steps = (
-        F.datediff(last, first) if freq == "D" else (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-    )
+    months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    steps = F.datediff(last, first) if freq == "D" else months
     return F.when(first <= last, F.transform(F.sequence(F.lit(0), steps), lambda n: add_periods(first, n, freq)))
 
 

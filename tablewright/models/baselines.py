@@ -67,9 +67,8 @@ def benchmark_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[st
     )
     methods = {"last": F.col("_last"), "weekday": F.col("_weekdays")[F.weekday(date)], "mean": F.col("_mean")}
     forecasts = {method: {"forecast": value} for method, value in methods.items()}
-    return split_by_entity(
-        attach(future, known, keys), "method", forecasts, future.columns
-    ).where("forecast IS NOT NULL")
+    candidates = split_by_entity(attach(future, known, keys), "method", forecasts, future.columns)
+    return candidates.where("forecast IS NOT NULL")
 
 
 def forecast_accuracy(

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import named
 from tablewright.operators.joins import attach, with_group_aggregates
 from tablewright.operators.ranking import rank_rows, top_k
 from tablewright.operators.reshape import split_by_entity, union_all
@@ -38,7 +37,7 @@ def accuracy_and_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, the share of right predictions as `accuracy`, and the mean cross-entropy as `loss`."""
     right = (predicted_class() == F.col("label")).cast("int")
     return scored.groupBy(*by).agg(
-        *named({"n_rows": F.count("*"), "accuracy": F.avg(right), "loss": F.avg(cross_entropy())})
+        F.count("*").alias("n_rows"), F.avg(right).alias("accuracy"), F.avg(cross_entropy()).alias("loss")
     )
 
 
@@ -79,10 +78,8 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def top_losses(scored: DataFrame, key: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The `k` rows with the greatest `loss`, to six decimals and then by `key`, beside the `mean_loss`."""
-    losses = materialize(
-        scored.select(*by, key, "label", predicted_class().alias("predicted"), cross_entropy().alias("loss"))
-    )
-    worst = top_k(losses, [F.round("loss", 6).desc(), key], k, by).select(
-        *by, "rank", key, "label", "predicted", "loss"
-    )
+    described = [key, "label", "predicted", "loss"]
+    losses = scored.withColumns({"predicted": predicted_class(), "loss": cross_entropy()})
+    losses = materialize(losses.select(*by, *described))
+    worst = top_k(losses, [F.round("loss", 6).desc(), key], k, by).select(*by, "rank", *described)
     return attach(worst, losses.groupBy(*by).agg(F.avg("loss").alias("mean_loss")), by)

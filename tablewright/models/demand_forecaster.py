@@ -37,9 +37,8 @@ _SCHEMA = "freq string, origin date, bands array<int>, quantiles array<array<dou
 def _traffic_terms(days: DataFrame, holidays: DataFrame, origin: dt.date) -> tuple[DataFrame, list[str]]:
     """The calendar terms of each `day`. Growth counts for the last three years, and stops at the origin."""
     growth = F.least(F.greatest(F.datediff("day", F.lit(origin)) / 365, F.lit(-3.0)), F.lit(0.0))
-    terms = (
-        one_hot({"weekday": range(7), "month": range(1, 13)}) | {"holiday": flag(F.col("is_holiday")), "growth": growth}
-    )
+    terms = one_hot({"weekday": range(7), "month": range(1, 13)})
+    terms |= {"holiday": flag(F.col("is_holiday")), "growth": growth}
     days = flag_holidays(days, "day", holidays).withColumns(calendar_features("day", ["weekday", "month"]))
     return days.withColumns(terms), list(terms)
 
@@ -87,9 +86,7 @@ class DemandForecaster:
     def forecast(self, history: DataFrame, holidays: DataFrame, horizon: int) -> DataFrame:
         """`p10`, `p50` and `p90` for every item of the history and the `horizon` periods from the origin on."""
         rows = [(band, *self._quantiles_at(band)) for band in BANDS]
-        table = local_table(
-            history.sparkSession, rows, "band int, " + ", ".join(f"{name} double" for name in QUANTILES)
-        )
+        table = local_table(history.sparkSession, rows, "band int, p10 double, p50 double, p90 double")
         return attach(self.expectations(history, holidays, 0, horizon), table, ["band"]).drop("band")
 
     def _quantiles_at(self, band: int) -> list[float]:

@@ -91,19 +91,19 @@ def fit_boosted(
     )
     held_out = held_out if held_out.n else fitted
     drift = held_out.mean - fitted.mean
-    judge = (held_out.covariance + np.outer(drift, drift)) / np.outer(fitted.scale, fitted.scale)
+    validation_moments = (held_out.covariance + np.outer(drift, drift)) / np.outer(fitted.scale, fitted.scale)
     matrix = fitted.correlation
 
     weights, steps = np.zeros((width, len(targets))), [0] * len(targets)
     for target in range(len(targets) if width else 0):
         # The residual as a combination of the standardised columns: the target, less the weighted features.
         residual = np.eye(len(cols))[width + target]
-        lowest = residual @ judge @ residual
+        lowest = residual @ validation_moments @ residual
         for step in range(1, max_steps + 1):
             gradient = matrix[:width] @ residual
             best = np.argmax(np.abs(gradient))
             residual[best] -= rate * gradient[best]
-            error = residual @ judge @ residual
+            error = residual @ validation_moments @ residual
             if error < lowest:
                 lowest, weights[:, target], steps[target] = error, -residual[:width], step
             elif step - steps[target] >= patience:

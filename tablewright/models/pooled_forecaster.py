@@ -37,9 +37,8 @@ class Lead(NamedTuple):
 
 
 def _weekly_terms(date: str) -> dict[str, Column]:
-    return (
-        {f"_weekday_{day}": flag(F.weekday(date) == day) for day in range(7)} | {"_holiday": flag(F.col("is_holiday"))}
-    )
+    weekdays = {f"_weekday_{day}": flag(F.weekday(date) == day) for day in range(7)}
+    return weekdays | {"_holiday": flag(F.col("is_holiday"))}
 
 
 def _yearly_terms(date: str) -> dict[str, Column]:

@@ -19,30 +19,33 @@ NORMALISED = ("cx", "cy", "w", "h")
 _SIDES = ("left", "top", "height", "width")
 
 
+def _manifest_schema(key: str) -> str:
+    size = "struct<width int, height int>"
+    box = "struct<class_id string, `left` int, top int, height int, width int>"
+    return (
+        f"`source-ref` string, {quoted(key)} struct<image_size array<{size}>, annotations array<{box}>>, "
+        f"{quoted(key + '-metadata')} struct<`class-map` map<string, string>>"
+    )
+
+
 def parse_manifest(lines: DataFrame, key: str) -> DataFrame:
     """Parse each manifest `line` whose boxes stand under `key`, and give a faulty one its `reason`.
 
     Blank lines, and records without the key, are left out.
     """
-    annotation = ", ".join(["class_id string", *(f"{quoted(side)} int" for side in _SIDES)])
-    record = parse_object(
-        "line",
-        f"`source-ref` string, {quoted(f'{key}-metadata')} struct<`class-map` map<string, string>>, "
-        f"{quoted(key)} struct<image_size array<struct<width int, height int>>, "
-        f"annotations array<struct<{annotation}>>>",
-    )
-    record_of, labelled = F.col("_record"), F.col("_record")[key]
-    parsed = with_computed(lines.where(strip("line") != ""), "_record", record)
-    parsed = parsed.where(record_of.isNull() | labelled.isNotNull()).withColumns(
+    record = F.col("_record")
+    labelled = record[key]
+    parsed = with_computed(lines.where(strip("line") != ""), "_record", parse_object("line", _manifest_schema(key)))
+    parsed = parsed.where(record.isNull() | labelled.isNotNull()).withColumns(
         {
-            "source_ref": record_of["source-ref"],
+            "source_ref": record["source-ref"],
             "size": F.when(F.size(labelled["image_size"]) == 1, F.get(labelled["image_size"], 0)),
             "annotations": labelled["annotations"],
-            "class_map": record_of[f"{key}-metadata"]["class-map"],
+            "class_map": record[f"{key}-metadata"]["class-map"],
         }
     )
     faults = {
-        "not a JSON object": record_of.isNull(),
+        "not a JSON object": record.isNull(),
         "no source-ref": F.col("source_ref").isNull(),
         "not exactly one positive image size": ~holds((F.col("size.width") > 0) & (F.col("size.height") > 0)),
         "box without integer sides": F.exists("annotations", lambda box: any_of(box[side].isNull() for side in _SIDES)),
@@ -70,9 +73,12 @@ def _fractions() -> dict[str, tuple[Column, Column]]:
     """The normalised values of a pixel box, each as an integer numerator and denominator."""
     left, top, height, width = (F.col(f"box_{side}").cast("bigint") for side in _SIDES)
     across, down = F.col("image_width").cast("bigint"), F.col("image_height").cast("bigint")
-    return dict(
-        zip(NORMALISED, [(2 * left + width, 2 * across), (2 * top + height, 2 * down), (width, across), (height, down)])
-    )
+    return {
+        "cx": (2 * left + width, 2 * across),
+        "cy": (2 * top + height, 2 * down),
+        "w": (width, across),
+        "h": (height, down),
+    }
 
 
 def normalize_boxes(boxes: DataFrame) -> DataFrame:
@@ -119,6 +125,5 @@ def merge_vocabularies(base: DataFrame, extra: DataFrame, order: str) -> DataFra
     """Give each `class_name` a `class_id` from 0: those of `base` by their first `order`, then new ones by name."""
     names = union_all(base.select("class_name", order), extra.select("class_name")).where("class_name IS NOT NULL")
     firsts = materialize(names.groupBy("class_name").agg(F.min(order).alias(order)))
-    return rank_rows(firsts, [F.asc_nulls_last(order), "class_name"]).selectExpr(
-        "class_name", "int(rank - 1) AS class_id"
-    )
+    numbered = rank_rows(firsts, [F.asc_nulls_last(order), "class_name"])
+    return numbered.selectExpr("class_name", "int(rank - 1) AS class_id")

@@ -65,10 +65,8 @@ def match_time_bucket(
 ) -> DataFrame:
     """The readings that fall in the same second, minute, hour or day as an event with the same keys."""
     bucket = F.floor(elapsed(F.lit("1970-01-01"), ts, unit))
-    matched = semi_join(
-        readings.withColumn("_bucket", bucket), events.withColumn("_bucket", bucket), [*keys, "_bucket"]
-    )
-    return matched.drop("_bucket")
+    readings, events = (rows.withColumn("_bucket", bucket) for rows in (readings, events))
+    return semi_join(readings, events, [*keys, "_bucket"]).drop("_bucket")
 
 
 def seasonal_decompose(df: DataFrame, keys: Sequence[str], order: str, col: str, period: int) -> DataFrame:

@@ -5,12 +5,12 @@ Nothing here forces a broadcast. Spark broadcasts a side only while its size is
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import label_by_priority, named, quoted
+from tablewright.runtime import materialize
 
 
 def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -109,7 +109,9 @@ def prune_to_shared_keys(
 
     `dimensions` maps a key column to the table that it points to.
     """
-    fact = reduce(lambda rows, key: semi_join(rows, dimensions[key], [key]), dimensions, fact)
+    for key, dimension in dimensions.items():
+        fact = semi_join(fact, dimension, [key])
+    fact = materialize(fact)
     return fact, {key: semi_join(dimension, fact, [key]) for key, dimension in dimensions.items()}
 
 

@@ -28,21 +28,24 @@ def is_readable() -> Column:
     return holds(F.expr(f"{shaped} AND {in_range}"))
 
 
-def pixel_histogram() -> Column:
-    """How many values the image has at each of the 256 levels: the lengths of the runs in its sorted values."""
+def _run_lengths(values: Column) -> Column:
+    """How often each level occurs in sorted values, up to the greatest of them."""
+
+    def bins_of_run(start: Column, end: Column) -> Column:
+        skipped_levels = values[end - 1] - F.coalesce(values[start - 1], F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(0), skipped_levels), end - F.zeroifnull(start))
 
-    def counts(values: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(1), F.size(values)), lambda n: ~values[n - 1].eqNullSafe(F.get(values, n)))
-        return bind(
-            ends, lambda at: F.flatten(F.transform(at, lambda end, run: run_bins(values, F.get(at, run - 1), end)))
-        )
+    def bins(ends: Column) -> Column:
+        return F.flatten(F.transform(ends, lambda end, run: bins_of_run(F.get(ends, run - 1), end)))
 
-    def run_bins(values: Column, start: Column, end: Column) -> Column:
-        """Zeros for the levels skipped since the previous run, then this run's length."""
-        skipped = values[end - 1] - F.coalesce(values[start - 1], F.lit(-1)) - 1
-        return F.array_append(F.array_repeat(F.lit(0), skipped), end - F.zeroifnull(start))
+    places = F.sequence(F.lit(1), F.size(values))
+    return bind(F.filter(places, lambda n: ~values[n - 1].eqNullSafe(F.get(values, n))), bins)
 
-    return F.slice(F.concat(bind(F.sort_array("pixels"), counts), F.array_repeat(F.lit(0), WHITE)), 1, WHITE + 1)
+
+def pixel_histogram() -> Column:
+    """How many values the image has at each of the 256 levels."""
+    counts = bind(F.sort_array("pixels"), _run_lengths)
+    return F.slice(F.concat(counts, F.array_repeat(F.lit(0), WHITE)), 1, WHITE + 1)
 
 
 def histogram_sum(histogram: str, per_level: str) -> Column:
@@ -68,9 +71,8 @@ def otsu_threshold(histogram: str) -> Column:
         start = F.expr("named_struct('dark', 0L, 'mass', 0L, 'best', named_struct('merit', 0D, 'lowest', 0))")
         return F.aggregate(levels, start, step, lambda state: -state["best"]["lowest"])
 
-    return bind(
-        F.struct(histogram_sum(histogram, "1").alias("n"), histogram_sum(histogram, "level").alias("mass")), sweep
-    )
+    totals = F.struct(histogram_sum(histogram, "1").alias("n"), histogram_sum(histogram, "level").alias("mass"))
+    return bind(totals, sweep)
 
 
 def map_intensity(mode: str, threshold: Column | int = WHITE // 2) -> Column:
@@ -90,9 +92,8 @@ def foreground_box(images: DataFrame, threshold: int) -> DataFrame:
     The box is `x_min`, `y_min`, `crop_width` and `crop_height`, and is null without bright pixels.
     """
     places = F.expr(f"filter(sequence(0, size(pixels) - 1), at -> pixels[at] > {threshold})")
-    found = with_computed(
-        with_computed(images, "_bright", places), "_xs", F.expr("transform(_bright, at -> at % width)")
-    )
+    found = with_computed(images, "_bright", places)
+    found = with_computed(found, "_xs", F.expr("transform(_bright, at -> at % width)"))
     top, bottom = (f"int(array_{end}(_bright) div width)" for end in ("min", "max"))
     return found.selectExpr(
         *images.columns,
@@ -155,11 +156,16 @@ def augment_dataset(images: DataFrame, key: str, copies: int, seed: int, shift_f
 
     # A pixel's place in the source is the offset of its column plus that of its line, so it is enough to
     # reorder those two short lists. An odd number of turns swaps them.
-    columns, lines = "sequence(0, (width - 1) * channels, channels)", "sequence(0, size(pixels) - 1, width * channels)"
-    columns = f"if(flip_x <> (turns IN (2, 3)), reverse({columns}), {columns})"
-    lines = f"if(flip_y <> (turns IN (1, 2)), reverse({lines}), {lines})"
-    rows = rows.selectExpr(
-        "*", f"if(turns % 2 = 0, {columns}, {lines}) AS _x", f"if(turns % 2 = 0, {lines}, {columns}) AS _y"
+    offsets = rows.selectExpr(
+        "*",
+        "sequence(0, (width - 1) * channels, channels) AS _x",
+        "sequence(0, size(pixels) - 1, width * channels) AS _y",
+    )
+    columns = F.expr("if(flip_x <> (turns IN (2, 3)), reverse(_x), _x)")
+    lines = F.expr("if(flip_y <> (turns IN (1, 2)), reverse(_y), _y)")
+    upright = F.col("turns") % 2 == 0
+    rows = offsets.withColumns(
+        {"_x": F.when(upright, columns).otherwise(lines), "_y": F.when(upright, lines).otherwise(columns)}
     )
     for axis in "xy":
         reach = F.expr(f"size(_{axis}) div {shift_fraction}")

@@ -11,8 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-_REGION = "region_no int, n_pixels bigint, x_min int, y_min int, x_max int, y_max int, hull_area double"
+from pyspark.sql.pandas.types import from_arrow_type
+
+_REGIONS = pa.list_(
+    pa.struct(
+        {
+            "region_no": pa.int32(),
+            "n_pixels": pa.int64(),
+            **dict.fromkeys(["x_min", "y_min", "x_max", "y_max"], pa.int32()),
+            "hull_area": pa.float64(),
+        }
+    )
+)
 
 # A line, and the first and last column of a run on it.
 Run = tuple[int, int, int]
@@ -27,7 +37,8 @@ def _connected_runs(bright: np.ndarray) -> list[list[Run]]:
 
     def root(run: int) -> int:
         while parents[run] != run:
-            parents[run] = run = parents[parents[run]]
+            parents[run] = parents[parents[run]]
+            run = parents[run]
         return run
 
     above = 0
@@ -66,15 +77,13 @@ def _outline(number: int, runs: list[Run]) -> tuple:
 
 def bright_regions(threshold: int) -> Column:
     """The regions of pixels above the threshold that touch at sides or corners, with their extent and hull area."""
-    types = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
-    region = pa.struct([(name, types[kind]) for name, kind in map(str.split, _REGION.split(", "))])
-
-    @F.arrow_udf(f"array<struct<{_REGION}>>")
-    def outlines(width: pa.Array, pixels: pa.Array) -> pa.Array:
-        masks = (
-            image.values.to_numpy().reshape(-1, across) > threshold for image, across in zip(pixels, width.to_pylist())
-        )
-        found = [[_outline(*numbered) for numbered in enumerate(_connected_runs(mask), start=1)] for mask in masks]
-        return pa.array(found, pa.list_(region))
+
+    @F.arrow_udf(from_arrow_type(_REGIONS))
+    def outlines(widths: pa.Array, images: pa.Array) -> pa.Array:
+        found = []
+        for width, image in zip(widths.to_pylist(), images):
+            regions = _connected_runs(image.values.to_numpy().reshape(-1, width) > threshold)
+            found.append([_outline(number, runs) for number, runs in enumerate(regions, start=1)])
+        return pa.array(found, _REGIONS)
 
     return outlines("width", "pixels")

@@ -45,19 +45,15 @@ def undo_discounts(coupons: DataFrame, lookups: DataFrame) -> DataFrame:
     rule = ["year", "discountcode"]
     departure = "flight_departure_date"
     tickets = flag_in_intervals(coupons, departure, lookup(lookups, "season"), "peak_season_s", "peak_season_e", "peak")
-    tickets = attach(
-        tickets.withColumn("year", F.year(departure)), _current_rules(lookups, "discount", rule), rule, "left"
-    )
+    tickets = tickets.withColumn("year", F.year(departure))
+    tickets = attach(tickets, _current_rules(lookups, "discount", rule), rule, "left")
 
     rate = F.zeroifnull(F.when(F.col("peak") == 1, F.col("peak_season")).otherwise(F.col("low_season")))
-    undiscounted = F.when(
-        F.col("fare_class") == FULL_FARE_CLASS, F.try_divide("fare", 1 - rate)
-    ).otherwise(F.col("fare"))
+    undiscounted = F.try_divide("fare", F.when(F.col("fare_class") == FULL_FARE_CLASS, 1 - rate).otherwise(1))
     rebated = (F.col("discountcode") == CHILD_CODE) & ~F.col("fare_class").isin(*CLASSES_WITHOUT_CHILD_REBATE)
     list_fare = undiscounted + F.when(rebated, CHILD_REBATE).otherwise(0)
-    return tickets.select(
-        *coupons.columns, "peak", rate.alias("rate"), list_fare.alias("fix_fare")
-    ).where("fix_fare <> 0")
+    restored = tickets.select(*coupons.columns, "peak", rate.alias("rate"), list_fare.alias("fix_fare"))
+    return restored.where("fix_fare <> 0")
 
 
 def apply_time_rules(sales: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -68,9 +64,8 @@ def apply_time_rules(sales: DataFrame, lookups: DataFrame) -> DataFrame:
     rule = ["year", "startseg", "departureweekday"]
     other_half = F.col("startseg") == F.when(F.col("minute_of_day") < NOON, ISLAND).otherwise(HUB)
     premium = F.when(F.col("option").isNotNull() & other_half, 0).otherwise(F.col("premium"))
-    return attach(
-        sales, _current_rules(lookups, "premium_rule", rule), rule
-    ).withColumn("premium", premium).drop("option")
+    ruled = attach(sales, _current_rules(lookups, "premium_rule", rule), rule)
+    return ruled.withColumn("premium", premium).drop("option")
 
 
 def build_analysis_table(staged: Staged, lookups: DataFrame) -> DataFrame:

@@ -68,12 +68,9 @@ def unmatched_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Those are the tickets that the fare tables lose in their joins.
     """
     coupons, bookings, flights = load_staged(spark, data_dir)
-    tickets = coupons.distinct()
-    for name, known in (
-        ("booking", distinct_keys(bookings, FARE_CLASS_SNAPSHOT)),
-        ("flight", distinct_keys(flights, DEPARTURE)),
-    ):
-        tickets = natural_right_join(known.withColumn(name, F.lit(True)), tickets)
+    booked = distinct_keys(bookings, FARE_CLASS_SNAPSHOT).withColumn("booking", F.lit(True))
+    listed = distinct_keys(flights, DEPARTURE).withColumn("flight", F.lit(True))
+    tickets = natural_right_join(listed, natural_right_join(booked, coupons.distinct()))
     return resample(
         tickets,
         [],

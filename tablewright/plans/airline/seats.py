@@ -54,9 +54,10 @@ def flight_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Economy tickets issued per departure and day, beside the sales that the booking snapshots imply."""
+    """Distinct economy tickets issued per departure and day, beside the sales that the booking snapshots imply."""
     coupons, bookings = read_tables(spark, data_dir, "coupons", "bookings")
-    issued = type_coupons(coupons.where((F.col("cabinclass") == ECONOMY) & F.col("flightno").isNotNull()))
+    economy = coupons.where((F.col("cabinclass") == ECONOMY) & F.col("flightno").isNotNull())
+    issued = type_coupons(economy.distinct())
     tickets = issued.groupBy(*SNAPSHOT).agg(F.count("*").alias("tickets"))
     sales = seat_curves(bookings.where(F.col("cabin_code") == ECONOMY)).where("sold <> 0").select(*SNAPSHOT, "sold")
     return reconcile(tickets, sales, SNAPSHOT, counts=("tickets", "sold"), sides=("tickets", "bookings"))

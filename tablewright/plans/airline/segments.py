@@ -162,7 +162,6 @@ def fare_cluster_regression(
     rows = _load_two_years(spark, data_dir, train_year, [*TICKET, *CORE_FEATURES])
     scored = predict_by_cluster(rows, publish_cluster_models(rows.where(TRAIN), f"{out}/fare_cluster_models"))
     scored = materialize(scored.drop(*CORE_FEATURES))
-    write_table(
-        regression_metrics(scored, TARGET, "predicted_fare", ["cluster", "split"]), f"{out}/fare_cluster_errors"
-    )
+    errors = regression_metrics(scored, TARGET, "predicted_fare", ["cluster", "split"])
+    write_table(errors, f"{out}/fare_cluster_errors")
     return scored

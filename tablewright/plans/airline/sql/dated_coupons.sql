@@ -11,7 +11,8 @@ SELECT * FROM (
         nullif(cabinclass, '') AS cabin_code,
         nullif(startseg, '') AS startseg,
         CASE WHEN isfinite(fare) THEN fare END AS fare,
-        nullif(discountcode, '') AS discountcode
+        nullif(discountcode, '') AS discountcode,
+        coupons AS as_exported
     FROM coupons
 )
 WHERE flight_departure_date IS NOT NULL AND capture_date IS NOT NULL

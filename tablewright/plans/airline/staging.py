@@ -129,15 +129,16 @@ def ingest_airline_files(
     """
     out = output_folder(spark, out_dir)
     source = path_columns("_metadata.file_path", _SOURCE_MONTH, {"source_year": "int", "source_month": "int"})
-    arrivals = [
-        arriving_csv(
-            spark, f"{landing_dir}/{dataset.name}", SCHEMAS[dataset.table], files_per_batch
-        ).withColumns(source)
-        for dataset in DATASETS
-    ]
-    rejected = arrivals[0].where(any_of(parse_dates(name).isNull() for name in _COUPON_DATES))
+
+    def arriving(dataset: Dataset) -> DataFrame:
+        files = arriving_csv(spark, f"{landing_dir}/{dataset.name}", SCHEMAS[dataset.table], files_per_batch)
+        return files.withColumns(source)
+
+    coupons, bookings, flights = map(arriving, DATASETS)
+    staged = stage(coupons, bookings, flights, read_table(spark, data_dir, "lookups"))
+    rejected = coupons.where(any_of(parse_dates(name).isNull() for name in _COUPON_DATES))
     streams = [ingest_new_files(rejected, f"{out}/quarantine/coupon", f"{out}/progress/quarantine")]
-    for dataset, rows in zip(DATASETS, stage(*arrivals, read_table(spark, data_dir, "lookups"))):
+    for dataset, rows in zip(DATASETS, staged):
         filed = with_date_parts(rows, dataset.staged_date, dataset.grain)
         table, progress = f"{out}/staging/{dataset.name}", f"{out}/progress/{dataset.name}"
         streams.append(ingest_new_files(filed, table, progress, DATE_PARTS[dataset.grain]))
@@ -160,12 +161,11 @@ def split_airline_archive(spark: SparkSession, export_dir: str, out_dir: str | N
         distinct = rows.withColumns(blanks).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
         filed = materialize_measured(with_date_parts(distinct, parse_dates(dataset.date), dataset.grain))
         folders = DATE_PARTS[dataset.grain]
+        dated, undated = filed.where("year IS NOT NULL"), filed.where("year IS NULL")
         concurrently(
             spark,
-            lambda: write_csv(
-                filed.where("year IS NOT NULL").drop("_copies"), f"{out}/archive/{dataset.name}", folders
-            ),
-            lambda: write_csv(filed.where("year IS NULL").select(rows.columns), f"{out}/quarantine/{dataset.name}"),
+            lambda: write_csv(dated.drop("_copies"), f"{out}/archive/{dataset.name}", folders),
+            lambda: write_csv(undated.select(rows.columns), f"{out}/quarantine/{dataset.name}"),
         )
         return filed.groupBy(F.lit(dataset.name).alias("dataset"), *folders).agg(
             F.sum("_copies").alias("rows_in"), F.count("*").alias("rows_out")

@@ -94,9 +94,8 @@ def snapshot_features(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     listing = ["leg_departure_date_time", "cabin_authorised_cap"]
     current = top_k(flights.dropna(subset=listing), [F.desc(name) for name in listing], 1, DEPARTURE)
     snapshots = join_flights(daily_loads(bookings), current)
-    return with_flags(
-        with_sale_features(snapshots.withColumn("startseg", F.when(direction() == 1, HUB).otherwise(ISLAND)))
-    )
+    origin = F.when(direction() == 1, HUB).otherwise(ISLAND)
+    return with_flags(with_sale_features(snapshots.withColumn("startseg", origin)))
 
 
 def score_booking_snapshots(

@@ -26,9 +26,8 @@ def idle_temperature_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe, per floor, how much warmer than outdoors the idle room is."""
     idle = idle_periods(load_floors(spark, data_dir).readings)
     gaps = materialize(idle.select(*FLOOR, (F.col("return_temp") - F.col("outdoor_temp")).alias("gap")))
-    names = (
-        {f"{name}_gap": name for name in ("min", "max", "mean", "median")} | {"var_gap": "variance", "std_gap": "std"}
-    )
+    names = {f"{name}_gap": name for name in ("min", "max", "mean", "median")}
+    names |= {"var_gap": "variance", "std_gap": "std"}
     return summary_stats(gaps, "gap", FLOOR).select(*FLOOR, F.col("n_values").alias("n_readings"), *named(names))
 
 

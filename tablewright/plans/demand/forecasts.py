@@ -70,15 +70,13 @@ def forecast_rollup(export: DataFrame, daily: DataFrame) -> DataFrame:
     cleaned = export.withColumns({"item_id": item, "date": parse_dates("date", [ISO_PREFIX])})
     sums = {f"{name}_sum": F.sum(at_least(name, 0.0)) for name in QUANTILES}
     forecast = resample(cleaned, ["item_id"], "date", "M", "month_start", **sums)
-    actual = resample(
-        daily.withColumn("item_id", item), ["item_id"], "period_start", "M", "month_start", demand=F.sum("demand")
-    )
+    sold = daily.withColumn("item_id", item)
+    actual = resample(sold, ["item_id"], "period_start", "M", "month_start", demand=F.sum("demand"))
     months = forecast.join(actual, ["item_id", "month_start"], "left").fillna(0, ["demand"])
     return months.withColumn("covered", F.col("demand") <= F.col("p90_sum"))
 
 
 def roll_up_forecast_export(spark: SparkSession, export_dir: str, data_dir: str) -> DataFrame:
     """Read all CSV files of a daily forecast export, and set its monthly sums beside the actual demand."""
-    return forecast_rollup(
-        read_csv(spark, export_dir, EXPORT_SCHEMA), daily_demand(read_order_exports(spark, data_dir))
-    )
+    export = read_csv(spark, export_dir, EXPORT_SCHEMA)
+    return forecast_rollup(export, daily_demand(read_order_exports(spark, data_dir)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import calendar_features
 from tablewright.functions.logic import named
 from tablewright.models.encoding import Vocabulary, fit_vocabulary, one_hot
-from tablewright.models.linear import fit_boosted
+from tablewright.models.linear import LinearModel, fit_boosted
 from tablewright.models.regression_metrics import error_aggregates
 from tablewright.models.scaling import Scaler, fit_minmax, load_scalers, save_scalers
 from tablewright.models.training_rows import feature_array
@@ -99,6 +99,28 @@ def fit_preparation(training: DataFrame) -> Preparation:
     return Preparation(dropped, vocabulary, *({name: ranges[name] for name in names} for names in (features, TARGETS)))
 
 
+def fit_climate_model(training: DataFrame, preparation: Preparation) -> LinearModel:
+    """Boost a linear model of all targets. The last fifth of each controller's rows decides when to stop."""
+    rows, series = split_long_series(training.drop("measured"), ["controller_id"], [MINUTE])
+    rows = materialize(preparation.apply(split_by_position(rows, series, TRAIN_SHARE)).drop("unscaled"))
+    return fit_boosted(rows.where(TRAIN), rows.where(TEST), list(preparation.features), TARGETS)
+
+
+def predict_climate(examples: DataFrame, preparation: Preparation, model: LinearModel) -> DataFrame:
+    """One row per complete example and `target`, with its `actual` and `predicted` value, also as scaled."""
+    estimates = {f"{target}_estimate": model.prediction(target) for target in TARGETS}
+    outcomes = {
+        field: {
+            "actual": f"unscaled.{target}",
+            "predicted": preparation.targets[target].undo(estimate),
+            "scaled_actual": target,
+            "scaled_predicted": estimate,
+        }
+        for field, target, estimate in zip(CLIMATE, TARGETS, estimates)
+    }
+    return split_by_entity(preparation.apply(examples).withColumns(estimates), "target", outcomes, READING)
+
+
 def telemetry_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the gaps of the continuous sensors with a local cubic, and store the filled table.
 
@@ -132,30 +154,19 @@ def telemetry_multi_target_model(
 ) -> DataFrame:
     """Learn all ten climate readings `horizon` readings ahead, and score the test rows in original units.
 
-    The last fifth of each controller's training rows decides when boosting stops. The model is published
-    with its preparation and its test errors, per target and pooled (a null target).
+    The model is published with its preparation and its test errors, per target and pooled (a null target).
     """
     examples = materialize(build_examples(*_load_series(spark, data_dir), horizon))
     preparation = fit_preparation(examples.where(TRAIN))
-    training, series = split_long_series(examples.where(TRAIN).drop("measured"), ["controller_id"], [MINUTE])
-    training = materialize(preparation.apply(split_by_position(training, series, TRAIN_SHARE)).drop("unscaled"))
-    model = fit_boosted(training.where(TRAIN), training.where(TEST), list(preparation.features), TARGETS)
-
-    estimates = {f"{target}_estimate": model.prediction(target) for target in TARGETS}
-    outcomes = {}
-    for field, target, estimate in zip(CLIMATE, TARGETS, estimates):
-        predicted = preparation.targets[target].undo(estimate)
-        outcomes[field] = (
-            {"actual": f"unscaled.{target}", "predicted": predicted, "scaled": target, "estimate": estimate}
-        )
-    scored = split_by_entity(
-        preparation.apply(examples.where(TEST)).withColumns(estimates), "target", outcomes, READING
-    )
-    scored = materialize(scored)
-
-    original, scaled = error_aggregates("actual", "predicted"), error_aggregates("scaled", "estimate")
-    errors = {name: original[name] for name in ("mse", "rmse")} | {
-        f"scaled_{name}": scaled[name] for name in ("mse", "rmse")
+    model = fit_climate_model(examples.where(TRAIN), preparation)
+    scored = materialize(predict_climate(examples.where(TEST), preparation, model))
+
+    original, scaled = error_aggregates("actual", "predicted"), error_aggregates("scaled_actual", "scaled_predicted")
+    errors = {
+        "mse": original["mse"],
+        "rmse": original["rmse"],
+        "scaled_mse": scaled["mse"],
+        "scaled_rmse": scaled["rmse"],
     }
     with publishing(spark, f"{output_folder(spark, out_dir)}/climate_model") as folder:
         concurrently(

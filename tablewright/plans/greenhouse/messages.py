@@ -48,9 +48,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     reason = label_by_priority(
         {"not a complete JSON object": F.col("_reading").isNull(), "no real time": F.col(MINUTE).isNull()}
     )
-    wide = rename_by_rule(
-        messages.select("message_id", "gsm_key", "controller_id", "data", "_reading", "_reading.*"), field_name
-    )
+    wide = rename_by_rule(messages.drop("received_at", "control").select("*", "_reading.*"), field_name)
     typed = wide.withColumns({MINUTE: parse_time(MINUTE), **{field: finite(field) for field in FIELDS}})
     return typed.withColumn("reason", reason).drop("_reading")
 

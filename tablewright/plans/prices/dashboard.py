@@ -38,9 +38,8 @@ _ACTUALS_SCHEMA = (
 
 def covered_days(deliveries: DataFrame) -> DataFrame:
     """Each board, grade and day that any delivery speaks for, with the `source_file` that counts."""
-    grades = deliveries.where(USABLE).groupBy(*DELIVERY, "grade").agg(
-        F.min("trade_date").alias("low"), F.max("trade_date").alias("high")
-    )
+    per_grade = deliveries.where(USABLE).groupBy(*DELIVERY, "grade")
+    grades = per_grade.agg(F.min("trade_date").alias("low"), F.max("trade_date").alias("high"))
     ranges = with_group_aggregates(grades, DELIVERY, first=F.min("low"), last=F.max("high"))
     days = ranges.withColumn("trade_date", F.explode(periods_between(F.col("first"), F.col("last"))))
     return days.groupBy(*SERIES_DAY).agg(F.max("source_file").alias("source_file"))
@@ -64,10 +63,8 @@ def apply_deliveries(deliveries: DataFrame, out_dir: str) -> None:
     def update_prices() -> None:
         days = materialize(covered_days(deliveries))
         rows = union_all(actual_prices(deliveries, days), days.withColumn("tag", F.lit(REAL)))
-        folders = ["tag", *DATE_PARTS["month"]]
-        replace_slices(
-            with_date_parts(rows, "trade_date", "month"), f"{out_dir}/prices", folders, SERIES_DAY, "source_file"
-        )
+        monthly = with_date_parts(rows, "trade_date", "month")
+        replace_slices(monthly, f"{out_dir}/prices", ["tag", *DATE_PARTS["month"]], SERIES_DAY, "source_file")
 
     def quarantine() -> None:
         unusable = deliveries.where(f"NOT ({USABLE})").withColumn("shard", F.pmod("board_id", F.lit(QUARANTINE_SHARDS)))
@@ -91,9 +88,8 @@ def actuals_with_forecast(actuals: DataFrame, forecast: DataFrame) -> DataFrame:
     """History and the median forecast in one long table, the grades without a forecast being padded with nulls."""
     medians = forecast.selectExpr("board_id", "forecast_date AS trade_date", "grade", "p50 AS value")
     padded = pad_categories(medians, ["board_id", "trade_date"], "grade", MINOR_GRADES)
-    return union_all(
-        actuals.drop("source_file"), padded.withColumns({"measure": F.lit("price_total"), "tag": F.lit(FORECAST)})
-    )
+    tagged = padded.withColumns({"measure": F.lit("price_total"), "tag": F.lit(FORECAST)})
+    return union_all(actuals.drop("source_file"), tagged)
 
 
 def price_forecast_dashboard(

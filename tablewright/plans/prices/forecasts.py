@@ -77,9 +77,8 @@ def price_global_forecast(
             lambda: model.save(spark, folder),
         )
     export_forecast(forecast, f"{out}/price_global", version)
-    actuals = series.where(f"{TEST} AND NOT imputed").selectExpr(
-        *SERIES, "trade_date AS forecast_date", "demand AS actual"
-    )
+    observed = series.where(f"{TEST} AND NOT imputed")
+    actuals = observed.selectExpr(*SERIES, "trade_date AS forecast_date", "demand AS actual")
     day = [*SERIES, "forecast_date"]
     return forecast.join(actuals, day, "left").select(*day, "horizon", "actual", *QUANTILES)
 

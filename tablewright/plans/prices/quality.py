@@ -65,9 +65,8 @@ def price_grade_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, centre and spread of every price column per grade, to decide which grades are worth forecasting."""
     prices = melt(_finite_prices(spark, data_dir).where("grade IS NOT NULL"), ["grade"], PRICES, "measure")
     described = {f"{name}_price": name for name in ("min", "max", "mean", "median", "std")}
-    return summary_stats(prices, "value", ["grade", "measure"]).select(
-        "grade", "measure", "n_values", *named(described)
-    )
+    statistics = summary_stats(prices, "value", ["grade", "measure"])
+    return statistics.select("grade", "measure", "n_values", *named(described))
 
 
 def price_market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ from tablewright.operators.sheets import (
 )
 from tablewright.operators.splits import TRAIN, split_random
 from tablewright.plans.reports.paths import latest_versions, of_kind, with_origin
-from tablewright.runtime import map_concurrently, materialize, output_folder
+from tablewright.runtime import concurrently, materialize, output_folder
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import read_table
 
-# The stock sheet lists items across and days down; the shipment sheet is laid out the other way round.
+# The stock sheet lists items across and days down; the shipment sheet lists days across and items down.
 STOCK_SHEET, STOCK_FIRST_ROW, STOCK_FIRST_COL = 1, 11, 5
 STOCK_HEADER_ROWS = {"storage": 3, "cut": 4}
 STOCK_LABEL_COLUMNS = {"date": 2, "movement": 4}
@@ -32,7 +32,6 @@ SHIPMENT_SHEET, SHIPMENT_FIRST_ROW, SHIPMENT_FIRST_COL = 2, 6, 10
 SHIPMENT_HEADER_ROWS = {"date": 4, "measure": 5}
 SHIPMENT_LABEL_COLUMNS = {"storage": 2, "cut": 3, "product": 4}
 
-MOVEMENTS = ("order", "receipt")
 SHIPMENT_MEASURES = ("packs", "weight")
 
 
@@ -43,9 +42,8 @@ def _current_sheet(cells: DataFrame, sheet_no: int) -> DataFrame:
 def stock_movements(cells: DataFrame) -> DataFrame:
     """One row per ledger line and item of each month's latest ledger. A blank is 0, and text is null."""
     sheet, levels = _current_sheet(cells, STOCK_SHEET), list(STOCK_HEADER_ROWS)
-    items = flatten_headers(sheet, STOCK_HEADER_ROWS, levels, STOCK_FIRST_COL).withColumn(
-        "item", join_columns(levels, "_")
-    )
+    headers = flatten_headers(sheet, STOCK_HEADER_ROWS, levels, STOCK_FIRST_COL)
+    items = headers.withColumn("item", join_columns(levels, "_"))
     items = with_origin(drop_subtotals(items, "item", prefixes=["Total_"], suffixes=["_Subtotal"]), "territory")
 
     lines = sheet_rows(sheet.where(F.col("row_no") >= STOCK_FIRST_ROW), STOCK_LABEL_COLUMNS)
@@ -68,9 +66,8 @@ def shipments(cells: DataFrame) -> DataFrame:
     days = days.withColumn("entry_date", parse_dates("date", [DASHED]))
     days = days.where(F.col("entry_date").isNotNull() & F.col("measure").isin(*SHIPMENT_MEASURES))
 
-    sums = [
-        sum_or_zero(F.when(F.col("measure") == name, plain_decimal("cell"))).alias(name) for name in SHIPMENT_MEASURES
-    ]
+    amount = plain_decimal("cell")
+    sums = [sum_or_zero(F.when(F.col("measure") == name, amount)).alias(name) for name in SHIPMENT_MEASURES]
     grid = sheet_grid(sheet, products.where("item IS NOT NULL"), with_origin(days, "territory"))
     return grid.groupBy(FILE, "item", "entry_date", "territory").agg(*sums)
 
@@ -79,8 +76,10 @@ def stock_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Flatten the purchase ledgers into daily rows per item, and store orders and receipts apart."""
     out = output_folder(spark, out_dir)
     rows = materialize(stock_movements(read_table(spark, data_dir, "report_cells")))
-    map_concurrently(
-        spark, lambda kind: write_table(rows.where(F.col("kind") == kind), f"{out}/stock_{kind}s"), MOVEMENTS
+    concurrently(
+        spark,
+        lambda: write_table(rows.where("kind = 'order'"), f"{out}/stock_orders"),
+        lambda: write_table(rows.where("kind = 'receipt'"), f"{out}/stock_receipts"),
     )
     return rows
 
@@ -101,9 +100,8 @@ def stock_order_lag_model(
     daily = orders.groupBy(*item, "entry_date").agg(F.sum("quantity").alias("demand"))
 
     windows = [f"window_{number}" for number in range(1, lags + 1)]
-    examples = lag_features(daily, Series(item, ["entry_date"]), "demand", lags).select(
-        *item, "entry_date", *windows, "demand"
-    )
+    lagged = lag_features(daily, Series(item, ["entry_date"]), "demand", lags)
+    examples = lagged.select(*item, "entry_date", *windows, "demand")
     examples = materialize(split_random(examples, 0.8, seed, [*item, "entry_date"]))
     forest = fit_forest(examples.where(TRAIN), windows, "demand", ForestSettings(depth=6, seed=seed))
     scored = forest.predict(examples, "predicted")

@@ -79,9 +79,8 @@ def domestic_rows(cells: DataFrame, lookups: DataFrame) -> DataFrame:
     rows = canonicalize(rows, "brand", build_dictionary(lookup(lookups, "brand")))
     rows = canonicalize(rows, "model", build_dictionary(master, "former_model", "model"))
     own_models = master.where(F.col("brand") == SUB_BRAND).selectExpr("model AS reported")
-    rows = override_by_membership(
-        rows.withColumn("unknown", _unknown_names()), "brand", SUB_BRAND, "reported", own_models
-    )
+    rows = rows.withColumn("unknown", _unknown_names())
+    rows = override_by_membership(rows, "brand", SUB_BRAND, "reported", own_models)
     rows = with_origin(rows, "territory", "year", "month").select(
         FILE, "row_no", "territory", "year", "month", "company", "brand", "category", "model", *COUNTS, "unknown"
     )
@@ -126,11 +125,10 @@ def domestic_report_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load all domestic reports. Accepted files are stored by month; rejected ones are listed with their names."""
     out = output_folder(spark, out_dir)
     rows = domestic_rows(*read_tables(spark, data_dir, "report_cells", "lookups"))
+    accepted = rows.where("accepted").drop("unknown", "accepted")
     concurrently(
         spark,
-        lambda: write_table(
-            rows.where("accepted").drop("unknown", "accepted"), f"{out}/domestic_reports", ["year", "month"]
-        ),
+        lambda: write_table(accepted, f"{out}/domestic_reports", ["year", "month"]),
         lambda: write_table(unknown_names(rows), f"{out}/quarantine/domestic_reports"),
     )
     return rows.drop("unknown")

@@ -101,9 +101,8 @@ def retail_attribute_correlation(spark: SparkSession, data_dir: str, threshold:
         "prod_cd", "color_cd", recode("brnd_nm", PARENT_BRANDS).alias("brand"), F.col("gender").alias("buy_gender")
     )
     listings = value_counts(listings, listings.columns).withColumnRenamed("n", "n_listings")
-    lines = orders.dropna(subset=["usr_id", "prod_cd", "color_cd"]).distinct().withColumnRenamed(
-        "ord_channel", "channel"
-    )
+    lines = orders.dropna(subset=["usr_id", "prod_cd", "color_cd"]).distinct()
+    lines = lines.withColumnRenamed("ord_channel", "channel")
 
     numbers, categories = ["prod_qty", "prod_prc", "age"], ["channel", "brand", "buy_gender", "gender"]
     joined = attach(attach(lines, listings, ["prod_cd", "color_cd"]), _weighted_accounts(members), ["usr_id"])
@@ -136,9 +135,8 @@ def order_line_histograms(spark: SparkSession, data_dir: str, price_bins: int =
     """Order lines by unit price in equal bins, and by quantity in bands that set bulk orders apart."""
     orders = read_table(spark, data_dir, "shop_orders")
     binnings = {"prod_prc": price_bins, "prod_qty": QUANTITY_EDGES}
-    return union_all(
-        *[histogram(orders, col, bins).selectExpr(f"'{col}' AS field", "*") for col, bins in binnings.items()]
-    )
+    histograms = [histogram(orders, col, bins).select(F.lit(col).alias("field"), "*") for col, bins in binnings.items()]
+    return union_all(*histograms)
 
 
 def heavy_buyer_products(spark: SparkSession, data_dir: str, min_purchases: int = 100, k: int = 20) -> DataFrame:
@@ -166,12 +164,8 @@ def retail_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     # Values are hashed first, because a sketch would skip the empty text.
     hashes = {name: F.when(F.col(col).isNotNull(), F.xxhash64(col)) for name, col in counted.items()}
     months = read_table(spark, data_dir, "shop_orders").groupBy(F.trunc(F.to_date("reg_dt"), "month").alias("month"))
-    months = materialize(
-        months.agg(
-            F.count("*").alias("n_rows"),
-            *[F.theta_sketch_agg(hashes[name], SKETCH_BITS).alias(name) for name in counted],
-        )
-    )
+    sketches = [F.theta_sketch_agg(hashes[name], SKETCH_BITS).alias(name) for name in counted]
+    months = materialize(months.agg(F.count("*").alias("n_rows"), *sketches))
     overall = {"period": F.lit("all"), "n_rows": sum_or_zero("n_rows")}
     overall |= {name: F.theta_union_agg(name, SKETCH_BITS) for name in counted}
     period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("unknown"))

@@ -1,5 +1,7 @@
 """Images sorted into class folders, `<dataset>/<train|val>/<class>/<name>`, and the classifiers they train."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,8 @@ _DATASETS = "number int, dataset string"
 def class_images(files: DataFrame) -> DataFrame:
     """The files that lie in class folders, with their `dataset`, `split` and `label`."""
     parts = path_columns("path", _LAYOUT, {"dataset": "string", "split": "string", "label": "string"})
-    parts["label"] = F.coalesce(
-        *[F.when(parts["label"].contains(name), name) for name in MERGED_CLASSES], parts["label"]
-    )
+    merged = [F.when(parts["label"].contains(name), name) for name in MERGED_CLASSES]
+    parts["label"] = F.coalesce(*merged, parts["label"])
     return files.where(F.col("path").rlike(_LAYOUT) & is_original()).withColumns(parts)
 
 
@@ -74,11 +75,10 @@ def _classifier_input() -> Column:
 def publish_classifiers(vectors: DataFrame, model_dir: str) -> None:
     """Fit a classifier on the training images of each dataset that has two classes or more, as one new version."""
     spark, training = vectors.sparkSession, vectors.where(TRAINING)
-    classes = {}
-    for dataset, label in sorted(
-        collect_bounded(training.select("dataset", "label").distinct(), MAX_CLASSES, "classes")
-    ):
-        classes.setdefault(dataset, []).append(label)
+    found = collect_bounded(training.select("dataset", "label").distinct(), MAX_CLASSES, "classes")
+    classes = defaultdict(list)
+    for dataset, label in sorted(found):
+        classes[dataset].append(label)
     datasets = list(enumerate(dataset for dataset, labels in classes.items() if len(labels) > 1))
     with publishing(spark, model_dir) as folder:
 
@@ -176,7 +176,10 @@ def image_classifier_evaluation(spark: SparkSession, data_dir: str, out_dir: str
     """Train the classifiers and report on the validation images per class; stores the confusions and worst images."""
     out = output_folder(spark, out_dir)
     scored = _train_and_score(spark, data_dir, out).where(VALIDATION)
-    reports = (
-        {"image_class_report": image_class_report, "image_confusion": image_confusion, "worst_images": worst_images}
+    report, *_ = concurrently(
+        spark,
+        lambda: write_table(image_class_report(scored), f"{out}/image_class_report"),
+        lambda: write_table(image_confusion(scored), f"{out}/image_confusion"),
+        lambda: write_table(worst_images(scored), f"{out}/worst_images"),
     )
-    return map_concurrently(spark, lambda name: write_table(reports[name](scored), f"{out}/{name}"), reports)[0]
+    return report

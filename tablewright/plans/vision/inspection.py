@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import any_of
 from tablewright.operators.pixels import (
     crop_pixels,
     foreground_box,
@@ -18,6 +19,8 @@ from tablewright.runtime import concurrently, materialize, output_folder, spread
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import read_table
 
+TEXT_SUFFIXES = (".txt", ".json", ".manifest")
+
 
 def is_original() -> Column:
     """Whether the file is not one of the copies that notebook editors leave behind."""
@@ -25,8 +28,8 @@ def is_original() -> Column:
 
 
 def unreadable_images(files: DataFrame) -> DataFrame:
-    """The files that are neither text nor a whole image, with what is known of their shape."""
-    broken = files.where(F.col("body").isNull() & ~is_readable())
+    """The files that should be images but are not whole ones, with what is known of their shape."""
+    broken = files.where(~any_of(map(F.col("path").endswith, TEXT_SUFFIXES)) & ~is_readable())
     return broken.select("path", "width", "height", "channels", F.array_size("pixels").alias("n_values"))
 
 

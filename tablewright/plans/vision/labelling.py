@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.documents import parse_object
-from tablewright.functions.text import token
+from tablewright.functions.text import strip, token
 from tablewright.operators.boxes import (
     NORMALISED,
     denormalize_boxes,
@@ -22,7 +22,7 @@ from tablewright.operators.joins import attach, with_group_aggregates
 from tablewright.operators.ranking import top_k
 from tablewright.runtime import before_fan_out, concurrently, materialize, output_folder
 from tablewright.sources.files import path_columns, read_jsonl
-from tablewright.sources.sinks import write_csv, write_jsonl, write_table
+from tablewright.sources.sinks import write_csv, write_jsonl, write_table, write_text
 from tablewright.sources.tables import lookup, read_table, read_tables
 
 STORE_PREFIX = "store://vision/"
@@ -84,21 +84,19 @@ def annotation_boxes(
 
 
 def detector_label_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = ANNOTATION_KEY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = ANNOTATION_KEY, as_files: bool = False
 ) -> DataFrame:
     """Store the label text that a detector trains on for each image. Boxes of unlisted classes are quarantined.
 
-    The texts form one table sorted by job and stem, since a file each would swamp any store.
+    The texts form one table sorted by job and stem. `as_files` also writes each into a folder of its own, for
+    trainers that need that; for a large set, so many files would swamp the store.
     """
     out = output_folder(spark, out_dir)
     files = read_table(spark, data_dir, "vision_files")
-    boxes = attach(
-        explode_annotations(manifest_records(files, key), ["job", "line_no"]), class_lists(files), ["job"], "left"
-    )
+    boxes = explode_annotations(manifest_records(files, key), ["job", "line_no"])
+    boxes = attach(boxes, class_lists(files), ["job"], "left").withColumn("stem", token("image_file_name", ".", 1))
     class_id = F.nullifzero(F.array_position("classes", F.col("class_name"))) - 1
-    boxes = materialize(
-        boxes.withColumns({"stem": token("image_file_name", ".", 1), "class_id": class_id}).drop("classes")
-    )
+    boxes = materialize(boxes.withColumn("class_id", class_id).drop("classes"))
 
     lines = F.sort_array(F.collect_list(F.struct("line_no", "box_no", label_line().alias("text"))))
     texts = boxes.where("class_id IS NOT NULL").groupBy(*LABEL_FILE).agg(
@@ -109,6 +107,8 @@ def detector_label_export(
         lambda: write_table(texts.sortWithinPartitions(LABEL_FILE), f"{out}/detector_labels"),
         lambda: write_table(boxes.where("class_id IS NULL").drop("class_id"), f"{out}/quarantine/unlisted_boxes"),
     )
+    if as_files:
+        write_text(stored.select(*LABEL_FILE, strip("label_text")), f"{out}/detector_label_files", LABEL_FILE)
     return stored
 
 
@@ -133,9 +133,8 @@ def label_dataset_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     boxes = labels.where("reason IS NULL").select(*LABEL_FILE, "classes", F.inline("boxes"))
     boxes = boxes.withColumn("class_name", F.get("classes", "class_id")).withColumnRenamed("class_id", "old_id")
-    merged = attach(boxes, vocabulary, ["class_name"]).select(
-        *LABEL_FILE, "box_no", "old_id", "class_name", "class_id", *NORMALISED
-    )
+    renumbered = attach(boxes, vocabulary, ["class_name"])
+    merged = renumbered.select(*LABEL_FILE, "box_no", "old_id", "class_name", "class_id", *NORMALISED)
     faulty = labels.where("reason IS NOT NULL").select(*LABEL_FILE, "reason", "body")
     stored, _ = concurrently(
         spark,

@@ -46,7 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_measured(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size the planner then knows.
 
-    Use it for a join side that is usually small but derived from a large table. Spark would judge it by that
+    Use it for a join side that is usually small but derived from a large table. Spark would size it by that
     table and shuffle both sides; now it broadcasts this one exactly when it is under the broadcast threshold.
     """
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"

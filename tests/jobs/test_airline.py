@@ -29,7 +29,7 @@ def components(analysis):
 
 
 def _squared_distances(points, centres):
-    return ((points[:, None, :] - np.stack(centres)[None, :, :]) ** 2).sum(axis=2)
+    return sum((centre[:, None] - point) ** 2 for point, centre in zip(points.T, np.stack(centres).T)).T
 
 
 @pytest.mark.parametrize("name", defined_in_sql(JOBS))
@@ -71,6 +71,10 @@ def test_scoring_without_a_model_fails_clearly(spark, data_dir, tmp_path):
         score_booking_snapshots(spark, data_dir, str(tmp_path))
 
 
+def test_saved_scalers_can_be_undone(runs):
+    assert runs["fare_feature_scaling"].table("fare_scaling_errors").values.max() < 1e-9
+
+
 def test_variance_inflation_against_one_regression_per_feature(runs, analysis):
     values = analysis[list(ALL_FEATURES)].astype(float)
     for row in runs["fare_feature_vif"].result.collect():

@@ -1,11 +1,23 @@
 """The jobs on tables full of ties, repeats and faults, and in the modes that only large data would bring about."""
 
+import math
+
 import pytest
 
 from tablewright.jobs import JOBS
 from tablewright.operators.series import SHORT_SERIES_SETTING
+from tablewright.plans.definitions import sql_definition
 from tests.odd_tables import odd_tables
-from tests.support import Runs, assert_matches_definition, configured, defined_in_sql, write_tables
+from tests.support import (
+    Runs,
+    assert_matches_definition,
+    assert_rows,
+    configured,
+    defined_in_sql,
+    run_sql,
+    table_jobs,
+    write_tables,
+)
 
 # Long series are cut, nothing is broadcast, and the zone skips an hour that the tables contain.
 AS_ON_A_CLUSTER = {
@@ -22,12 +34,36 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(spark, odd_dir, tmp_path_factory):
-    defined = defined_in_sql(JOBS)
     with configured(spark, AS_ON_A_CLUSTER):
-        return Runs(spark, odd_dir, tmp_path_factory.mktemp("out"), [job for job in JOBS if job.__name__ in defined])
+        return Runs(spark, odd_dir, tmp_path_factory.mktemp("out"), table_jobs(JOBS))
 
 
 @pytest.mark.parametrize("name", defined_in_sql(JOBS))
 def test_result_equals_its_sql_definition(runs, odd_dir, name):
     assert not runs[name].result.isEmpty()
     assert_matches_definition(runs[name].result, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted({job.__name__ for job in table_jobs(JOBS)} - set(defined_in_sql(JOBS))))
+def test_other_jobs_give_rows_of_finite_numbers(runs, name):
+    rows = runs[name].result.collect()
+    assert rows and all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+
+
+@pytest.mark.parametrize(
+    ("name", "definition", "condition"),
+    [
+        ("fare_model_training", "fare_training_table", "true"),
+        ("fare_batch_scoring", "scored_snapshots", "true"),
+        ("fare_clusters", "fare_analysis_table", "true"),
+        ("fare_cluster_regression", "fare_analysis_table", "year IN (2021, 2022)"),
+        ("heating_time_model", "heating_episodes", "COLUMNS(*) IS NOT NULL"),
+        ("idle_temperature_model", "idle_readings", "true"),
+        ("image_classifier", "image_feature_vectors", "split = 'val' AND dataset IN ('defect', 'scalp')"),
+    ],
+)
+def test_models_score_exactly_the_defined_rows(runs, odd_dir, name, definition, condition):
+    expected = run_sql(f"SELECT * FROM ({sql_definition(definition)}) WHERE {condition}", odd_dir)
+    shared = [column for column in expected.columns if column in runs[name].result.columns]
+    assert_rows(runs[name].result.select(shared), expected.select(*shared).fetchall())
+    assert runs[name].frame.notna().all(axis=None)

@@ -7,7 +7,7 @@ import pytest
 
 from tablewright.plans.vision import JOBS
 from tablewright.plans.vision.classes import INDEX, class_images
-from tablewright.plans.vision.labelling import annotation_boxes, label_dataset_merge, label_files
+from tablewright.plans.vision.labelling import annotation_boxes, detector_label_export, label_dataset_merge, label_files
 from tablewright.sources.files import list_files
 from tests.support import assert_matches_definition, assert_rows, defined_in_sql, same_rows
 
@@ -95,3 +95,9 @@ def test_the_classifiers_beat_the_most_frequent_class(runs):
     stored = runs["image_classifier"].table("image_classifier_metrics").query("split == 'val'")
     for report in (stored, runs["image_classifier_evaluation"].frame):
         assert np.allclose(report.groupby("dataset").accuracy.max(), accuracy)
+
+
+def test_label_texts_can_be_written_as_one_file_per_image(spark, data_dir, tmp_path):
+    for row in detector_label_export(spark, data_dir, str(tmp_path), as_files=True).collect():
+        (file,) = tmp_path.glob(f"detector_label_files/job={row.job}/stem={row.stem}/*.txt")
+        assert file.read_text() == row.label_text

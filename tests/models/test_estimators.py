@@ -138,9 +138,8 @@ def test_student_t_quantiles(freedom, tabulated):
 
 
 def test_a_saved_classifier_separates_planted_classes(spark, planted, tmp_path):
-    rows, features = planted.withColumn(
-        "label", F.expr("CASE WHEN y < 3 THEN 'low' WHEN y < 7 THEN 'mid' ELSE 'top' END")
-    ), F.array("a", "b")
+    rows = planted.withColumn("label", F.expr("CASE WHEN y < 3 THEN 'low' WHEN y < 7 THEN 'mid' ELSE 'top' END"))
+    features = F.array("a", "b")
     fit_classifier(rows.where("id < 500"), features, "label", ["low", "mid", "top"]).save(spark, str(tmp_path))
     scored = Classifier.load(spark, str(tmp_path)).score(rows.where("id >= 500"), features)
     assert classification_metrics.accuracy_and_loss(scored).first().accuracy > 0.9

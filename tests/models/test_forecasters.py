@@ -66,9 +66,8 @@ def test_demand_quantiles_cover_what_they_promise(spark, holidays, tmp_path):
     )
     sold = sales[(sales.demand > 0) & (sales.period_start < ORIGIN)].values.tolist() + [("returned", DAYS[0], -1)]
     history = materialize(local_table(spark, sold, SERIES))
-    fit_demand_forecaster(
-        history, holidays, fit_traffic(history, holidays, ORIGIN), "D", ORIGIN
-    ).save(spark, str(tmp_path))
+    traffic = fit_traffic(history, holidays, ORIGIN)
+    fit_demand_forecaster(history, holidays, traffic, "D", ORIGIN).save(spark, str(tmp_path))
     forecast = DemandForecaster.load(spark, str(tmp_path)).forecast(history, holidays, 28).toPandas()
 
     assert len(forecast) == 41 * 28 and forecast.eval("0 <= p10 <= p50 <= p90").all()

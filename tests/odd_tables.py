@@ -172,14 +172,13 @@ def _retail(dice: Dice) -> dict:
     colours = ("RED", "RED", "red", "BLU")
     orders = [
         (
-            dice.pick(0, dice.randrange(60)), dice.spoil(dice.choice(users)), dice.spoil(
-                dice.choice(codes[:-3]), "2800", "TK1", "Y9", "", codes[0].lower()
-            ),
-            dice.spoil(
-                dice.choice(colours), " RED", ""
-            ), dice.spoil(1, -1, 40), dice.spoil(dice.pick(100, 250)), dice.spoil(
-                dice.pick("APP", "PC"), "pc", "a.b`c"
-            ),
+            dice.pick(0, dice.randrange(60)),
+            dice.spoil(dice.choice(users)),
+            dice.spoil(dice.choice(codes[:-3]), "2800", "TK1", "Y9", "", codes[0].lower()),
+            dice.spoil(dice.choice(colours), " RED", ""),
+            dice.spoil(1, -1, 40),
+            dice.spoil(dice.pick(100, 250)),
+            dice.spoil(dice.pick("APP", "PC"), "pc", "a.b`c"),
             dice.spoil(dice.choice(days), dt.datetime(1969, 12, 31, 23, 59, 59, 500_000)),
         )
         for _ in range(900)
@@ -187,13 +186,16 @@ def _retail(dice: Dice) -> dict:
     orders += [(100 + n, "u0", dice.choice(codes), None, 1, 100, "PC", days[1]) for n in range(100)]
     products = [
         (
-            dice.choice(codes), dice.spoil(
-                dice.pick('"Aero", light', "똠방 티", "Cap", "cap", "two\nlines")
-            ), dice.spoil("TOP", "TICKET"), dice.spoil(dice.choice(colours), "GRN"), None,
-            dice.spoil(dice.pick("Brenvik", "Jorquist", "Golf")), dice.spoil(dice.pick("F", "M")), dice.spoil(
-                dice.pick("Golf,Snow/Golf", "Snow| Warm", "golf,,New"), ""
-            ),
-            dice.spoil(dice.pick(10, 20)), dice.spoil(dice.choice(days[:2])),
+            dice.choice(codes),
+            dice.spoil(dice.pick('"Aero", light', "똠방 티", "Cap", "cap", "two\nlines")),
+            dice.spoil("TOP", "TICKET"),
+            dice.spoil(dice.choice(colours), "GRN"),
+            None,
+            dice.spoil(dice.pick("Brenvik", "Jorquist", "Golf")),
+            dice.spoil(dice.pick("F", "M")),
+            dice.spoil(dice.pick("Golf,Snow/Golf", "Snow| Warm", "golf,,New"), ""),
+            dice.spoil(dice.pick(10, 20)),
+            dice.spoil(dice.choice(days[:2])),
         )
         for _ in range(160)
     ]
@@ -235,41 +237,36 @@ def _prices(dice: Dice) -> list:
     return dice.with_repeats(rows)
 
 
-def _reports(dice: Dice) -> list:
-    def number():
-        return dice.spoil(
-            dice.pick("7", "-2", "1.5"), "-", "", " 3", "1,200", "4\n", "1e3", "5.", "9" * 25, chance=0.25
-        )
-
-    def date():
-        return dice.spoil(dice.pick("2022-01-03", "2022-01-04", None), "2022-02-30", "20220105", "Sum", chance=0.2)
+_NUMBERS = [*["7", "-2", "1.5"] * 8, None, "-", "", " 3", "1,200", "4\n", "1e3", "5.", "9" * 25]
+_DATES = [*(f"2022-01-{day}" for day in range(10, 24)), None, None, None, "2022-02-30", "20220105", "Sum"]
+_NAME_COLUMNS = {
+    ("domestic", 1): ["Alfa Co", "베타", "Beta", "  ", None, None],
+    ("domestic", 4): ["Car", "Van", None],
+    ("domestic", 5): ["V One", "V\n0", " A  Zero", "A1", "B2", "Gone", "Sub total", "an OEM import", None],
+    ("import", 1): ["AlfaCo", "Beta \n Ltd", None],
+    ("import", 2): ["BOLT", "Alfa", None],
+    ("import", 3): ["A1", "V One", "-", "New", None],
+}
+
+
+def _cell_options(kind: str, sheet: int, row: int, col: int, faulty: bool) -> list:
+    if (kind, col) in _NAME_COLUMNS:
+        return _NAME_COLUMNS[kind, col] + (["Who", "Gamma", "", "Void"] if faulty else [])
+    match kind, sheet, row, col:
+        case "ledger", 1, 3 | 4, _:
+            return ["Cold", "Total", "Subtotal", "Loin", "Loin", None, None]
+        case ("ledger", 1, _, 2) | ("ledger", 2, 4, _):
+            return _DATES
+        case "ledger", 1, _, 4:
+            return [*["order(kg)"] * 6, "receipt(kg)(x)", "order", "(", None]
+        case "ledger", 2, 5, _:
+            return ["packs", "weight", "Packs", None]
+        case "ledger", 2, _, 2 | 3 | 4:
+            return ["a", "b", None]
+    return _NUMBERS
 
-    def cell(kind, sheet, row, col, faulty):
-        stray = ["Who", "Gamma", "", "Void"] if faulty else []
-        if kind == "domestic" and col in (1, 4, 5):
-            models = ["V One", "V\n0", " A  Zero", "A1", "B2", "Gone", "Sub total", "an OEM import", None]
-            return dice.choice(
-                {1: ["Alfa Co", "베타", "Beta", "  ", None, None], 4: ["Car", "Van", None], 5: models}[col] + stray
-            )
-        if kind == "import" and col in (1, 2, 3):
-            return dice.choice(
-                {
-                    1: ["AlfaCo", "Beta \n Ltd", None],
-                    2: ["BOLT", "Alfa", None],
-                    3: ["A1", "V One", "-", "New", None],
-                }[col]
-                + stray
-            )
-        if kind == "ledger" and sheet == 1 and (row in (3, 4) or col in (2, 4)):
-            return dice.pick(
-                "Cold", "Total", "Subtotal", "Loin", "Loin", None, None
-            ) if row < 11 else date() if col == 2 else dice.pick("order(kg)", "receipt(kg)(x)", "order", "(", None)
-        if kind == "ledger" and sheet == 2 and (row in (4, 5) or col in (2, 3, 4)):
-            return date() if row == 4 else dice.pick(
-                "packs", "weight", "Packs", None
-            ) if row == 5 else dice.pick("a", "b", None)
-        return number()
 
+def _reports(dice: Dice) -> list:
     cells = []
     for kind, sheets, width in [("domestic", (1, 4), 10), ("import", (1,), 18), ("ledger", (1, 2), 15)]:
         names = [
@@ -278,9 +275,10 @@ def _reports(dice: Dice) -> list:
             for name in "abc"
         ]
         for path in [*names, f"{kind}/north/2022/stray", f"{kind}/north/2022/01/deep/z"]:
-            faulty, height = dice.random() < 0.3, dice.pick(5, 17, 19, 19)
+            faulty, height = dice.random() < 0.3, dice.pick(5, 17, 26, 26)
             places = [(sheet, row, col) for sheet in sheets for row in range(3, height) for col in range(1, width + 1)]
-            cells += [(path, *place, cell(kind, *place, faulty)) for place in places if dice.random() < 0.9]
+            places = [place for place in places if dice.random() < 0.9]
+            cells += [(path, *place, dice.choice(_cell_options(kind, *place, faulty))) for place in places]
             cells.append((path, sheets[-1], 40, 40, None))
     return cells
 
@@ -289,6 +287,7 @@ def _buildings(dice: Dice) -> list:
     rows = []
     for building, start, days, chance in [
         (1, dt.datetime(2022, 3, 5), 12, 0.0005),
+        (1, dt.datetime(2022, 11, 5), 2, 0.0),
         (2, dt.datetime(2022, 10, 31), 3, 0.08),
     ]:
         for step in range(96 * days):

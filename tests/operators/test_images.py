@@ -28,9 +28,9 @@ def _random_images(channels, levels=range(256), count=30):
 def test_histogram_and_otsu_threshold_in_exact_arithmetic(spark):
     def merit(values, level):
         dark, light = values[values <= level].tolist(), values[values > level].tolist()
-        return dark and light and len(dark) * len(light) * (
-            Fraction(sum(dark), len(dark)) - Fraction(sum(light), len(light))
-        ) ** 2 or 0
+        if not (dark and light):
+            return 0
+        return len(dark) * len(light) * (Fraction(sum(dark), len(dark)) - Fraction(sum(light), len(light))) ** 2
 
     images = _random_images([1]) + _random_images([1], [0, 100, 200]) + [
         np.full((2, 2, 1), 255),
@@ -144,6 +144,5 @@ def test_boxes_survive_the_trip_through_label_text(spark):
 def test_merged_vocabularies_keep_the_base_ids(spark, any_layout):
     base = local_table(spark, [(1, "person"), (5, None), (7, "car"), (9, "person")], "entry int, class_name string")
     extra = local_table(spark, zip(["van", "car", "crate", "van"]), "class_name string")
-    assert column(
-        boxes.merge_vocabularies(base, extra, "entry"), "class_name", "class_id"
-    ) == ["person", "car", "crate", "van"]
+    merged = boxes.merge_vocabularies(base, extra, "entry")
+    assert column(merged, "class_name", "class_id") == ["person", "car", "crate", "van"]

@@ -75,9 +75,8 @@ def test_outer_joins(facts, names):
     assert (
         column(joins.natural_right_join(names, facts, null_safe=False), "name", "v") == ["first", "first", None, None]
     )
-    assert column(
-        joins.enrich(facts, (names.toDF("id", "name"), {"key": "id"})), "name", "v"
-    ) == ["first", "first", None, None]
+    enriched = joins.enrich(facts, (names.toDF("id", "name"), {"key": "id"}))
+    assert column(enriched, "name", "v") == ["first", "first", None, None]
 
 
 def test_pruning_leaves_facts_and_dimensions_consistent(spark, facts, names):
@@ -115,9 +114,8 @@ def test_a_random_split_survives_reordering(spark):
 def test_splits_by_time_position_and_group(spark, any_layout):
     rows = local_table(spark, enumerate([1, 1, 1, 1, 1, 2, 3, 4, 5, 5, 6]), "id int, t int")
     assert column(splits.split_by_time(rows, "t", 0.8).where(splits.TEST), "t") == [6]
-    assert column(
-        splits.split_by_position(*split_long_series(rows, [], ["id"]), 0.8).where(splits.TEST), "id"
-    ) == [8, 9, 10]
+    by_position = splits.split_by_position(*split_long_series(rows, [], ["id"]), 0.8)
+    assert column(by_position.where(splits.TEST), "id") == [8, 9, 10]
     assert column(splits.split_by_group(rows, ["t"], rows.where("id = 8")).where(splits.TEST), "id") == [8, 9]
 
 
@@ -139,9 +137,8 @@ def test_dictionaries_translate_once_and_the_last_entry_wins(spark):
 
 def test_a_lenient_cast_leaves_columns_that_would_lose_a_value(spark):
     table = local_table(spark, [("1", "1"), (None, "-")], "clean string, mixed string")
-    assert reshape.cast_columns(
-        table, {"clean": "int", "mixed": "int"}, lenient=True
-    ).dtypes == [("clean", "int"), ("mixed", "string")]
+    typed = reshape.cast_columns(table, {"clean": "int", "mixed": "int"}, lenient=True)
+    assert typed.dtypes == [("clean", "int"), ("mixed", "string")]
 
 
 def test_renaming_refuses_to_merge_columns(facts):

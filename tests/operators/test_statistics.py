@@ -30,9 +30,8 @@ def test_a_value_on_the_fence_is_an_outlier_only_when_inclusive(spark):
     judged = profiling.flag_outliers(_values(spark, [1, 2, 3, 4, 7, None]), "v", deviations=1.5)
     assert column(judged.where("iqr_outlier"), "v") == []
     assert column(judged.where("z_outlier"), "v") == [7]
-    assert column(
-        judged.withColumns(profiling.box_fences()).where(profiling.beyond_fences("v", inclusive=True)), "v"
-    ) == [7]
+    fenced = judged.withColumns(profiling.box_fences())
+    assert column(fenced.where(profiling.beyond_fences("v", inclusive=True)), "v") == [7]
 
 
 def test_histograms(spark):

@@ -125,8 +125,6 @@ def test_crossing_time_interpolates_inside_and_follows_steep_points_outside(spar
             *[F.struct(F.lit(15 * n).alias("time"), F.lit(float(v)).alias("value")) for n, v in enumerate(values)]
         )
 
-    rising = ramp(10, 12, 14, 18, 18.1)
-    assert evaluate(
-        spark, episodes.crossing_time(rising, F.col("v")), [11, 14, 8, 22, None], "double"
-    ) == [7.5, 30, -15, 60, None]
+    crossing = episodes.crossing_time(ramp(10, 12, 14, 18, 18.1), F.col("v"))
+    assert evaluate(spark, crossing, [11, 14, 8, 22, None], "double") == [7.5, 30, -15, 60, None]
     assert evaluate(spark, episodes.crossing_time(ramp(20), F.col("v")), [19, 20, 21], "double") == [None, 0, None]

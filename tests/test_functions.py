@@ -52,9 +52,8 @@ def test_text_expressions(spark, build, cases):
 def test_dates_must_be_real_and_written_exactly(spark):
     leap_day = dt.date(2020, 2, 29)
     wrong = ["2021-02-29", "2020-2-29", "2020-0229", " 20200229", "2020-02-29\n", "00000101", "", None]
-    assert evaluate(
-        spark, dates.parse_dates("v"), ["2020-02-29", "20200229", *wrong]
-    ) == [leap_day] * 2 + [None] * len(wrong)
+    assert evaluate(spark, dates.parse_dates("v"), ["2020-02-29", "20200229"]) == [leap_day, leap_day]
+    assert evaluate(spark, dates.parse_dates("v"), wrong) == [None] * len(wrong)
     assert evaluate(spark, dates.parse_dates("v"), [20200229], "int") == [leap_day]
     assert evaluate(spark, dates.parse_dates("v", [dates.ISO_PREFIX]), ["2020-02-29T00:00:00Z"]) == [leap_day]
 
@@ -74,17 +73,15 @@ def test_local_times_ignore_the_session_zone(spark, zone):
 def test_calendar_features(spark):
     features = F.array(*dates.calendar_features("v").values())
     times = [dt.datetime(2022, 12, 5, 13, 7), dt.datetime(2022, 11, 6)]
-    assert evaluate(
-        spark, features, times, "timestamp_ntz"
-    ) == [[2022, 12, 5, 13, 7, 787, 0, 1], [2022, 11, 6, 0, 0, 0, 6, 4]]
+    expected = [[2022, 12, 5, 13, 7, 787, 0, 1], [2022, 11, 6, 0, 0, 0, 6, 4]]
+    assert evaluate(spark, features, times, "timestamp_ntz") == expected
 
 
 def test_numeric_expressions(spark):
     assert evaluate(spark, numbers.finite("v"), [1.0, NAN, INF, -INF, None], "double") == [1.0, None, None, None, None]
     assert evaluate(spark, numbers.at_least("v", 0.0), [-1.0, 2.0, None], "double") == [0.0, 2.0, None]
-    assert evaluate(
-        spark, numbers.numeric_buckets("v", 1_000), [1_999.5, -1.0, 2_000.0], "double"
-    ) == [1_000, -1_000, 2_000]
+    thousands = numbers.numeric_buckets("v", 1_000)
+    assert evaluate(spark, thousands, [1_999.5, -1.0, 2_000.0], "double") == [1_000, -1_000, 2_000]
 
 
 def test_row_totals_skip_nulls(spark):

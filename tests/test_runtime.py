@@ -52,9 +52,8 @@ def test_every_job_has_a_subcommand_with_typed_options():
     assert all(job.__name__ in parser.format_help() for job in JOBS)
     options = parser.parse_args(["rerank_for_users", "--data-dir", "d", "--k", "3", "--train-end", "2022-01-31"])
     assert (options.k, options.train_end.day) == (3, 31)
-    assert parser.parse_args(
-        ["hvac_floor_readings", "--data-dir", "d", "--air-handlers", '{"ahu05": "1F"}']
-    ).air_handlers == {"ahu05": "1F"}
+    options = parser.parse_args(["hvac_floor_readings", "--data-dir", "d", "--air-handlers", '{"ahu05": "1F"}'])
+    assert options.air_handlers == {"ahu05": "1F"}
 
 
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, data_dir, tmp_path):
