@@ -19,6 +19,10 @@ POINTS_PER_TASK = 100_000
 _SCHEMA = "cluster int, centre array<double>"
 
 
+def _mean(df: DataFrame, cols: Sequence[str]) -> Centres:
+    return [list(df.agg(*[F.avg(quoted(col)) for col in cols]).first())]
+
+
 def fit_centres(
     df: DataFrame, cols: Sequence[str], ks: Iterable[int], seed: int = 42, tolerance: float = 1e-4
 ) -> dict[int, Centres]:
@@ -33,7 +37,7 @@ def fit_centres(
 
     def fit(k: int) -> tuple[int, Centres]:
         if k == 1:
-            return k, [list(df.agg(*[F.avg(quoted(col)) for col in cols]).first())]
+            return k, _mean(df, cols)
         kmeans = KMeans(k=k, weightCol="weight", initSteps=3, maxIter=300, tol=tolerance, seed=seed)
         return k, sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
 
@@ -52,9 +56,18 @@ def nearest_centre(cols: Sequence[str], centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Iterable[int], seed: int = 42) -> DataFrame:
-    """Per `k`: `n_points`, the `centres`, and the `inertia`, the summed squared distance to the nearest."""
-    fits = fit_centres(df, cols, ks, seed, tolerance=1e-2)
+def kmeans_elbow(
+    df: DataFrame, cols: Sequence[str], ks: Iterable[int], seed: int = 42, cell: float = 2**-6
+) -> DataFrame:
+    """Per `k`: `n_points`, the `centres`, and the `inertia`, the summed squared distance to the nearest.
+
+    The many fits run on the row counts of a grid with that `cell` size, which suits standardised columns, so
+    their cost does not grow with the rows. The inertias are then summed over the rows themselves.
+    """
+    on_grid = df.select(*[(F.rint(F.col(quoted(col)) / cell) * cell).alias(col) for col in cols])
+    fits = fit_centres(on_grid, cols, ks, seed, tolerance=cell)
+    if 1 in fits:
+        fits[1] = _mean(df, cols)
     inertias = [F.sum(F.array_min(_squared_distances(cols, centres))) for centres in fits.values()]
     n_points, *totals = df.agg(F.count("*"), *inertias).first()
     rows = [(k, n_points, inertia, centres) for (k, centres), inertia in zip(fits.items(), totals)]

@@ -21,7 +21,7 @@ from tablewright.models.encoding import one_hot
 from tablewright.models.linear import LinearModel, fit_ridge
 from tablewright.operators.calendars import flag_holidays, resample
 from tablewright.operators.joins import attach
-from tablewright.runtime import before_fan_out, concurrently, local_table, materialize_measured
+from tablewright.runtime import before_fan_out, concurrently, local_table, materialize_table
 from tablewright.sources.sinks import write_table
 
 HALF_LIFE_DAYS = 365
@@ -73,7 +73,7 @@ class DemandForecaster:
         days = history.agg(F.explode(periods_between(F.min("period_start"), last_day)).alias("day"))
         days, _ = _traffic_terms(days, holidays, self.origin)
         traffic = F.sum(F.exp(self.traffic.prediction("traffic")))
-        calendar = materialize_measured(resample(days, [], "day", self.freq, traffic=traffic))
+        calendar = materialize_table(resample(days, [], "day", self.freq, traffic=traffic))
         seen = calendar.where(past).agg(F.sum(weight * F.col("traffic"))).first()[0]
 
         rates = history.where(past).groupBy("item_id").agg((F.sum(weight * F.col("demand")) / seen).alias("rate"))

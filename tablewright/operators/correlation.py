@@ -119,11 +119,23 @@ def is_strong(threshold: float) -> Column:
     return holds(F.abs("r") > threshold)
 
 
+def correlated_fields(matrix: DataFrame, threshold: float) -> DataFrame:
+    """Per `field`, its number of strongly correlated `partners`, and whether it is `redundant`.
+
+    Of each strong pair, the field that sorts later is the redundant one.
+    """
+    members = matrix.withColumn("strong", is_strong(threshold)).selectExpr(
+        "strong", "stack(2, field_a, false, field_b, true) AS (field, is_later)"
+    )
+    return members.groupBy("field").agg(
+        F.count_if("strong").cast("int").alias("partners"), F.expr("bool_or(strong AND is_later)").alias("redundant")
+    )
+
+
 def correlated_columns(matrix: DataFrame, threshold: float) -> DataFrame:
     """Mark the `strong` pairs, and count each field's strong pairs as `partners_a` and `partners_b`."""
     pairs = matrix.withColumn("strong", is_strong(threshold))
-    members = pairs.select(F.explode(F.array("field_a", "field_b")).alias("field"), "strong")
-    partners = members.groupBy("field").agg(F.count_if("strong").cast("int"))
+    partners = correlated_fields(matrix, threshold).drop("redundant")
     for side in "ab":
         pairs = attach(pairs, partners.toDF(f"field_{side}", f"partners_{side}"), [f"field_{side}"])
     return pairs

@@ -9,7 +9,7 @@ from tablewright.functions.logic import label_by_priority, named, quoted
 from tablewright.operators.joins import attach
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles
 from tablewright.operators.reshape import melt, split_by_entity, union_all
-from tablewright.runtime import materialize_measured
+from tablewright.runtime import materialize_table
 
 FENCE_WIDTH = 1.5
 
@@ -112,7 +112,7 @@ def histogram(df: DataFrame, col: str, bins: int | Sequence[float], by: Sequence
     """
     value, low, high, number = F.col(col), F.col("_low"), F.col("_high"), F.col("bin")
     values = df.where(value.isNotNull()).select(*by, col)
-    ranges = materialize_measured(values.groupBy(*by).agg(F.min(col).alias("_low"), F.max(col).alias("_high")))
+    ranges = materialize_table(values.groupBy(*by).agg(F.min(col).alias("_low"), F.max(col).alias("_high")))
     if isinstance(bins, int):
         last = F.when(low < high, bins - 1).when(low == high, 0)
         position = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), last)
@@ -152,7 +152,7 @@ def flag_outliers(
     """
     limits = summary_stats(df, col, by, QUARTILES).select(*by, *QUARTILES, "mean", "std", *named(box_fences()))
     far = F.abs(F.col(col) - F.col("mean")) - deviations * F.col("std") > tolerance
-    return attach(df.where(F.col(col).isNotNull()), materialize_measured(limits), by).select(
+    return attach(df.where(F.col(col).isNotNull()), materialize_table(limits), by).select(
         *df.columns,
         *QUARTILES,
         beyond_fences(col, tolerance=tolerance).alias("iqr_outlier"),

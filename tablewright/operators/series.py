@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import ColumnLike, as_column, flag, named, quoted
 from tablewright.operators.joins import attach
 from tablewright.operators.reshape import union_all
-from tablewright.runtime import materialize, materialize_measured, shuffle_tasks
+from tablewright.runtime import materialize, materialize_table, shuffle_tasks
 
 SHORT_SERIES_SETTING = "spark.tablewright.shortSeriesRows"
 SHORT_SERIES_ROWS = 50_000
@@ -90,7 +90,7 @@ def running_total(
     if total:
         carried[total] = F.sum("_sum").over(across.rowsBetween(*whole))
     spans = df.groupBy(*series.piece).agg(F.sum(value).alias("_sum")).select(*series.piece, *named(carried))
-    carried_over = attach(summed, materialize_measured(spans), series.piece)
+    carried_over = attach(summed, materialize_table(spans), series.piece)
     return carried_over.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
 
 

@@ -23,6 +23,7 @@ JOBS = (
     training.fare_batch_scoring,
     features.fare_feature_scaling,
     features.fare_feature_screening,
+    features.fare_feature_redundancy,
     features.fare_feature_vif,
     features.fare_feature_importance,
     features.fare_recursive_selection,

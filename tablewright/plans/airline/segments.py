@@ -22,7 +22,15 @@ from tablewright.plans.airline.features import (
     TRIAL_FOREST,
     load_candidates,
 )
-from tablewright.runtime import collect_bounded, concurrently, local_table, map_concurrently, materialize, output_folder
+from tablewright.runtime import (
+    collect_bounded,
+    concurrently,
+    local_table,
+    map_concurrently,
+    materialize,
+    materialize_table,
+    output_folder,
+)
 from tablewright.sources.sinks import write_csv, write_table
 from tablewright.sources.versions import publishing
 
@@ -36,7 +44,7 @@ CLUSTERS = 2
 def _load_two_years(spark: SparkSession, data_dir: str, train_year: int, cols: Sequence[str]) -> DataFrame:
     """Rows of the training year as `train`, and those of the next as `test`."""
     rows = load_candidates(spark, data_dir).where(F.col("year").isin(train_year, train_year + 1))
-    return materialize(split_where(rows, F.col("year") == train_year).select(*cols, TARGET, "split"))
+    return materialize_table(split_where(rows, F.col("year") == train_year).select(*cols, TARGET, "split"))
 
 
 def _load_components(spark: SparkSession, data_dir: str) -> tuple[Projection, DataFrame]:

@@ -11,7 +11,7 @@ from tablewright.functions.logic import any_of
 from tablewright.functions.numbers import finite
 from tablewright.functions.text import empty_to_null
 from tablewright.operators.reshape import select_columns, union_all, with_computed
-from tablewright.runtime import concurrently, map_concurrently, materialize_measured, output_folder
+from tablewright.runtime import concurrently, map_concurrently, materialize_table, output_folder
 from tablewright.sources.files import path_columns, read_matching, read_trailing_partitions
 from tablewright.sources.sinks import DATE_PARTS, read_stored, with_date_parts, write_csv, write_date_partitions
 from tablewright.sources.tables import SCHEMAS, lookup, read_table, read_tables
@@ -159,7 +159,7 @@ def split_airline_archive(spark: SparkSession, export_dir: str, out_dir: str | N
         blanks = {name: empty_to_null(name) for name in select_columns(rows, types=StringType)}
         blanks |= {name: F.when(~F.isnan(name), F.col(name)) for name in select_columns(rows, types=DoubleType)}
         distinct = rows.withColumns(blanks).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        filed = materialize_measured(with_date_parts(distinct, parse_dates(dataset.date), dataset.grain))
+        filed = materialize_table(with_date_parts(distinct, parse_dates(dataset.date), dataset.grain))
         folders = DATE_PARTS[dataset.grain]
         dated, undated = filed.where("year IS NOT NULL"), filed.where("year IS NULL")
         concurrently(

@@ -43,11 +43,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size the planner then knows.
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: scans read only what they need, and the planner knows the true size.
 
-    Use it for a join side that is usually small but derived from a large table. Spark would size it by that
-    table and shuffle both sides; now it broadcasts this one exactly when it is under the broadcast threshold.
+    That matters for a join side that is usually small but derived from a large table. Spark would size it by
+    that table and shuffle both sides; now it broadcasts this one exactly when it is under the threshold.
     """
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -275,7 +275,8 @@ def _reports(dice: Dice) -> list:
             for name in "abc"
         ]
         for path in [*names, f"{kind}/north/2022/stray", f"{kind}/north/2022/01/deep/z"]:
-            faulty, height = dice.random() < 0.3, dice.pick(5, 17, 26, 26)
+            faulty = dice.random() < 0.3
+            height = 32 if path.endswith("01/c") else dice.pick(5, 17, 19, 19)
             places = [(sheet, row, col) for sheet in sheets for row in range(3, height) for col in range(1, width + 1)]
             places = [place for place in places if dice.random() < 0.9]
             cells += [(path, *place, dice.choice(_cell_options(kind, *place, faulty))) for place in places]

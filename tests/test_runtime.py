@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.cli import build_parser, main
 from tablewright.jobs import JOBS
-from tablewright.runtime import collect_bounded, map_concurrently, materialize_measured, output_folder, shared_folder
+from tablewright.runtime import collect_bounded, map_concurrently, materialize_table, output_folder, shared_folder
 
 
 def _session(master: str, setting: str | None):
@@ -31,7 +31,7 @@ def test_every_run_gets_its_own_folder_on_shared_storage(spark):
     first, second = output_folder(spark), output_folder(spark)
     assert first != second and first.startswith(shared_folder(spark))
     assert all(
-        shared_folder(spark).removeprefix("file:") in file for file in materialize_measured(spark.range(3)).inputFiles()
+        shared_folder(spark).removeprefix("file:") in file for file in materialize_table(spark.range(3)).inputFiles()
     )
 
 
