@@ -137,7 +137,7 @@ def ingest_airline_files(
     coupons, bookings, flights = map(arriving, DATASETS)
     staged = stage(coupons, bookings, flights, read_table(spark, data_dir, "lookups"))
     rejected = coupons.where(any_of(parse_dates(name).isNull() for name in _COUPON_DATES))
-    streams = [ingest_new_files(rejected, f"{out}/quarantine/coupon", f"{out}/progress/quarantine")]
+    streams = [ingest_new_files(rejected, f"{out}/quarantine/arriving_coupons", f"{out}/progress/quarantine")]
     for dataset, rows in zip(DATASETS, staged):
         filed = with_date_parts(rows, dataset.staged_date, dataset.grain)
         table, progress = f"{out}/staging/{dataset.name}", f"{out}/progress/{dataset.name}"
@@ -165,7 +165,7 @@ def split_airline_archive(spark: SparkSession, export_dir: str, out_dir: str | N
         concurrently(
             spark,
             lambda: write_csv(dated.drop("_copies"), f"{out}/archive/{dataset.name}", folders),
-            lambda: write_csv(undated.select(rows.columns), f"{out}/quarantine/{dataset.name}"),
+            lambda: write_csv(undated.select(rows.columns), f"{out}/quarantine/undated_{dataset.table}"),
         )
         return filed.groupBy(F.lit(dataset.name).alias("dataset"), *folders).agg(
             F.sum("_copies").alias("rows_in"), F.count("*").alias("rows_out")

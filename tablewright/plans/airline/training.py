@@ -164,16 +164,25 @@ def fare_data_report(
     return write_snapshot(row_funnel(tables, steps), f"{output_folder(spark, out_dir)}/fare_data_report", version)
 
 
-def fare_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+def fare_model_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    end_month: str = END_MONTH,
+    look_back_days: int = LOOK_BACK_DAYS,
+    seed: int = 42,
+) -> DataFrame:
     """From the raw tables to a published fare model: take a training snapshot, then `train_fare_model`."""
     out = output_folder(spark, out_dir)
-    staged = _load_period(spark, data_dir, END_MONTH, LOOK_BACK_DAYS)
+    staged = _load_period(spark, data_dir, end_month, look_back_days)
     write_snapshot(build_training_table(*staged.distinct()), f"{out}/fare_training")
     return train_fare_model(spark, f"{out}/fare_training", f"{out}/fare_model", seed=seed)
 
 
-def fare_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fare_batch_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, end_month: str = END_MONTH
+) -> DataFrame:
     """Publish a fresh fare model, then price every booking snapshot from its saved copy."""
     out = output_folder(spark, out_dir)
-    fare_model_training(spark, data_dir, out)
+    fare_model_training(spark, data_dir, out, end_month)
     return score_booking_snapshots(spark, data_dir, f"{out}/fare_model", out)

@@ -103,16 +103,21 @@ def hvac_sequence_samples(
     look_back: int = LOOK_BACK_DAYS,
     horizon: int = 1,
     stride: int = 1,
+    first_test_day: dt.date = FIRST_TEST_DAY,
 ) -> DataFrame:
     """Store train and test samples of `look_back` days of room temperatures and the next `horizon` days."""
-    samples = day_samples(heated_days(load_floors(spark, data_dir).readings), look_back, horizon, stride)
-    return write_table(samples, f"{output_folder(spark, out_dir)}/temperature_samples", ["split"])
+    heated = heated_days(load_floors(spark, data_dir).readings)
+    samples = day_samples(heated, look_back, horizon, stride, first_test_day)
+    return write_table(samples, f"{output_folder(spark, out_dir)}/temperature_samples", ["split"], few_folders=True)
 
 
-def hvac_day_ahead_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hvac_day_ahead_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: dt.date = FIRST_TEST_DAY
+) -> DataFrame:
     """Learn one model of the next day's room temperatures across all floors, and store its test curves."""
     out = output_folder(spark, out_dir)
-    samples = materialize(day_samples(heated_days(load_floors(spark, data_dir).readings)))
+    heated = heated_days(load_floors(spark, data_dir).readings)
+    samples = materialize(day_samples(heated, first_test_day=first_test_day))
     features = _step_features()
     steps = _steps(samples).select(*FLOOR, "ts", "step", "actual", "split", *named(features))
     with publishing(spark, f"{out}/day_ahead_model") as folder:

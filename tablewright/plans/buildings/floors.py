@@ -100,19 +100,19 @@ def hvac_floor_readings(
     """Store one repaired series per floor, with a count of the repairs. Rows without a time are quarantined."""
     out = output_folder(spark, out_dir)
     exports = read_table(spark, data_dir, "hvac_readings")
-    readings = materialize(repair_floors(exports, air_handlers).readings)
+    floors = repair_floors(exports, air_handlers)
+    readings, _ = concurrently(
+        spark,
+        lambda: write_table(floors.series.unsplit(floors.readings), f"{out}/floor_readings"),
+        lambda: write_table(exports.where("ts IS NULL"), f"{out}/quarantine/hvac_readings"),
+    )
     repairs = readings.groupBy(*FLOOR).agg(
         F.count_if("outdoor_temp_faulty").alias("spikes"),
         F.count_if("return_temp_faulty").alias("dropouts"),
         F.count_if(F.col("return_temp_faulty") & F.col("return_temp").isNotNull()).alias("dropouts_filled"),
     )
-    stored, *_ = concurrently(
-        spark,
-        lambda: write_table(readings.select(FLOOR_COLUMNS), f"{out}/floor_readings"),
-        lambda: write_table(repairs, f"{out}/floor_repairs"),
-        lambda: write_table(exports.where("ts IS NULL"), f"{out}/quarantine/hvac_readings"),
-    )
-    return stored
+    write_table(repairs, f"{out}/floor_repairs")
+    return readings.select(FLOOR_COLUMNS)
 
 
 def hvac_utilization(spark: SparkSession, data_dir: str, air_handlers: Mapping[str, str] = AIR_HANDLERS) -> DataFrame:

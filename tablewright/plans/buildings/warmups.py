@@ -109,9 +109,11 @@ def _with_rise(examples: DataFrame) -> DataFrame:
     return examples.withColumn("rise", F.col("target_temp") - F.col("start_temp"))
 
 
-def heating_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def heating_time_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: dt.date = FIRST_TEST_DAY
+) -> DataFrame:
     """Learn the minutes that a warm-up takes, with a forest per floor name. Stores the errors per floor and split."""
-    episodes = summarize_runs(heating_runs(load_floors(spark, data_dir))).dropna()
+    episodes = summarize_runs(heating_runs(load_floors(spark, data_dir)), first_test_day).dropna()
     episodes = materialize(_with_rise(episodes))
     features = ["start_temp", "target_temp", "rise", *CONDITIONS]
 

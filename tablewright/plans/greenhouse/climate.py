@@ -122,13 +122,13 @@ def predict_climate(examples: DataFrame, preparation: Preparation, model: Linear
 
 
 def telemetry_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the gaps of the continuous sensors with a local cubic, and store the filled table.
+    """Fill the gaps of the continuous sensors with a local cubic, and store the table with its gaps marked.
 
     Returns one row per missing value: what was `filled` in, if anything, and the length of its gap.
     """
     readings, series = _load_series(spark, data_dir)
-    filled = materialize(interpolate(readings, series, CUBIC, gap_lengths=True))
-    write_table(filled.select(*READING, "gsm_key", *FIELDS), f"{output_folder(spark, out_dir)}/telemetry_filled")
+    filled = series.unsplit(interpolate(readings, series, CUBIC, gap_lengths=True))
+    filled = write_table(filled, f"{output_folder(spark, out_dir)}/telemetry_filled")
     gaps = {field: {"filled": field, "gap_rows": f"{field}_gap_rows"} for field in CUBIC}
     return split_by_entity(filled, "field", gaps, READING).where("gap_rows IS NOT NULL")
 
@@ -146,7 +146,7 @@ def telemetry_training_table(
     saved = Preparation.load(spark, f"{out}/telemetry_preparation")
     vectors = {"features": feature_array(list(saved.features)), "targets": feature_array(TARGETS)}
     table = saved.apply(examples).select(*READING, "split", *named(vectors))
-    return write_table(table, f"{out}/telemetry_training", ["split"])
+    return write_table(table, f"{out}/telemetry_training", ["split"], few_folders=True)
 
 
 def telemetry_multi_target_model(

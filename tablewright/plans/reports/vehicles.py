@@ -147,9 +147,10 @@ def import_report_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         FILE, "row_no", "month", "territory", "year", *IMPORT_COLUMNS, "qty", "known_model", "accepted"
     )
     new_models = unknown_keys(rows, "model", clean_master(lookup(lookups, "master")), by=["brand"])
+    accepted = monthly.where("accepted").drop("accepted")
     concurrently(
         spark,
-        lambda: write_table(monthly.where("accepted").drop("accepted"), f"{out}/import_reports", ["year"]),
+        lambda: write_table(accepted, f"{out}/import_reports", ["year"], few_folders=True),
         lambda: write_table(unknown_names(rows.where("NOT accepted")), f"{out}/quarantine/import_reports"),
         lambda: write_table(new_models, f"{out}/models_missing_from_master"),
     )

@@ -137,9 +137,10 @@ def image_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Store a feature vector for every readable class image by dataset and split, and list the unreadable ones."""
     out = output_folder(spark, out_dir)
     images = load_class_images(spark, data_dir)
+    vectors = feature_vectors(images)
     stored, _ = concurrently(
         spark,
-        lambda: write_table(feature_vectors(images), f"{out}/image_vectors", ["dataset", "split"]),
+        lambda: write_table(vectors, f"{out}/image_vectors", ["dataset", "split"], few_folders=True),
         lambda: write_table(unreadable_images(images), f"{out}/unreadable/class_images"),
     )
     return stored

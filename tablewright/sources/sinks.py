@@ -27,17 +27,21 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output.")
 
 
-def _writer(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer for `path` that brings the rows of each folder together, so that it gets few files.
+def _by_folder(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each folder together, so that it gets few files.
 
     A large write is rebalanced, which also splits a hot folder over many tasks. Rebalancing would leave a
     small write to a single task, and creating its folders one after another is the slow part.
     """
+    if estimated_bytes(df) <= SMALL_WRITE_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return df.hint("rebalance", *partition_by)
+
+
+def _writer(df: DataFrame, path: str, partition_by: Sequence[str], few_folders: bool = False) -> DataFrameWriter:
     _require_replaceable(df.sparkSession, path)
-    if partition_by and estimated_bytes(df) <= SMALL_WRITE_BYTES:
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    elif partition_by:
-        df = df.hint("rebalance", *partition_by)
+    if partition_by and not few_folders:
+        df = _by_folder(df, partition_by)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
@@ -49,9 +53,12 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     return spark.read.schema(struct).parquet(path).select(*map(quoted, struct.names))
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `df` as the whole content of a Parquet table, and return that table."""
-    _writer(df, path, partition_by).parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), few_folders: bool = False) -> DataFrame:
+    """Store `df` as the whole content of a Parquet table, and return that table.
+
+    With `few_folders`, such as one per split, every task writes to all of them, which saves a shuffle.
+    """
+    _writer(df, path, partition_by, few_folders).parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
@@ -100,8 +107,8 @@ def merge_into_partitions(
 ) -> None:
     """Rewrite only the partitions that `rows` fall in, as `merge(their stored rows, rows)`.
 
-    Other partitions are neither read nor written. Plain Parquet commits one partition at a time, so allow
-    one writer per table, and make `merge` idempotent: repeating a write that stopped then completes it.
+    Other partitions are neither read nor written. Plain Parquet has no transactions: allow one writer per table,
+    and make `merge` idempotent, so that a write that stopped can be repeated.
     """
     if not partition_by:
         raise ValueError("Slices can be replaced only in a partitioned table.")

@@ -61,7 +61,7 @@ def test_the_archive_is_split_without_loss_and_a_rerun_adds_nothing(spark, table
         run = Run(split_airline_archive(spark, f"{tmp_path}/exports", f"{tmp_path}/out"), tmp_path / "out")
     assert_matches_definition(run.result, "airline_archive_split", tables)
     coupons = run.frame.query("dataset == 'coupon'")
-    assert len(run.csv("quarantine/coupon")) == coupons[coupons.year.isna()].rows_out.item()
+    assert len(run.csv("quarantine/undated_coupons")) == coupons[coupons.year.isna()].rows_out.item()
     assert len(run.csv("archive/coupon")) == coupons.dropna(subset="year").rows_out.sum()
     archived = read_csv(spark, f"{run.out}/archive/flight", SCHEMAS["flights"])
     assert read_table(spark, tables, "flights").subtract(archived).isEmpty()
@@ -76,7 +76,9 @@ def test_airline_files_are_staged_once_and_feed_the_training_table(spark, tables
         run = Run(ingest_airline_files(spark, f"{tmp_path}/landing", tables, f"{tmp_path}/out", 1), tmp_path / "out")
     assert_matches_definition(run.result, "staged_coupons", tables)
     assert (
-        set(run.table("quarantine/coupon").groupby(["source_year", "source_month"]).groups) == {(2021, 3), (2022, 12)}
+        set(
+            run.table("quarantine/arriving_coupons").groupby(["source_year", "source_month"]).groups
+        ) == {(2021, 3), (2022, 12)}
     )
     assert list(run.out.glob("staging/flight/year=2022/month=1/day=2"))
     training = snapshot_training_table(spark, f"{run.out}/staging", f"{tmp_path}/snapshots")

@@ -61,3 +61,10 @@ def test_the_climate_model_beats_the_training_means(runs, defined):
     errors = run.table("climate_model/*/errors")
     assert len(errors) == 11
     assert errors[errors.target.isna()].mse.item() == pytest.approx(((scored.predicted - test) ** 2).values.mean())
+
+
+def test_filling_gaps_leaves_known_values_alone(runs):
+    measured = runs["telemetry_flatten"].frame.set_index(READING).sort_index()
+    filled = runs["telemetry_gap_fill"].table("telemetry_filled").set_index(READING).sort_index()[measured.columns]
+    assert ((filled.values == measured.values) | measured.isna().values).all()
+    assert filled.count().sum() - measured.count().sum() == runs["telemetry_gap_fill"].frame.filled.count()
