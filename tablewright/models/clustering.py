@@ -15,6 +15,7 @@ from tablewright.sources.sinks import write_table
 Centres = list[list[float]]
 
 POINTS_PER_TASK = 100_000
+GRID_FROM_POINTS = 5_000
 
 _SCHEMA = "cluster int, centre array<double>"
 
@@ -61,15 +62,16 @@ def kmeans_elbow(
 ) -> DataFrame:
     """Per `k`: `n_points`, the `centres`, and the `inertia`, the summed squared distance to the nearest.
 
-    The many fits run on the row counts of a grid with that `cell` size, which suits standardised columns, so
-    their cost does not grow with the rows. The inertias are then summed over the rows themselves.
+    For a large table, the many fits run on the row counts of a grid with that `cell` size, which suits standardised
+    columns, so their cost does not grow with the rows. The inertias are always summed over the rows themselves.
     """
+    n_points = df.count()
     on_grid = df.select(*[(F.rint(F.col(quoted(col)) / cell) * cell).alias(col) for col in cols])
-    fits = fit_centres(on_grid, cols, ks, seed, tolerance=cell)
+    fits = fit_centres(on_grid if n_points > GRID_FROM_POINTS else df, cols, ks, seed, tolerance=cell)
     if 1 in fits:
         fits[1] = _mean(df, cols)
     inertias = [F.sum(F.array_min(_squared_distances(cols, centres))) for centres in fits.values()]
-    n_points, *totals = df.agg(F.count("*"), *inertias).first()
+    totals = df.agg(*inertias).first() if fits else ()
     rows = [(k, n_points, inertia, centres) for (k, centres), inertia in zip(fits.items(), totals)]
     return local_table(df.sparkSession, rows, "k int, n_points bigint, inertia double, centres array<array<double>>")
 

@@ -73,6 +73,12 @@ def apply_deliveries(deliveries: DataFrame, out_dir: str) -> None:
     concurrently(deliveries.sparkSession, update_prices, quarantine)
 
 
+def read_actual_prices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The prices that `apply_deliveries` keeps current, without its rows for covered days."""
+    stored = read_stored(spark, f"{out_dir}/prices", _ACTUALS_SCHEMA)
+    return stored.where((F.col("tag") == REAL) & F.col("measure").isNotNull())
+
+
 def ingest_price_deliveries(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -80,8 +86,7 @@ def ingest_price_deliveries(
     out = output_folder(spark, out_dir)
     arrivals = arriving_csv(spark, landing_dir, SCHEMAS["market_prices"], files_per_batch)
     drain(handle_new_files(arrivals, lambda batch: apply_deliveries(batch, out), f"{out}/progress/prices"))
-    stored = read_stored(spark, f"{out}/prices", _ACTUALS_SCHEMA)
-    return stored.where((F.col("tag") == REAL) & F.col("measure").isNotNull())
+    return read_actual_prices(spark, out)
 
 
 def actuals_with_forecast(actuals: DataFrame, forecast: DataFrame) -> DataFrame:

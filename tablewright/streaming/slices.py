@@ -12,7 +12,7 @@ from tablewright.sources.sinks import merge_into_partitions
 def replace_slices(
     rows: DataFrame, table: str, partition_by: Sequence[str], keys: Sequence[str], version: str | None = None
 ) -> None:
-    """Let arriving rows replace the stored rows with the same `keys`, which must lie in one partition.
+    """Let arriving rows replace the stored rows with the same non-null `keys`, which must lie in one partition.
 
     With a `version` column, `rows` must hold one version of each slice, and a slice that is stored in a greater
     version stays. The table then depends neither on the order of arrival nor on batches that are passed twice.

@@ -9,17 +9,21 @@ from tablewright.jobs import JOBS
 from tablewright.runtime import collect_bounded, map_concurrently, materialize_table, output_folder, shared_folder
 
 
-def _session(master: str, setting: str | None):
-    """A stand-in for a session whose context has no checkpoint folder yet."""
+def _session(master: str, setting: str | None, current: str | None = None):
+    """A stand-in for a session, which records the checkpoint folders that are chosen for its context."""
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: current, setCheckpointDir=chosen.append)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting}, chosen=chosen)
 
 
-def test_the_cluster_names_the_shared_folder():
-    session = _session("yarn", "hdfs:///shared/")
+@pytest.mark.parametrize(
+    ("current", "chosen"),
+    [(None, ["hdfs:///shared"]), ("file:/local/1", ["hdfs:///shared"]), ("hdfs://names:8020/shared/1", [])],
+)
+def test_the_cluster_names_the_shared_folder(current, chosen):
+    session = _session("yarn", "hdfs:///shared/", current)
     assert shared_folder(session) == "hdfs:///shared"
-    assert session.chosen == ["hdfs:///shared/"]
+    assert session.chosen == chosen
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
