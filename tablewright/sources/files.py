@@ -19,6 +19,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# While values may hold line breaks, a CSV file cannot be split and is read by one task.
+LINE_BREAKS_SETTING = "spark.tablewright.csvLineBreaks"
+
 # Java's own "cp949" is an IBM code page that garbles the extended Hangul syllables; the Windows one is MS949.
 _JAVA_CHARSETS = {"utf-8": "UTF-8", "cp949": "MS949", "euc-kr": "EUC-KR"}
 
@@ -27,7 +30,8 @@ def csv_read_options(spark: SparkSession, encoding: str = "utf-8") -> dict[str,
     """Reader options for headered CSV in UTF-8, CP949 or EUC-KR.
 
     The header must match the declared schema. The Korean encodings switch `spark.sql.legacy.javaCharsets`
-    on in the session, because Spark refuses them otherwise.
+    on in the session, because Spark refuses them otherwise. If no value holds a line break, set
+    `spark.tablewright.csvLineBreaks` to false, and a very large file is read by many tasks.
     """
     charset = _JAVA_CHARSETS.get(encoding.lower())
     if charset is None:
@@ -37,7 +41,7 @@ def csv_read_options(spark: SparkSession, encoding: str = "utf-8") -> dict[str,
     return {
         **CSV_DIALECT,
         "encoding": charset,
-        "multiLine": "true",
+        "multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true"),
         "enforceSchema": "false",
         "recursiveFileLookup": "true",
         # With the default marker for null, the empty text, `""` would be read as null too.
@@ -48,11 +52,7 @@ def csv_read_options(spark: SparkSession, encoding: str = "utf-8") -> dict[str,
 def read_csv(
     spark: SparkSession, path: str, schema: str | StructType, encoding: str = "utf-8", **options: str
 ) -> DataFrame:
-    """Read a headered CSV file, or all files below a folder. `options` go to Spark's reader.
-
-    Values may hold line breaks, so each file is read by one task. For very large files that have none, pass
-    `multiLine="false"`.
-    """
+    """Read a headered CSV file, or all files below a folder. `options` go to Spark's reader."""
     return spark.read.schema(schema).options(**{**csv_read_options(spark, encoding), **options}).csv(path)
 
 

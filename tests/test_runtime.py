@@ -1,5 +1,7 @@
 """Shared storage, checked collects, and the command line."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -63,3 +65,8 @@ def test_every_job_has_a_subcommand_with_typed_options():
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, data_dir, tmp_path):
     main(["shortest_sales_windows", "--data-dir", data_dir, "--k", "3", "--result-dir", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/shortest_sales_windows").count() == 3
+
+
+def test_the_documentation_lists_exactly_the_jobs():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert listed == [job.__name__ for job in JOBS]

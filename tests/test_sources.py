@@ -25,6 +25,14 @@ def test_korean_encodings_keep_names_intact(spark, tmp_path, encoding, name):
     assert_rows(files.read_csv(spark, str(tmp_path), "id int, name string", encoding), [(1, f"{name}, 2")])
 
 
+def test_one_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "items.csv").write_bytes(("id,name\n" + "".join(f"{n},똠방\n" for n in range(5_000))).encode("cp949"))
+    with configured(spark, {files.LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "10k"}):
+        items = files.read_csv(spark, str(tmp_path), "id int, name string", "cp949")
+        assert items.rdd.getNumPartitions() > 1
+        assert_rows(items, [(n, "똠방") for n in range(5_000)])
+
+
 def test_a_header_that_contradicts_the_schema_fails(spark, tmp_path):
     (tmp_path / "items.csv").write_text("name,id\nx,1\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
