@@ -5,14 +5,17 @@ import json
 
 from tablewright.plans.airline.fares import list_fare_restoration
 from tablewright.plans.airline.seats import ticket_booking_reconciliation
+from tablewright.plans.buildings.curves import hvac_sequence_samples
+from tablewright.plans.buildings.floors import hvac_floor_readings
 from tablewright.plans.greenhouse.messages import telemetry_flatten
 from tablewright.plans.prices.dashboard import actual_prices, covered_days
 from tablewright.plans.prices.series import load_series
 from tablewright.plans.reports.ledgers import stock_ledger_load
 from tablewright.plans.reports.vehicles import domestic_report_load
+from tablewright.plans.vision.inspection import image_otsu_thresholds
 from tablewright.plans.vision.labelling import detector_label_export, manifest_records
 from tablewright.sources.tables import read_table
-from tests.support import assert_rows, column, lookup_rows, write_tables
+from tests.support import Run, assert_rows, column, lookup_rows, write_tables
 
 
 def january(day: int) -> dt.date:
@@ -105,6 +108,40 @@ def test_a_stock_ledger_with_merged_headers(spark, tmp_path):
     assert_rows(loaded.select("entry_date", "kind", "item", "quantity"), [(january(3), *row) for row in expected])
 
 
+def test_air_handlers_can_be_mapped_to_other_floors(spark, tmp_path):
+    reading = {"reading_id": 1, "building_id": 1, "ts": dt.datetime(2022, 1, 1), "ahu07_return_temp": 19.0}
+    tables = write_tables(tmp_path, hvac_readings=[reading | {"fcu_1f_2": 1.0}])
+    floors = hvac_floor_readings(spark, tables, air_handlers={"ahu07": "1F"})
+    assert_rows(floors.select("floor", "return_temp", "fcu_on"), [("1F", 19, 1)])
+
+
+def test_samples_follow_their_lengths_and_skip_unheated_days(spark, tmp_path):
+    times = [dt.datetime(2022, 1, 1) + dt.timedelta(minutes=15 * step) for step in range(7 * 96)]
+    readings = [
+        {
+            "reading_id": n,
+            "building_id": 1,
+            "ts": ts,
+            "ahu05_return_temp": ts.day,
+            "ahu05_fan_minutes": int(ts.day != 6),
+        }
+        for n, ts in enumerate(times)
+    ]
+    tables = write_tables(tmp_path, hvac_readings=readings)
+    samples = hvac_sequence_samples(spark, tables, look_back=1, horizon=2, stride=3)
+    expected = [(january(2), [1] * 96, [2] * 96 + [3] * 96, True), (january(5), [4] * 96, [5] * 96 + [7] * 96, False)]
+    assert_rows(samples.select("target_date", "inputs", "targets", "contiguous"), expected)
+
+
+def test_a_binarised_image_can_be_inverted_and_a_cut_off_one_is_listed(spark, tmp_path):
+    image = {"path": "whole.png", "width": 3, "height": 1, "channels": 1, "pixels": [10, 20, 200]}
+    files = [image, image | {"path": "cut.png", "height": 2}, {"path": "empty.txt"}]
+    run = Run(image_otsu_thresholds(spark, write_tables(tmp_path, vision_files=files), str(tmp_path), True), tmp_path)
+    assert_rows(run.result, [("whole.png", 20, 3, 10, 1, 50 / 3)])
+    assert list(run.table("binarised_images").pixels[0]) == [255, 255, 0]
+    assert list(run.table("unreadable/images").path) == ["cut.png"]
+
+
 def test_the_last_usable_message_of_a_minute_is_taken_whole(spark, tmp_path):
     start = '{"event_date_min": "2022-01-01 00:00:00", '
     texts = [start + '"day_night": 1, "top_window$1": 5}', start + '"top_window$1": 7}', start + '"top_window$1": 9']
