@@ -1,0 +1,44 @@
+"""Cut groups of any size into slices and tiles that one task can hold."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+from tablewright.runtime import before_fan_out, materialize
+
+
+def slice_count(share: Column) -> Column:
+    """The number of slices that a group needs when each of its rows takes up `share` of one."""
+    return F.ceil(F.sum(share)).cast("int")
+
+
+def slice_of(member: str, slices: str) -> Column:
+    """The slice of a row, which a retried task finds again."""
+    return F.pmod(F.xxhash64(member, slices), F.col(slices)).cast("int")
+
+
+def tile_counts(probes: DataFrame, targets: DataFrame, key: str, share: Column) -> DataFrame:
+    """`probe_slices` and `target_slices` for each key that has rows on both sides."""
+    sides = probes.select(key, share.alias("probe"), F.lit(0.0).alias("target")).union(
+        targets.select(key, F.lit(0.0), share)
+    )
+    counts = [slice_count(F.col(side)).alias(f"{side}_slices") for side in ("probe", "target")]
+    return materialize(sides.groupBy(key).agg(*counts).where("probe_slices > 0 AND target_slices > 0"))
+
+
+def cogroup_tiles(probes: DataFrame, targets: DataFrame, counts: DataFrame, key: str, member: str) -> PandasCogroupedOps:
+    """Groups of bounded size, in which every probe meets every target of its key exactly once.
+
+    `counts` comes from `tile_counts`, and `member` is the id by which the rows of a key are dealt to its slices.
+    """
+
+    def dealt(rows: DataFrame, own: str, other: str):
+        tiled = rows.join(counts, key).select(
+            *rows.columns,
+            slice_of(member, f"{own}_slices").alias(f"{own}_slice"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
+        )
+        tile = (key, "probe_slice", "target_slice")
+        return before_fan_out(tiled.toDF(*tiled.columns), *tile).groupBy(*tile)
+
+    return dealt(probes, "probe", "target").cogroup(dealt(targets, "target", "probe"))
