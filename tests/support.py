@@ -26,10 +26,9 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB with the raw tables of a folder as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(sql)
 
 
