@@ -8,7 +8,6 @@ any other that every block uses, and the positions never move.
 
 import base64
 import heapq
-import math
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence

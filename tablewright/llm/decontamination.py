@@ -106,7 +106,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: Overlap =
         "doc.text_hash",
         "item.doc_id AS item_id",
         "struct(item.text_hash, reading, item.n_tokens, doc.place - item.place AS shift) AS alignment",
-        "transform(item.slots, (value, i) -> struct(item.place + i AS at, value AS old, doc.slots[i] AS new)) AS tokens",
+        "transform(item.slots, (v, i) -> struct(item.place + i AS at, v AS old, doc.slots[i] AS new)) AS tokens",
     )
     # An alignment has at most as many windows as its item, however long or frequent the document is.
     aligned = matches.groupBy("doc_id", "text_hash", "item_id", "alignment").agg(
@@ -142,7 +142,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
     clean document. Every input row gives one row, and with an empty benchmark all are clean.
     """
     best = F.min(F.struct(-F.col("coverage"), ~F.col("verbatim"), "item_id", "coverage", "verbatim")).alias("best")
-    found = find_benchmark_items(docs, benchmark, rule).groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), best)
+    items = find_benchmark_items(docs, benchmark, rule)
+    found = items.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), best)
     return attach(keyed_text(docs), found, ["doc_id", "text_hash"], "left").selectExpr(
         "doc_id",
         "n IS NOT NULL AS contaminated",

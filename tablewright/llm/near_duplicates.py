@@ -33,8 +33,8 @@ from tablewright.llm.arrays import (
 )
 from tablewright.llm.components import connected_components
 from tablewright.llm.tables import id_and_text
-from tablewright.llm.tiles import cogroup_tiles, slice_count, slice_of, tile_counts
 from tablewright.operators.ranking import top_k
+from tablewright.operators.tiles import cogroup_tiles, slice_count, slice_of, tile_counts
 from tablewright.runtime import before_fan_out, materialize, materialize_table
 
 _LINKS = "doc_id long, root long"
@@ -63,8 +63,8 @@ class Similarity:
         word_hashes = words.hashes()
         hashes, starts = window_hashes(word_hashes, words.rows, self.words)
         first_words = np.searchsorted(words.rows, np.arange(1, len(texts)))
-        sets = []
-        for own, shingles in zip(np.split(word_hashes, first_words), np.split(hashes, starts.searchsorted(first_words))):
+        first_shingles, sets = starts.searchsorted(first_words), []
+        for own, shingles in zip(np.split(word_hashes, first_words), np.split(hashes, first_shingles)):
             if 0 < len(own) < self.words:
                 shingles = window_hashes(own, np.zeros(len(own)), len(own))[0]
             shingles = np.sort(shingles)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.llm.arrays import arrow_schema, batch_of, chain, pieces, run_starts, table_of
-from tablewright.llm.tiles import cogroup_tiles, tile_counts
 from tablewright.operators.ranking import top_k
+from tablewright.operators.tiles import cogroup_tiles, tile_counts
 from tablewright.runtime import materialize, materialize_table, shuffle_tasks
 
 TILE_VECTORS = 2048
@@ -172,8 +172,9 @@ def tune_index(
     count, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     index = CrossPolytope(1 << ((longest or 1) - 1).bit_length(), tables)
     asked = materialize(_usable(queries).orderBy(F.xxhash64("vec_id"), "embedding").limit(sample))
-    truth = exact_neighbours(vectors, asked, k).join(asked.toDF("query_id", "query"), "query_id").join(vectors, "vec_id")
-    truth = truth.where("size(query) = size(embedding)").orderBy("query_id", "rank").limit(sample * k).toArrow()
+    truth = exact_neighbours(vectors, asked, k).join(asked.toDF("query_id", "query"), "query_id")
+    truth = truth.join(vectors, "vec_id").where("size(query) = size(embedding)")
+    truth = truth.orderBy("query_id", "rank").limit(sample * k).toArrow()
     if not truth.num_rows:
         return index
 

@@ -30,7 +30,8 @@ def to_sql(tree: Split | float, features: str) -> str:
     """The leaf value as an expression over the array `features`."""
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({features}[{tree.feature}] <= {tree.limit}, {to_sql(tree.low, features)}, {to_sql(tree.high, features)})"
+    low, high = to_sql(tree.low, features), to_sql(tree.high, features)
+    return f"if({features}[{tree.feature}] <= {tree.limit}, {low}, {high})"
 
 
 def _grow(features: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int, rate: float) -> Split | float:

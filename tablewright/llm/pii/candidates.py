@@ -55,7 +55,9 @@ GENERATORS = (
         r"(?<=[=:]|[=:] |[=:][\x22\x27]|[=:] [\x22\x27])[^\s\x22\x27=:,;]{6,}+",
         gate="contains(text, '=') OR contains(text, ':')",
     ),
-    Generator("person", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) )\p{{Lu}}\p{{Ll}}++ \p{{Lu}}\p{{Ll}}++", gate="true"),
+    Generator(
+        "person", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{_TITLES}) )\p{{Lu}}\p{{Ll}}++ \p{{Lu}}\p{{Ll}}++", gate="true"
+    ),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
@@ -101,7 +103,8 @@ def _proposals(number: int, generator: Generator) -> str:
     placed = let("ends", running("steps", "{} + {}"), f"transform(found, (value, i) -> {candidate})")
     placed = let("steps", "transform(found, (value, i) -> length(gaps[i]) + length(value))", placed)
     placed = let("gaps", f"split(text, r'{generator.pattern}')", placed)
-    placed = let("found", f"regexp_extract_all(text, r'{generator.pattern}', 0)", f"if(size(found) > 0, {placed}, NULL)")
+    found = f"regexp_extract_all(text, r'{generator.pattern}', 0)"
+    placed = let("found", found, f"if(size(found) > 0, {placed}, NULL)")
     return f"if({generator.gate}, {placed}, NULL)"
 
 

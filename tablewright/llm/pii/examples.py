@@ -94,5 +94,5 @@ def seed_examples(spark: SparkSession, per_case: int = 300) -> DataFrame:
         f"{_filled(_pick('example.shapes', '3'), 4)} AS value",
         f"{_filled(_pick(_strings(_ENDINGS), '5'), 6)} AS ending",
     )
-    span = "struct(kind, length(lead) AS start, length(lead || value) AS end)"
-    return materialize_table(parts.selectExpr("lead || value || ending AS text", f"if(kind = '', NULL, array({span})) spans"))
+    spans = "if(kind = '', NULL, array(struct(kind, length(lead) AS start, length(lead || value) AS end))) AS spans"
+    return materialize_table(parts.selectExpr("lead || value || ending AS text", spans))

@@ -29,4 +29,5 @@ def passes_luhn(text: str) -> str:
     digit = "int(substr(digits, place, 1))"
     term = f"if(place % 2 = 1, {digit}, array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[{digit}])"
     total = f"aggregate(sequence(1, length(digits)), 0, (total, place) -> total + {term})"
-    return let("digits", f"reverse({only(text, '0-9')})", f"if(length(digits) BETWEEN 13 AND 19, {total} % 10 = 0, false)")
+    verdict = f"if(length(digits) BETWEEN 13 AND 19, {total} % 10 = 0, false)"
+    return let("digits", f"reverse({only(text, '0-9')})", verdict)

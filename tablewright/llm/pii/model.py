@@ -58,7 +58,8 @@ def fit_span_model(
     covered = "greatest(c.end, s.end) - least(c.start, s.start)"
     hit = f"exists(spans, s -> s.kind = c.kind AND {shared} >= {MIN_OVERLAP} * ({covered})) AS hit"
     fold = f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0 AS held_out"
-    proposed = with_candidates(marked.select(whole_text(), "spans")).selectExpr(fold, "spans", "explode_outer(candidates) c")
+    proposed = with_candidates(marked.select(whole_text(), "spans"))
+    proposed = proposed.selectExpr(fold, "spans", "explode_outer(candidates) AS c")
     labelled = proposed.selectExpr("held_out", "c.kind", "c.features", hit)
     counted = labelled.groupBy("held_out", "kind", "features").agg(F.count_if("hit"), F.count("*")).dropna()
     rows = counted.orderBy(F.xxhash64("held_out", "features")).limit(max_examples).collect()

@@ -22,6 +22,7 @@ from tablewright.llm.warc.records import (
     payload_of,
     read_records,
 )
+from tablewright.sources.files import file_system, hadoop_path
 
 SCHEMA = (
     "record_type string, record_id string, date string, target_uri string, refers_to string, payload_digest string, "
@@ -209,8 +210,7 @@ def register_warc(spark: SparkSession) -> None:
 
 def _qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system, so that it means to pyarrow what it means to Spark."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri().toASCIIString()
+    return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toUri().toASCIIString()
 
 
 def read_warc(

@@ -4,9 +4,6 @@ import random
 import re
 import string
 
-import duckdb
-
-from tablewright.llm.tables import SCHEMAS
 from tablewright.runtime import local_table
 
 # Names that the operators use for columns of their own.
@@ -22,14 +19,6 @@ def corpus(spark, rows, partitions: int = 3):
     return docs.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
 
 
-def run_sql(sql: str, data_dir: str) -> list[tuple]:
-    """The rows of a statement in DuckDB, with the corpus tables of a folder as views."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection.sql(sql).fetchall()
-
-
 def by_id(df) -> dict:
     """The rows by their first column."""
     return {row[0]: row for row in df.collect()}
@@ -54,5 +43,7 @@ def random_words(seed: int, count: int) -> list[str]:
 def prose(seed: int, count: int) -> str:
     """Sentences of random words with function words between them."""
     draw = random.Random(seed)
-    words = [draw.choice(["the", "of", "a", "and", "in"]) if draw.random() < 0.4 else w for w in random_words(seed, count)]
+    words = [
+        draw.choice(["the", "of", "a", "and", "in"]) if draw.random() < 0.4 else w for w in random_words(seed, count)
+    ]
     return " ".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, count, 12))

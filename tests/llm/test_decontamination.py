@@ -32,7 +32,9 @@ def test_new_parameters_are_caught_if_they_fill_the_slots_consistently(spark):
         ORIGINAL.upper().replace(" ", " |\n"): (True, True),
         "As Mary " + ORIGINAL: (True, True),
         ORIGINAL[:85]: (True, True),
-        QUESTION.format(a="Mary Ann", b="Émile", c="Mary Ann", n="1,250.5", m="seven", k="seven", unit="meters"): (True, False),
+        QUESTION.format(
+            a="Mary Ann", b="Émile", c="Mary Ann", n="1,250.5", m="seven", k="seven", unit="meters"
+        ): (True, False),
         QUESTION.format(a="Tom", b="Joe", c="Tom", n=5, m=20, k=40, unit="yards"): (False, None),
         QUESTION.format(a="Tom", b="Joe", c="Sue", n=5, m=20, k=20, unit="yards"): (False, None),
         "she went to the market with Bob and then carries on": (False, None),

@@ -9,7 +9,7 @@ from tablewright.runtime import local_table
 from tests.llm.support import by_id, corpus
 
 ENGLISH = "the quick brown fox jumps over the lazy dog while the children are playing with their friends in the garden"
-GERMAN = "der schnelle braune fuchs springt über den faulen hund während die kinder mit ihren freunden im garten spielen"
+GERMAN = "der schnelle fuchs springt über den faulen hund während die kinder mit ihren freunden im garten spielen"
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,9 @@ def test_narrow_margins_are_rejected_and_whole_texts_count(spark, dictionaries):
 
 def test_odd_rows_and_empty_tables(spark, dictionaries):
     docs = corpus(spark, [(1, None), (1, None), (None, ""), (2, "12 + 34 …")])
-    assert [tuple(row[1:]) for row in identify_language(docs, dictionaries).collect()] == [("und", 0.0, True, "und")] * 4
+    assert [tuple(row[1:]) for row in identify_language(docs, dictionaries).collect()] == [
+        ("und", 0.0, True, "und")
+    ] * 4
     assert identify_language(corpus(spark, []), dictionaries).count() == 0
     assert fit_dictionaries(local_table(spark, [], "lang string, text string")) == {}
     assert identify_language(corpus(spark, ["word"]), {}).first().language == "und"

@@ -34,7 +34,9 @@ def test_phrase_places_equal_a_plain_search(spark, data_dir, texts):
             if words[at : at + len(phrase)] == phrase
         ]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:6] == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+        )
         assert set(labels) <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)
 
 

@@ -10,10 +10,10 @@ from tablewright.llm.arrays import mix
 from tablewright.llm.components import connected_components
 from tablewright.llm.jobs import DUPLICATE_GROUPS_SQL, duplicate_groups
 from tablewright.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from tablewright.llm.tiles import cogroup_tiles
+from tablewright.operators.tiles import cogroup_tiles
 from tablewright.runtime import local_table
-from tests.llm.support import corpus, random_words, run_sql, words_of
-from tests.support import assert_rows
+from tests.llm.support import corpus, random_words, words_of
+from tests.support import assert_rows, run_sql
 
 
 def brute_force(texts, width: int) -> list[tuple]:
@@ -35,7 +35,7 @@ def edited(words: list[str], seed: int, edits: int) -> list[str]:
 
 
 def test_the_sample_corpus_equals_the_sql_definition(spark, data_dir):
-    assert_rows(duplicate_groups(spark, data_dir), run_sql(DUPLICATE_GROUPS_SQL, data_dir))
+    assert_rows(duplicate_groups(spark, data_dir), run_sql(DUPLICATE_GROUPS_SQL, data_dir).fetchall())
 
 
 def test_crowds_chains_and_borderline_copies_equal_brute_force_in_tiny_slices(spark):
@@ -44,7 +44,9 @@ def test_crowds_chains_and_borderline_copies_equal_brute_force_in_tiny_slices(sp
     sharers = [boilerplate + random_words(1000 + n, 8 + n % 30) for n in range(160)]
     chain = [road[at : at + 100] for at in range(0, 300, 10)]
     exactly_at_the_threshold = [list("abcde"), list("abcdef"), list("klmn"), list("klmno")]
-    texts = [" ".join(words) for words in crowd + sharers + chain + exactly_at_the_threshold] + ["One", "one ", "", " ", None]
+    texts = [
+        " ".join(words) for words in crowd + sharers + chain + exactly_at_the_threshold
+    ] + ["One", "one ", "", " ", None]
     random.Random(0).shuffle(texts)
     groups = near_duplicate_groups(corpus(spark, texts), Similarity(words=2, slice_documents=24))
     assert_rows(groups, brute_force(texts, 2))

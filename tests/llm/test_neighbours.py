@@ -9,7 +9,9 @@ from tests.support import assert_rows
 
 
 def table(spark, rows):
-    return local_table(spark, rows, "vec_id long, embedding array<double>").selectExpr("*", "1 bucket", "2 score", "3 rank")
+    return local_table(spark, rows, "vec_id long, embedding array<double>").selectExpr(
+        "*", "1 bucket", "2 score", "3 rank"
+    )
 
 
 def brute_force(vectors: dict, queries, k: int = 5) -> list[tuple]:

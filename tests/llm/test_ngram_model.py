@@ -21,7 +21,9 @@ def exact_model(training, order):
     """The same quantised and interpolated model, over a dictionary instead of a filter."""
     padded = [[None, *tokens_of(text)] for text in training]
     counts = Counter(
-        tuple(line[end - n : end]) for line in padded for n in range(1, order + 1) for end in range(max(n, 2), len(line) + 1)
+        tuple(line[end - n : end]) for line in padded for n in range(1, order + 1) for end in range(
+            max(n, 2), len(line) + 1
+        )
     )
     total, distinct = sum(len(line) - 1 for line in padded), sum(len(ngram) == 1 for ngram in counts)
 
@@ -59,9 +61,18 @@ def test_the_report_equals_exact_unigrams_and_stays_near_the_exact_model(spark,
 def test_broadcast_and_shuffle_both_equal_the_exact_model_when_the_filter_is_roomy(spark, order):
     training = ["the cat sat on the mat", "The cat sat\ton the hat", "the cat sat on the mat", None, prose(1, 400)]
     model, score = fit_ngram_model(corpus(spark, training), order, bits_per_entry=400), exact_model(training, order)
-    rows = [(1, "the cat sat"), (1, "the cat sat"), (2, "sat the new É"), (3, None), (None, ""), (4, "the cat " * 100_000)]
+    rows = [
+        (1, "the cat sat"),
+        (1, "the cat sat"),
+        (2, "sat the new É"),
+        (3, None),
+        (None, ""),
+        (4, "the cat " * 100_000),
+    ]
     for limit in (0, 1 << 30):
-        scored = score_texts(corpus(spark, rows), model, max_broadcast_bytes=limit).select("doc_id", "n_tokens", "score")
+        scored = score_texts(
+            corpus(spark, rows), model, max_broadcast_bytes=limit
+        ).select("doc_id", "n_tokens", "score")
         assert_rows(scored, [(doc_id, len(tokens_of(text)), score(text)) for doc_id, text in rows])
 
 

@@ -26,7 +26,9 @@ PATTERNS = {
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        return 14 <= len(digits) <= 19 and (
+            sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+        ) % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 10 <= len(digits) <= 15
@@ -34,7 +36,9 @@ def is_valid(kind: str, value: str) -> bool:
 
 def certain_spans(text: str) -> list[tuple]:
     found = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +61,9 @@ def test_the_report_equals_plain_regular_expressions_and_leaves_clean_texts_alon
 
 
 def test_certain_spans_equal_plain_regular_expressions_on_tangled_text(spark, model):
-    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "(555)", "4111111111111111", "1.2", "255", "256", "007", "😀", "\n"]
+    parts = [
+        "a@b.c", "_x", "@", ".", "-", " ", "+1", "(555)", "4111111111111111", "1.2", "255", "256", "007", "😀", "\n"
+    ]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(400)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0001.2.3.04"]
     for row in find_personal_data(corpus(spark, texts), model).collect():
@@ -96,7 +102,9 @@ def test_long_texts_are_read_to_their_end(spark, model):
 
 
 def test_redaction_keeps_every_row_and_column(spark, model):
-    docs = corpus(spark, [(1, None), (2, ""), (None, "x@y.zz"), (3, "+4111 1111 1111 14 a"), (3, "+4111 1111 1111 14 a")])
+    docs = corpus(
+        spark, [(1, None), (2, ""), (None, "x@y.zz"), (3, "+4111 1111 1111 14 a"), (3, "+4111 1111 1111 14 a")]
+    )
     redacted = redact_personal_data(docs, model)
     assert redacted.dtypes == docs.dtypes
     expected = [(1, None), (2, ""), (3, "[PHONE] a"), (3, "[PHONE] a"), (None, "[EMAIL]")]
@@ -105,7 +113,9 @@ def test_redaction_keeps_every_row_and_column(spark, model):
 
 
 def test_a_model_of_no_examples_finds_only_what_is_certain(spark):
-    untrained = fit_span_model(local_table(spark, [], "text string, spans array<struct<kind string, start int, end int>>"))
+    untrained = fit_span_model(
+        local_table(spark, [], "text string, spans array<struct<kind string, start int, end int>>")
+    )
     assert find_personal_data(corpus(spark, ["call 415-555-0132, x@y.zz"]), untrained).first().redacted == (
         "call 415-555-0132, [EMAIL]"
     )

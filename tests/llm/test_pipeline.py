@@ -6,7 +6,7 @@ from tablewright.runtime import local_table
 from tests.llm.support import CLASHING, corpus, prose
 from tests.support import assert_rows, column
 
-QUESTION = "A farmer plants 40 rows of beans in the spring and sells each row for 7 dollars, so what does the farm earn?"
+QUESTION = "A farmer plants 40 rows of beans in spring and sells each row for 7 dollars, so what does the farm earn?"
 
 
 def write_corpus(spark, folder, documents) -> str:
@@ -14,7 +14,9 @@ def write_corpus(spark, folder, documents) -> str:
     good = [(100 + n, prose(100 + n, 100 + 20 * n)) for n in range(20)]
     spoiled = [(200 + n, prose(200 + n, 150).replace(" ", "### ")) for n in range(20)]
     tables = {
-        "documents": [(doc_id, text, "en", None, text and len(text) or None) for doc_id, text in documents + good + spoiled],
+        "documents": [
+            (doc_id, text, "en", None, text and len(text) or None) for doc_id, text in documents + good + spoiled
+        ],
         "labels": [(doc_id, int(doc_id < 200), 0) for doc_id, _ in good + spoiled],
         "benchmark": [(1, QUESTION)],
     }

@@ -47,7 +47,13 @@ def test_the_quantile_drops_its_share_and_keeps_ties(spark):
 
 def test_the_filter_judges_odd_rows_by_their_own_whole_text(spark):
     taught = [(n, prose(n, 20 + 10 * n) if n % 2 else shouted(n)) for n in range(40)]
-    good = [(None, prose(50, 90)), (51, prose(51, 90)), (51, prose(51, 90)), (52, prose(52, 90)), (53, prose(53, 60_000))]
+    good = [
+        (None, prose(50, 90)),
+        (51, prose(51, 90)),
+        (51, prose(51, 90)),
+        (52, prose(52, 90)),
+        (53, prose(53, 60_000)),
+    ]
     bad = [(None, shouted(54)), (52, shouted(55)), (56, None), (57, " "), (58, prose(58, 200) + shouted(58) * 300)]
     docs = corpus(spark, taught + good + bad)
     labels = labels_of(spark, [*((n, n % 2) for n in range(40)), (1, 1), (None, 0), (2, None), (999, 0), (56, 0)])

@@ -10,8 +10,8 @@ from tablewright.llm.jobs import PAGE_CAPTURES_SQL, page_captures
 from tablewright.llm.warc import archive_pages, list_captures, read_warc
 from tablewright.llm.warc.records import DamagedArchive, format_record, gzip_member, read_records
 from tablewright.runtime import local_table
-from tests.llm.support import prose, run_sql
-from tests.support import assert_rows, column, final_plan
+from tests.llm.support import prose
+from tests.support import assert_rows, column, final_plan, run_sql
 
 RECORDS = [
     format_record({"WARC-Type": "warcinfo"}, b"software: test"),
@@ -34,11 +34,13 @@ def pages(spark, rows):
 
 
 def responses(data: bytes) -> list[bytes]:
-    return [block for _, block in read_records(io.BytesIO(data), lambda fields: fields["warc-type"] == "response", True)]
+    return [
+        block for _, block in read_records(io.BytesIO(data), lambda fields: fields["warc-type"] == "response", True)
+    ]
 
 
 def test_the_sample_pages_equal_the_sql_definition(spark, data_dir):
-    assert_rows(page_captures(spark, data_dir), run_sql(PAGE_CAPTURES_SQL, data_dir))
+    assert_rows(page_captures(spark, data_dir), run_sql(PAGE_CAPTURES_SQL, data_dir).fetchall())
 
 
 def test_odd_pages_make_the_round_trip_and_repeated_payloads_are_stored_once(spark, tmp_path):
@@ -50,7 +52,9 @@ def test_odd_pages_make_the_round_trip_and_repeated_payloads_are_stored_once(spa
 
     def expected(page_id, _, html):
         payload, revisit = (html or "").encode(), html == shared and page_id != 3
-        return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *(("revisit", 3) if revisit else ("response", None))
+        return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *(
+            ("revisit", 3) if revisit else ("response", None)
+        )
 
     assert_rows(list_captures(spark, str(folder)), [expected(*row) for row in rows])
     files = [gzip.decompress(path.read_bytes()) for path in folder.iterdir()]
