@@ -14,8 +14,7 @@ from tablewright.sources.sinks import write_table
 
 Centres = list[list[float]]
 
-POINTS_PER_TASK = 100_000
-GRID_FROM_POINTS = 5_000
+POINTS_FOR_ONE_TASK = 50_000
 
 _SCHEMA = "cluster int, centre array<double>"
 
@@ -31,7 +30,7 @@ def fit_centres(
 
     A fit ends when no centre moves by more than `tolerance`.
     """
-    points = weighted_examples(df, feature_array(cols), rows_per_task=POINTS_PER_TASK)
+    points = weighted_examples(df, feature_array(cols), rows_for_one=POINTS_FOR_ONE_TASK)
     if points is None:
         return {}
     points = materialize(points)
@@ -57,19 +56,9 @@ def nearest_centre(cols: Sequence[str], centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def kmeans_elbow(
-    df: DataFrame, cols: Sequence[str], ks: Iterable[int], seed: int = 42, cell: float = 2**-6
-) -> DataFrame:
-    """Per `k`: `n_points`, the `centres`, and the `inertia`, the summed squared distance to the nearest.
-
-    For a large table, the many fits run on the row counts of a grid with that `cell` size, which suits standardised
-    columns, so their cost does not grow with the rows. The inertias are always summed over the rows themselves.
-    """
-    n_points = df.count()
-    on_grid = df.select(*[(F.rint(F.col(quoted(col)) / cell) * cell).alias(col) for col in cols])
-    fits = fit_centres(on_grid if n_points > GRID_FROM_POINTS else df, cols, ks, seed, tolerance=cell)
-    if 1 in fits:
-        fits[1] = _mean(df, cols)
+def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Iterable[int], seed: int = 42) -> DataFrame:
+    """Per `k`: `n_points`, the `centres`, and the `inertia`, the summed squared distance to the nearest."""
+    n_points, fits = df.count(), fit_centres(df, cols, ks, seed)
     inertias = [F.sum(F.array_min(_squared_distances(cols, centres))) for centres in fits.values()]
     totals = df.agg(*inertias).first() if fits else ()
     rows = [(k, n_points, inertia, centres) for (k, centres), inertia in zip(fits.items(), totals)]

@@ -1,16 +1,18 @@
 """Rows laid out for an iterative MLlib fit."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import quoted
-from tablewright.runtime import materialize, shuffle_tasks
+from tablewright.functions.logic import named, quoted
+from tablewright.runtime import materialize
 
-ROWS_PER_TASK = 10_000
+ROWS_FOR_ONE_TASK = 2_000
+MAX_ROWS_PER_TASK = 2_000_000
+COPIES_PER_BUNDLE = 1_024
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -18,26 +20,48 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)")
 
 
-def tasks_for(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """How many tasks so many rows deserve, at most the session's number of shuffle partitions.
+def tasks_for(rows: int, rows_for_one: int = ROWS_FOR_ONE_TASK) -> int:
+    """How many tasks so many rows deserve. MLlib seeds each task, so this must not depend on the cluster.
 
-    An iterative fit pays for every task in every step, so a small table is not spread over the whole cluster.
+    An iterative fit pays for every task in every step. Tasks therefore grow in size as well as in number, until
+    they are full.
     """
-    return min(math.ceil(rows / rows_per_task), shuffle_tasks(df.sparkSession))
+    return math.ceil(max(math.sqrt(rows / rows_for_one), rows / MAX_ROWS_PER_TASK))
+
+
+def _counted(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    return materialize(df.groupBy(*named(columns)).agg(F.count("*").alias("weight")))
+
+
+def _placed(rows: DataFrame, tasks: int) -> DataFrame:
+    """Rows placed and ordered by their values, so that a seeded fit does not depend on how the input was laid out."""
+    placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns))
+    return placed.withColumn("features", array_to_vector(F.col("features")))
 
 
 def weighted_examples(
-    df: DataFrame, features: Column, label: Column | None = None, rows_per_task: int = ROWS_PER_TASK
+    df: DataFrame, features: Column, label: Column | None = None, rows_for_one: int = ROWS_FOR_ONE_TASK
 ) -> DataFrame | None:
     """The distinct `features` (a vector) and `label`, with their row count as `weight`; None for no rows.
 
-    Equal rows are merged before the shuffle, so a mass of copies costs nothing. The rest are placed and
-    ordered by their values, which makes a seeded fit independent of how the input was ordered or partitioned.
+    Equal rows are merged before the shuffle, so a mass of copies costs nothing. That suits fits that sum over
+    their rows, but not those that draw from them.
     """
-    columns = [features.alias("features")] + ([] if label is None else [label.cast("double").alias("label")])
-    distinct = materialize(df.groupBy(*columns).agg(F.count("*").cast("double").alias("weight")))
-    tasks = tasks_for(df, distinct.count(), rows_per_task)
-    if tasks == 0:
+    distinct = _counted(df, {"features": features} | ({} if label is None else {"label": label.cast("double")}))
+    tasks = tasks_for(distinct.count(), rows_for_one)
+    return _placed(distinct, tasks) if tasks else None
+
+
+def single_examples(df: DataFrame, features: Column, **others: Column) -> DataFrame | None:
+    """Every row on its own, as `features` (a vector) and the other columns; None for no rows.
+
+    A bootstrap must draw each copy of a row apart. A mass of copies travels as counted bundles, which are spread
+    over the tasks and unpacked there.
+    """
+    distinct = _counted(df, {"features": features, **others})
+    rows = distinct.agg(F.sum("weight")).first()[0]
+    if not rows:
         return None
-    placed = distinct.repartition(tasks, *distinct.columns).sortWithinPartitions(F.xxhash64(*distinct.columns))
-    return placed.withColumn("features", array_to_vector(F.col("features")))
+    bundles = distinct.selectExpr("*", f"explode(sequence(1, weight, {COPIES_PER_BUNDLE})) AS first_copy")
+    copies = f"explode(sequence(first_copy, least(weight, first_copy + {COPIES_PER_BUNDLE - 1})))"
+    return _placed(bundles, tasks_for(rows)).selectExpr("*", copies).select("features", *others)
