@@ -4,7 +4,7 @@ One SQL aggregate per pair would mean thousands of expressions, beyond what Spar
 each Arrow batch is reduced to a few matrix products, and Spark merges the partial moments per pair.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import ColumnLike, as_column, holds, quoted
+from tablewright.functions.logic import ColumnLike, as_column, holds, named, quoted
 from tablewright.operators.joins import attach
 
 MAX_COLUMNS = 1_000
@@ -114,6 +114,24 @@ def correlation_matrix(
     )
 
 
+def grouped_correlations(df: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str]) -> DataFrame:
+    """`correlation_matrix` for some pairs of columns within each of any number of groups, in one aggregation."""
+    cells = [
+        F.struct(*named({"field_a": F.lit(a), "field_b": F.lit(b), "a": F.col(a) * 1.0, "b": F.col(b) * 1.0}))
+        for a, b in pairs
+    ]
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    moments = df.select(*by, F.inline(F.array(*cells))).groupBy(*by, "field_a", "field_b").agg(
+        F.count(a).alias("n_rows"),
+        F.regr_syy(a, b).alias("squares_a"),
+        F.regr_sxx(a, b).alias("squares_b"),
+        F.regr_sxy(a, b).alias("products"),
+        ((F.min(a) < F.max(a)) & (F.min(b) < F.max(b))).alias("varies"),
+    )
+    return moments.select(*by, "field_a", "field_b", "n_rows", pearson_of_moments().alias("r"))
+
+
 def is_strong(threshold: float) -> Column:
     """Whether the size of `r` exceeds the threshold; false where it is undefined."""
     return holds(F.abs("r") > threshold)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import label_by_priority, named, quoted
+from tablewright.functions.logic import flag, label_by_priority, named, quoted
 from tablewright.operators.joins import attach
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles
 from tablewright.operators.reshape import melt, split_by_entity, union_all
@@ -107,23 +107,23 @@ def magnitude_band(value: Column, limits: Sequence[int] = (100, 1_000, 10_000))
 def histogram(df: DataFrame, col: str, bins: int | Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Count the non-null values per bin, empty bins included: `bin`, `lower_edge`, `upper_edge`, `n_rows`.
 
-    `bins` is a number of equal bins over each group's range, or a rising list of edges; values outside the
-    edges are not counted. The last bin includes its upper edge, and a constant group has a single bin.
+    `bins` is a number of equal bins over each group's range, or a rising list of edges. The last bin includes
+    its upper edge, and a constant group has a single bin. Every value is counted: where some lie below or above the
+    edges, an open bin with one null edge is added on that side, the lower one as number -1.
     """
     value, low, high, number = F.col(col), F.col("_low"), F.col("_high"), F.col("bin")
     values = df.where(value.isNotNull()).select(*by, col)
     ranges = materialize_table(values.groupBy(*by).agg(F.min(col).alias("_low"), F.max(col).alias("_high")))
     if isinstance(bins, int):
-        last = F.when(low < high, bins - 1).when(low == high, 0)
+        first, last = F.lit(0), F.when(low < high, bins - 1).when(low == high, 0)
         position = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), last)
         binned = attach(values, ranges, by).withColumn("bin", position.cast("int"))
         edges = [low + (number + side) * (high - low) / bins for side in (0, 1)]
     else:
-        last = F.lit(len(bins) - 2)
-        position = sum(((value >= edge).cast("int") for edge in bins[1:-1]), F.lit(0))
-        binned = values.where(value.between(bins[0], bins[-1])).withColumn("bin", position)
-        edges = [F.lit([float(edge) for edge in bins])[number + side] for side in (0, 1)]
-    all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
+        first, last = -flag(low < bins[0]), len(bins) - 2 + flag(high > bins[-1])
+        binned = values.withColumn("bin", sum(flag(value >= edge) for edge in bins[:-1]) + flag(value > bins[-1]) - 1)
+        edges = [F.get(F.lit([float(edge) for edge in bins]), number + side) for side in (0, 1)]
+    all_bins = ranges.withColumn("bin", F.explode(F.sequence(first, last)))
     counts = binned.groupBy(*by, "bin").agg(F.count("*").alias("n_rows"))
     return attach(all_bins, counts, [*by, "bin"], "left").select(
         *by, "bin", edges[0].alias("lower_edge"), edges[1].alias("upper_edge"), F.zeroifnull("n_rows").alias("n_rows")

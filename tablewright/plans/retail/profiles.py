@@ -6,8 +6,8 @@ from pyspark.sql.types import StringType
 
 from tablewright.functions.logic import named, recode
 from tablewright.functions.numbers import sum_or_zero
-from tablewright.models.encoding import fit_vocabulary, one_hot
-from tablewright.operators.correlation import correlation_matrix, is_strong
+from tablewright.operators.correlation import is_strong
+from tablewright.operators.flag_correlation import attribute_correlations
 from tablewright.operators.joins import (
     attach,
     compare_domains,
@@ -106,9 +106,8 @@ def retail_attribute_correlation(spark: SparkSession, data_dir: str, threshold:
 
     numbers, categories = ["prod_qty", "prod_prc", "age"], ["channel", "brand", "buy_gender", "gender"]
     joined = attach(attach(lines, listings, ["prod_cd", "color_cd"]), _weighted_accounts(members), ["usr_id"])
-    joined = materialize(joined.selectExpr(*numbers, *categories, "n * n_listings AS weight"))
-    attributes = {name: name for name in numbers} | one_hot(fit_vocabulary(joined, categories))
-    matrix = correlation_matrix(joined, attributes, "weight").withColumn("strong", is_strong(threshold))
+    joined = joined.selectExpr(*numbers, *categories, "n * n_listings AS weight")
+    matrix = attribute_correlations(joined, numbers, categories, "weight").withColumn("strong", is_strong(threshold))
     return matrix.withColumnsRenamed({"field_a": "attribute_a", "field_b": "attribute_b"})
 
 
@@ -132,7 +131,7 @@ def product_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_histograms(spark: SparkSession, data_dir: str, price_bins: int = 20) -> DataFrame:
-    """Order lines by unit price in equal bins, and by quantity in bands that set bulk orders apart."""
+    """Order lines by unit price in equal bins, and by quantity in bands that set returns and bulk orders apart."""
     orders = read_table(spark, data_dir, "shop_orders")
     binnings = {"prod_prc": price_bins, "prod_qty": QUANTITY_EDGES}
     histograms = [histogram(orders, col, bins).select(F.lit(col).alias("field"), "*") for col, bins in binnings.items()]

@@ -8,3 +8,5 @@ FROM bins, shop_orders GROUP BY bin, lo, hi
 UNION ALL
 SELECT 'prod_qty', bin, low, high, count(*) FILTER (prod_qty >= low AND prod_qty < high)
 FROM (VALUES (0, 1, 2), (1, 2, 10), (2, 10, 100), (3, 100, 2147483648)) bands(bin, low, high), shop_orders GROUP BY ALL
+UNION ALL
+SELECT 'prod_qty', -1, NULL, 1, count(*) FROM shop_orders WHERE prod_qty < 1 HAVING count(*) > 0

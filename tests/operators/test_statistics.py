@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import profiling
 from tablewright.operators.correlation import collect_moments, correlated_columns, correlation_matrix
+from tablewright.operators.flag_correlation import attribute_correlations
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.runtime import local_table
 from tests.support import assert_rows, column, configured
@@ -37,7 +39,8 @@ def test_a_value_on_the_fence_is_an_outlier_only_when_inclusive(spark):
 def test_histograms(spark):
     values = _values(spark, [0, 1, 1, 6, None])
     assert_rows(profiling.histogram(values, "v", 3), [(0, 0, 2, 3), (1, 2, 4, 0), (2, 4, 6, 1)])
-    assert_rows(profiling.histogram(values, "v", [1, 2, 6]), [(0, 1, 2, 2), (1, 2, 6, 1)])
+    assert_rows(profiling.histogram(values, "v", [1, 2, 6]), [(-1, None, 1, 1), (0, 1, 2, 2), (1, 2, 6, 1)])
+    assert_rows(profiling.histogram(values, "v", [0, 5]), [(0, 0, 5, 3), (1, 5, None, 1)])
     assert_rows(profiling.histogram(_values(spark, [4, 4]), "v", 3), [(0, 4, 4, 2)])
 
 
@@ -90,3 +93,9 @@ def test_weights_count_as_repeated_rows(spark):
     moments = collect_moments(local_table(spark, rows, "a double, b double, w double"), ["a", "b"], "w")
     assert moments.n == 6
     assert moments.covariance == pytest.approx(np.cov(rows[:, :2].T, fweights=[3, 1, 2], ddof=0))
+
+
+def test_more_than_a_thousand_levels_are_correlated(spark):
+    rows = spark.range(2_200).selectExpr("id % 1100 AS brand", "int(id % 1100 = 7) AS price", "1 AS weight")
+    matrix = attribute_correlations(rows, ["price"], ["brand"], "weight")
+    assert_rows(matrix.groupBy(F.round("r", 9)).count(), [(1.0, 1), (-1 / 1_099, 1_101 * 1_100 // 2 - 1)])
