@@ -1,6 +1,6 @@
 """Online shop: from raw orders, products and members to recommender datasets, profiles and recommendations."""
 
-from tablewright.plans.retail import datasets, evaluation, profiles, recommendations
+from tablewright.plans.retail import comparison, datasets, evaluation, profiles, recommendations
 
 JOBS = (
     datasets.export_interactions,
@@ -24,4 +24,6 @@ JOBS = (
     recommendations.rerank_for_users,
     evaluation.recommender_ranking_metrics,
     evaluation.recommender_tuning,
+    comparison.compare_recommenders,
+    comparison.recommender_comparison,
 )

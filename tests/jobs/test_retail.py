@@ -1,6 +1,7 @@
 """The retail jobs on the sample tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewright.models.factorization import Factors
@@ -101,3 +102,45 @@ def test_tuning_keeps_one_winner_per_training_set(runs):
     assert (best.ndcg_25 == run.frame.groupby("min_events").ndcg_25.max()).all()
     assert (best.n_users == popular.n_users).all() and (best.ndcg_25 > popular.ndcg_25).all()
     assert len(run.csv("recommender_trials")) == 12 and len(list(run.out.glob("tuned_recommenders/*/*/_SUCCESS"))) == 3
+
+
+def _plain_scores(training, catalog) -> dict:
+    """Each exact model's score of every user and item, from dense tables."""
+    bought = pd.crosstab(training.user_id, training.item_id)
+    owned, baskets = bought.clip(upper=1), pd.crosstab(
+        [training.user_id, training.event_time], training.item_id
+    ).clip(upper=1)
+
+    def from_partners(strengths):
+        strengths = strengths.to_numpy(float) * (1 - np.eye(len(strengths)))
+        places = np.argsort(np.argsort(-strengths.round(9), axis=1, kind="stable"), axis=1)
+        return owned.to_numpy() @ np.where(places < 10, strengths, 0)
+
+    pieces = catalog.assign(tag=catalog.detail_l3.str.split("|")).explode("tag").query("tag != ''")
+    tags = pd.concat([pieces, catalog.assign(tag="brand " + catalog.brnd_nm)], ignore_index=True)
+    tags = pd.crosstab(tags.item_id, tags.tag).clip(upper=1).loc[owned.columns]
+    together = baskets.T @ baskets
+    return {
+        "purchases": np.tile(bought.sum(), (len(owned), 1)),
+        "buyers": np.tile(owned.sum(), (len(owned), 1)),
+        "similar": from_partners(owned.T @ owned / np.sqrt(np.outer(owned.sum(), owned.sum()))),
+        "together": from_partners(together.where(together >= 5, 0).div(baskets.sum(), axis=0)),
+        "tags": (owned @ tags @ tags.T).to_numpy(),
+    }
+
+
+def test_the_comparison_equals_dense_scoring_and_the_personal_model_wins(runs, defined):
+    events, run = defined("retail_training_set"), runs["recommender_comparison"]
+    early = events.event_time < pd.Timestamp("2022-04-01T00:00+09:00").timestamp()
+    owned = pd.crosstab(events[early].user_id, events[early].item_id) > 0
+    relevant = (pd.crosstab(events.user_id, events.item_id).loc[owned.index, owned.columns].gt(0) & ~owned).to_numpy()
+    judged, gains, results = relevant.any(axis=1), 1 / np.log2(np.arange(2, 27)), run.frame.set_index("model")
+    for model, scores in _plain_scores(events[early], defined("retail_catalog")).items():
+        scores = np.where(owned, 0, scores).round(9)
+        lists = np.argsort(-scores, axis=1, kind="stable")[:, :25]
+        listed = np.take_along_axis(scores, lists, axis=1) > 0
+        hits = (np.take_along_axis(relevant, lists, axis=1) & listed)[judged]
+        ndcg = np.mean(hits @ gains / gains.cumsum()[relevant[judged].sum(axis=1).clip(max=25) - 1])
+        expected = [judged.sum(), ndcg, hits[:, :5].mean(), len(set(lists[listed])) / owned.shape[1]]
+        assert list(results.loc[model, ["n_users", "ndcg_25", "precision_5", "coverage"]]) == pytest.approx(expected)
+    assert results.ndcg_25["personal"] > results.ndcg_25["buyers"] and len(run.csv("recommender_comparison")) == 6
