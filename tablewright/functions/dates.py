@@ -48,6 +48,11 @@ def add_periods(date: ColumnLike, periods: Column | int, freq: str) -> Column:
     return F.date_add(date, periods) if freq == "D" else F.add_months(date, periods)
 
 
+def period_number(start: ColumnLike, origin: Column, freq: str) -> Column:
+    """How many days (`D`) or months (`M`) a period starts after the one that starts at `origin`."""
+    return (F.datediff if freq == "D" else F.months_between)(start, origin).cast("int")
+
+
 def periods_between(first: Column, last: Column, freq: str = "D") -> Column:
     """The first days of all periods from that of `first` to that of `last`; null when `last` is earlier."""
     first, last = period_start(first, freq), period_start(last, freq)

@@ -5,7 +5,7 @@ A series has `keys`, one row per period in `date`, and its value in `demand`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import add_periods
@@ -15,6 +15,7 @@ from tablewright.operators.reshape import split_by_entity
 from tablewright.operators.series import Series, cumulative_to_delta
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+METRICS = ("wape", "rmse", "mase", "mape")
 
 
 def with_horizons(ends: DataFrame, last: str, horizon: int, freq: str = "D") -> DataFrame:
@@ -71,21 +72,44 @@ def benchmark_forecasts(history: DataFrame, future: DataFrame, keys: Sequence[st
     return candidates.where("forecast IS NOT NULL")
 
 
-def forecast_accuracy(
-    scored: DataFrame, history: DataFrame, keys: Sequence[str], date: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """`n_days`, `wape`, `rmse`, `mase` and `mape` of `forecast` against `demand`, per series and `by`.
-
-    MASE divides the mean absolute error by the mean absolute step between the history's consecutive values.
-    """
+def naive_errors(history: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Each series' `naive_error`: the mean absolute step between its consecutive values."""
     steps = cumulative_to_delta(history.where("demand IS NOT NULL"), Series(keys, [date]), "demand", "_step")
-    naive = steps.groupBy(*keys).agg(F.avg(F.abs("_step")).alias("_naive"))
+    return steps.groupBy(*keys).agg(F.avg(F.abs("_step")).alias("naive_error"))
+
+
+def _errors(scored: DataFrame, groups: Sequence[str], *more: Column) -> DataFrame:
     errors = error_aggregates("demand", "forecast")
-    accuracy = scored.dropna(subset=["demand", "forecast"]).groupBy(*keys, *by).agg(
-        F.count("*").alias("n_days"), *[errors[name].alias(name) for name in ("wape", "rmse", "mae", "mape")]
+    return scored.dropna(subset=["demand", "forecast"]).groupBy(*groups).agg(
+        F.count("*").alias("n_days"), *more, *[errors[name].alias(name) for name in ("wape", "rmse", "mae", "mape")]
     )
-    mase = F.try_divide("mae", "_naive").alias("mase")
-    return attach(accuracy, naive, keys, "left").select(*keys, *by, "n_days", "wape", "rmse", mase, "mape")
+
+
+def series_accuracy(
+    scored: DataFrame, naive: DataFrame, keys: Sequence[str], date: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per series and `by`: `n_days`, the `actuals` and `forecasts` by date, `naive_error` and the `METRICS`.
+
+    `scored` holds the `forecast` of any model beside `demand`. MASE is the mean absolute error over the naive one.
+    """
+    days = F.sort_array(F.collect_list(F.struct(date, "demand", "forecast")))
+    accuracy = _errors(scored, [*keys, *by], days["demand"].alias("actuals"), days["forecast"].alias("forecasts"))
+    accuracy = attach(accuracy, naive, keys, "left").withColumn("mase", F.try_divide("mae", "naive_error"))
+    return accuracy.select(*keys, *by, "n_days", "actuals", "forecasts", "naive_error", *METRICS)
+
+
+def pooled_accuracy(scored: DataFrame, per_series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`n_days` and the `METRICS` over the days of all series together. MASE is the mean of those `per_series`."""
+    scaled = per_series.groupBy(*by).agg(F.avg("mase").alias("mase"))
+    return _errors(scored, by).join(scaled, list(by)).select(*by, "n_days", *METRICS)
+
+
+def forecast_accuracy(
+    scored: DataFrame, history: DataFrame, keys: Sequence[str], date: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """`n_days` and the `METRICS` of `series_accuracy`, with the naive errors of a history."""
+    accuracy = series_accuracy(scored, naive_errors(history, keys, date), keys, date, by)
+    return accuracy.select(*keys, *by, "n_days", *METRICS)
 
 
 def rank_forecasters(accuracy: DataFrame, keys: Sequence[str], candidate: Sequence[str]) -> DataFrame:

@@ -2,36 +2,43 @@
 
 The history is sparse: `item_id`, `period_start` and `demand`, a period without a row having sold nothing.
 An item's expected demand is its own rate of sale times the shop's expected traffic, which a regression learns
-from weekdays, months and holidays. No distribution is assumed around that. The last periods are forecast from
-the earlier ones, and all items with a similar expectation pool their outcomes to give the quantiles.
+from weekdays, months and holidays. No distribution is assumed around that. The history is replayed from rolling
+origins, and outcomes with a similar expectation and lead time are pooled to give the quantiles.
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import add_periods, calendar_features, periods_between
-from tablewright.functions.logic import flag, named
+from tablewright.functions.dates import add_periods, calendar_features, period_number, periods_between
+from tablewright.functions.logic import flag
 from tablewright.functions.numbers import at_least
 from tablewright.models.baselines import QUANTILES
 from tablewright.models.encoding import one_hot
 from tablewright.models.linear import LinearModel, fit_ridge
 from tablewright.operators.calendars import flag_holidays, resample
 from tablewright.operators.joins import attach
-from tablewright.runtime import before_fan_out, concurrently, local_table, materialize_table
+from tablewright.operators.quantiles import quantiles_of_counts, value_counts
+from tablewright.runtime import before_fan_out, concurrently, local_table, materialize, materialize_table
 from tablewright.sources.sinks import write_table
 
 HALF_LIFE_DAYS = 365
-CALIBRATION_PERIODS = {"D": 56, "M": 5}
-# Expectations are pooled in bands, four per doubling, from a thousandth of a unit to a trillion.
+# The history is replayed from origins that lie so many periods apart.
+ORIGIN_STRIDES = {"D": 30, "M": 1}
+# Expectations are pooled in bands, four per doubling, from a thousandth of a unit to a trillion. Lead times are
+# pooled in ranges that double: range 0 is the first period, range 1 the next two, and so on.
 BANDS = range(-40, 161)
 BANDS_PER_DOUBLING = 4
-MIN_OUTCOMES = 20
+MIN_OUTCOMES = 40
 
-_SCHEMA = "freq string, origin date, bands array<int>, quantiles array<array<double>>"
+_SCHEMA = "freq string, origin date, cells array<array<int>>, quantiles array<array<double>>"
+
+# A band and a range of lead times.
+Cell = tuple[int, int]
 
 
 def _traffic_terms(days: DataFrame, holidays: DataFrame, origin: dt.date) -> tuple[DataFrame, list[str]]:
@@ -43,57 +50,99 @@ def _traffic_terms(days: DataFrame, holidays: DataFrame, origin: dt.date) -> tup
     return days.withColumns(terms), list(terms)
 
 
+def _days_until(history: DataFrame, origin: dt.date, last_day: Column) -> DataFrame:
+    """Each `day` from the shop's first sale on, whether or not the history has a row for it."""
+    first_day = F.coalesce(F.min(F.when(F.col("demand") != 0, F.col("period_start"))), F.date_sub(F.lit(origin), 1))
+    return history.agg(F.explode(periods_between(first_day, last_day)).alias("day"))
+
+
 def fit_traffic(daily: DataFrame, holidays: DataFrame, origin: dt.date) -> LinearModel:
-    """Learn the logarithm of the whole shop's daily demand from the calendar."""
-    totals = resample(daily, [], "period_start", "D", "day", traffic=F.log1p(at_least(F.sum("demand"), 0)))
-    days, terms = _traffic_terms(totals, holidays, origin)
+    """Learn the logarithm of the whole shop's daily demand from the calendar. A day without rows sold nothing."""
+    totals = resample(daily, [], "period_start", "D", "day", sold=F.sum("demand"))
+    days = _days_until(daily, origin, F.date_sub(F.lit(origin), 1)).join(totals, "day", "left")
+    traffic = F.log1p(at_least(F.zeroifnull("sold"), 0))
+    days, terms = _traffic_terms(days.withColumn("traffic", traffic), holidays, origin)
     return fit_ridge(days, terms, ["traffic"], penalty=0.01)
 
 
-def _periods_from(start: Column, periods: int, freq: str) -> Column:
-    return F.explode(periods_between(start, add_periods(start, periods - 1, freq), freq))
+def _distance(cell: Cell, other: Cell) -> tuple:
+    """Other lead times of the same band are nearer than any other band."""
+    return abs(cell[0] - other[0]), abs(cell[1] - other[1]), other
+
+
+def _scale(cell: Cell, other: Cell) -> float:
+    return 2 ** ((cell[0] - other[0]) / BANDS_PER_DOUBLING)
 
 
 @dataclass(frozen=True)
 class DemandForecaster:
-    """The traffic model and the demand quantiles per band of expectation, for periods from `origin` on."""
+    """The traffic model and the demand quantiles per band and range of lead times, for periods from `origin` on."""
 
     freq: str
     origin: dt.date
     traffic: LinearModel
-    quantiles: Mapping[int, Sequence[float]]
-
-    def expectations(self, history: DataFrame, holidays: DataFrame, offset: int, periods: int) -> DataFrame:
-        """The `band` of each known item's expected demand in `periods` periods, from `offset` after the origin."""
-        start = add_periods(F.lit(self.origin), offset, self.freq)
-        past = F.col("period_start") < start
-        weight = F.pow(0.5, F.datediff(start, "period_start") / HALF_LIFE_DAYS)
-
-        last_day = F.date_sub(add_periods(start, periods, self.freq), 1)
-        days = history.agg(F.explode(periods_between(F.min("period_start"), last_day)).alias("day"))
-        days, _ = _traffic_terms(days, holidays, self.origin)
-        traffic = F.sum(F.exp(self.traffic.prediction("traffic")))
-        calendar = materialize_table(resample(days, [], "day", self.freq, traffic=traffic))
-        seen = calendar.where(past).agg(F.sum(weight * F.col("traffic"))).first()[0]
-
-        rates = history.where(past).groupBy("item_id").agg((F.sum(weight * F.col("demand")) / seen).alias("rate"))
-        ahead = before_fan_out(rates).withColumn("period_start", _periods_from(start, periods, self.freq))
-        ahead = attach(ahead, calendar, ["period_start"])
+    quantiles: Mapping[Cell, Sequence[float]]
+
+    def _step(self) -> Column:
+        """The number of a period, counted from 0 at the origin."""
+        return period_number("period_start", F.lit(self.origin), self.freq)
+
+    def _faded_sum(self, col: str) -> Column:
+        return F.sum(F.col(col) * F.pow(0.5, F.datediff(F.lit(self.origin), "period_start") / HALF_LIFE_DAYS))
+
+    def _calendar(self, history: DataFrame, holidays: DataFrame, horizon: int) -> DataFrame:
+        """Per period up to the horizon: its `step`, its expected `traffic`, and the traffic `seen` before it."""
+        last_day = F.date_sub(add_periods(F.lit(self.origin), horizon, self.freq), 1)
+        days, _ = _traffic_terms(_days_until(history, self.origin, last_day), holidays, self.origin)
+        periods = resample(days, [], "day", self.freq, traffic=F.sum(F.exp(self.traffic.prediction("traffic"))))
+        seen = self._faded_sum("traffic").over(
+            Window.orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
+        )
+        return materialize_table(periods.withColumns({"step": self._step(), "seen": seen}))
+
+    def _sold_before_origin(self, history: DataFrame, horizon: int) -> DataFrame:
+        """What each item has `sold` before the step `start`, and the `last` step to forecast from there."""
+        sums = history.groupBy("item_id").agg(self._faded_sum("demand").alias("sold"))
+        return before_fan_out(sums).selectExpr("*", f"stack(1, 0, {horizon - 1}) AS (start, last)")
+
+    def _sold_before_earlier_origins(self, history: DataFrame, horizon: int) -> DataFrame:
+        """`_sold_before_origin` for every earlier origin since the item's first sale."""
+        stride, ordered = ORIGIN_STRIDES[self.freq], Window.partitionBy("item_id").orderBy("first")
+        first = ((F.floor(self._step() / stride) + 1) * stride).alias("first")
+        sums = history.where("demand != 0").groupBy("item_id", first).agg(self._faded_sum("demand").alias("sold"))
+        sums = sums.withColumns({"sold": F.sum("sold").over(ordered), "next": F.lead("first", 1, 0).over(ordered)})
+        starts = before_fan_out(sums.where("first < 0")).selectExpr(
+            "item_id", "sold", f"explode(sequence(first, next - {stride}, {stride})) AS start"
+        )
+        return starts.selectExpr("*", f"least(start + {horizon}, 0) - 1 AS last")
+
+    def expectations(self, history: DataFrame, holidays: DataFrame, horizon: int, replay: bool = False) -> DataFrame:
+        """The `band` of each known item's expected demand in the `horizon` periods from the origin, and its `lead`.
+
+        With `replay`, the same for past periods, as seen from every earlier origin.
+        """
+        calendar = self._calendar(history, holidays, horizon)
+        sums = (self._sold_before_earlier_origins if replay else self._sold_before_origin)(history, horizon)
+        ahead = attach(sums, calendar.selectExpr("step AS start", "seen"), ["start"]).selectExpr(
+            "item_id", "start", "try_divide(sold, seen) AS rate", "explode(sequence(start, last)) AS step"
+        )
+        ahead = attach(ahead, calendar, ["step"])
         band = F.round(F.log2(F.col("rate") * F.col("traffic")) * BANDS_PER_DOUBLING)
         band = F.least(F.greatest(band, F.lit(BANDS[0])), F.lit(BANDS[-1])).cast("int")
-        return ahead.select("item_id", "period_start", band.alias("band"))
+        lead = F.length(F.bin(F.col("step") - F.col("start") + 1)) - 1
+        return ahead.select("item_id", "period_start", band.alias("band"), lead.alias("lead"))
 
     def forecast(self, history: DataFrame, holidays: DataFrame, horizon: int) -> DataFrame:
         """`p10`, `p50` and `p90` for every item of the history and the `horizon` periods from the origin on."""
-        rows = [(band, *self._quantiles_at(band)) for band in BANDS]
-        table = local_table(history.sparkSession, rows, "band int, p10 double, p50 double, p90 double")
-        return attach(self.expectations(history, holidays, 0, horizon), table, ["band"]).drop("band")
+        rows = [(*cell, *self._quantiles_at(cell)) for cell in product(BANDS, range(horizon.bit_length()))]
+        table = local_table(history.sparkSession, rows, "band int, lead int, p10 double, p50 double, p90 double")
+        return attach(self.expectations(history, holidays, horizon), table, ["band", "lead"]).drop("band", "lead")
 
-    def _quantiles_at(self, band: int) -> list[float]:
-        """The quantiles of the nearest calibrated band, scaled to this one; without any, the expectation."""
-        known = self.quantiles or {0: [1.0] * len(QUANTILES)}
-        nearest = min(sorted(known), key=lambda other: abs(other - band))
-        return [max(value, 0) * 2 ** ((band - nearest) / BANDS_PER_DOUBLING) for value in known[nearest]]
+    def _quantiles_at(self, cell: Cell) -> list[float]:
+        """The quantiles of the nearest calibrated cell, scaled to this one; without any, the expectation."""
+        known = self.quantiles or {(0, 0): [1.0] * len(QUANTILES)}
+        nearest = min(known, key=lambda other: _distance(cell, other))
+        return [max(value, 0) * _scale(cell, nearest) for value in known[nearest]]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store both parts."""
@@ -107,19 +156,30 @@ class DemandForecaster:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandForecaster":
         """The forecaster that `save` stored."""
-        freq, origin, bands, quantiles = spark.read.schema(_SCHEMA).parquet(f"{path}/quantiles").first()
-        return cls(freq, origin, LinearModel.load(spark, f"{path}/traffic"), dict(zip(bands, quantiles)))
+        freq, origin, cells, quantiles = spark.read.schema(_SCHEMA).parquet(f"{path}/quantiles").first()
+        return cls(freq, origin, LinearModel.load(spark, f"{path}/traffic"), dict(zip(map(tuple, cells), quantiles)))
+
+
+def _pools(sizes: Mapping[Cell, int]) -> Iterator[tuple]:
+    """Each cell with the nearest cells that together have enough outcomes, and what scales those to it."""
+    for cell in sizes:
+        pooled = 0
+        for other in sorted(sizes, key=lambda other: _distance(cell, other)):
+            yield list(cell), *other, _scale(cell, other)
+            pooled += sizes[other]
+            if pooled >= MIN_OUTCOMES:
+                break
 
 
 def fit_demand_forecaster(
-    history: DataFrame, holidays: DataFrame, traffic: LinearModel, freq: str, origin: dt.date
+    history: DataFrame, holidays: DataFrame, traffic: LinearModel, freq: str, origin: dt.date, horizon: int
 ) -> DemandForecaster:
-    """Calibrate the quantiles of a daily (`D`) or monthly (`M`) history that ends before `origin`."""
-    periods = CALIBRATION_PERIODS[freq]
-    expected = DemandForecaster(freq, origin, traffic, {}).expectations(history, holidays, -periods, periods)
-    recent = history.where(F.col("period_start") >= add_periods(F.lit(origin), -periods, freq))
-    sold = F.zeroifnull("demand").cast("double")
-    outcomes = {"n": F.count("*"), "quantiles": F.percentile_approx(sold, list(QUANTILES.values()), 1_000)}
-    bands = expected.join(recent, ["item_id", "period_start"], "left").groupBy("band").agg(*named(outcomes)).collect()
-    reliable = [row for row in bands if row.n >= MIN_OUTCOMES] or bands
-    return DemandForecaster(freq, origin, traffic, {row.band: row.quantiles for row in reliable})
+    """Calibrate the quantiles up to `horizon` on a daily (`D`) or monthly (`M`) history that ends before `origin`."""
+    expected = DemandForecaster(freq, origin, traffic, {}).expectations(history, holidays, horizon, replay=True)
+    outcomes = expected.join(history, ["item_id", "period_start"], "left").fillna(0, ["demand"])
+    counts = materialize(value_counts(outcomes, ["band", "lead", "demand"]))
+    sizes = {(band, lead): n for band, lead, n in counts.groupBy("band", "lead").sum("n").collect()}
+    pools = local_table(history.sparkSession, _pools(sizes), "cell array<int>, band int, lead int, scale double")
+    pooled = attach(counts, pools, ["band", "lead"]).groupBy("cell", F.expr("demand * scale AS demand"))
+    cells = quantiles_of_counts(materialize(pooled.agg(F.sum("n").alias("n"))), "demand", QUANTILES, ["cell"]).collect()
+    return DemandForecaster(freq, origin, traffic, {tuple(cell): quantiles for cell, *quantiles in cells})

@@ -4,7 +4,7 @@ Spark reduces the rows to their covariance matrix in one pass. Every fit, boosti
 follows from that matrix, so more targets or more steps cost no further pass over the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,11 +62,22 @@ def _from_standardised(
     return LinearModel(list(features), list(targets), fitted, slopes.T.tolist(), list(steps))
 
 
-def fit_ridge(df: DataFrame, features: Sequence[str], targets: Sequence[str], penalty: float = 1e-4) -> LinearModel:
-    """Least squares with a penalty on the standardised slopes, which keeps collinear features harmless."""
+def fit_ridge(
+    df: DataFrame,
+    features: Sequence[str],
+    targets: Sequence[str],
+    penalty: float = 1e-4,
+    unit_penalties: Mapping[str, float] | None = None,
+) -> LinearModel:
+    """Least squares with a penalty on the standardised slopes, which keeps collinear features harmless.
+
+    `unit_penalties` weigh on the slopes of some features in their own units. They hold back a feature that has varied
+    little so far, and leave one alone that has run through its whole range.
+    """
     moments, width = collect_moments(df, [*features, *targets]), len(features)
     matrix = moments.correlation
-    weights = np.linalg.solve(matrix[:width, :width] + penalty * np.eye(width), matrix[:width, width:])
+    own = np.array([(unit_penalties or {}).get(name, 0.0) for name in features]) / moments.scale[:width] ** 2
+    weights = np.linalg.solve(matrix[:width, :width] + np.diag(penalty + own), matrix[:width, width:])
     return _from_standardised(features, targets, moments, weights, [1] * len(targets))
 
 

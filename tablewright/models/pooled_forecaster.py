@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import flag
+from tablewright.functions.logic import flag, named
 from tablewright.models.baselines import QUANTILES, with_horizons
 from tablewright.models.linear import LinearModel, fit_ridge
 from tablewright.operators.calendars import flag_holidays
@@ -21,9 +21,9 @@ from tablewright.operators.reshape import split_by_entity
 from tablewright.runtime import concurrently, local_table, materialize
 from tablewright.sources.sinks import write_table
 
-LEAD_DAYS = (1, 3, 7, 14, 28, 56, 112, 224)
 RECENT_DAYS = 7
 YEAR = 365.25
+YEARLY_PENALTY = 0.02
 
 _LEAD_SCHEMA = "days int, persistence double, errors array<double>"
 
@@ -119,20 +119,28 @@ class PooledForecaster:
         return cls(LinearModel.load(spark, f"{path}/calendar"), leads)
 
 
-def fit_pooled_forecaster(rows: DataFrame, keys: Sequence[str]) -> PooledForecaster:
-    """Learn from all series of a `relative_history`. Yearly terms are used only if one covers a whole year."""
-    rows = rows.where("_level IS NOT NULL")
-    covers_a_year = not rows.where(F.col("_days") > YEAR).isEmpty()
-    terms = _weekly_terms("_date") | (_yearly_terms("_date") if covers_a_year else {})
-    calendar = fit_ridge(rows, list(terms), ["_relative"], penalty=1e-3)
+def lead_days(horizon: int) -> list[int]:
+    """The lead times at which errors are learned: they double until they would pass the horizon."""
+    return [1 << doublings for doublings in range(horizon.bit_length())]
+
+
+def fit_pooled_forecaster(rows: DataFrame, keys: Sequence[str], horizon: int) -> PooledForecaster:
+    """Learn from all series of a `relative_history`, for forecasts up to `horizon` days ahead.
+
+    The yearly and trend terms are shrunk the more, the less of a year the history has seen.
+    """
+    rows, yearly, leads = rows.where("_level IS NOT NULL"), _yearly_terms("_date"), lead_days(horizon)
+    calendar = fit_ridge(
+        rows, [*_weekly_terms("_date"), *yearly], ["_relative"], 1e-3, dict.fromkeys(yearly, YEARLY_PENALTY)
+    )
 
     ordered = Window.partitionBy(*keys).orderBy("_date")
-    outcomes = {f"_after_{days}": F.lead("_deviation", days).over(ordered) - F.col("_usual") for days in LEAD_DAYS}
-    origins = _deviations(rows, keys, calendar).withColumns(outcomes)
-    replays = split_by_entity(origins, "days", {days: {"_later": f"_after_{days}"} for days in LEAD_DAYS}, ["_recent"])
+    outcomes = {f"_after_{days}": F.lead("_deviation", days).over(ordered) - F.col("_usual") for days in leads}
+    origins = materialize(_deviations(rows, keys, calendar).select("_recent", *named(outcomes)))
+    replays = split_by_entity(origins, "days", {days: {"_later": f"_after_{days}"} for days in leads}, ["_recent"])
     replays = replays.where("_later IS NOT NULL")
     share = F.expr("least(greatest(try_divide(sum(_recent * _later), sum(_recent * _recent)), 0), 1)")
     lasting = replays.groupBy("days").agg(share.alias("persistence"))
     errors = F.percentile_approx(F.expr("_later - persistence * _recent"), list(QUANTILES.values()), 1_000)
-    leads = attach(replays, lasting, ["days"]).groupBy("days", "persistence").agg(errors).collect()
-    return PooledForecaster(calendar, sorted(Lead(*row) for row in leads))
+    learned = attach(replays, lasting, ["days"]).groupBy("days", "persistence").agg(errors).collect()
+    return PooledForecaster(calendar, sorted(Lead(*row) for row in learned))

@@ -5,5 +5,6 @@ from tablewright.plans.demand import forecasts, series
 JOBS = (
     series.demand_series_export,
     forecasts.demand_forecast,
+    forecasts.demand_forecast_accuracy,
     forecasts.roll_up_forecast_export,
 )

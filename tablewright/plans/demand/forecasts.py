@@ -1,20 +1,21 @@
 """Quantile forecasts of product demand, and monthly roll-ups of exported ones."""
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import ISO_PREFIX, parse_dates
+from tablewright.functions.dates import ISO_PREFIX, parse_dates, period_number
 from tablewright.functions.numbers import at_least
-from tablewright.models.baselines import QUANTILES
-from tablewright.models.demand_forecaster import fit_demand_forecaster, fit_traffic
+from tablewright.models.baselines import QUANTILES, pooled_accuracy, series_accuracy
+from tablewright.models.demand_forecaster import DemandForecaster, fit_demand_forecaster, fit_traffic
 from tablewright.operators.calendars import resample
 from tablewright.operators.reshape import union_all
 from tablewright.plans.demand.series import FORECAST_START, FREQUENCIES, daily_demand, demand_series, read_order_exports
-from tablewright.runtime import concurrently, map_concurrently, materialize, output_folder
+from tablewright.runtime import map_concurrently, materialize, output_folder
 from tablewright.sources.files import read_csv
-from tablewright.sources.sinks import write_csv
+from tablewright.sources.sinks import write_csv, write_table
 from tablewright.sources.tables import lookup, read_table
 from tablewright.sources.versions import publishing
 
@@ -23,34 +24,20 @@ ORDERS_END = dt.date(2022, 7, 1)
 EXPORT_SCHEMA = "item_id string, date string, p10 double, p50 double, p90 double"
 
 
-def demand_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    forecast_start: dt.date = FORECAST_START,
-    orders_end: dt.date = ORDERS_END,
+def _forecast_series(
+    series: Mapping[str, DataFrame], holidays: DataFrame, out: str, forecast_start: dt.date, orders_end: dt.date
 ) -> DataFrame:
-    """Forecast every product 30 days and 48 months from the first day of a month, using earlier orders only.
-
-    Publishes both models and exports their quantiles. `actual` is filled in for periods before `orders_end`.
-    """
+    """Publish a model per frequency, and export the quantiles that its saved copy gives."""
     if forecast_start.day != 1:
         raise ValueError(f"The forecast must start on the first day of a month, not on {forecast_start}.")
-    out = output_folder(spark, out_dir)
-    holidays = lookup(read_table(spark, data_dir, "lookups"), "holiday")
-    series = demand_series(read_order_exports(spark, data_dir))
-    is_history = F.col("period_start") < forecast_start
+    spark, is_history = holidays.sparkSession, F.col("period_start") < forecast_start
     traffic = fit_traffic(series["D"].where(is_history), holidays, forecast_start)
 
     def forecast(freq: str) -> DataFrame:
         history = series[freq].where(is_history)
-        model = fit_demand_forecaster(history, holidays, traffic, freq, forecast_start)
         with publishing(spark, f"{out}/demand_models/{FREQUENCIES[freq]}") as folder:
-            quantiles, _ = concurrently(
-                spark,
-                lambda: materialize(model.forecast(history, holidays, HORIZONS[freq])),
-                lambda: model.save(spark, folder),
-            )
+            fit_demand_forecaster(history, holidays, traffic, freq, forecast_start, HORIZONS[freq]).save(spark, folder)
+        quantiles = materialize(DemandForecaster.load(spark, folder).forecast(history, holidays, HORIZONS[freq]))
         write_csv(quantiles.withColumnRenamed("period_start", "date"), f"{out}/demand_forecast/{FREQUENCIES[freq]}")
         actual = F.when(F.col("period_start") < orders_end, F.zeroifnull("demand"))
         return quantiles.join(series[freq].where(~is_history), ["item_id", "period_start"], "left").select(
@@ -60,6 +47,54 @@ def demand_forecast(
     return union_all(*map_concurrently(spark, forecast, FREQUENCIES))
 
 
+def _load(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    return demand_series(read_order_exports(spark, data_dir)), lookup(read_table(spark, data_dir, "lookups"), "holiday")
+
+
+def demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forecast_start: dt.date = FORECAST_START,
+    orders_end: dt.date = ORDERS_END,
+) -> DataFrame:
+    """Forecast every product 30 days and 48 months from the first day of a month, using earlier orders only.
+
+    Publishes both models and exports their quantiles. `actual` is filled in for periods before `orders_end`.
+    """
+    return _forecast_series(*_load(spark, data_dir), output_folder(spark, out_dir), forecast_start, orders_end)
+
+
+def sparse_naive_errors(history: DataFrame, freq: str, end: dt.date) -> DataFrame:
+    """Each item's mean absolute step from its first period to the last before `end`, absent periods counting 0."""
+    ordered = Window.partitionBy("item_id").orderBy("step")
+    rows = history.withColumn("step", period_number("period_start", F.lit(end), freq)).where("step < 0")
+    goes_on = F.lead("step").over(ordered) == F.col("step") + 1
+    following = F.when(goes_on, F.lead("demand").over(ordered)).otherwise(0)
+    step_out = F.when(F.col("step") < -1, F.abs(following - F.col("demand"))).otherwise(0)
+    step_out_of_gap = F.when(F.lag("step").over(ordered) < F.col("step") - 1, F.abs("demand")).otherwise(0)
+    moves = rows.withColumn("moved", step_out + step_out_of_gap).groupBy(F.lit(freq).alias("freq"), "item_id")
+    return moves.agg(F.try_divide(F.sum("moved"), -F.min("step") - 1).alias("naive_error"))
+
+
+def demand_forecast_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forecast_start: dt.date = FORECAST_START,
+    orders_end: dt.date = ORDERS_END,
+) -> DataFrame:
+    """Back-test the median of `demand_forecast` per product by WAPE, RMSE, MASE and MAPE; stores totals too."""
+    out, (series, holidays) = output_folder(spark, out_dir), _load(spark, data_dir)
+    forecast = _forecast_series(series, holidays, out, forecast_start, orders_end)
+    scored = forecast.withColumnsRenamed({"actual": "demand", "p50": "forecast"})
+    naive = union_all(*[sparse_naive_errors(rows, freq, forecast_start) for freq, rows in series.items()])
+    accuracy = series_accuracy(scored, naive, ["freq", "item_id"], "period_start").drop("n_days")
+    stored = write_table(accuracy, f"{out}/demand_accuracy")
+    write_table(pooled_accuracy(scored, stored, ["freq"]), f"{out}/demand_accuracy_overall")
+    return stored
+
+
 def forecast_rollup(export: DataFrame, daily: DataFrame) -> DataFrame:
     """Monthly sums of exported daily quantiles beside the actual demand, and whether the top sum `covered` it.
 

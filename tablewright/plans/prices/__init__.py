@@ -14,6 +14,7 @@ JOBS = (
     quality.price_market_correlations,
     forecasts.price_baseline_forecast,
     forecasts.price_global_forecast,
+    forecasts.price_forecast_accuracy,
     forecasts.price_forecaster_selection,
     dashboard.ingest_price_deliveries,
     dashboard.price_forecast_dashboard,

@@ -1,19 +1,26 @@
-"""Price forecasts, and back-tests to choose between simple methods."""
+"""Price forecasts, and back-tests to choose between them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.models.baselines import (
+    METRICS,
     QUANTILES,
     benchmark_forecasts,
     forecast_accuracy,
     forecast_quantiles,
+    naive_errors,
+    pooled_accuracy,
     rank_forecasters,
+    series_accuracy,
 )
-from tablewright.models.pooled_forecaster import fit_pooled_forecaster, relative_history
+from tablewright.models.pooled_forecaster import PooledForecaster, fit_pooled_forecaster, relative_history
+from tablewright.operators.reshape import union_all
 from tablewright.operators.splits import TEST, TRAIN
 from tablewright.plans.prices.series import SERIES, load_series
-from tablewright.runtime import concurrently, materialize, output_folder
+from tablewright.runtime import materialize, output_folder
 from tablewright.sources.files import read_csv
 from tablewright.sources.sinks import write_csv, write_table
 from tablewright.sources.tables import lookup, read_table
@@ -22,6 +29,7 @@ from tablewright.sources.versions import new_version, publishing, version_path
 HORIZON_DAYS = 500
 WEEK = 7
 
+_DAY = [*SERIES, "forecast_date"]
 _EXPORT_SCHEMA = "board_id bigint, grade string, forecast_date date, horizon int, p10 double, p50 double, p90 double"
 
 
@@ -41,6 +49,22 @@ def read_forecast(spark: SparkSession, export_dir: str, version: str) -> DataFra
     return read_csv(spark, version_path(export_dir, version), _EXPORT_SCHEMA, pathGlobFilter="part-*.csv")
 
 
+def _learned_forecast(series: DataFrame, data_dir: str, out: str, horizon: int, version: str) -> DataFrame:
+    """Publish a forecaster of the training days, and export the quantiles that its saved copy gives."""
+    spark = series.sparkSession
+    holidays = lookup(read_table(spark, data_dir, "lookups"), "holiday")
+    history = relative_history(series.where(TRAIN), SERIES, "trade_date", holidays)
+    with publishing(spark, f"{out}/price_model", version) as folder:
+        fit_pooled_forecaster(history, SERIES, horizon).save(spark, folder)
+    forecast = materialize(PooledForecaster.load(spark, folder).forecast(history, SERIES, holidays, horizon))
+    export_forecast(forecast, f"{out}/price_global", version)
+    return forecast
+
+
+def _observed(series: DataFrame) -> DataFrame:
+    return series.where(f"{TEST} AND NOT imputed").selectExpr(*SERIES, "trade_date AS forecast_date", "demand")
+
+
 def price_baseline_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -65,22 +89,40 @@ def price_global_forecast(
 
     Returns them beside the `actual` price, where a test day has one of its own.
     """
-    out, version = output_folder(spark, out_dir), version or new_version()
-    holidays = lookup(read_table(spark, data_dir, "lookups"), "holiday")
     series = materialize(load_series(spark, data_dir))
-    history = relative_history(series.where(TRAIN), SERIES, "trade_date", holidays)
-    model = fit_pooled_forecaster(history, SERIES)
-    with publishing(spark, f"{out}/price_model", version) as folder:
-        forecast, _ = concurrently(
-            spark,
-            lambda: materialize(model.forecast(history, SERIES, holidays, horizon)),
-            lambda: model.save(spark, folder),
-        )
-    export_forecast(forecast, f"{out}/price_global", version)
-    observed = series.where(f"{TEST} AND NOT imputed")
-    actuals = observed.selectExpr(*SERIES, "trade_date AS forecast_date", "demand AS actual")
-    day = [*SERIES, "forecast_date"]
-    return forecast.join(actuals, day, "left").select(*day, "horizon", "actual", *QUANTILES)
+    forecast = _learned_forecast(series, data_dir, output_folder(spark, out_dir), horizon, version or new_version())
+    actuals = _observed(series).withColumnRenamed("demand", "actual")
+    return forecast.join(actuals, _DAY, "left").select(*_DAY, "horizon", "actual", *QUANTILES)
+
+
+def compare_forecasts(forecasts: Mapping[str, DataFrame], series: DataFrame) -> DataFrame:
+    """Score the `p50` of any named forecasts on the test days that have a price of their own, and `rank` the models.
+
+    There is a row per model and series, and one per model with null keys for all its series together.
+    """
+    medians = [
+        rows.select(*_DAY, F.lit(name).alias("model"), F.col("p50").alias("forecast"))
+        for name, rows in forecasts.items()
+    ]
+    scored = materialize(union_all(*medians).join(_observed(series), _DAY))
+    naive = naive_errors(series.where(TRAIN), SERIES, "trade_date")
+    per_series = materialize(series_accuracy(scored, naive, SERIES, "forecast_date", ["model"]))
+    ranked = rank_forecasters(union_all(per_series, pooled_accuracy(scored, per_series, ["model"])), SERIES, ["model"])
+    return ranked.select("model", *SERIES, "n_days", "actuals", "forecasts", *METRICS, "rank")
+
+
+def price_forecast_accuracy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Back-test the learned forecaster against the seasonal baseline, and export the metrics."""
+    out, series = output_folder(spark, out_dir), materialize(load_series(spark, data_dir))
+    forecasts = {
+        "learned": _learned_forecast(series, data_dir, out, horizon, new_version()),
+        "baseline": baseline_forecast(series, horizon),
+    }
+    accuracy = materialize(compare_forecasts(forecasts, series))
+    write_csv(accuracy.drop("actuals", "forecasts"), f"{out}/price_accuracy")
+    return accuracy
 
 
 def price_forecaster_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

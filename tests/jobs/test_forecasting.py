@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from tablewright.models.baselines import series_accuracy
 from tablewright.plans import demand, prices
-from tablewright.plans.demand.forecasts import demand_forecast, roll_up_forecast_export
+from tablewright.plans.demand.forecasts import demand_forecast, roll_up_forecast_export, sparse_naive_errors
 from tablewright.plans.demand.series import demand_series_export
 from tablewright.plans.prices.dashboard import price_forecast_dashboard
 from tablewright.plans.prices.forecasts import price_global_forecast
@@ -71,6 +74,66 @@ def test_the_demand_forecast_beats_forecasting_nothing(runs, defined, freq, name
     assert pinball_loss(forecast) < pinball_loss(forecast.assign(p10=0, p50=0, p90=0))
 
 
+def _metrics(actuals, forecasts, naive_error) -> list:
+    """WAPE, RMSE, MASE and MAPE, with None for one whose divisor is zero or unknown."""
+    actuals, errors = np.abs(actuals), np.abs(np.subtract(actuals, forecasts))
+    shares = errors[actuals > 0] / actuals[actuals > 0]
+    return [
+        errors.sum() / actuals.sum() if actuals.any() else None,
+        np.sqrt(np.mean(errors**2)),
+        errors.mean() / naive_error if naive_error else None,
+        shares.mean() if len(shares) else None,
+    ]
+
+
+def test_price_accuracy_follows_from_both_forecasts(runs, defined):
+    days, rows = defined(
+        "price_forecast_input"
+    ).sort_values("trade_date"), runs["price_forecast_accuracy"].result.collect()
+    history = days.query("split == 'train'").groupby(["board_id", "grade"]).demand
+    observed = days.query("split == 'test' and not imputed").rename(columns={"trade_date": "forecast_date"})
+    for model, job in {"learned": "price_global_forecast", "baseline": "price_baseline_forecast"}.items():
+        scored, own = observed.merge(runs[job].frame), {row[1:3]: row for row in rows if row.model == model}
+        pooled = own.pop((None, None))
+        assert len(own) == scored.groupby(["board_id", "grade"]).ngroups
+        for series, part in scored.groupby(["board_id", "grade"]):
+            naive_error = history.get_group(series).diff().abs().mean()
+            assert_rows(
+                [own[series][3:10]],
+                [(len(part), list(part.demand), list(part.p50), *_metrics(part.demand, part.p50, naive_error))],
+            )
+        wape, rmse, _, mape = _metrics(scored.demand, scored.p50, None)
+        mase = np.mean([row.mase for row in own.values()])
+        assert_rows([pooled[3:10]], [(len(scored), None, None, wape, rmse, mase, mape)])
+    assert [row.model for row in rows if row.board_id is None and row.rank == 1] == ["learned"]
+    assert len(runs["price_forecast_accuracy"].csv("price_accuracy")) == len(rows)
+
+
+def test_demand_accuracy_follows_from_the_forecast_and_the_zero_filled_history(runs, defined):
+    run, keys = runs["demand_forecast_accuracy"], ["freq", "item_id"]
+    scored = runs["demand_forecast"].frame.dropna().sort_values("period_start").groupby(keys)
+    history, rows = defined("demand_series_export").query("is_train").groupby(keys), run.result.collect()
+    assert len(rows) == scored.ngroups and len(run.table("demand_accuracy_overall")) == 2
+    for row in rows:
+        own, sold = scored.get_group(row[:2]), history.get_group(row[:2]).set_index("period_start").demand
+        periods = pd.date_range(sold.index.min(), "2021-12-31", freq={"D": "D", "M": "MS"}[row.freq]).date
+        naive_error = sold.reindex(periods, fill_value=0).diff().abs().mean() if len(periods) > 1 else None
+        expected = (list(own.actual), list(own.p50), naive_error, *_metrics(own.actual, own.p50, naive_error))
+        assert_rows([row[2:]], [expected])
+
+
+def test_demand_accuracy_by_hand(spark):
+    months, schema = [
+        dt.date(2021, month, 1) for month in range(1, 10)
+    ], "item_id string, period_start date, demand long"
+    # The history is 4, 0, 0, 2, -1, 0, whose five steps add up to 10.
+    history = local_table(spark, [("a", months[0], 4), ("a", months[3], 2), ("a", months[4], -1)], schema)
+    scored = local_table(spark, zip("aaa", months[6:], [0, 4, -2], [1, 2, 0]), f"{schema}, forecast double")
+    naive = sparse_naive_errors(history, "M", months[6]).drop("freq")
+    expected = ("a", 3, [0, 4, -2], [1, 2, 0], 2, 5 / 6, 3**0.5, 5 / 6, 0.75)
+    assert_rows(series_accuracy(scored, naive, ["item_id"], "period_start"), [expected])
+
+
 def test_held_out_rows_do_not_reach_the_forecasts(spark, runs, data_dir, tmp_path):
     inflated = "price_total * if(trade_date > '2022-09-01', 9, 1)"
     changed = {

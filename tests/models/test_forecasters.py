@@ -49,7 +49,7 @@ def test_the_pooled_forecaster_shares_the_calendar_between_levels(spark, holiday
     ]
     rows += [("young", day, 5.0) for day in DAYS[393:400]] + [("void", day, None) for day in DAYS[:400]]
     history = relative_history(local_table(spark, rows, SERIES), ["item_id"], "period_start", holidays)
-    fit_pooled_forecaster(history, ["item_id"]).save(spark, str(tmp_path))
+    fit_pooled_forecaster(history, ["item_id"], 28).save(spark, str(tmp_path))
     forecast = PooledForecaster.load(spark, str(tmp_path)).forecast(history, ["item_id"], holidays, 28).collect()
     assert len(forecast) == 3 * 28
     for row in forecast:
@@ -67,7 +67,7 @@ def test_demand_quantiles_cover_what_they_promise(spark, holidays, tmp_path):
     sold = sales[(sales.demand > 0) & (sales.period_start < ORIGIN)].values.tolist() + [("returned", DAYS[0], -1)]
     history = materialize(local_table(spark, sold, SERIES))
     traffic = fit_traffic(history, holidays, ORIGIN)
-    fit_demand_forecaster(history, holidays, traffic, "D", ORIGIN).save(spark, str(tmp_path))
+    fit_demand_forecaster(history, holidays, traffic, "D", ORIGIN, 28).save(spark, str(tmp_path))
     forecast = DemandForecaster.load(spark, str(tmp_path)).forecast(history, holidays, 28).toPandas()
 
     assert len(forecast) == 41 * 28 and forecast.eval("0 <= p10 <= p50 <= p90").all()
@@ -76,3 +76,29 @@ def test_demand_quantiles_cover_what_they_promise(spark, holidays, tmp_path):
     assert (busy.demand < busy.p10).mean() == pytest.approx(0.1, abs=0.06)
     daily = forecast.groupby("period_start").p50.sum()
     assert daily[daily.index.isin(HOLIDAYS)].mean() / daily.median() == pytest.approx(0.6, abs=0.1)
+
+
+def test_absent_days_teach_the_same_as_days_with_no_demand(spark, holidays):
+    def is_open(day):
+        return day.weekday() != 6 and day not in HOLIDAYS
+
+    def forecast(rows):
+        history = materialize(local_table(spark, rows, SERIES))
+        model = fit_demand_forecaster(history, holidays, fit_traffic(history, holidays, ORIGIN), "D", ORIGIN, 28)
+        return model.forecast(history, holidays, 28)
+
+    sales = [(item, day, 10 * is_open(day)) for item in "abc" for day in DAYS[:400]]
+    expected = [(item, day, *[10.0 * is_open(day)] * 3) for item in "abc" for day in DAYS[400:]]
+    assert_rows(forecast(sales), expected)
+    assert_rows(forecast([row for row in sales if row[2]]), expected)
+
+
+def test_errors_are_learned_out_to_the_horizon_and_a_short_history_gets_no_yearly_swing(spark, holidays):
+    def fitted(days):
+        rows = [("a", day, 100 + n / len(days) + n % 2) for n, day in enumerate(days)]
+        history = relative_history(local_table(spark, rows, SERIES), ["item_id"], "period_start", holidays)
+        return history, fit_pooled_forecaster(history, ["item_id"], 500)
+
+    assert fitted(DAYS[:400])[1].leads[-1].days == 256
+    history, model = fitted(DAYS[:30])
+    assert all(abs(row.p50 - 101) < 3 for row in model.forecast(history, ["item_id"], holidays, 500).collect())
