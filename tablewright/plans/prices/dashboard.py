@@ -25,11 +25,12 @@ from tablewright.sources.sinks import DATE_PARTS, read_stored, with_date_parts,
 from tablewright.sources.tables import PRICE_MEASURES, SCHEMAS, read_table
 from tablewright.sources.versions import new_version
 from tablewright.streaming.arrivals import arriving_csv, drain, handle_new_files
-from tablewright.streaming.slices import replace_slices
+from tablewright.streaming.slices import replace_slices, with_earlier_parts
 
 REAL, FORECAST = "real", "forecast"
 DELIVERY = ["board_id", "source_file"]
-QUARANTINE_SHARDS = 16
+# A correction rewrites only the months of its own bucket of boards. These must not change over a table's life.
+BOARDS_PER_BUCKET, BUCKETS = 16, 1_024
 
 _ACTUALS_SCHEMA = (
     "board_id bigint, trade_date date, grade string, measure string, value double, tag string, source_file string"
@@ -58,17 +59,17 @@ def apply_deliveries(deliveries: DataFrame, out_dir: str) -> None:
     Each covered day also gets a row without a measure. It remembers which file speaks for the day when that
     file lacks it, so that an older delivery arriving late cannot bring the day back.
     """
-    deliveries = materialize(deliveries)
+    bucket = F.expr(f"int(pmod(board_id div {BOARDS_PER_BUCKET}, {BUCKETS}))")
 
     def update_prices() -> None:
         days = materialize(covered_days(deliveries))
         rows = union_all(actual_prices(deliveries, days), days.withColumn("tag", F.lit(REAL)))
-        monthly = with_date_parts(rows, "trade_date", "month")
-        replace_slices(monthly, f"{out_dir}/prices", ["tag", *DATE_PARTS["month"]], SERIES_DAY, "source_file")
+        monthly = with_date_parts(rows, "trade_date", "month").withColumn("bucket", bucket)
+        replace_slices(monthly, f"{out_dir}/prices", ["tag", *DATE_PARTS["month"], "bucket"], SERIES_DAY, "source_file")
 
     def quarantine() -> None:
-        unusable = deliveries.where(f"NOT ({USABLE})").withColumn("shard", F.pmod("board_id", F.lit(QUARANTINE_SHARDS)))
-        replace_slices(unusable, f"{out_dir}/quarantine/price_deliveries", ["shard"], DELIVERY)
+        unusable = deliveries.where(f"NOT ({USABLE})").withColumn("bucket", bucket)
+        replace_slices(unusable, f"{out_dir}/quarantine/price_deliveries", ["bucket"], DELIVERY)
 
     concurrently(deliveries.sparkSession, update_prices, quarantine)
 
@@ -82,10 +83,17 @@ def read_actual_prices(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_price_deliveries(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Apply the CSV deliveries that have arrived since the last run, and return the current actual prices."""
+    """Apply the CSV deliveries that have arrived since the last run, and return the current actual prices.
+
+    A delivery may come in several files, and in any batches.
+    """
     out = output_folder(spark, out_dir)
     arrivals = arriving_csv(spark, landing_dir, SCHEMAS["market_prices"], files_per_batch)
-    drain(handle_new_files(arrivals, lambda batch: apply_deliveries(batch, out), f"{out}/progress/prices"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        apply_deliveries(with_earlier_parts(batch, f"{out}/received_prices", number, DELIVERY), out)
+
+    drain(handle_new_files(arrivals, handle, f"{out}/progress/prices"))
     return read_actual_prices(spark, out)
 
 

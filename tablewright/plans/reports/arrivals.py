@@ -17,7 +17,7 @@ from tablewright.runtime import concurrently, map_concurrently, materialize, out
 from tablewright.sources.sinks import read_stored
 from tablewright.sources.tables import SCHEMAS, read_table
 from tablewright.streaming.arrivals import arriving_parquet, drain, handle_new_files
-from tablewright.streaming.slices import replace_slices
+from tablewright.streaming.slices import append_batch, replace_slices
 
 LOADERS = {"domestic": domestic_rows, "import": import_rows}
 
@@ -31,11 +31,7 @@ _LOG_SCHEMA = (
 )
 
 
-def _store_per_file(rows: DataFrame, table: str) -> None:
-    replace_slices(with_origin(rows, "year"), table, ["year"], [FILE])
-
-
-def apply_domestic_reports(cells: DataFrame, lookups: DataFrame, out_dir: str) -> None:
+def apply_domestic_reports(cells: DataFrame, lookups: DataFrame, out_dir: str, batch: int) -> None:
     """Let each valid domestic report replace its territory's month in the sales table, unless that is newer."""
     rows = domestic_rows(cells, lookups)
     sales = latest_per_key(rows.where("accepted"), ["territory", "year", "month"], FILE).selectExpr(
@@ -45,11 +41,11 @@ def apply_domestic_reports(cells: DataFrame, lookups: DataFrame, out_dir: str) -
     concurrently(
         cells.sparkSession,
         lambda: replace_slices(sales, f"{out_dir}/vehicle_sales", month, [*month, "territory"], version=FILE),
-        lambda: _store_per_file(unknown_names(rows), f"{out_dir}/quarantine/vehicle_sales"),
+        lambda: append_batch(unknown_names(rows), f"{out_dir}/quarantine/vehicle_sales", batch, [FILE]),
     )
 
 
-def log_report_quality(cells: DataFrame, lookups: DataFrame, out_dir: str) -> None:
+def log_report_quality(cells: DataFrame, lookups: DataFrame, out_dir: str, batch: int) -> None:
     """Log each vehicle report's row counts and verdict, and store its unknown names. A file is logged once."""
     spark = cells.sparkSession
     loaded = map_concurrently(
@@ -69,8 +65,8 @@ def log_report_quality(cells: DataFrame, lookups: DataFrame, out_dir: str) -> No
     log = log.withColumn("unknown_names", F.coalesce("unknown_names", F.array()))
     concurrently(
         spark,
-        lambda: _store_per_file(log, f"{out_dir}/report_log"),
-        lambda: _store_per_file(names, f"{out_dir}/report_unknown_names"),
+        lambda: append_batch(log, f"{out_dir}/report_log", batch, [FILE]),
+        lambda: append_batch(names, f"{out_dir}/report_unknown_names", batch, [FILE]),
     )
 
 
@@ -80,12 +76,12 @@ def _follow_reports(
     data_dir: str,
     out_dir: str,
     files_per_batch: int | None,
-    handle: Callable[[DataFrame, DataFrame, str], None],
+    handle: Callable[[DataFrame, DataFrame, str, int], None],
     progress: str,
 ) -> None:
-    def handle_batch(cells: DataFrame) -> None:
+    def handle_batch(cells: DataFrame, batch: int) -> None:
         # The dictionaries are read for each batch, so a corrected entry applies to the next arrival.
-        handle(materialize(cells), read_table(cells.sparkSession, data_dir, "lookups"), out_dir)
+        handle(materialize(cells), read_table(cells.sparkSession, data_dir, "lookups"), out_dir, batch)
 
     arrivals = arriving_parquet(spark, landing_dir, SCHEMAS["report_cells"], files_per_batch)
     drain(handle_new_files(arrivals, handle_batch, f"{out_dir}/progress/{progress}"))

@@ -19,7 +19,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# While values may hold line breaks, a CSV file cannot be split and is read by one task.
+# While values may hold line breaks, a CSV file cannot be split and is read by one task; but see `bulk_csv`.
 LINE_BREAKS_SETTING = "spark.tablewright.csvLineBreaks"
 
 # Java's own "cp949" is an IBM code page that garbles the extended Hangul syllables; the Windows one is MS949.
@@ -56,12 +56,17 @@ def read_csv(
     return spark.read.schema(schema).options(**{**csv_read_options(spark, encoding), **options}).csv(path)
 
 
+def name_holds(tokens: Sequence[str]) -> Column:
+    """A filter for any file scan: the file's name holds every token. No other file is opened."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return all_of(name.contains(token) for token in tokens)
+
+
 def read_matching(
-    spark: SparkSession, root: str, tokens: Sequence[str], schema: str | StructType, encoding: str = "utf-8"
+    spark: SparkSession, root: str, tokens: Sequence[str], schema: str, encoding: str = "utf-8", **options: str
 ) -> DataFrame:
     """Read the CSV files below `root` whose name holds every token. No other file is opened."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return read_csv(spark, root, schema, encoding).where(all_of(name.contains(token) for token in tokens))
+    return read_csv(spark, root, schema, encoding, **options).where(name_holds(tokens))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -123,6 +128,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system(spark, path).exists(hadoop_path(spark, path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a mark."""
+    file_system(spark, path).create(hadoop_path(spark, path), True).close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none when it is absent."""
     if not exists(spark, folder):

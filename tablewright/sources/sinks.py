@@ -1,6 +1,7 @@
 """Table sinks. Every write can be repeated: it replaces an earlier output, and refuses to replace anything else."""
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql.types import StructType
 from tablewright.functions.dates import calendar_features
 from tablewright.functions.logic import holds, quoted
 from tablewright.runtime import collect_bounded, estimated_bytes, local_table, materialize
-from tablewright.sources.files import CSV_DIALECT, exists, list_names
+from tablewright.sources.files import CSV_DIALECT, exists, file_system, hadoop_path, list_names, touch
 
 DATE_PARTS = {"month": ("year", "month"), "day": ("year", "month", "day")}
 MAX_REWRITTEN_PARTITIONS = 100_000
 SMALL_WRITE_BYTES = 4 * 2**20
 
+_WRITTEN, _SWAPPED = "_WRITTEN", "_SWAPPED"
 _SPARK_OUTPUT = re.compile(r"\.?part-|_temporary$|\.spark-staging-|\w+=")
 
 
@@ -107,19 +109,33 @@ def merge_into_partitions(
 ) -> None:
     """Rewrite only the partitions that `rows` fall in, as `merge(their stored rows, rows)`.
 
-    Other partitions are neither read nor written. Plain Parquet has no transactions: allow one writer per table,
-    and make `merge` idempotent, so that a write that stopped can be repeated.
+    Other partitions are neither read nor written. Plain Parquet has no transactions, and Spark removes a partition
+    before it moves the new one in. So the new content is first written whole to a journal beside the table, and a
+    swap that stopped halfway is finished from there by the next call. Allow one writer per table, and make `merge`
+    idempotent, so that a write that stopped can be repeated.
     """
     if not partition_by:
         raise ValueError("Slices can be replaced only in a partitioned table.")
-    stored = read_stored(rows.sparkSession, path, rows.schema)
-    if exists(rows.sparkSession, path):
-        # The new content must not depend on the files that it is about to replace.
-        rows = materialize(rows)
-        merged = materialize(merge(_in_partitions_of(stored, rows, partition_by), rows))
-    else:
-        merged = merge(stored, rows)
-    _writer(merged, path, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    spark, journal = rows.sparkSession, f"{path}.journal"
+    for entry in (f"{journal}/{name}" for name in list_names(spark, journal)):
+        if exists(spark, f"{entry}/{_WRITTEN}") and not exists(spark, f"{entry}/{_SWAPPED}"):
+            _swap_in(read_stored(spark, entry, rows.schema), path, partition_by)
+            touch(spark, f"{entry}/{_SWAPPED}")
+    stored = read_stored(spark, path, rows.schema)
+    if not exists(spark, path):
+        _swap_in(merge(stored, rows), path, partition_by)
+        return
+    rows, entry = materialize(rows), f"{journal}/{uuid.uuid4().hex}"
+    merged = write_table(merge(_in_partitions_of(stored, rows, partition_by), rows), entry)
+    touch(spark, f"{entry}/{_WRITTEN}")
+    _swap_in(merged, path, partition_by)
+    # The mark goes first, so that an entry that is only half removed is never swapped in.
+    for own in (f"{entry}/{_WRITTEN}", entry):
+        file_system(spark, entry).delete(hadoop_path(spark, own), True)
+
+
+def _swap_in(partitions: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    _writer(partitions, path, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def replace_where(rows: DataFrame, path: str, partition_by: Sequence[str], predicate: Column) -> None:

@@ -28,6 +28,10 @@ SCHEMAS = {
         "flight_number bigint, flight_departure_date date, cabin_class string, cabin_authorised_cap int, "
         "leg_departure_date_time timestamp_ntz, leg_arrival_date_time timestamp_ntz"
     ),
+    "airport_weather": (
+        "observation_id bigint, airport string, observed_at timestamp_ntz, temperature double, rain_mm double, "
+        "cloud_tenths int"
+    ),
     "shop_orders": (
         "ord_no bigint, usr_id string, prod_cd string, color_cd string, prod_qty int, prod_prc bigint, "
         "ord_channel string, reg_dt timestamp_ntz"
@@ -53,6 +57,14 @@ SCHEMAS = {
         "control struct<device_no int, event_date string, command string, duration int, actor string, "
         "reason string, client_ip string>"
     ),
+    "greenhouse_sites": "entry_id bigint, gsm_key bigint, site_name string, region string, crop string",
+    "greenhouse_controllers": (
+        "entry_id bigint, controller_id bigint, gsm_key bigint, controller_model string, firmware string"
+    ),
+    "greenhouse_devices": (
+        "entry_id bigint, gsm_key bigint, controller_id bigint, device_no int, device_kind string, "
+        "device_name string, nickname string"
+    ),
     "vision_files": (
         "path string, modified_at timestamp_ntz, width int, height int, channels int, "
         "pixels array<smallint>, body string"

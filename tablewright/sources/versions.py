@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.files import exists, file_system, hadoop_path, list_names
+from tablewright.sources.files import exists, list_names, touch
 from tablewright.sources.sinks import write_table
 
 _PREFIX = "version="
@@ -43,7 +43,7 @@ def publishing(spark: SparkSession, root: str, version: str | None = None) -> It
     """Yield the folder of a version made of several parts, and mark it finished once all are written."""
     folder = version_path(root, version or new_version())
     yield folder
-    file_system(spark, folder).create(hadoop_path(spark, f"{folder}/{_MARK}"), True).close()
+    touch(spark, f"{folder}/{_MARK}")
 
 
 def write_snapshot(df: DataFrame, root: str, version: str | None = None) -> DataFrame:

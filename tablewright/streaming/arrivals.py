@@ -42,10 +42,10 @@ def ingest_new_files(
 
 
 def handle_new_files(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> StreamingQuery:
-    """Start passing each batch of arrivals to `handle`. After a stop, the last batch may be passed again."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    """Start passing each batch of arrivals and its number to `handle`. After a stop, the last may come again."""
+    writer = stream.writeStream.foreachBatch(handle)
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import anti_join, attach, distinct_keys
-from tablewright.sources.sinks import merge_into_partitions
+from tablewright.operators.joins import anti_join, attach, distinct_keys, semi_join
+from tablewright.runtime import materialize
+from tablewright.sources.sinks import merge_into_partitions, read_stored, write_table
 
 
 def replace_slices(
@@ -26,3 +27,29 @@ def replace_slices(
         return anti_join(stored, new, keys).unionByName(new)
 
     merge_into_partitions(rows, table, partition_by, merge)
+
+
+def _other_batches(like: DataFrame, table: str, batch: int) -> DataFrame:
+    schema = like.selectExpr("*", "bigint(NULL) AS batch").schema
+    return read_stored(like.sparkSession, table, schema).where(F.col("batch") != batch)
+
+
+def append_batch(rows: DataFrame, table: str, batch: int, keys: Sequence[str]) -> None:
+    """Add the rows whose `keys` no other batch has logged, in a folder of their own. Nothing stored is rewritten."""
+    write_table(anti_join(rows, _other_batches(rows, table, batch), keys).hint("rebalance"), f"{table}/batch={batch}")
+
+
+def with_earlier_parts(rows: DataFrame, archive: str, batch: int, keys: Sequence[str]) -> DataFrame:
+    """Archive a batch, and return it with the other rows of the same non-null `keys` that came in other batches.
+
+    A delivery that is spread over several files is thus always seen as far as it has arrived. An index of the keys
+    of each batch spares reading the archive when, as usual, there are no such rows.
+    """
+    stored = write_table(rows, f"{archive}/rows/batch={batch}")
+    index = write_table(distinct_keys(stored, keys), f"{archive}/index/batch={batch}")
+    related = semi_join(_other_batches(index, f"{archive}/index", batch), index, keys)
+    first, last = related.agg(F.min("batch"), F.max("batch")).first()
+    if first is None:
+        return stored
+    earlier = _other_batches(stored, f"{archive}/rows", batch).where(F.col("batch").between(first, last)).drop("batch")
+    return materialize(stored.union(semi_join(earlier, index, keys).subtract(stored)))

@@ -1,5 +1,6 @@
 """Jobs fed by files: whatever the order, the batches and the restarts, they end with the batch result."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -90,7 +91,7 @@ def test_price_corrections_win_even_when_they_arrive_first(spark, tables, tmp_pa
         return dashboard.ingest_price_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
 
     deliveries = read_table(spark, tables, "market_prices")
-    other_tag = tmp_path / "out/prices/tag=plan/year=2022/month=1"
+    other_tag = tmp_path / "out/prices/tag=plan/year=2022/month=1/bucket=0"
     write_table(deliveries.select("board_id", "trade_date", "grade", "source_file"), str(other_tag))
     untouched = set(other_tag.iterdir())
     for name in "bcab":
@@ -110,6 +111,23 @@ def test_price_corrections_win_even_when_they_arrive_first(spark, tables, tmp_pa
     assert len(quarantined) == deliveries.where("trade_date IS NULL OR grade IS NULL").count()
 
 
+def test_a_delivery_may_be_scattered_over_batches(spark, tables, tmp_path):
+    deliveries = read_table(spark, tables, "market_prices")
+    _land(tmp_path / "landing", _files(deliveries, F.monotonically_increasing_id() % 2, write_csv, tmp_path / "parts"))
+    table = dashboard.ingest_price_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/out", files_per_batch=1)
+    assert_matches_definition(table, "actual_prices", tables)
+
+
+def test_a_correction_rewrites_only_the_bucket_of_its_board(spark, tmp_path):
+    def deliver(name, *boards):
+        rows = [{"board_id": b, "source_file": name, "trade_date": dt.date(2022, 1, 1), "grade": "1"} for b in boards]
+        folder = write_tables(tmp_path / name, market_prices=rows)
+        dashboard.apply_deliveries(read_table(spark, folder, "market_prices"), f"{tmp_path}/out")
+        return set(tmp_path.glob("out/prices/**/*.parquet"))
+
+    assert {file.parent.name for file in deliver("a", 1, 100) & deliver("b", 100)} == {"bucket=0"}
+
+
 @pytest.mark.parametrize(
     ("ingest", "handler", "definition"),
     [

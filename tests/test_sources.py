@@ -1,12 +1,14 @@
 """Files in, tables out."""
 
+import csv
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.runtime import local_table
-from tablewright.sources import files, sinks, versions
+from tablewright.sources import bulk_csv, files, sinks, versions
 from tablewright.streaming.slices import replace_slices
 from tests.support import assert_rows, column, configured, final_plan
 
@@ -33,6 +35,25 @@ def test_one_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_pat
         assert_rows(items, [(n, "똠방") for n in range(5_000)])
 
 
+@pytest.mark.parametrize(("encoding", "line_end"), [("utf-8", "\n"), ("cp949", "\r\n")])
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, encoding, line_end):
+    names = ["똠방", "a\nb", 'say "x"\r\n\n', None, "a\rb", " c,d ", "line\n" * 900]
+    rows, splits, stitch = list(enumerate(names * 5)), [], bulk_csv._records
+    with open(tmp_path / "items.csv", "w", encoding=encoding, newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "name"), *rows])
+
+    def counting(lines):
+        splits.append(lines.rdd.getNumPartitions())
+        return stitch(lines)
+
+    monkeypatch.setattr(bulk_csv, "_records", counting)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        assert_rows(bulk_csv.read_bulk_csv(spark, str(tmp_path), "id int, name string", encoding), rows)
+    assert splits[0] > 5
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        bulk_csv.read_bulk_csv(spark, str(tmp_path), "name string, id int", encoding).collect()
+
+
 def test_a_header_that_contradicts_the_schema_fails(spark, tmp_path):
     (tmp_path / "items.csv").write_text("name,id\nx,1\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
@@ -138,6 +159,27 @@ def test_slices_keep_their_greatest_version_whatever_arrives_when(spark, tmp_pat
     assert_rows(sinks.read_stored(spark, path, schema), [("a", 2, 1), ("a", 2, 1), ("b", 3, 1)])
 
 
+def test_a_stop_in_the_middle_of_a_swap_loses_no_slice(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "key string, version int, month int"
+
+    def apply(*rows):
+        replace_slices(local_table(spark, rows, schema), path, ["month"], ["key"], "version")
+
+    def remove_then_stop(*_):
+        monkeypatch.undo()
+        shutil.rmtree(tmp_path / "t/month=1")
+        raise InterruptedError
+
+    apply(("a", 1, 1), ("b", 1, 1), ("c", 1, 2))
+    monkeypatch.setattr(sinks, "_swap_in", remove_then_stop)
+    with pytest.raises(InterruptedError):
+        apply(("a", 2, 1))
+    for batch in [("a", 2, 1), ("b", 3, 1), ("c", 2, 2)]:
+        apply(batch)
+        assert sinks.read_stored(spark, path, schema).count() == 3
+    assert_rows(sinks.read_stored(spark, path, schema), [("a", 2, 1), ("b", 3, 1), ("c", 2, 2)])
+
+
 def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
