@@ -1,56 +1,76 @@
-"""Multinomial logistic regression on feature arrays."""
+"""Multinomial logistic regression on feature arrays. Fitted models are rows of a table, and scoring is a join."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import bind
 from tablewright.models.training_rows import weighted_examples
-from tablewright.runtime import concurrently, local_table
+from tablewright.operators.joins import attach
+from tablewright.runtime import local_table
 from tablewright.sources.sinks import write_table
 
-_CLASSES = "label_index int, label string"
+PENALTY = 0.01
+# A fit ends when it has converged. This only stops one that does not.
+MAX_ITERATIONS = 500
 
+_SCHEMA = "name string, classes array<string>, intercepts array<double>, weights array<array<double>>"
 
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted model and the class that each of its outputs stands for."""
 
-    classes: Sequence[str]
-    model: LogisticRegressionModel
-
-    def score(self, df: DataFrame, features: Column) -> DataFrame:
-        """Add the `classes`, and one probability for each as `scores`."""
-        scored = self.model.transform(df.withColumn("_features", array_to_vector(features)))
-        probabilities = vector_to_array(F.col("_probability"))
-        return scored.select(*df.columns, F.lit(list(self.classes)).alias("classes"), probabilities.alias("scores"))
+class Classifier(NamedTuple):
+    """An intercept and a row of weights for each class."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the weights and the class numbering."""
-        concurrently(
-            spark,
-            lambda: self.model.write().overwrite().save(f"{path}/weights"),
-            lambda: write_table(local_table(spark, enumerate(self.classes), _CLASSES), f"{path}/classes"),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        """The classifier that `save` stored."""
-        numbered = sorted(spark.read.schema(_CLASSES).parquet(f"{path}/classes").collect())
-        return cls([row.label for row in numbered], LogisticRegressionModel.load(f"{path}/weights"))
+    classes: Sequence[str]
+    intercepts: Sequence[float]
+    weights: Sequence[Sequence[float]]
 
 
 def fit_classifier(
-    df: DataFrame, features: Column, label: str, classes: Sequence[str], penalty: float = 0.01, iterations: int = 25
+    df: DataFrame,
+    features: Column,
+    label: str,
+    classes: Sequence[str],
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Classifier:
     """Learn to tell the listed classes apart. Every row's `label` must be one of them."""
-    estimator = LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=iterations)
+    estimator = LogisticRegression(family="multinomial", weightCol="weight", regParam=penalty, maxIter=max_iterations)
     examples = weighted_examples(df, features, F.array_position(F.lit(list(classes)), F.col(label)) - 1)
     if examples is None:
         raise ValueError("A classifier needs at least one training row.")
     model = estimator.fit(examples)
-    model.setFeaturesCol("_features").setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-    return Classifier(classes, model)
+    return Classifier(
+        list(classes), model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist()
+    )
+
+
+def save_classifiers(spark: SparkSession, classifiers: Mapping[str, Classifier], path: str) -> None:
+    """Store named classifiers, one per row. The order of its `classes` is a classifier's label numbering."""
+    write_table(local_table(spark, [(name, *model) for name, model in classifiers.items()], _SCHEMA), path)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _softmax(logits: Column) -> Column:
+    odds = bind(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top)))
+    return bind(odds, lambda each: bind(_total(each), lambda total: F.transform(each, lambda own: own / total)))
+
+
+def score_with_saved(df: DataFrame, features: Column, name: str, path: str) -> DataFrame:
+    """Score each row with the saved classifier that its column `name` names; rows without one are left out.
+
+    Adds the `classes`, and one probability for each as `scores`.
+    """
+    models = df.sparkSession.read.schema(_SCHEMA).parquet(path).toDF(name, "classes", "_intercepts", "_weights")
+
+    def logits(inputs: Column) -> Column:
+        products = F.transform("_weights", lambda row: _total(F.zip_with(row, inputs, lambda a, b: a * b)))
+        return F.zip_with("_intercepts", products, lambda a, b: a + b)
+
+    scores = bind(bind(features, logits), _softmax)
+    return attach(df, models, [name]).select(*df.columns, "classes", scores.alias("scores"))

@@ -1,89 +1,98 @@
 """The connected bright regions of grey images.
 
-Connectivity needs a loop that no array expression offers, so this one step runs in Python, image by image.
-It works on a line's unbroken runs of bright pixels, of which there are far fewer than pixels.
+Tasks find the unbroken runs of bright pixels on each line, and label those that touch, for a whole batch of images
+at once. Spark then aggregates the runs of each region into its size, extent and convex hull.
 """
 
-from collections import defaultdict
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-_REGIONS = pa.list_(
-    pa.struct(
-        {
-            "region_no": pa.int32(),
-            "n_pixels": pa.int64(),
-            **dict.fromkeys(["x_min", "y_min", "x_max", "y_max"], pa.int32()),
-            "hull_area": pa.float64(),
-        }
+
+PIXELS_AT_ONCE = 1 << 22
+_RUN = ("region_no", "y", "x_min", "x_max")
+
+
+def _first_connected(size: int, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """For each of so many nodes the first one that the edges lead to, by hooking and pointer jumping."""
+    first = np.arange(size)
+    while len(upper):
+        np.minimum.at(first, np.maximum(upper, lower), np.minimum(upper, lower))
+        while not np.array_equal(further := first[first], first):
+            first = further
+        apart = first[upper] != first[lower]
+        upper, lower = first[upper[apart]], first[lower[apart]]
+    return first
+
+
+def _labelled_runs(bright: np.ndarray, widths: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The image and `_RUN` columns of each run, for the pixels of several images laid end to end."""
+    pixel, starts = np.flatnonzero(bright), np.cumsum(sizes) - sizes
+    image = starts.searchsorted(pixel, "right") - 1
+    y, x = np.divmod(pixel - starts[image], widths[image])
+    # With a dark border around every image, no run goes on over a line's end or touches another image.
+    strides = widths + 2
+    room = strides * (sizes // widths + 2)
+    place = (np.cumsum(room) - room)[image] + (y + 1) * strides[image] + x + 1
+    opens, closes = np.diff(place, prepend=-1) != 1, np.diff(place, append=-1) != 1
+    image, y, firsts, lasts = image[opens], y[opens], place[opens], place[closes]
+
+    begin = lasts.searchsorted(firsts - strides[image] - 1)
+    touched = firsts.searchsorted(lasts - strides[image] + 1, "right") - begin
+    lower = np.repeat(np.arange(len(firsts)), touched)
+    upper = np.arange(len(lower)) + (begin - np.cumsum(touched) + touched)[lower]
+    first = _first_connected(len(firsts), upper, lower)
+    regions = np.cumsum(first == np.arange(len(first)))
+    return image, regions[first] - regions[image.searchsorted(image)] + 1, y, x[opens], x[closes]
+
+
+def _runs(images: DataFrame, ids: Sequence[str], threshold: int) -> DataFrame:
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["pixels"]).to_numpy().astype(np.int64)
+            _, cuts = np.unique(np.cumsum(sizes) // PIXELS_AT_ONCE, return_index=True)
+            for start, stop in zip(cuts, [*cuts[1:], len(sizes)]):
+                part = batch.slice(start, stop - start)
+                bright = part["pixels"].flatten().to_numpy() > threshold
+                image, *run = _labelled_runs(bright, part["width"].to_numpy().astype(np.int64), sizes[start:stop])
+                columns = [*part.select(ids).take(image).columns, *(values.astype(np.int32) for values in run)]
+                yield pa.record_batch(columns, names=[*ids, *_RUN])
+
+    schema = images.select(*ids, *[F.lit(None).cast("int").alias(name) for name in _RUN]).schema
+    return images.select(*ids, "width", "pixels").mapInArrow(label, schema)
+
+
+def _area_under_envelope(points: str) -> str:
+    """SQL for the integral of the lowest concave curve that none of the points `(y, x)`, ordered by y, lies above."""
+    a = "get(chain, i - 1)"
+    still_a_corner = f"i = 0 OR (b.x - {a}.x) * (c.y - {a}.y) > (c.x - {a}.x) * (b.y - {a}.y)"
+    strips = f"transform(chain, (b, i) -> if(i = 0, 0L, (b.y - {a}.y) * (b.x + {a}.x)))"
+    return f"""aggregate(
+        {points},
+        CAST(array() AS array<struct<y bigint, x bigint>>),
+        (chain, c) -> filter(chain, (b, i) -> {still_a_corner}) || array(c),
+        chain -> aggregate({strips}, 0L, (area, strip) -> area + strip) / 2)"""
+
+
+def bright_regions(images: DataFrame, ids: Sequence[str], threshold: int) -> DataFrame:
+    """The regions of pixels above the threshold that touch at sides or corners, with their extent and hull area.
+
+    `ids` tell the images apart, and `region_no` numbers an image's regions by their first pixel.
+    """
+    lines = _runs(images, list(ids), threshold).groupBy(*ids, "region_no", "y").agg(
+        F.expr("sum(x_max - x_min + 1) AS n_pixels"), F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max")
+    )
+    regions = lines.groupBy(*ids, "region_no").agg(
+        F.sum("n_pixels").alias("n_pixels"),
+        F.min("x_min").alias("x_min"),
+        F.min("y").alias("y_min"),
+        F.max("x_max").alias("x_max"),
+        F.max("y").alias("y_max"),
+        F.expr("sort_array(collect_list(struct(bigint(y) AS y, bigint(x_max) AS x))) AS _right"),
+        F.expr("sort_array(collect_list(struct(bigint(y) AS y, bigint(-x_min) AS x))) AS _left"),
     )
-)
-
-# A line, and the first and last column of a run on it.
-Run = tuple[int, int, int]
-
-
-def _connected_runs(bright: np.ndarray) -> list[list[Run]]:
-    """The runs of each region, the regions being in the order of their first pixel."""
-    edges = np.diff(bright.view(np.int8), axis=1, prepend=0, append=0)
-    lines, firsts = np.nonzero(edges > 0)
-    runs = list(zip(lines.tolist(), firsts.tolist(), (np.nonzero(edges < 0)[1] - 1).tolist()))
-    parents = list(range(len(runs)))
-
-    def root(run: int) -> int:
-        while parents[run] != run:
-            parents[run] = parents[parents[run]]
-            run = parents[run]
-        return run
-
-    above = 0
-    for run, (line, first, last) in enumerate(runs):
-        while (runs[above][0], runs[above][2]) < (line - 1, first - 1):
-            above += 1
-        touching = above
-        while runs[touching][:2] <= (line - 1, last + 1):
-            parents[root(run)] = root(touching)
-            touching += 1
-    regions = defaultdict(list)
-    for number, run in enumerate(runs):
-        regions[root(number)].append(run)
-    return list(regions.values())
-
-
-def _area_under_envelope(points: list[tuple[int, int]]) -> float:
-    """The integral of the lowest concave curve that no point lies above."""
-    chain = []
-    for x, y in sorted(points):
-        while len(chain) > 1:
-            (x0, y0), (x1, y1) = chain[-2:]
-            if (y1 - y0) * (x - x0) > (y - y0) * (x1 - x0):
-                break
-            chain.pop()
-        chain.append((x, y))
-    return sum((x1 - x0) * (y0 + y1) for (x0, y0), (x1, y1) in pairwise(chain)) / 2
-
-
-def _outline(number: int, runs: list[Run]) -> tuple:
-    lines, firsts, lasts = zip(*runs)
-    right, left = [(line, last) for line, _, last in runs], [(line, -first) for line, first, _ in runs]
-    hull_area = _area_under_envelope(right) + _area_under_envelope(left)
-    return number, sum(lasts) - sum(firsts) + len(runs), min(firsts), lines[0], max(lasts), lines[-1], hull_area
-
-
-def bright_regions(threshold: int) -> Column:
-    """The regions of pixels above the threshold that touch at sides or corners, with their extent and hull area."""
-
-    @F.arrow_udf(from_arrow_type(_REGIONS))
-    def outlines(widths: pa.Array, images: pa.Array) -> pa.Array:
-        found = []
-        for width, image in zip(widths.to_pylist(), images):
-            regions = _connected_runs(image.values.to_numpy().reshape(-1, width) > threshold)
-            found.append([_outline(number, runs) for number, runs in enumerate(regions, start=1)])
-        return pa.array(found, _REGIONS)
-
-    return outlines("width", "pixels")
+    area = F.expr(f"{_area_under_envelope('_right')} + {_area_under_envelope('_left')}")
+    return regions.withColumn("hull_area", area).drop("_right", "_left")

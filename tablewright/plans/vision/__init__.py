@@ -1,6 +1,6 @@
 """Image datasets: labelling jobs and their boxes, inspection images, and class folders with their classifiers."""
 
-from tablewright.plans.vision import classes, inspection, labelling
+from tablewright.plans.vision import classes, detector, inspection, labelling
 
 JOBS = (
     labelling.labeling_manifest,
@@ -8,6 +8,7 @@ JOBS = (
     labelling.detector_label_export,
     labelling.label_dataset_merge,
     labelling.label_boxes_to_pixels,
+    detector.detector_training_set,
     inspection.image_otsu_thresholds,
     inspection.defect_region_crop,
     inspection.defect_regions,

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.models.classification_metrics import (
@@ -12,21 +12,19 @@ from tablewright.models.classification_metrics import (
     predicted_class,
     top_losses,
 )
-from tablewright.models.classifier import Classifier, fit_classifier
+from tablewright.models.classifier import (
+    MAX_ITERATIONS,
+    PENALTY,
+    Classifier,
+    fit_classifier,
+    save_classifiers,
+    score_with_saved,
+)
 from tablewright.models.encoding import label_index
 from tablewright.operators.joins import with_group_aggregates
 from tablewright.operators.pixels import IMAGE, augment_dataset, downsample_pixels, is_readable
-from tablewright.operators.reshape import union_all
 from tablewright.plans.vision.inspection import is_original, unreadable_images
-from tablewright.runtime import (
-    collect_bounded,
-    concurrently,
-    local_table,
-    map_concurrently,
-    materialize,
-    output_folder,
-    spread,
-)
+from tablewright.runtime import collect_bounded, concurrently, map_concurrently, materialize, output_folder, spread
 from tablewright.sources.files import path_columns
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import read_table
@@ -45,7 +43,6 @@ INDEX = ["path", "dataset", "split", "label"]
 TRAINING, VALIDATION = "split = 'train'", "split = 'val'"
 
 _LAYOUT = r"\A([^/]+)/(train|val)/([^/]+)/[^/]+\z"
-_DATASETS = "number int, dataset string"
 
 
 def class_images(files: DataFrame) -> DataFrame:
@@ -72,37 +69,32 @@ def _classifier_input() -> Column:
     return F.concat("features", F.filter(F.sort_array("features"), lambda _, at: at % 3 == 0))
 
 
-def publish_classifiers(vectors: DataFrame, model_dir: str) -> None:
-    """Fit a classifier on the training images of each dataset that has two classes or more, as one new version."""
+def publish_classifiers(
+    vectors: DataFrame, model_dir: str, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> None:
+    """Fit a classifier on the training images of each dataset that has two classes or more, as one new version.
+
+    `vectors` should be stored by dataset, so that each fit reads only its own.
+    """
     spark, training = vectors.sparkSession, vectors.where(TRAINING)
     found = collect_bounded(training.select("dataset", "label").distinct(), MAX_CLASSES, "classes")
     classes = defaultdict(list)
     for dataset, label in sorted(found):
         classes[dataset].append(label)
-    datasets = list(enumerate(dataset for dataset, labels in classes.items() if len(labels) > 1))
-    with publishing(spark, model_dir) as folder:
+    datasets = [dataset for dataset, labels in classes.items() if len(labels) > 1]
 
-        def publish(entry: tuple[int, str]) -> None:
-            number, dataset = entry
-            own = training.where(F.col("dataset") == dataset)
-            fit_classifier(own, _classifier_input(), "label", classes[dataset]).save(spark, f"{folder}/model_{number}")
+    def fit(dataset: str) -> Classifier:
+        own = training.where(F.col("dataset") == dataset)
+        return fit_classifier(own, _classifier_input(), "label", classes[dataset], penalty, max_iterations)
 
-        map_concurrently(spark, publish, datasets)
-        write_table(local_table(spark, datasets, _DATASETS), f"{folder}/datasets")
+    with publishing(spark, model_dir) as folder:
+        save_classifiers(spark, dict(zip(datasets, map_concurrently(spark, fit, datasets))), folder)
 
 
 def score_images(vectors: DataFrame, model_dir: str) -> DataFrame:
     """The images of the datasets that the newest saved version has a classifier for, with `classes` and `scores`."""
-    spark = vectors.sparkSession
-    folder = latest_path(spark, model_dir)
-
-    def score(entry: Row) -> DataFrame:
-        classifier = Classifier.load(spark, f"{folder}/model_{entry.number}")
-        return classifier.score(vectors.where(F.col("dataset") == entry.dataset), _classifier_input())
-
-    scored = map_concurrently(spark, score, spark.read.schema(_DATASETS).parquet(f"{folder}/datasets").collect())
-    nothing = local_table(spark, [], "classes array<string>, scores array<double>")
-    return union_all(vectors.limit(0), nothing, *scored).drop("features")
+    folder = latest_path(vectors.sparkSession, model_dir)
+    return score_with_saved(vectors, _classifier_input(), "dataset", folder).drop("features")
 
 
 def image_confusion(scored: DataFrame) -> DataFrame:
@@ -156,27 +148,39 @@ def image_augmentation(
     return write_table(augmented.select(columns), f"{output_folder(spark, out_dir)}/augmented_images")
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    vectors = materialize(feature_vectors(load_class_images(spark, data_dir)))
-    publish_classifiers(vectors, f"{out}/image_classifiers")
+def _train_and_score(spark: SparkSession, data_dir: str, out: str, penalty: float, max_iterations: int) -> DataFrame:
+    vectors = image_feature_vectors(spark, data_dir, out)
+    publish_classifiers(vectors, f"{out}/image_classifiers", penalty, max_iterations)
     return materialize(score_images(vectors, f"{out}/image_classifiers"))
 
 
-def image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def image_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Publish a classifier per dataset, and score the validation images from the saved copy.
 
     Stores the accuracy and loss per dataset and split.
     """
     out = output_folder(spark, out_dir)
-    scored = _train_and_score(spark, data_dir, out)
+    scored = _train_and_score(spark, data_dir, out, penalty, max_iterations)
     write_table(accuracy_and_loss(scored, ["dataset", "split"]), f"{out}/image_classifier_metrics")
     return scored.where(VALIDATION).select("path", "dataset", "label", predicted_class().alias("predicted"), "scores")
 
 
-def image_classifier_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def image_classifier_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Train the classifiers and report on the validation images per class; stores the confusions and worst images."""
     out = output_folder(spark, out_dir)
-    scored = _train_and_score(spark, data_dir, out).where(VALIDATION)
+    scored = _train_and_score(spark, data_dir, out, penalty, max_iterations).where(VALIDATION)
     report, *_ = concurrently(
         spark,
         lambda: write_table(image_class_report(scored), f"{out}/image_class_report"),

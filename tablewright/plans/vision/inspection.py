@@ -88,4 +88,4 @@ def defect_region_crop(
 
 def defect_regions(spark: SparkSession, data_dir: str, threshold: int = 120) -> DataFrame:
     """The separate bright regions of every inspection image, with their extent and the area of their convex hull."""
-    return _grey_images(_defect_files(spark, data_dir)).select("path", F.inline(bright_regions(threshold)))
+    return bright_regions(_grey_images(_defect_files(spark, data_dir)), ["path"], threshold)

@@ -30,7 +30,7 @@ ANNOTATION_KEY = "gt-boxes"
 LABEL_FILE = ["job", "stem"]
 
 
-def _job_files(files: DataFrame, inside: str, *parts: str) -> DataFrame:
+def job_files(files: DataFrame, inside: str, *parts: str) -> DataFrame:
     """The files that match a pattern within a job's folder, with the `job` and the pattern's named groups."""
     pattern = rf"(?s)\Ayard/([^/]+)/{inside}\z"
     matching = files.where(F.col("path").startswith("yard/") & F.col("path").rlike(pattern))
@@ -40,17 +40,17 @@ def _job_files(files: DataFrame, inside: str, *parts: str) -> DataFrame:
 def class_lists(files: DataFrame) -> DataFrame:
     """Each job's `classes` in list order; null when its list cannot be read."""
     listed = parse_object("body", "labels array<struct<label string>>")["labels"]["label"]
-    return _job_files(files, r"data\.json").select("job", listed.alias("classes"))
+    return job_files(files, r"data\.json").select("job", listed.alias("classes"))
 
 
 def label_files(files: DataFrame) -> DataFrame:
     """The `body` of each label text, by job and image stem."""
-    return _job_files(files, r"labels/([^/]+)\.txt", "stem").select(*LABEL_FILE, "body")
+    return job_files(files, r"labels/([^/]+)\.txt", "stem").select(*LABEL_FILE, "body")
 
 
 def manifest_records(files: DataFrame, key: str = ANNOTATION_KEY) -> DataFrame:
     """The parsed lines of all output manifests, by `job` and `line_no`."""
-    lines = _job_files(files, r"output\.manifest").select("job", F.posexplode(F.split("body", "\n")))
+    lines = job_files(files, r"output\.manifest").select("job", F.posexplode(F.split("body", "\n")))
     # One manifest may hold a large share of all lines, so they are dealt out before the costly parse.
     lines = lines.selectExpr("job", "pos + 1 AS line_no", "col AS line")
     return parse_manifest(before_fan_out(lines, "job", "line_no"), key)
@@ -61,7 +61,7 @@ def labeling_manifest(
 ) -> DataFrame:
     """Write each job's input manifest, one `source-ref` line per JPEG frame, and return it as read back."""
     folder = f"{output_folder(spark, out_dir)}/input_manifests"
-    frames = _job_files(read_table(spark, data_dir, "vision_files"), "images/.*").where(F.col("path").contains(".jpg"))
+    frames = job_files(read_table(spark, data_dir, "vision_files"), "images/.*").where(F.col("path").contains(".jpg"))
     write_jsonl(frames.select(F.concat(F.lit(prefix), "path").alias("source-ref"), "job"), folder, ["job"])
     lines = read_jsonl(spark, folder, "`source-ref` string, job string").toDF("source_ref", "job")
     return with_group_aggregates(lines, ["job"], job_images=F.count("*"))
@@ -147,7 +147,7 @@ def label_dataset_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 def label_boxes_to_pixels(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """The boxes of all sound label texts in the pixels of their frames, with those that stick out marked."""
     files = read_table(spark, data_dir, "vision_files")
-    frames = _job_files(files, r"images/([^/]+)\.[^/.]+", "stem").where("width > 0 AND height > 0")
+    frames = job_files(files, r"images/([^/]+)\.[^/.]+", "stem").where("width > 0 AND height > 0")
     frames = frames.selectExpr(*LABEL_FILE, "path AS image_path", "width AS image_width", "height AS image_height")
     labels = parse_label_text(label_files(files), "body", class_pattern="[0-9]{1,9}").where("reason IS NULL")
     boxes = labels.join(top_k(frames, ["image_path"], 1, LABEL_FILE), LABEL_FILE).select("*", F.inline("boxes"))

@@ -1,11 +1,5 @@
--- uses: label_groups, listed_classes
-WITH vocabulary AS (
-    SELECT class_name, (row_number() OVER (ORDER BY min(entry_id) NULLS LAST, class_name) - 1)::INT AS class_id
-    FROM (SELECT base_class.label AS class_name, entry_id FROM lookups UNION ALL SELECT class_name, NULL
-        FROM listed_classes)
-    WHERE class_name IS NOT NULL GROUP BY class_name
-)
+-- uses: label_groups, listed_classes, merged_vocabulary
 SELECT job, stem, box_no, old_id, class_name, class_id, cx, cy, w, h
 FROM (SELECT *, if(regexp_full_match(class, '\d+'), try_cast(class AS INT), NULL) AS old_id FROM label_groups)
-LEFT JOIN listed_classes USING (job, old_id) LEFT JOIN vocabulary USING (class_name)
+LEFT JOIN listed_classes USING (job, old_id) LEFT JOIN merged_vocabulary USING (class_name)
 QUALIFY bool_and(class_id IS NOT NULL) OVER (PARTITION BY job, stem)

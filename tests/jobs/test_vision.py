@@ -101,3 +101,19 @@ def test_label_texts_can_be_written_as_one_file_per_image(spark, data_dir, tmp_p
     for row in detector_label_export(spark, data_dir, str(tmp_path), as_files=True).collect():
         (file,) = tmp_path.glob(f"detector_label_files/job={row.job}/stem={row.stem}/*.txt")
         assert file.read_text() == row.label_text
+
+
+def test_the_detector_dataset_pairs_frames_with_label_texts(runs):
+    run = runs["detector_training_set"]
+    images = run.frame.merge(run.table("detector_dataset/images"), on=["job", "stem", "width", "height"])
+    assert len(images) == len(run.frame) and (images.path == images.image_path).all()
+    for row in images.itertuples():
+        numbers = np.array(row.label_text.split(), float).reshape(-1, 5)
+        assert (numbers[:, 0] == row.class_ids).all() and (numbers[:, 1:].ravel() == row.coordinates).all()
+    (description,) = [json.loads(file.read_text()) for file in run.out.glob("detector_dataset/description/*.json")]
+    names = list(run.table("merged_vocabulary").sort_values("class_id").class_name)
+    assert description == {"n_classes": len(names), "names": names}
+    labelled = {
+        row[:2] for job in ("detector_label_export", "label_dataset_merge") for row in runs[job].result.collect()
+    }
+    assert len(run.table("detector_dataset/without_frame")) == len(labelled) - len(images)

@@ -127,7 +127,7 @@ def test_regions_against_a_flood_fill(spark):
         ):
             points = np.array(list(region))[:, ::-1]
             expected.append((n, number, len(points), *points.min(axis=0), *points.max(axis=0), _hull_area(points)))
-    assert_rows(_table(spark, images).select("id", F.inline(bright_regions(120))), expected)
+    assert_rows(bright_regions(_table(spark, images), ["id"], 120), expected)
 
 
 def test_boxes_survive_the_trip_through_label_text(spark):
