@@ -11,11 +11,13 @@ def parse_object(col: ColumnLike, fields: str) -> Column:
 
     A value of the wrong type nulls its own field only. On its own, `from_json` would salvage the start of a
     cut-off text and overlook anything after the closing brace. So the text is parsed inside an envelope,
-    whose last field is reached only when the text was whole.
+    whose last field is reached only when the text was whole. It must also be the one element of an array, because no
+    text can go on both like an object and like an array.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"content":'), col, F.lit(',"whole":true}')),
         f"content struct<{fields}>, whole boolean",
         {"allowSingleQuotes": "false"},
     )
-    return bind(envelope, lambda parsed: F.when(parsed["whole"], parsed["content"]))
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return bind(envelope, lambda parsed: F.when(parsed["whole"] & alone, parsed["content"]))

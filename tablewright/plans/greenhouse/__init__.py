@@ -1,6 +1,6 @@
 """Greenhouse telemetry: from raw JSON messages to data profiles, device checks and a climate model."""
 
-from tablewright.plans.greenhouse import climate, devices, messages, profiles
+from tablewright.plans.greenhouse import climate, devices, messages, prediction, profiles
 
 JOBS = (
     messages.telemetry_flatten,
@@ -14,7 +14,11 @@ JOBS = (
     devices.actuator_state_profile,
     devices.command_minute_readings,
     devices.command_log_profile,
+    devices.device_command_context,
     climate.telemetry_gap_fill,
     climate.telemetry_training_table,
-    climate.telemetry_multi_target_model,
+    prediction.telemetry_multi_target_model,
+    prediction.score_readings,
+    prediction.telemetry_batch_scoring,
+    prediction.telemetry_feature_importance,
 )

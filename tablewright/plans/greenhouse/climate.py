@@ -1,4 +1,4 @@
-"""Predicting the climate inside a greenhouse half an hour ahead: gap filling, features and the model."""
+"""From readings to examples of the climate half an hour ahead: gap filling, features and scaling."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import calendar_features
 from tablewright.functions.logic import named
 from tablewright.models.encoding import Vocabulary, fit_vocabulary, one_hot
-from tablewright.models.linear import LinearModel, fit_boosted
-from tablewright.models.regression_metrics import error_aggregates
 from tablewright.models.scaling import Scaler, fit_minmax, load_scalers, save_scalers
 from tablewright.models.training_rows import feature_array
 from tablewright.operators.profiling import uninformative_columns
 from tablewright.operators.repair import interpolate
 from tablewright.operators.reshape import split_by_entity
-from tablewright.operators.series import Series, horizon_targets, split_long_series
-from tablewright.operators.splits import TEST, TRAIN, split_by_position
-from tablewright.plans.greenhouse.messages import CONTINUOUS_SENSORS, FIELDS, MINUTE, READING, SENSORS, load_readings
+from tablewright.operators.series import Series, horizon_targets
+from tablewright.operators.splits import TRAIN, split_by_position
+from tablewright.plans.greenhouse.messages import CONTINUOUS_SENSORS, FIELDS, MINUTE, READING, SENSORS, load_series
 from tablewright.runtime import concurrently, local_table, materialize, output_folder
 from tablewright.sources.sinks import write_table
-from tablewright.sources.tables import read_table
-from tablewright.sources.versions import publishing
 
 HORIZON = 30
 TRAIN_SHARE = 0.8
@@ -44,11 +40,12 @@ class Preparation:
     features: Scaler
     targets: Scaler
 
-    def apply(self, examples: DataFrame) -> DataFrame:
-        """The complete examples, with one scaled column per feature and target, and the targets `unscaled`."""
-        rows = _complete(examples, self.dropped).withColumns(one_hot(self.vocabulary))
+    def apply(self, examples: DataFrame, need_targets: bool = True) -> DataFrame:
+        """The complete examples, with one scaled column per feature and target, and the climate `unscaled`."""
+        rows = _complete(examples, self.dropped, need_targets).withColumns(one_hot(self.vocabulary))
         scaled = {name: scale.apply(name) for name, scale in (self.features | self.targets).items()}
-        return rows.select(*READING, "split", F.struct(*TARGETS).alias("unscaled"), *named(scaled))
+        keys = [name for name in (*READING, "split") if name in rows.columns]
+        return rows.select(*keys, F.struct(*CLIMATE, *TARGETS).alias("unscaled"), *named(scaled))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the dropped fields, the category levels, and the feature names with their ranges."""
@@ -69,23 +66,24 @@ class Preparation:
         return cls(dropped, vocabulary, scalers["features"], scalers["targets"])
 
 
-def _complete(examples: DataFrame, dropped: Mapping[str, str]) -> DataFrame:
-    return examples.drop(*dropped).dropna()
+def _complete(examples: DataFrame, dropped: Mapping[str, str], need_targets: bool = True) -> DataFrame:
+    return examples.dropna(subset=[field for field in FIELDS if field not in dropped] + TARGETS * need_targets)
 
 
-def _load_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
-    feed = read_table(spark, data_dir, "greenhouse_feed")
-    return split_long_series(load_readings(spark, data_dir), ["controller_id"], [MINUTE], sized_by=feed)
+def load_split_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
+    """Each controller's readings, split by time. `measured` keeps the fields as they are before any gap is filled."""
+    readings, series = load_series(spark, data_dir)
+    return split_by_position(readings, series, TRAIN_SHARE).withColumn("measured", F.struct(*FIELDS)), series
 
 
 def build_examples(readings: DataFrame, series: Series, horizon: int = HORIZON) -> DataFrame:
-    """Split each controller's readings by time, fill their gaps, and add the climate `horizon` rows later.
+    """Fill the gaps of the readings, and add the calendar and the climate `horizon` rows later.
 
-    `measured` keeps the fields as they were before filling. No target reaches across the split.
+    If the readings have a `split`, no target reaches across it.
     """
-    rows = split_by_position(readings, series, TRAIN_SHARE).withColumn("measured", F.struct(*FIELDS))
-    rows = horizon_targets(interpolate(rows, series, CUBIC), series.per("split"), CLIMATE, horizon)
-    return rows.select(*READING, "split", "measured", *FIELDS, *named(calendar_features(MINUTE, CALENDAR)), *TARGETS)
+    kept = [name for name in ("split", "measured") if name in readings.columns]
+    rows = horizon_targets(interpolate(readings, series, CUBIC), series.per(*kept[:1]), CLIMATE, horizon)
+    return rows.select(*READING, *kept, *FIELDS, *named(calendar_features(MINUTE, CALENDAR)), *TARGETS)
 
 
 def fit_preparation(training: DataFrame) -> Preparation:
@@ -99,34 +97,12 @@ def fit_preparation(training: DataFrame) -> Preparation:
     return Preparation(dropped, vocabulary, *({name: ranges[name] for name in names} for names in (features, TARGETS)))
 
 
-def fit_climate_model(training: DataFrame, preparation: Preparation) -> LinearModel:
-    """Boost a linear model of all targets. The last fifth of each controller's rows decides when to stop."""
-    rows, series = split_long_series(training.drop("measured"), ["controller_id"], [MINUTE])
-    rows = materialize(preparation.apply(split_by_position(rows, series, TRAIN_SHARE)).drop("unscaled"))
-    return fit_boosted(rows.where(TRAIN), rows.where(TEST), list(preparation.features), TARGETS)
-
-
-def predict_climate(examples: DataFrame, preparation: Preparation, model: LinearModel) -> DataFrame:
-    """One row per complete example and `target`, with its `actual` and `predicted` value, also as scaled."""
-    estimates = {f"{target}_estimate": model.prediction(target) for target in TARGETS}
-    outcomes = {
-        field: {
-            "actual": f"unscaled.{target}",
-            "predicted": preparation.targets[target].undo(estimate),
-            "scaled_actual": target,
-            "scaled_predicted": estimate,
-        }
-        for field, target, estimate in zip(CLIMATE, TARGETS, estimates)
-    }
-    return split_by_entity(preparation.apply(examples).withColumns(estimates), "target", outcomes, READING)
-
-
 def telemetry_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the gaps of the continuous sensors with a local cubic, and store the table with its gaps marked.
 
     Returns one row per missing value: what was `filled` in, if anything, and the length of its gap.
     """
-    readings, series = _load_series(spark, data_dir)
+    readings, series = load_series(spark, data_dir)
     filled = series.unsplit(interpolate(readings, series, CUBIC, gap_lengths=True))
     filled = write_table(filled, f"{output_folder(spark, out_dir)}/telemetry_filled")
     gaps = {field: {"filled": field, "gap_rows": f"{field}_gap_rows"} for field in CUBIC}
@@ -141,38 +117,9 @@ def telemetry_training_table(
     The preparation is fitted on the training rows and saved; all rows are then prepared from the saved copy.
     """
     out = output_folder(spark, out_dir)
-    examples = materialize(build_examples(*_load_series(spark, data_dir), horizon))
+    examples = materialize(build_examples(*load_split_series(spark, data_dir), horizon))
     fit_preparation(examples.where(TRAIN)).save(spark, f"{out}/telemetry_preparation")
     saved = Preparation.load(spark, f"{out}/telemetry_preparation")
     vectors = {"features": feature_array(list(saved.features)), "targets": feature_array(TARGETS)}
     table = saved.apply(examples).select(*READING, "split", *named(vectors))
     return write_table(table, f"{out}/telemetry_training", ["split"], few_folders=True)
-
-
-def telemetry_multi_target_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON
-) -> DataFrame:
-    """Learn all ten climate readings `horizon` readings ahead, and score the test rows in original units.
-
-    The model is published with its preparation and its test errors, per target and pooled (a null target).
-    """
-    examples = materialize(build_examples(*_load_series(spark, data_dir), horizon))
-    preparation = fit_preparation(examples.where(TRAIN))
-    model = fit_climate_model(examples.where(TRAIN), preparation)
-    scored = materialize(predict_climate(examples.where(TEST), preparation, model))
-
-    original, scaled = error_aggregates("actual", "predicted"), error_aggregates("scaled_actual", "scaled_predicted")
-    errors = {
-        "mse": original["mse"],
-        "rmse": original["rmse"],
-        "scaled_mse": scaled["mse"],
-        "scaled_rmse": scaled["rmse"],
-    }
-    with publishing(spark, f"{output_folder(spark, out_dir)}/climate_model") as folder:
-        concurrently(
-            spark,
-            lambda: model.save(spark, f"{folder}/coefficients"),
-            lambda: preparation.save(spark, f"{folder}/preparation"),
-            lambda: write_table(scored.rollup("target").agg(*named(errors)), f"{folder}/errors"),
-        )
-    return scored.select(*READING, "target", "actual", "predicted")

@@ -1,21 +1,35 @@
 """Whether the windows do what they are told, and report states that make sense."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_minute
-from tablewright.functions.logic import mask_values
+from tablewright.functions.logic import label_by_priority, mask_values
 from tablewright.operators.calendars import match_time_bucket
-from tablewright.operators.joins import enrich
-from tablewright.operators.profiling import distinct_profile
+from tablewright.operators.joins import attach, enrich
+from tablewright.operators.profiling import count_rows, distinct_profile
 from tablewright.operators.ranking import last_per_key
-from tablewright.operators.reshape import split_by_entity
+from tablewright.operators.reshape import melt, split_by_entity, union_all
 from tablewright.plans.greenhouse.messages import ACTUATORS, MINUTE, READING, load_readings
+from tablewright.runtime import concurrently, map_concurrently, materialize_table, output_folder
+from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import lookup, read_table, read_tables
 
 MOVES = ("Open", "Close")
 RUNNING = 1
 CLOSED, OPEN = 0, 100
+# A site, a controller at that site, and a device of that controller.
+DEVICE = ["gsm_key", "controller_id", "device_no"]
+LINKS = ("device", "controller", "site")
+
+_INPUTS = ("feed", "devices", "controllers", "sites")
+_CONTEXT = (
+    *("event_date", "command", "duration", "actor", "reason", "client_ip"),
+    *("device_kind", "device_name", "nickname", "controller_model", "firmware", "site_name", "region", "crop"),
+    "n_commands",
+)
 
 
 def move_commands(feed: DataFrame) -> DataFrame:
@@ -84,4 +98,51 @@ def command_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filled and how varied the fields of commands are, apart for `remote` ones, which carry a client address."""
     feed = read_table(spark, data_dir, "greenhouse_feed").where("control IS NOT NULL")
     commands = feed.select("message_id", "control.*").distinct().withColumn("remote", F.isnotnull("client_ip"))
-    return distinct_profile(commands, ["device_no", "command", "duration", "actor", "reason"], ["remote"])
+    profile = distinct_profile(commands, ["device_no", "command", "duration", "actor", "reason"], ["remote"])
+    totals = commands.groupBy("remote").agg(F.count("*").alias("n_commands"))
+    return profile.join(totals, "remote").withColumn("filled_rate", F.col("n_values") / F.col("n_commands"))
+
+
+def _current_entries(register: DataFrame, keys: list[str], mark: str) -> DataFrame:
+    return last_per_key(register, keys, "entry_id").drop("entry_id").withColumn(mark, F.lit(True))
+
+
+def current_equipment(devices: DataFrame, controllers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each listed device with its controller and that controller's site. The `LINKS` mark which were found."""
+    site, controller = DEVICE[:1], DEVICE[:2]
+    controllers = _current_entries(controllers, controller, "controller")
+    placed = attach(controllers, _current_entries(sites, site, "site"), site, "left")
+    return attach(_current_entries(devices, DEVICE, "device"), placed, controller, "left")
+
+
+def _link_report(inputs: Mapping[str, DataFrame], commands: DataFrame) -> DataFrame:
+    """The rows of each input, and the commands after each link, with how many found a partner there."""
+    links = split_by_entity(commands, "stage", {f"{link}_link": {"found": link} for link in LINKS}, [])
+    linked = links.groupBy("stage").agg(F.count("*").alias("n_rows"), F.count("found").alias("n_linked"))
+    return union_all(melt(count_rows(inputs), [], list(inputs), "stage", "n_rows"), linked)
+
+
+def device_command_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each command with its device, controller and site, and the devices that were never commanded.
+
+    A link that is missing also leaves the later ones empty. `n_commands` counts the commands of the row's device.
+    A report stores the row counts of the inputs and after each link.
+    """
+    out = output_folder(spark, out_dir)
+    inputs = {name: read_table(spark, data_dir, f"greenhouse_{name}") for name in _INPUTS}
+    feed, *registers = inputs.values()
+    commands = feed.where("control IS NOT NULL").select("message_id", *DEVICE[:2], "control.*").distinct()
+    # The registers and counts are linked first, so the commands are joined only once.
+    equipment, commands = map_concurrently(spark, materialize_table, [current_equipment(*registers), commands])
+    known = equipment.join(commands.groupBy(*DEVICE).agg(F.count("*").alias("n_commands")), DEVICE, "full")
+    status = label_by_priority({"unlisted": F.isnull("device"), "never_commanded": F.isnull("n_commands")}, "commanded")
+    known = materialize_table(known.withColumn("status", status).fillna(0, ["n_commands"]))
+
+    commands = attach(commands, known, DEVICE)
+    rows = union_all(commands, known.where("n_commands = 0")).select("message_id", *DEVICE, "status", *_CONTEXT)
+    stored, _ = concurrently(
+        spark,
+        lambda: write_table(rows, f"{out}/device_commands"),
+        lambda: write_table(_link_report(inputs, commands), f"{out}/device_command_report"),
+    )
+    return stored

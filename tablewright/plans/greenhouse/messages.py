@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_time
 from tablewright.functions.documents import parse_object
-from tablewright.functions.logic import label_by_priority, quoted
+from tablewright.functions.logic import label_by_priority
 from tablewright.functions.numbers import finite
 from tablewright.operators.ranking import last_per_key
-from tablewright.operators.reshape import rename_by_rule, with_computed
+from tablewright.operators.reshape import with_computed
+from tablewright.operators.series import Series, split_long_series
 from tablewright.runtime import concurrently, materialize, output_folder, spread
+from tablewright.sources.files import exists
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import read_table
 
@@ -23,7 +25,6 @@ READING_KEYS = (
     *(f"sensor_{sensor}$1" for sensor in _SITE_SENSORS),
     *(window + state for window in _WINDOWS for state in ("", "$run_status", "$auto_manual_mode")),
 )
-_READING_SCHEMA = ", ".join(["event_date_min string", *(f"{quoted(key)} double" for key in READING_KEYS)])
 
 
 def field_name(key: str) -> str:
@@ -38,17 +39,20 @@ ACTUATORS = [field_name(window) for window in _WINDOWS]
 SENSORS = [field for field in FIELDS if field.startswith("sensor_")]
 CONTINUOUS_SENSORS = [field for field in SENSORS if field != "sensor_rain_1"]
 
+_READING_SCHEMA = ", ".join([f"{MINUTE} string", *(f"{field} double" for field in FIELDS)])
+
 
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Every reading message with its fields as columns, and the `reason` why it is unusable, if it is.
 
-    A field is null unless its key holds a finite number.
+    A key may have `_` or `$`, plain or escaped, in any of its places. A field is null unless it is a finite number.
     """
-    messages = with_computed(feed.where("data IS NOT NULL"), "_reading", parse_object("data", _READING_SCHEMA))
+    respelled = F.replace(F.replace("data", F.lit("$"), F.lit("_")), F.lit(r"\u0024"), F.lit(r"\u005f"))
+    messages = with_computed(feed.where("data IS NOT NULL"), "_reading", parse_object(respelled, _READING_SCHEMA))
     reason = label_by_priority(
         {"not a complete JSON object": F.col("_reading").isNull(), "no real time": F.col(MINUTE).isNull()}
     )
-    wide = rename_by_rule(messages.drop("received_at", "control").select("*", "_reading.*"), field_name)
+    wide = messages.drop("received_at", "control").select("*", "_reading.*")
     typed = wide.withColumns({MINUTE: parse_time(MINUTE), **{field: finite(field) for field in FIELDS}})
     return typed.withColumn("reason", reason).drop("_reading")
 
@@ -58,11 +62,23 @@ def current_readings(messages: DataFrame) -> DataFrame:
     return last_per_key(messages.where("reason IS NULL"), READING, "message_id").select(*READING, "gsm_key", *FIELDS)
 
 
+def _is_stored(spark: SparkSession, data_dir: str) -> bool:
+    return exists(spark, f"{data_dir}/telemetry/_SUCCESS")
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide readings, computed from the raw feed."""
+    """The wide readings that `telemetry_flatten` stored in this folder, or else computed from the raw feed."""
+    if _is_stored(spark, data_dir):
+        return spark.read.parquet(f"{data_dir}/telemetry")
     return current_readings(parse_messages(spread(read_table(spark, data_dir, "greenhouse_feed"))))
 
 
+def load_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
+    """`load_readings` as one series per controller. A raw feed is measured before it is parsed."""
+    feed = None if _is_stored(spark, data_dir) else read_table(spark, data_dir, "greenhouse_feed")
+    return split_long_series(load_readings(spark, data_dir), ["controller_id"], [MINUTE], sized_by=feed)
+
+
 def telemetry_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one typed row per controller and minute, and quarantine the unusable messages with a reason."""
     out = output_folder(spark, out_dir)

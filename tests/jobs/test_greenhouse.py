@@ -4,8 +4,12 @@ import numpy as np
 import pytest
 
 from tablewright.plans.greenhouse import JOBS
-from tablewright.plans.greenhouse.messages import READING
-from tests.support import assert_matches_definition, defined_in_sql
+from tablewright.plans.greenhouse.climate import CLIMATE
+from tablewright.plans.greenhouse.messages import FIELDS, READING
+from tablewright.plans.greenhouse.prediction import load_experiment, score_readings
+from tablewright.runtime import map_concurrently
+from tablewright.sources.sinks import write_table
+from tests.support import assert_matches_definition, assert_rows, defined_in_sql
 
 
 @pytest.mark.parametrize("name", defined_in_sql(JOBS))
@@ -49,7 +53,8 @@ def test_estimated_quartiles_are_close_in_rank(runs, defined):
 
 def test_the_climate_model_beats_the_training_means(runs, defined):
     run, table = runs["telemetry_multi_target_model"], defined("telemetry_training_table").sort_values(READING)
-    ranges = run.table("climate_model/*/preparation/ranges").query("scaler == 'targets'").sort_values("feature")
+    ranges = runs["telemetry_training_table"].table("telemetry_preparation/ranges")
+    ranges = ranges.query("scaler == 'targets'").sort_values("feature")
     train, test = (
         np.stack(table[table.split == split].targets) * ranges.divisor.values + ranges.centre.values
         for split in ("train", "test")
@@ -68,3 +73,45 @@ def test_filling_gaps_leaves_known_values_alone(runs):
     filled = runs["telemetry_gap_fill"].table("telemetry_filled").set_index(READING).sort_index()[measured.columns]
     assert ((filled.values == measured.values) | measured.isna().values).all()
     assert filled.count().sum() - measured.count().sum() == runs["telemetry_gap_fill"].frame.filled.count()
+
+
+def test_test_values_never_reach_the_rows_that_a_model_is_fitted_on(spark, tmp_path):
+    def experiment(test_offset: int):
+        # The last training reading is missing, so only test readings could fill it.
+        value = f"if(id = 79, NULL, double(id % 7 + if(id >= 80, {test_offset}, 0)))"
+        minute = "timestamp_ntz'2022-01-01' + make_dt_interval(0, 0, int(id)) AS event_date_min"
+        readings = spark.range(100).selectExpr("1L AS controller_id", minute, *[f"{value} AS {f}" for f in FIELDS])
+        write_table(readings, f"{tmp_path}/{test_offset}/telemetry")
+        return load_experiment(spark, f"{tmp_path}/{test_offset}", horizon=5)
+
+    one, other = map_concurrently(spark, experiment, [0, 500])
+    assert one.preparation == other.preparation and one.training.count() == 74
+    assert_rows(one.training, other.training, tolerance=0)
+
+
+def test_the_saved_model_scores_every_complete_reading_as_before(runs):
+    run, filled = runs["telemetry_batch_scoring"], runs["telemetry_gap_fill"].table("telemetry_filled")
+    filled = filled.set_index(READING).sort_index()[FIELDS].drop(columns=["sensor_soil_ec_1", "sensor_soil_ph_1"])
+    complete, scored = filled.notna().all(axis=1), run.frame.pivot(index=READING, columns="target").sort_index()
+    assert np.allclose(scored.current_value, filled[complete][CLIMATE]) and np.isfinite(scored.predicted).all(axis=None)
+    assert np.allclose(scored.actual, filled.groupby("controller_id").shift(-30)[complete][CLIMATE], equal_nan=True)
+    before = runs["telemetry_multi_target_model"].frame
+    both = before.merge(run.frame, on=[*READING, "target"])
+    assert len(both) == len(before) and np.allclose(both.predicted_x, both.predicted_y, rtol=1e-9)
+    assert {f"version={name}" for name in run.frame.model_version} == {
+        path.name for path in run.out.glob("climate_model/*")
+    }
+
+
+def test_scoring_without_a_model_fails_clearly(spark, data_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No finished version"):
+        score_readings(spark, data_dir, str(tmp_path))
+
+
+def test_the_trees_beat_the_mean_and_rely_on_sensors(runs):
+    rows = runs["telemetry_feature_importance"].frame.sort_values("rank")
+    targets = rows.groupby("target")
+    assert list(targets.groups) == CLIMATE and np.allclose(targets.importance.sum(), 1)
+    assert targets.importance.is_monotonic_decreasing.all() and (rows.test_rmse / rows.baseline_rmse).mean() < 0.9
+    assert rows[rows.feature.str.startswith("sensor_")].importance.sum() > 5
+    assert all(("co2" in row.target) == ("co2" in row.feature) for row in targets.head(1).itertuples())

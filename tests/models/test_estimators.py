@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import named
 from tablewright.models import classification_metrics, regression_metrics, scaling, selection
-from tablewright.models.classifier import Classifier, fit_classifier
+from tablewright.models.boosted_trees import BoostedTrees, BoostSettings, fit_boosted_trees
+from tablewright.models.classifier import fit_classifier, save_classifiers, score_with_saved
 from tablewright.models.clustering import fit_centres, kmeans_elbow
 from tablewright.models.encoding import fit_vocabulary, label_index, one_hot
 from tablewright.models.forests import Forest, ForestSettings, fit_forest
 from tablewright.models.linear import LinearModel, fit_boosted, fit_ridge
 from tablewright.models.projection import Projection, fit_projection
+from tablewright.models.training_rows import single_examples
 from tablewright.runtime import local_table, materialize
 from tests.support import assert_rows, column
 
@@ -70,6 +72,43 @@ def test_a_forest_generalises_ignores_row_order_and_survives_saving(spark, plant
         assert_rows(twin.predict(held_out, "p"), scored, tolerance=0)
 
 
+def test_a_forest_draws_each_copy_of_a_row_on_its_own(spark):
+    rows = [(0, 100.0)] * 10_000 + [(0, n / 10) for n in range(10)] + [(1, float(n)) for n in range(10)]
+    table = local_table(spark, rows, "x int, y double")
+    scored = fit_forest(table, ["x"], "y").predict(table, "p")
+    assert scored.where("x = 0").first().p == pytest.approx(99.9, abs=0.1)
+    assert regression_metrics.regression_metrics(scored, "y", "p").first().r2 > 0
+    per_task = single_examples(table, F.array("y")).groupBy(F.spark_partition_id()).count()
+    assert sum(column(per_task, "count")) == len(rows) and max(column(per_task, "count")) < 0.75 * len(rows)
+
+
+def test_boosted_trees_learn_an_interaction_stop_early_on_noise_and_survive_saving(spark, planted, tmp_path):
+    rows, settings = planted.withColumn("corner", F.expr("double(a > 0 AND b > 0) + abs(a)")), BoostSettings(depth=3)
+    trees = fit_boosted_trees(
+        rows.where("id < 500"), ["a", "b", "flat"], ["corner", "noise"], F.expr("id < 150"), settings
+    )
+    trees.save(spark, str(tmp_path))
+    scored = BoostedTrees.load(spark, str(tmp_path)).predict(rows.where("id >= 500"))
+    assert_rows(scored, trees.predict(rows.where("id >= 500")), tolerance=0)
+    assert regression_metrics.regression_metrics(scored, "corner", "corner_estimate").first().r2 > 0.85
+    assert trees.models["noise"].getNumTrees < trees.models["corner"].getNumTrees < settings.max_trees
+    assert trees.importances()["corner"]["flat"] == 0
+
+
+def test_the_spread_of_importance_is_that_across_the_trees(planted):
+    stumps = ForestSettings(trees=20, depth=1, feature_share=0.5)
+    rows = {row.feature: row for row in selection.feature_importance(planted, ["a", "b"], "y", 1, stumps).collect()}
+    # A stump gives all its importance to the one feature that it was offered.
+    share = rows["a"].importance
+    assert 0 < share < 1 and rows["a"].spread == pytest.approx(math.sqrt(share * (1 - share)))
+
+
+def test_the_elbow_fits_the_real_points_of_a_large_table(spark):
+    tiny = spark.range(6_000).selectExpr("(id % 2 + id / 1e6) / 100 AS x")
+    (row,) = kmeans_elbow(tiny, ["x"], [2]).collect()
+    assert np.ravel(row.centres) == pytest.approx([0.00003, 0.01003], abs=1e-7)
+
+
 def test_ridge_recovers_the_planted_line(spark, planted, tmp_path):
     fit_ridge(planted, ["a", "b", "flat"], ["y", "both"]).save(spark, f"{tmp_path}/model")
     model = LinearModel.load(spark, f"{tmp_path}/model")
@@ -95,10 +134,18 @@ def test_variance_inflation_tells_constant_collinear_and_finite_apart(planted):
     assert [name for name, row in verdicts.items() if row.keep] == ["noise"]
 
 
-def test_recursive_selection_ends_with_the_strongest_feature(planted):
+def test_recursive_selection_ranks_on_all_rows_and_ends_with_the_strongest_feature(planted, monkeypatch):
+    fitted_rows = []
+
+    def counting(rows, *arguments):
+        fitted_rows.append(rows.count())
+        return fit_forest(rows, *arguments)
+
+    monkeypatch.setattr(selection, "fit_forest", counting)
     sets = selection.select_recursive(planted, ["a", "b", "flat", "noise"], "y", 2, 2, SMALL_FOREST)
     assert column(sets, "features", "round_no") == [["a", "b", "flat", "noise"], ["a", "b"], ["a"]]
     assert column(sets, "selected", "cv_r2") == [False, False, True]
+    assert fitted_rows.count(600) == 2
 
 
 def test_a_saved_projection_gives_uncorrelated_scores(spark, planted, tmp_path):
@@ -140,8 +187,12 @@ def test_student_t_quantiles(freedom, tabulated):
 def test_a_saved_classifier_separates_planted_classes(spark, planted, tmp_path):
     rows = planted.withColumn("label", F.expr("CASE WHEN y < 3 THEN 'low' WHEN y < 7 THEN 'mid' ELSE 'top' END"))
     features = F.array("a", "b")
-    fit_classifier(rows.where("id < 500"), features, "label", ["low", "mid", "top"]).save(spark, str(tmp_path))
-    scored = Classifier.load(spark, str(tmp_path)).score(rows.where("id >= 500"), features)
+    model = fit_classifier(rows.where("id < 500"), features, "label", ["low", "mid", "top"])
+    save_classifiers(spark, {"later": model}, str(tmp_path))
+    scored = score_with_saved(
+        rows.selectExpr("*", "if(id < 500, 'other', 'later') part"), features, "part", str(tmp_path)
+    )
+    assert scored.count() == 100
     assert classification_metrics.accuracy_and_loss(scored).first().accuracy > 0.9
 
 

@@ -104,5 +104,6 @@ def test_stable_draws_are_uniform_and_follow_the_seed(spark):
 def test_only_whole_json_objects_are_parsed(spark):
     # The corrupted documents are made up for the test.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '[{"a": 1}]', "{'a': 1}", '{"a": 1,}', "null", "", None]
+    broken += ['{"a": 1},"x":1', '{"a": 1},"whole":true} junk', '{"a": 1},{"a": 2}', '{"a": 1}] junk']
     parsed = evaluate(spark, parse_object("v", "a double, b double"), ['{"a": "1", "b": 2, "c": {}}', *broken])
     assert parsed == [(None, 2.0)] + [None] * len(broken)
