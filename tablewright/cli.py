@@ -1,6 +1,7 @@
 """Run one job from the command line: `python -m tablewright <job> --data-dir ... --out-dir ...`."""
 
 import argparse
+import dataclasses
 import datetime as dt
 import inspect
 import json
@@ -16,8 +17,10 @@ _READERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
 def _how_to_read(annotation: type) -> dict:
-    """How argparse reads a parameter of that type. Lists and mappings are given as JSON."""
+    """How argparse reads a parameter of that type. Lists, mappings and settings are given as JSON."""
     kind = typing.get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
+    if dataclasses.is_dataclass(kind):
+        return {"type": lambda text: kind(**json.loads(text))}
     return {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, json.loads)}
 
 

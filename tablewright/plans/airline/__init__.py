@@ -1,6 +1,6 @@
 """Airline revenue management: from ticket, booking and flight exports to booking curves and fare models."""
 
-from tablewright.plans.airline import fares, features, sales, seats, segments, staging, training
+from tablewright.plans.airline import fares, features, sales, seats, segments, staging, training, weather
 
 JOBS = (
     staging.ingest_airline_files,
@@ -14,6 +14,7 @@ JOBS = (
     fares.fare_analysis_table,
     fares.fare_segment_cube,
     fares.fare_outliers,
+    weather.fare_weather_features,
     training.snapshot_training_table,
     training.train_fare_model,
     training.score_booking_snapshots,

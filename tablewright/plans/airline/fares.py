@@ -16,6 +16,7 @@ from tablewright.operators.ranking import last_per_key
 from tablewright.plans.airline.sales import HUB, ISLAND, describe_sales, direction
 from tablewright.plans.airline.staging import SNAPSHOT, Staged, load_staged
 from tablewright.runtime import materialize, output_folder
+from tablewright.sources.files import exists
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import lookup, read_table
 
@@ -77,11 +78,16 @@ def build_analysis_table(staged: Staged, lookups: DataFrame) -> DataFrame:
     return sales.withColumn("fare_basis", basis).select(ANALYSIS_COLUMNS).dropna()
 
 
-def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis table, computed from the raw tables."""
+def _from_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_analysis_table(load_staged(spark, data_dir), read_table(spark, data_dir, "lookups"))
 
 
+def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that `fare_analysis_table` stored in this folder, or else the same computed from the raw tables."""
+    stored = f"{data_dir}/fare_analysis"
+    return spark.read.parquet(stored) if exists(spark, f"{stored}/_SUCCESS") else _from_raw_tables(spark, data_dir)
+
+
 def list_fare_restoration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct economy ticket with its list fare, recovered by undoing seasonal and child discounts."""
     tickets = undo_discounts(load_staged(spark, data_dir).coupons.distinct(), read_table(spark, data_dir, "lookups"))
@@ -92,7 +98,7 @@ def list_fare_restoration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_analysis_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table of list fares with seat counts, lead time, peak days and weekend premiums."""
-    return write_table(load_analysis_table(spark, data_dir), f"{output_folder(spark, out_dir)}/fare_analysis")
+    return write_table(_from_raw_tables(spark, data_dir), f"{output_folder(spark, out_dir)}/fare_analysis")
 
 
 def fare_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fare models per segment, the segments being given by origin and fare basis or found by clustering."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,14 +15,7 @@ from tablewright.models.regression_metrics import regression_metrics
 from tablewright.operators.reshape import union_all
 from tablewright.operators.splits import TEST, TRAIN, split_by_group, split_random, split_where
 from tablewright.plans.airline.fares import TICKET, load_analysis_table
-from tablewright.plans.airline.features import (
-    ALL_FEATURES,
-    CORE_FEATURES,
-    TARGET,
-    TRAIN_YEAR,
-    TRIAL_FOREST,
-    load_candidates,
-)
+from tablewright.plans.airline.features import ALL_FEATURES, CORE_FEATURES, TARGET, TRAIN_YEAR, load_candidates
 from tablewright.runtime import (
     collect_bounded,
     concurrently,
@@ -55,7 +49,11 @@ def _load_components(spark: SparkSession, data_dir: str) -> tuple[Projection, Da
 
 
 def fare_segment_experiments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_year: int = TRAIN_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_year: int = TRAIN_YEAR,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Compare a forest per origin, fare basis and feature set, trained on one year and tested on the next."""
     rows = _load_two_years(spark, data_dir, train_year, [*SEGMENT, *ALL_FEATURES])
@@ -67,8 +65,8 @@ def fare_segment_experiments(
     def experiment(trial: tuple[Row, str]) -> tuple:
         segment, feature_set = trial
         members = rows.where(all_of(F.col(name) == segment[name] for name in SEGMENT))
-        forest = fit_forest(members.where(TRAIN), FEATURE_SETS[feature_set], TARGET, TRIAL_FOREST)
-        metrics = regression_metrics(forest.predict(members, "predicted"), TARGET, "predicted", ["split"])
+        model = fit_forest(members.where(TRAIN), FEATURE_SETS[feature_set], TARGET, forest)
+        metrics = regression_metrics(model.predict(members, "predicted"), TARGET, "predicted", ["split"])
         scores = {split: pair for split, *pair in metrics.select("split", "r2", "rmse").collect()}
         return *segment[: len(SEGMENT)], feature_set, segment.n_train, segment.n_test, *scores["train"], *scores["test"]
 
@@ -82,16 +80,18 @@ def fare_segment_experiments(
     return results
 
 
-def fare_flight_holdout(spark: SparkSession, data_dir: str, held_out_share: float = 0.2, seed: int = 42) -> DataFrame:
+def fare_flight_holdout(
+    spark: SparkSession, data_dir: str, held_out_share: float = 0.2, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """How well a fare forest prices flights that it has never seen: its errors per origin and `split`.
 
     Whole flight numbers are held out, so no ticket of a test flight is among the training rows.
     """
     rows = materialize(load_candidates(spark, data_dir).select("flight_number", "startseg", TARGET, *ALL_FEATURES))
-    held_out = split_random(rows.select("flight_number").distinct(), 1 - held_out_share, seed).where(TEST)
+    held_out = split_random(rows.select("flight_number").distinct(), 1 - held_out_share, forest.seed).where(TEST)
     rows = split_by_group(rows, ["flight_number"], held_out)
-    forest = fit_forest(rows.where(TRAIN), ALL_FEATURES, TARGET, ForestSettings(seed=seed))
-    errors = regression_metrics(forest.predict(rows, "predicted"), TARGET, "predicted", ["startseg", "split"])
+    model = fit_forest(rows.where(TRAIN), ALL_FEATURES, TARGET, forest)
+    errors = regression_metrics(model.predict(rows, "predicted"), TARGET, "predicted", ["startseg", "split"])
     return errors.select("startseg", "split", "n_rows", "rmse", "mae", "r2")
 
 
@@ -123,7 +123,9 @@ def fare_cluster_elbow(spark: SparkSession, data_dir: str, max_clusters: int = 1
     return kmeans_elbow(_load_components(spark, data_dir)[1], PLANE, range(1, max_clusters + 1))
 
 
-def publish_cluster_models(training: DataFrame, model_dir: str, k: int = CLUSTERS) -> str:
+def publish_cluster_models(
+    training: DataFrame, model_dir: str, forest: ForestSettings = ForestSettings(), k: int = CLUSTERS
+) -> str:
     """Fit the projection, the centres and a forest per cluster, and return the version folder holding them."""
     spark = training.sparkSession
     projection = fit_projection(training, CORE_FEATURES)
@@ -133,8 +135,9 @@ def publish_cluster_models(training: DataFrame, model_dir: str, k: int = CLUSTER
 
         def publish_forest(cluster: int) -> None:
             members = points.where(nearest_centre(PLANE, centres) == cluster)
-            forest = fit_forest(members, PLANE, TARGET, ForestSettings(trees=20, feature_share=1.0))
-            forest.save(spark, f"{folder}/cluster_{cluster}")
+            # There are only two features, so every split may choose from both.
+            model = fit_forest(members, PLANE, TARGET, replace(forest, feature_share=1.0))
+            model.save(spark, f"{folder}/cluster_{cluster}")
 
         concurrently(
             spark,
@@ -160,7 +163,11 @@ def predict_by_cluster(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def fare_cluster_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_year: int = TRAIN_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_year: int = TRAIN_YEAR,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Predict list fares with a forest per cluster on two components, all fitted on the training year.
 
@@ -168,7 +175,7 @@ def fare_cluster_regression(
     """
     out = output_folder(spark, out_dir)
     rows = _load_two_years(spark, data_dir, train_year, [*TICKET, *CORE_FEATURES])
-    scored = predict_by_cluster(rows, publish_cluster_models(rows.where(TRAIN), f"{out}/fare_cluster_models"))
+    scored = predict_by_cluster(rows, publish_cluster_models(rows.where(TRAIN), f"{out}/fare_cluster_models", forest))
     scored = materialize(scored.drop(*CORE_FEATURES))
     errors = regression_metrics(scored, TARGET, "predicted_fare", ["cluster", "split"])
     write_table(errors, f"{out}/fare_cluster_errors")

@@ -11,13 +11,15 @@ from tablewright.functions.logic import any_of
 from tablewright.functions.numbers import finite
 from tablewright.functions.text import empty_to_null
 from tablewright.operators.reshape import select_columns, union_all, with_computed
-from tablewright.runtime import concurrently, map_concurrently, materialize_table, output_folder
-from tablewright.sources.files import path_columns, read_matching, read_trailing_partitions
+from tablewright.runtime import collect_bounded, concurrently, map_concurrently, materialize_table, output_folder
+from tablewright.sources.bulk_csv import read_bulk_csv
+from tablewright.sources.files import path_columns, read_trailing_partitions
 from tablewright.sources.sinks import DATE_PARTS, read_stored, with_date_parts, write_csv, write_date_partitions
 from tablewright.sources.tables import SCHEMAS, lookup, read_table, read_tables
 from tablewright.streaming.arrivals import arriving_csv, drain, ingest_new_files
 
 ECONOMY = "Y"
+MAX_FARE_CLASSES = 100_000
 DEPARTURE = ["flight_number", "flight_departure_date"]
 SNAPSHOT = [*DEPARTURE, "capture_date"]
 
@@ -81,10 +83,10 @@ def type_coupons(coupons: DataFrame) -> DataFrame:
 
 def stage(coupons: DataFrame, bookings: DataFrame, flights: DataFrame, lookups: DataFrame) -> Staged:
     """Keep the economy cabin, and of coupons only the regular fare classes. Works on streams too."""
-    regular = lookup(lookups, "fare_class").where("class_group = 'economic'").selectExpr("class_value AS fare_class")
-    economy = type_coupons(coupons.where(F.col("cabinclass") == ECONOMY))
+    regular = lookup(lookups, "fare_class").where("class_group = 'economic'").select("class_value").distinct()
+    classes = [row.class_value for row in collect_bounded(regular, MAX_FARE_CLASSES, "fare classes")]
     return Staged(
-        economy.join(regular, "fare_class", "left_semi").select(economy.columns),
+        type_coupons(coupons.where((F.col("cabinclass") == ECONOMY) & F.col("bookingclass").isin(classes))),
         bookings.where(F.col("cabin_code") == ECONOMY),
         flights.where(F.col("cabin_class") == ECONOMY),
     )
@@ -106,11 +108,14 @@ def backfill_staging(staged: Staged, staging_dir: str) -> None:
 
 
 def read_staging(spark: SparkSession, staging_dir: str, end_month: str, look_back_days: int) -> Staged:
-    """The stored coupons and bookings captured in the trailing months, and the flights."""
+    """The stored coupons and bookings captured in the trailing months, and the flights of the months they are for."""
+    coupons = read_trailing_partitions(spark, f"{staging_dir}/coupon", STAGED_COUPON, end_month, look_back_days)
+    first, last = coupons.agg(F.trunc(F.min("flight_departure_date"), "month"), F.max("flight_departure_date")).first()
+    flights = read_stored(spark, f"{staging_dir}/flight", f"{SCHEMAS['flights']}, year int, month int")
     return Staged(
-        read_trailing_partitions(spark, f"{staging_dir}/coupon", STAGED_COUPON, end_month, look_back_days),
+        coupons,
         read_trailing_partitions(spark, f"{staging_dir}/booking", SCHEMAS["bookings"], end_month, look_back_days),
-        read_stored(spark, f"{staging_dir}/flight", SCHEMAS["flights"]),
+        flights.where(F.make_date("year", "month", F.lit(1)).between(first, last)).drop("year", "month"),
     )
 
 
@@ -155,7 +160,7 @@ def split_airline_archive(spark: SparkSession, export_dir: str, out_dir: str | N
     out = output_folder(spark, out_dir)
 
     def split(dataset: Dataset) -> DataFrame:
-        rows = read_matching(spark, export_dir, [dataset.name], SCHEMAS[dataset.table])
+        rows = read_bulk_csv(spark, export_dir, SCHEMAS[dataset.table], tokens=[dataset.name])
         blanks = {name: empty_to_null(name) for name in select_columns(rows, types=StringType)}
         blanks |= {name: F.when(~F.isnan(name), F.col(name)) for name in select_columns(rows, types=DoubleType)}
         distinct = rows.withColumns(blanks).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))

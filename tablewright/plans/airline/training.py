@@ -1,6 +1,7 @@
 """The fare model in production: its training snapshots, training, publication and batch scoring."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,10 @@ def build_training_table(coupons: DataFrame, bookings: DataFrame, flights: DataF
     return sales.select(*TICKET, *described, *FLAGS).dropna()
 
 
-def _load_period(spark: SparkSession, data_dir: str, end_month: str, look_back_days: int) -> Staged:
-    staged = load_staged(spark, data_dir)
+def captured_in(staged: Staged, end_month: str, look_back_days: int) -> Staged:
+    """The coupons and bookings of the look-back period, and the flights."""
     in_period = F.col("capture_date").between(*trailing_months(end_month, look_back_days))
-    return staged._replace(coupons=staged.coupons.where(in_period))
+    return staged._replace(coupons=staged.coupons.where(in_period), bookings=staged.bookings.where(in_period))
 
 
 def snapshot_training_table(
@@ -70,21 +71,21 @@ def train_fare_model(
     model_dir: str,
     features: Sequence[str] = MODEL_FEATURES,
     target: str = "fare",
-    seed: int = 42,
+    forest: ForestSettings = ForestSettings(),
     version: str | None = None,
 ) -> DataFrame:
     """Fit a forest on 80% of the latest training snapshot, and publish it with its error on the other 20%.
 
     Returns every row with its `split`, its `predicted_fare` and the percentiles of the absolute test error.
     """
-    rows = split_random(read_latest_snapshot(spark, snapshot_dir), 0.8, seed)
-    forest = fit_forest(rows.where(TRAIN), features, target, ForestSettings(seed=seed))
-    scored = forest.predict(rows, "predicted_fare").select(*TICKET, target, "split", "predicted_fare")
+    rows = split_random(read_latest_snapshot(spark, snapshot_dir), 0.8, forest.seed)
+    model = fit_forest(rows.where(TRAIN), features, target, forest)
+    scored = model.predict(rows, "predicted_fare").select(*TICKET, target, "split", "predicted_fare")
     with publishing(spark, model_dir, version) as folder:
         errors, _ = concurrently(
             spark,
             lambda: write_table(error_percentiles(scored.where(TEST), target, "predicted_fare"), f"{folder}/errors"),
-            lambda: forest.save(spark, folder),
+            lambda: model.save(spark, folder),
         )
     return attach(scored, errors, [])
 
@@ -120,11 +121,17 @@ def fare_training_table(
     end_month: str = END_MONTH,
     look_back_days: int = LOOK_BACK_DAYS,
     version: str | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the raw history, and store the fare model's training table for the period as a new version."""
+    """Store the fare model's training table for the period as a new version.
+
+    It is built from the tables in `staging_dir`. Without those, the period is first staged from the raw tables.
+    """
     out = output_folder(spark, out_dir)
-    backfill_staging(load_staged(spark, data_dir), f"{out}/backfill")
-    return snapshot_training_table(spark, f"{out}/backfill", f"{out}/fare_training", end_month, look_back_days, version)
+    if staging_dir is None:
+        staging_dir = f"{out}/backfill"
+        backfill_staging(captured_in(load_staged(spark, data_dir), end_month, look_back_days), staging_dir)
+    return snapshot_training_table(spark, staging_dir, f"{out}/fare_training", end_month, look_back_days, version)
 
 
 def fare_data_report(
@@ -137,9 +144,13 @@ def fare_data_report(
 ) -> DataFrame:
     """The rows left and lost at each stage of building the training table, stored under its version.
 
-    A negative loss rate means that a join multiplied rows.
+    By default that is the version of the latest snapshot in `out_dir`, or a new one if there is none. A negative
+    loss rate means that a join multiplied rows.
     """
-    staged = _load_period(spark, data_dir, end_month, look_back_days)
+    out, staged = output_folder(spark, out_dir), load_staged(spark, data_dir)
+    with suppress(FileNotFoundError):
+        version = version or latest_version(spark, f"{out}/fare_training")
+    staged = staged._replace(coupons=captured_in(staged, end_month, look_back_days).coupons)
     coupons, bookings, flights = map_concurrently(spark, materialize, staged.distinct())
     pairs = join_bookings(coupons, bookings)
     tables = {
@@ -161,7 +172,7 @@ def fare_data_report(
         "flight_join": ("pairs", "triples"),
         "drop_incomplete": ("triples", "complete"),
     }
-    return write_snapshot(row_funnel(tables, steps), f"{output_folder(spark, out_dir)}/fare_data_report", version)
+    return write_snapshot(row_funnel(tables, steps), f"{out}/fare_data_report", version)
 
 
 def fare_model_training(
@@ -170,19 +181,23 @@ def fare_model_training(
     out_dir: str | None = None,
     end_month: str = END_MONTH,
     look_back_days: int = LOOK_BACK_DAYS,
-    seed: int = 42,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """From the raw tables to a published fare model: take a training snapshot, then `train_fare_model`."""
     out = output_folder(spark, out_dir)
-    staged = _load_period(spark, data_dir, end_month, look_back_days)
+    staged = captured_in(load_staged(spark, data_dir), end_month, look_back_days)
     write_snapshot(build_training_table(*staged.distinct()), f"{out}/fare_training")
-    return train_fare_model(spark, f"{out}/fare_training", f"{out}/fare_model", seed=seed)
+    return train_fare_model(spark, f"{out}/fare_training", f"{out}/fare_model", forest=forest)
 
 
 def fare_batch_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, end_month: str = END_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    end_month: str = END_MONTH,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Publish a fresh fare model, then price every booking snapshot from its saved copy."""
     out = output_folder(spark, out_dir)
-    fare_model_training(spark, data_dir, out, end_month)
+    fare_model_training(spark, data_dir, out, end_month, forest=forest)
     return score_booking_snapshots(spark, data_dir, f"{out}/fare_model", out)

@@ -4,11 +4,17 @@ import numpy as np
 import pytest
 
 from tablewright.plans.airline import JOBS
-from tablewright.plans.airline.fares import TICKET
+from tablewright.plans.airline.fares import TICKET, fare_segment_cube
 from tablewright.plans.airline.features import ALL_FEATURES, CORE_FEATURES
 from tablewright.plans.airline.staging import SNAPSHOT
-from tablewright.plans.airline.training import MODEL_FEATURES, score_booking_snapshots, snapshot_training_table
-from tests.support import assert_matches_definition, defined_in_sql, mae, same_rows
+from tablewright.plans.airline.training import (
+    MODEL_FEATURES,
+    fare_data_report,
+    score_booking_snapshots,
+    snapshot_training_table,
+)
+from tablewright.sources.versions import write_snapshot
+from tests.support import assert_matches_definition, assert_rows, defined_in_sql, mae, same_rows
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +50,25 @@ def test_a_shorter_period_makes_a_new_snapshot_and_keeps_the_old(spark, runs):
     assert len(run.table("fare_training")) == run.result.count() + recent.count()
 
 
+def test_the_data_report_takes_the_version_of_the_latest_snapshot(spark, data_dir, tmp_path):
+    write_snapshot(spark.range(1), f"{tmp_path}/fare_training", "v7")
+    fare_data_report(spark, data_dir, str(tmp_path))
+    assert [folder.name for folder in tmp_path.glob("fare_data_report/*")] == ["version=v7"]
+
+
+def test_later_analyses_run_on_the_stored_table_alone(spark, runs):
+    assert_rows(fare_segment_cube(spark, str(runs["fare_analysis_table"].out)), runs["fare_segment_cube"].result)
+
+
+def test_weather_correlations_are_stored_per_origin(runs):
+    run = runs["fare_weather_features"]
+    stored, origins = run.table("fare_weather_correlations"), run.frame.groupby("startseg")
+    assert len(stored) == 10 * origins.ngroups
+    for row in stored.itertuples():
+        tickets = origins.get_group(row.startseg)
+        assert row.r == pytest.approx(tickets[row.field_a].corr(tickets.fix_fare))
+
+
 def test_the_fare_model_beats_the_mean_and_reports_its_errors(runs, defined):
     run = runs["fare_model_training"]
     rows = run.frame

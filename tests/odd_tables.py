@@ -449,8 +449,36 @@ def _vision(dice: Dice) -> list:
     return [file | {"modified_at": dt.datetime(2022, 1, 1)} for file in files]
 
 
+def _weather(dice: Dice) -> list:
+    days = [dt.datetime(2021, 12, 20), *(dt.datetime(2021, 12, 29) + dt.timedelta(n) for n in range(6))]
+    return [
+        (
+            number,
+            dice.spoil(dice.pick("HUB", "ISL"), "hub", "HUB "),
+            dice.spoil(dice.choice(days) + dt.timedelta(hours=dice.pick(0, 12, 23))),
+            dice.spoil(dice.uniform(-5, 9), NAN, INF, chance=0.4),
+            dice.pick(None, 0.5, 2.0, NAN, -INF),
+            dice.spoil(dice.randrange(11), chance=0.4),
+        )
+        for number in range(70)
+    ]
+
+
+def _registers(dice: Dice) -> dict:
+    def controller():
+        return dice.pick(7_000, 7_000, 7_001, 7_002), dice.pick(1, 2, 3)
+
+    return {
+        "greenhouse_sites": [(n, dice.pick(7_000, 7_002), f"site {n}", dice.spoil("north"), None) for n in range(5)],
+        "greenhouse_controllers": [(n, *controller()[::-1], f"model {n}", dice.spoil("1.0")) for n in range(5)],
+        "greenhouse_devices": [
+            (n, *controller(), dice.pick(1, 2, 3), "sensor", f"device {n}", None) for n in range(24)
+        ],
+    }
+
+
 def odd_tables(seed: int) -> dict[str, list]:
-    """All twelve raw tables."""
+    """All raw tables."""
     dice = Dice(seed)
     return {
         "lookups": _lookups(),
@@ -461,4 +489,6 @@ def odd_tables(seed: int) -> dict[str, list]:
         "hvac_readings": _buildings(dice),
         "greenhouse_feed": _greenhouse(dice),
         "vision_files": _vision(dice),
+        "airport_weather": _weather(dice),
+        **_registers(dice),
     }

@@ -60,6 +60,8 @@ def test_every_job_has_a_subcommand_with_typed_options():
     assert (options.k, options.train_end.day) == (3, 31)
     options = parser.parse_args(["hvac_floor_readings", "--data-dir", "d", "--air-handlers", '{"ahu05": "1F"}'])
     assert options.air_handlers == {"ahu05": "1F"}
+    options = parser.parse_args(["fare_model_training", "--data-dir", "d", "--forest", '{"trees": 7, "depth": 20}'])
+    assert (options.forest.trees, options.forest.depth) == (7, 20)
 
 
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, data_dir, tmp_path):
