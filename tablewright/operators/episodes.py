@@ -49,15 +49,16 @@ def episode_summary(
 
 
 def horizon_pairs(
-    runs: DataFrame, keys: Sequence[str], ts: str, value: str, effort: str, max_horizon: int
+    runs: DataFrame, keys: Sequence[str], ts: str, value: str, effort: str, max_horizon: int | None = None
 ) -> DataFrame:
-    """Pair each row with the next `max_horizon` rows of its run.
+    """Pair each row with all later rows of its run, or with the next `max_horizon`.
 
     Adds `horizon` (rows ahead), `reached` (the later `value`) and `spent` (the `effort` summed over the rows
     after the start, up to the later one).
     """
     step = F.struct(F.col(value).alias("value"), F.coalesce(F.col(effort), F.lit(0.0)).alias("effort"))
-    ahead = F.collect_list(step).over(Window.partitionBy(*keys).orderBy(ts).rowsBetween(1, max_horizon))
+    last = Window.unboundedFollowing if max_horizon is None else max_horizon
+    ahead = F.collect_list(step).over(Window.partitionBy(*keys).orderBy(ts).rowsBetween(1, last))
     pairs = runs.withColumn("_ahead", ahead).select("*", F.posexplode("_ahead.value").alias("_at", "reached"))
     horizon = F.col("_at") + 1
     spent = F.aggregate(F.slice("_ahead.effort", 1, horizon), F.lit(0.0), lambda total, part: total + part)

@@ -14,6 +14,7 @@ JOBS = (
     curves.hvac_sequence_samples,
     curves.hvac_day_ahead_forecast,
     curves.heating_time_to_target,
+    curves.heating_time_from_forecast,
     idle.idle_temperature_gap,
     idle.idle_temperature_model,
 )

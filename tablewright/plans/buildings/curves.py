@@ -15,7 +15,7 @@ from tablewright.plans.buildings.floors import FLOOR, FLOOR_DAY, READING_MINUTES
 from tablewright.plans.buildings.warmups import EPISODE, measure_warmups
 from tablewright.runtime import materialize, output_folder
 from tablewright.sources.sinks import write_table
-from tablewright.sources.versions import publishing
+from tablewright.sources.versions import latest_path, publishing
 
 READINGS_PER_DAY = 24 * 60 // READING_MINUTES
 LOOK_BACK_DAYS = 7
@@ -73,9 +73,13 @@ def _step_features() -> dict[str, Column]:
     return {name: F.expr(formula) for name, formula in features.items()}
 
 
+def _in_hundredths(degrees: Column) -> Column:
+    return F.round(F.round(degrees, 9), 2)
+
+
 def average_curves(samples: DataFrame) -> DataFrame:
     """The simplest day-ahead forecast: each time of day's mean over the past week, to two decimals."""
-    return _steps(samples).select(*FLOOR, "ts", F.round(F.round(F.expr(_week_mean("step")), 9), 2).alias("predicted"))
+    return _steps(samples).select(*FLOOR, "ts", _in_hundredths(F.expr(_week_mean("step"))).alias("predicted"))
 
 
 def estimate_warmups(warmups: DataFrame, curves: DataFrame) -> DataFrame:
@@ -111,31 +115,66 @@ def hvac_sequence_samples(
     return write_table(samples, f"{output_folder(spark, out_dir)}/temperature_samples", ["split"], few_folders=True)
 
 
+def publish_day_ahead_model(samples: DataFrame, model_dir: str) -> None:
+    """Fit one model of the next day's room temperatures on the samples of all floors, as a new version."""
+    spark, features = samples.sparkSession, _step_features()
+    with publishing(spark, model_dir) as folder:
+        fit_ridge(_steps(samples).select("actual", *named(features)), list(features), ["actual"]).save(spark, folder)
+
+
+def forecast_curves(samples: DataFrame, model_dir: str) -> DataFrame:
+    """The curve that the newest saved model gives each sample, as one row per `step`, beside the `actual` one."""
+    model = LinearModel.load(samples.sparkSession, latest_path(samples.sparkSession, model_dir))
+    steps = _steps(samples).withColumns(_step_features())
+    return steps.select(*FLOOR, "ts", "step", "actual", model.prediction("actual").alias("predicted"))
+
+
 def hvac_day_ahead_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: dt.date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Learn one model of the next day's room temperatures across all floors, and store its test curves."""
-    out = output_folder(spark, out_dir)
     heated = heated_days(load_floors(spark, data_dir).readings)
-    samples = materialize(day_samples(heated, first_test_day=first_test_day))
-    features = _step_features()
-    steps = _steps(samples).select(*FLOOR, "ts", "step", "actual", "split", *named(features))
-    with publishing(spark, f"{out}/day_ahead_model") as folder:
-        fit_ridge(steps.where(TRAIN), list(features), ["actual"]).save(spark, folder)
+    return _learned_curves(heated, output_folder(spark, out_dir), first_test_day)
 
-    predicted = LinearModel.load(spark, folder).prediction("actual")
-    curves = steps.where(TEST).select(*FLOOR, "ts", "step", "actual", predicted.alias("predicted"))
-    return write_table(curves, f"{out}/day_ahead_curves")
 
+def _learned_curves(heated: DataFrame, out: str, first_test_day: dt.date) -> DataFrame:
+    samples = materialize(day_samples(heated, first_test_day=first_test_day))
+    publish_day_ahead_model(samples.where(TRAIN), f"{out}/day_ahead_model")
+    return write_table(forecast_curves(samples.where(TEST), f"{out}/day_ahead_model"), f"{out}/day_ahead_curves")
 
-def heating_time_to_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate warm-up times from the past week's mean curve, and store how far off they are per floor."""
+
+def _load_heated(spark: SparkSession, data_dir: str) -> DataFrame:
     heated = heated_days(load_floors(spark, data_dir).with_rising())
-    heated = materialize(heated.select(*FLOOR_DAY, "ts", "return_temp", "fan_minutes", "rising"))
-    curves = average_curves(materialize(day_samples(heated)))
-    estimates = materialize(estimate_warmups(measure_warmups(heated), curves))
+    return materialize(heated.select(*FLOOR_DAY, "ts", "return_temp", "fan_minutes", "rising"))
+
+
+def _with_stored_errors(estimates: DataFrame, path: str) -> DataFrame:
+    estimates = materialize(estimates)
     errors = estimates.groupBy(*FLOOR).agg(
         F.avg(F.abs("error")).alias("mae"), F.min("error").alias("min_error"), F.max("error").alias("max_error")
     )
-    write_table(errors, f"{output_folder(spark, out_dir)}/time_to_target_errors")
+    write_table(errors, path)
     return estimates
+
+
+def heating_time_to_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate warm-up times from the past week's mean curve, and store how far off they are per floor."""
+    heated = _load_heated(spark, data_dir)
+    estimates = estimate_warmups(measure_warmups(heated), average_curves(materialize(day_samples(heated))))
+    return _with_stored_errors(estimates, f"{output_folder(spark, out_dir)}/time_to_target_errors")
+
+
+def heating_time_from_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: dt.date = FIRST_TEST_DAY
+) -> DataFrame:
+    """The whole heating job: learn and publish the day-ahead model, and read warm-up times off its test curves.
+
+    Returns them beside the `curve` and the real running time, and stores how far off they are per floor.
+    """
+    out, heated = output_folder(spark, out_dir), _load_heated(spark, data_dir)
+    points = _learned_curves(heated, out, first_test_day)
+    curve = F.when(F.count("predicted") > 0, F.sort_array(F.collect_list(F.struct("step", "predicted")))["predicted"])
+    curves = points.groupBy(*FLOOR, F.to_date("ts").alias("episode_date")).agg(curve.alias("curve"))
+    rounded = points.withColumn("predicted", _in_hundredths(F.col("predicted")))
+    estimates = estimate_warmups(measure_warmups(heated).join(curves, EPISODE), rounded)
+    return _with_stored_errors(estimates, f"{out}/forecast_warmup_errors")

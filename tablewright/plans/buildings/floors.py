@@ -1,6 +1,7 @@
 """One repaired series per floor from the wide building exports, and how much each floor's heating runs."""
 
 from collections.abc import Mapping
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,12 +10,13 @@ from pyspark.sql.types import DoubleType
 
 from tablewright.functions.numbers import finite, row_sum
 from tablewright.operators.calendars import complete_calendar, resample
-from tablewright.operators.correlation import correlation_matrix
+from tablewright.operators.correlation import grouped_correlations
 from tablewright.operators.ranking import last_per_key
 from tablewright.operators.repair import repair_readings
-from tablewright.operators.reshape import select_columns, split_by_entity, union_all
+from tablewright.operators.reshape import select_columns, split_by_entity
 from tablewright.operators.series import Series, flag_steps, split_long_series
 from tablewright.runtime import concurrently, materialize, output_folder
+from tablewright.sources.files import exists
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import read_table
 
@@ -74,7 +76,9 @@ def repair_floors(exports: DataFrame, air_handlers: Mapping[str, str] = AIR_HAND
 
 
 def load_floors(spark: SparkSession, data_dir: str) -> Floors:
-    """The repaired floors, computed from the raw table."""
+    """The repaired floors that `hvac_floor_readings` stored in this folder, or else computed from the raw table."""
+    if exists(spark, f"{data_dir}/floor_readings/_SUCCESS"):
+        return Floors(*split_long_series(spark.read.parquet(f"{data_dir}/floor_readings"), FLOOR, ["ts"]))
     return repair_floors(read_table(spark, data_dir, "hvac_readings"))
 
 
@@ -140,11 +144,6 @@ def hvac_utilization(spark: SparkSession, data_dir: str, air_handlers: Mapping[s
 
 
 def hvac_sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate a floor's readings while its air handler runs, per floor name, to spot redundant sensors."""
-    sensors = ["outdoor_temp", *HANDLER_MEASURES, "fcu_on"]
-    running = materialize(load_floors(spark, data_dir).readings.where("fan_minutes > 0").select("floor", *sensors))
-    matrices = [
-        correlation_matrix(running.where(F.col("floor") == floor), sensors).select(F.lit(floor).alias("floor"), "*")
-        for floor in AIR_HANDLERS.values()
-    ]
-    return union_all(*matrices)
+    """Correlate the readings of each building's floors while their air handlers run, to spot redundant sensors."""
+    pairs = combinations(sorted(["outdoor_temp", *HANDLER_MEASURES, "fcu_on"]), 2)
+    return grouped_correlations(load_floors(spark, data_dir).readings.where("fan_minutes > 0"), pairs, FLOOR)

@@ -31,17 +31,16 @@ def idle_temperature_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_stats(gaps, "gap", FLOOR).select(*FLOOR, F.col("n_values").alias("n_readings"), *named(names))
 
 
-def idle_temperature_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def idle_temperature_model(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Predict the idle room temperature from the outdoor one, month, hour and floor, training on 70% of the rows.
 
     The band around each prediction is the 95% confidence interval of the mean absolute test error.
     """
     derived = calendar_features("ts", ["month", "hour"]) | one_hot({"floor": list(AIR_HANDLERS.values())})
-    idle = split_random(idle_periods(load_floors(spark, data_dir).readings), 0.7, seed, [*FLOOR, "ts"])
+    idle = split_random(idle_periods(load_floors(spark, data_dir).readings), 0.7, forest.seed, [*FLOOR, "ts"])
     idle = materialize(idle.withColumns(derived))
-    settings = ForestSettings(depth=6, seed=seed)
-    forest = fit_forest(idle.where(TRAIN), ["outdoor_temp", *derived], "return_temp", settings)
-    scored = forest.predict(idle, "predicted").select(*FLOOR, "ts", "return_temp", "split", "predicted")
+    model = fit_forest(idle.where(TRAIN), ["outdoor_temp", *derived], "return_temp", forest)
+    scored = model.predict(idle, "predicted").select(*FLOOR, "ts", "return_temp", "split", "predicted")
     half_width = F.lit(error_interval(scored.where(TEST), "return_temp", "predicted")).cast("double")
     return scored.withColumns(
         {

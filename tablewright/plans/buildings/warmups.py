@@ -53,8 +53,8 @@ def summarize_runs(runs: DataFrame, first_test_day: dt.date = FIRST_TEST_DAY) ->
     return split_where(episodes, F.col("episode_date") < first_test_day)
 
 
-def run_pairs(runs: DataFrame, max_horizon: int = MAX_HORIZON) -> DataFrame:
-    """Every stretch of a run as an example of its own: start, target and running time."""
+def run_pairs(runs: DataFrame, max_horizon: int | None = None) -> DataFrame:
+    """Every stretch of a run, or those of up to `max_horizon` readings, as start, target and running time."""
     return horizon_pairs(runs, EPISODE, "ts", "return_temp", "fan_minutes", max_horizon).selectExpr(
         *FLOOR,
         "ts AS start_ts",
@@ -110,7 +110,11 @@ def _with_rise(examples: DataFrame) -> DataFrame:
 
 
 def heating_time_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_day: dt.date = FIRST_TEST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_test_day: dt.date = FIRST_TEST_DAY,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Learn the minutes that a warm-up takes, with a forest per floor name. Stores the errors per floor and split."""
     episodes = summarize_runs(heating_runs(load_floors(spark, data_dir)), first_test_day).dropna()
@@ -119,8 +123,8 @@ def heating_time_model(
 
     def predict(floor: str) -> DataFrame:
         own = episodes.where(F.col("floor") == floor)
-        forest = fit_forest(own.where(TRAIN), features, "operation_time", ForestSettings(depth=6))
-        return forest.predict(own, "predicted_minutes").select(*EPISODE, "split", "operation_time", "predicted_minutes")
+        model = fit_forest(own.where(TRAIN), features, "operation_time", forest)
+        return model.predict(own, "predicted_minutes").select(*EPISODE, "split", "operation_time", "predicted_minutes")
 
     scored = materialize(union_all(*map_concurrently(spark, predict, AIR_HANDLERS.values())))
     errors = regression_metrics(scored, "operation_time", "predicted_minutes", ["floor", "split"])
@@ -128,12 +132,14 @@ def heating_time_model(
     return scored
 
 
-def heating_pair_model(spark: SparkSession, data_dir: str, train_share: float = 0.8) -> DataFrame:
+def heating_pair_model(
+    spark: SparkSession, data_dir: str, train_share: float = 0.8, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Learn running times from all stretches of the earlier warm-ups, and report the errors per floor and split."""
     pairs = run_pairs(heating_runs(load_floors(spark, data_dir))).dropna().withColumn("day", F.to_date("start_ts"))
     floors = one_hot({"floor": list(AIR_HANDLERS.values())})
     pairs = split_by_time(materialize(_with_rise(pairs).withColumns(floors)), "day", train_share)
     features = ["start_temp", "target_temp", "rise", "outdoor_temp", *floors]
-    forest = fit_forest(pairs.where(TRAIN), features, "operation_time", ForestSettings(depth=6))
-    errors = regression_metrics(forest.predict(pairs, "predicted"), "operation_time", "predicted", ["floor", "split"])
+    model = fit_forest(pairs.where(TRAIN), features, "operation_time", forest)
+    errors = regression_metrics(model.predict(pairs, "predicted"), "operation_time", "predicted", ["floor", "split"])
     return errors.select("floor", "split", "n_rows", "rmse", "mape", "r2")

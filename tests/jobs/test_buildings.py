@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from tablewright.plans.buildings import JOBS
-from tablewright.plans.buildings.curves import estimate_warmups
+from tablewright.plans.buildings.curves import FIRST_TEST_DAY
 from tablewright.plans.buildings.floors import FLOOR
-from tablewright.plans.buildings.warmups import EPISODE
-from tests.support import assert_matches_definition, defined_in_sql, mae, run_sql, same_rows
+from tablewright.plans.buildings.warmups import EPISODE, warmup_validation_set
+from tests.support import assert_matches_definition, assert_rows, defined_in_sql, mae, run_sql, same_rows
 
 
 @pytest.mark.parametrize("name", defined_in_sql(JOBS))
@@ -53,10 +53,39 @@ def test_the_day_ahead_forecast_beats_the_mean_of_the_week(runs, defined):
     assert mae(curves.actual, curves.predicted) < mae(targets, inputs.mean(axis=1, keepdims=True))
 
 
-def test_warmup_times_can_be_read_off_the_learned_curves(runs):
-    estimates = estimate_warmups(runs["warmup_validation_set"].result, runs["hvac_day_ahead_forecast"].result)
-    assert estimates.count() == runs["heating_time_to_target"].result.where("episode_date >= '2022-04-01'").count()
-    assert estimates.where("predicted_minutes > 0").count() > 0
+def _minutes_on(curve, start: float, target: float) -> float | None:
+    """The time between two levels on the first rise of a curve from 05:00 on."""
+    values = np.round(curve, 2)
+    rising = [step for step in range(20, 96) if values[step] > values[step - 1]]
+    ramp = [step for at, step in enumerate(rising) if step == rising[0] + at]
+    steep = [step for step in ramp[1:] if values[step - 1] <= 0.95 * values[step] + 1e-9]
+
+    def step_of(level):
+        if ramp and values[ramp[0]] <= level <= values[ramp[-1]]:
+            return np.interp(level, values[ramp], ramp)
+        if len(steep) < 2:
+            return np.nan
+        a, b = steep[:2] if level < values[ramp[0]] else steep[-2:]
+        return a + (level - values[a]) * (b - a) / (values[b] - values[a])
+
+    minutes = 15 * (step_of(round(target, 9)) - step_of(round(start, 9)))
+    return None if np.isnan(minutes) else pytest.approx(minutes)
+
+
+def test_warmup_times_are_read_off_the_learned_curves(runs, defined):
+    run, points = runs["heating_time_from_forecast"], runs["hvac_day_ahead_forecast"].frame.sort_values("ts")
+    test_days = defined("heating_time_to_target").loc[lambda rows: rows.episode_date >= FIRST_TEST_DAY]
+    same_rows(run.frame, test_days, [*EPISODE, "start_temp", "target_temp", "operation_time"])
+    curves = points.groupby([*FLOOR, points.ts.dt.date]).predicted.agg(list)
+    for row in run.result.collect():
+        assert row.curve == pytest.approx(curves[tuple(row[:3])])
+        assert row.predicted_minutes == _minutes_on(row.curve, row.start_temp, row.target_temp)
+    assert run.table("forecast_warmup_errors").max_error.max() == run.frame.error.max() > 0
+
+
+def test_later_jobs_run_on_the_stored_floors_alone(spark, runs):
+    stored = str(runs["hvac_floor_readings"].out)
+    assert_rows(warmup_validation_set(spark, stored), runs["warmup_validation_set"].result)
 
 
 def test_the_idle_model_beats_the_mean_and_has_the_stated_band(runs, defined):

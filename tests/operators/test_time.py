@@ -128,3 +128,9 @@ def test_crossing_time_interpolates_inside_and_follows_steep_points_outside(spar
     crossing = episodes.crossing_time(ramp(10, 12, 14, 18, 18.1), F.col("v"))
     assert evaluate(spark, crossing, [11, 14, 8, 22, None], "double") == [7.5, 30, -15, 60, None]
     assert evaluate(spark, episodes.crossing_time(ramp(20), F.col("v")), [19, 20, 21], "double") == [None, 0, None]
+
+
+def test_a_long_run_gives_all_its_pairs(spark):
+    run = spark.range(60).selectExpr("1 AS run", "id AS ts", "double(id) AS level", "1D AS effort")
+    pairs = episodes.horizon_pairs(run, ["run"], "ts", "level", "effort")
+    assert pairs.where("spent = horizon AND reached = level + horizon").count() == 60 * 59 // 2
