@@ -15,6 +15,7 @@ from tablewright.operators.series import forward_fill, split_long_series
 from tablewright.runtime import before_fan_out
 
 FILE = "file_path"
+ROWS_PER_BAND = 512
 
 
 def filled_cells(cells: DataFrame, sheet_no: int) -> DataFrame:
@@ -70,5 +71,12 @@ def drop_subtotals(
 
 
 def sheet_grid(sheet: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """Every place where a listed row and column of a file meet, with the labels of both and its `cell`, if any."""
-    return attach(before_fan_out(rows), columns, [FILE]).join(sheet, [FILE, "row_no", "col_no"], "left")
+    """Every place where a listed row and column of a file meet, with the labels of both and its `cell`, if any.
+
+    Each of the `rows` must have a cell in the sheet.
+    """
+    # Each band of rows gets its own copy of the columns, so a huge sheet is laid out by many tasks.
+    band, place = F.expr(f"row_no div {ROWS_PER_BAND}").alias("_band"), [FILE, "_band"]
+    copies = attach(before_fan_out(sheet.select(FILE, band).distinct(), *place), columns, [FILE])
+    grid = before_fan_out(rows.select("*", band), *place).join(copies, place).drop("_band")
+    return grid.join(sheet, [FILE, "row_no", "col_no"], "left")

@@ -91,7 +91,11 @@ def shipment_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stock_order_lag_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lags: int = 5, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lags: int = 5,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Predict each day's order of an item from its previous orders with a forest, and store the errors per split."""
     item = ["territory", "item"]
@@ -102,9 +106,8 @@ def stock_order_lag_model(
     windows = [f"window_{number}" for number in range(1, lags + 1)]
     lagged = lag_features(daily, Series(item, ["entry_date"]), "demand", lags)
     examples = lagged.select(*item, "entry_date", *windows, "demand")
-    examples = materialize(split_random(examples, 0.8, seed, [*item, "entry_date"]))
-    forest = fit_forest(examples.where(TRAIN), windows, "demand", ForestSettings(depth=6, seed=seed))
-    scored = forest.predict(examples, "predicted")
+    examples = materialize(split_random(examples, 0.8, forest.seed, [*item, "entry_date"]))
+    scored = fit_forest(examples.where(TRAIN), windows, "demand", forest).predict(examples, "predicted")
     errors = regression_metrics(scored, "demand", "predicted", ["split"])
     write_table(errors, f"{output_folder(spark, out_dir)}/stock_order_errors")
     return scored

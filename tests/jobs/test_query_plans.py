@@ -2,12 +2,18 @@
 
 import re
 
+from tablewright.models.classifier import Classifier, save_classifiers
+from tablewright.operators.sheets import sheet_grid
 from tablewright.plans.airline.fares import load_analysis_table
+from tablewright.plans.airline.staging import backfill_staging, load_staged, read_staging
+from tablewright.plans.airline.training import build_training_table, captured_in
 from tablewright.plans.buildings.floors import load_floors
 from tablewright.plans.buildings.warmups import heating_runs, summarize_runs
 from tablewright.plans.greenhouse.messages import load_readings
-from tablewright.plans.vision.classes import INDEX, load_class_images
-from tests.support import final_plan
+from tablewright.plans.vision.classes import INDEX, load_class_images, score_images
+from tablewright.runtime import materialize, materialize_table
+from tablewright.sources.versions import publishing
+from tests.support import configured, final_plan
 
 
 def test_the_fare_table_scans_bookings_once_with_the_cabin_filter_pushed_down(spark, data_dir):
@@ -28,3 +34,33 @@ def test_a_message_is_parsed_once(spark, data_dir):
 def test_indexing_images_reads_only_their_paths(spark, data_dir):
     plan = final_plan(load_class_images(spark, data_dir).select(INDEX))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<path:string>"]
+
+
+def test_the_training_period_reaches_the_bookings_scan(spark, data_dir):
+    table = build_training_table(*captured_in(load_staged(spark, data_dir), "2021-12", 60).distinct())
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        scans = [line for line in final_plan(table).splitlines() if "FileScan" in line and "sold_seats" in line]
+    assert scans and all("GreaterThanOrEqual(capture_date,2021-11-01)" in scan for scan in scans)
+
+
+def test_only_the_departure_months_of_the_period_are_read(spark, data_dir, tmp_path):
+    backfill_staging(load_staged(spark, data_dir), str(tmp_path))
+    for outside in tmp_path.glob("flight/year=2021/month=1/*.parquet"):
+        outside.write_bytes(b"made unreadable for the test")
+    assert read_staging(spark, str(tmp_path), "2022-12", 60).flights.distinct().count() > 0
+
+
+def test_one_huge_sheet_is_laid_out_by_many_tasks(spark):
+    sheet = spark.range(20_000).selectExpr("'f' AS file_path", "int(id) AS row_no", "1 AS col_no", "'x' AS cell")
+    sheet, columns = map(materialize, (sheet, spark.range(3).selectExpr("'f' AS file_path", "int(id) AS col_no")))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        grid = sheet_grid(sheet, sheet.select("file_path", "row_no"), columns)
+        assert re.search(r"Join\S* \[file_path#\d+, _band#", final_plan(grid)) and grid.count() == 60_000
+
+
+def test_images_of_all_datasets_are_scored_in_one_scan(spark, tmp_path):
+    with publishing(spark, f"{tmp_path}/models") as folder:
+        save_classifiers(spark, dict.fromkeys("012", Classifier(["a", "b"], [0, 0], [[0, 0], [1, 1]])), folder)
+    vectors = materialize_table(spark.range(4).selectExpr("string(id) AS dataset", "array(double(id)) AS features"))
+    scored = score_images(vectors, f"{tmp_path}/models")
+    assert len(re.findall("FileScan.*features", final_plan(scored))) == 1 and scored.count() == 3
