@@ -71,9 +71,11 @@ class CrossPolytope:
                 turned = self.rotate(columns, table, level).T
                 signed = np.hstack([turned, -turned])
                 axes, gaps = _cheapest((signed.max(axis=1, keepdims=True) - signed) ** 2, probes)
-                keys = chain(keys[:, :, None], axes.astype(np.uint64)[:, None, :]).reshape(len(rows), -1)
-                best, costs = _cheapest((costs[:, :, None] + gaps[:, None, :]).reshape(len(rows), -1), probes)
-                keys = np.take_along_axis(keys, best, axis=1)
+                # Both lists are sorted, so the i-th of one with the j-th of the other has i * j pairs at or before it.
+                i, j = np.nonzero(np.outer(np.arange(keys.shape[1]) + 1, np.arange(axes.shape[1]) + 1) <= probes)
+                best, costs = _cheapest(costs[:, i] + gaps[:, j], probes)
+                axes = np.take_along_axis(axes, j[best], axis=1).astype(np.uint64)
+                keys = chain(np.take_along_axis(keys, i[best], axis=1), axes)
             per_table.append(keys)
         return np.stack(per_table, axis=1).view(np.int64)
 
@@ -178,15 +180,17 @@ def tune_index(
     if not truth.num_rows:
         return index
 
-    choices = []
+    # At depth 1 all buckets may be probed, which always suffices. A deeper index is tried only as far as it is cheaper.
+    lowest_cost = None
     for depth in range(1, MAX_DEPTH + 1):
-        trial = replace(index, depth=depth)
-        limit = 2 * index.axes if depth == 1 else MAX_PROBES
-        needed = np.concatenate([_probes_needed(trial, pairs, limit) for pairs in truth.to_batches(32) if len(pairs)])
-        probes = np.quantile(needed, recall, method="inverted_cdf")
+        trial, probe_cost = replace(index, depth=depth), PROBE_COST + count / (2 * index.axes) ** depth
+        limit = min(int(lowest_cost / probe_cost), MAX_PROBES) if lowest_cost else 2 * index.axes
+        needed = np.concatenate([_probes_needed(trial, pairs, limit) for pairs in truth.to_batches(256) if len(pairs)])
+        probes = int(np.quantile(needed, recall, method="inverted_cdf"))
         if probes <= limit:
-            choices.append(replace(trial, probes=int(probes), recall=float(np.mean(needed <= probes))))
-    return min(choices, key=lambda trial: trial.probes * (PROBE_COST + count / (2 * trial.axes) ** trial.depth))
+            index = replace(trial, probes=probes, recall=float(np.mean(needed <= probes)))
+            lowest_cost = probes * probe_cost
+    return index
 
 
 def _probes_needed(index: CrossPolytope, pairs: pa.RecordBatch, limit: int) -> np.ndarray:
