@@ -69,8 +69,8 @@ def inner_join(
         side.withColumnsRenamed({name: name + suffix for name in clashes})
         for side, suffix in zip((left, right), suffixes)
     )
-    columns = [*left.columns, *(name for name in right.columns if name not in keys)]
-    return left.join(right, list(keys)).select(*map(quoted, columns))
+    # A plain join would push null filters into `right`, and a plan that uses it twice would scan it twice.
+    return attach(left.dropna(subset=list(keys)), right, keys)
 
 
 def enrich(fact: DataFrame, *dimensions: tuple[DataFrame, Mapping[str, str]]) -> DataFrame:
