@@ -90,7 +90,7 @@ def preferences_from_labels(labels: DataFrame, matches: int = 4) -> DataFrame:
 
 
 def fit_weights(
-    features: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 0.05
+    features: DataFrame, preferences: DataFrame, max_pairs: int = 50_000, penalty: float = 0.005
 ) -> dict[str, float]:
     """Feature weights that minimise the logistic loss of winner minus loser, over `text_features`.
 
