@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablewright.llm.arrays import arrow_schema, as_bytes, batch_of, hash_strings, pieces, shard_slices, table_of
+from tablewright.llm.arrays import (
+    arrow_schema,
+    as_bytes,
+    batch_of,
+    hash_strings,
+    map_batches,
+    pieces,
+    shard_slices,
+    table_of,
+)
 from tablewright.llm.blocks import by_shard, shard_runs, store_blocks
 from tablewright.llm.tables import id_and_text
 from tablewright.runtime import shuffle_tasks
@@ -34,7 +43,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY = 1_000_000
 BLOCK_BYTES = 12 << 20
 SHARDS_PER_TASK = 4
-_DECODED_AT_ONCE = 1 << 20
+_DECODED_AT_ONCE = 1 << 18
 
 _BLOCK = "doc_ids array<long>, n_words array<int>, positions binary, parcels map<int, binary>"
 _PARCEL = "block long, shard int, parcel binary"
@@ -125,7 +134,7 @@ def _explode_words(texts: DataFrame, pattern: str, shards: int) -> DataFrame:
             positions = _pack_numbers(np.concatenate([np.asarray(slots), parcel_of]))
             yield batch_of(schema, [block["doc_id"].to_pylist()], [lengths], [positions], [parcels])
 
-    return texts.mapInArrow(run, _BLOCK)
+    return map_batches(texts, run, _BLOCK)
 
 
 def _encode_words(parcels: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -144,7 +153,7 @@ def _encode_words(parcels: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 numbers = np.concatenate([[len(ids)], lengths, np.frombuffer(b"".join(ids), np.int32)])
                 yield batch_of(schema, [row["block"]], [shard], [_pack_numbers(numbers)])
 
-    return by_shard(parcels).mapInArrow(run, _PARCEL)
+    return map_batches(by_shard(parcels), run, _PARCEL)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -194,4 +203,4 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = pc.binary_join(_lists(lengths.fill_null(0).to_numpy(), joined), b"")
             yield batch_of(schema, *piece.columns, pc.if_else(lengths.is_valid(), texts, None))
 
-    return rows.mapInArrow(run, struct)
+    return map_batches(rows, run, struct)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import bloom
-from tablewright.llm.arrays import arrow_schema, batch_of, pieces
+from tablewright.llm.arrays import arrow_schema, batch_of, map_batches, pieces
 from tablewright.llm.tables import keyed_text, without
 from tablewright.llm.templates import templates
 from tablewright.operators.joins import attach
@@ -66,7 +66,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[..., np.n
                         list(template.slots(starts, width)),
                     )
 
-    return texts.mapInArrow(run, _WINDOWS)
+    return map_batches(texts, run, _WINDOWS)
 
 
 def _key_filter(windows: DataFrame, count: int) -> np.ndarray:

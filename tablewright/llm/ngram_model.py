@@ -21,6 +21,7 @@ from tablewright.llm.arrays import (
     arrow_schema,
     batch_of,
     chain,
+    map_batches,
     map_texts,
     pieces,
     run_starts,
@@ -37,7 +38,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 16 << 20
 MIN_SHARDS = 128
 MAX_LEVEL = 48
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 5 << 20
 _PENDING_KEYS = 1 << 21
 _END = np.uint64(0x5BD1E9955BD1E995)
 _SHARD = "shard int, bits binary, words binary, counts binary, n_tokens long, n_words long"
@@ -137,7 +138,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -
         for shard, parcels in shard_runs(batches):
             yield batch_of(shard_schema, [shard], *([value] for value in _build_shard(parcels, bits_per_entry)))
 
-    shards = materialize_table(by_shard(texts.mapInArrow(count, parcel_ddl)).mapInArrow(build, _SHARD))
+    shards = materialize_table(map_batches(by_shard(map_batches(texts, count, parcel_ddl)), build, _SHARD))
     sizes = F.length("bits") + F.length("words") + F.length("counts")
     totals = shards.agg(F.sum(sizes), F.sum("n_tokens"), F.sum("n_words")).first()
     n_bytes, n_tokens, n_words = (total or 0 for total in totals)
@@ -224,9 +225,9 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
         scores = _score(block["texts"][0].values, smoothing, lambda _: answers)
         return table_of(result_schema, block["doc_ids"][0].values, *scores)
 
-    blocks = store_blocks(texts.mapInArrow(pack, block_ddl))
-    questions = blocks.mapInArrow(ask, parcel_ddl).unionByName(model.shards, allowMissingColumns=True)
-    answers = by_shard(questions, "block").mapInArrow(answer, parcel_ddl)
+    blocks = store_blocks(map_batches(texts, pack, block_ddl))
+    questions = map_batches(blocks, ask, parcel_ddl).unionByName(model.shards, allowMissingColumns=True)
+    answers = map_batches(by_shard(questions, "block"), answer, parcel_ddl)
     together = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(score, f"doc_id long, {_SCORES}")
 
