@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 << 20
 PIECE_BYTES = 2 << 20
+ROW_BYTES = 128
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ROW_BYTES = 128
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,7 +41,7 @@ def pieces(
     for batch in batches:
         values = batch[column]
         lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-        offsets = np.r_[0, np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)]
+        offsets = np.r_[0, np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)]
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
@@ -152,6 +152,12 @@ def shard_slices(sorted_keys: np.ndarray, shards: int) -> tuple[list[int], list[
     return shard[starts].tolist(), [slice(*ends) for ends in zip(starts, [*starts[1:], len(shard)])]
 
 
+def shard_parcels(entries: np.ndarray, sorted_keys: np.ndarray, shards: int) -> tuple[list[int], list[bytes]]:
+    """`shard_slices`, with the bytes of the entries that belong to the keys of each."""
+    used, parts = shard_slices(sorted_keys, shards)
+    return used, [entries[part].tobytes() for part in parts]
+
+
 def stored_arrays(column: pa.Array | pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     """The numpy array that each binary value holds, without a copy."""
     return [np.frombuffer(value.as_buffer(), dtype) for value in column]

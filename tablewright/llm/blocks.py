@@ -4,17 +4,27 @@ A shuffle of one row per word costs several times the corpus. A block sends each
 per shard, and stays where it is until the answers are joined back to it.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.arrays import PIECE_BYTES, ROW_BYTES, as_bytes, batch_of
 from tablewright.runtime import before_fan_out, shared_folder, shuffle_tasks
 
+MIN_SHARDS = 256
+
+
+def shards_for(docs: DataFrame, text_bytes_per_shard: float) -> int:
+    """So many shards that the distinct keys of one fit into a task, however large the corpus is."""
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(MIN_SHARDS, math.ceil(text_bytes / text_bytes_per_shard))
+
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
     """Number the rows as `block` and write them to shared storage, bucketed so that joins on it do not move them."""
@@ -36,5 +46,23 @@ def by_shard(parcels: DataFrame, *order: str) -> DataFrame:
 
 def shard_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
     """Each shard of a task after `by_shard`, with a stream of its parcels, which are never held all at once."""
-    parcels = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
-    return groupby(parcels, itemgetter("shard"))
+
+    def parcels(batch: pa.RecordBatch) -> Iterator[dict]:
+        names = batch.schema.names
+        columns = [column.to_pylist() if pa.types.is_integer(column.type) else as_bytes(column) for column in batch]
+        return (dict(zip(names, values)) for values in zip(*columns))
+
+    return groupby(chain.from_iterable(map(parcels, batches)), itemgetter("shard"))
+
+
+def parcel_batches(schema: pa.Schema, rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size from rows whose last value is a parcel."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1]) + ROW_BYTES
+        if size >= PIECE_BYTES:
+            yield batch_of(schema, *zip(*held))
+            held, size = [], 0
+    if held:
+        yield batch_of(schema, *zip(*held))

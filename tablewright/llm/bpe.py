@@ -10,8 +10,9 @@ import base64
 import heapq
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 from pathlib import Path
 
@@ -19,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tablewright.llm.arrays import (
     arrow_schema,
@@ -31,19 +32,20 @@ from tablewright.llm.arrays import (
     hash_strings,
     map_batches,
     pieces,
-    shard_slices,
+    run_starts,
     table_of,
 )
-from tablewright.llm.blocks import by_shard, shard_runs, store_blocks
+from tablewright.llm.blocks import by_shard, parcel_batches, shard_runs, shards_for, store_blocks
 from tablewright.llm.tables import id_and_text
-from tablewright.runtime import shuffle_tasks
 
 # The pre-token pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1_000_000
 BLOCK_BYTES = 12 << 20
-SHARDS_PER_TASK = 4
+TEXT_BYTES_PER_SHARD = 32 << 20
 _DECODED_AT_ONCE = 1 << 18
+# A byte that never occurs in UTF-8, and the sign bit, which no id uses.
+_BETWEEN_WORDS, _ENDS_WORD = b"\xff", -1 << 31
 
 _BLOCK = "doc_ids array<long>, n_words array<int>, positions binary, parcels map<int, binary>"
 _PARCEL = "block long, shard int, parcel binary"
@@ -95,13 +97,15 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of[:size]) if end]
 
 
-def _pack_numbers(numbers: Sequence[int]) -> bytes:
-    """Compress 32-bit numbers one byte plane after the other, in which form small ones take little room."""
-    return zstandard.compress(np.asarray(numbers, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _byte_planes(numbers: bytes) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones, and so on, which compresses far better."""
+    return numbers[0::4] + numbers[1::4] + numbers[2::4] + numbers[3::4]
 
 
-def _unpack_numbers(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view(np.int32)
+def _unpack_numbers(parcels: Iterable[bytes]) -> np.ndarray:
+    """The numbers of compressed `_byte_planes`, end to end."""
+    planes = [np.frombuffer(data, np.uint8).reshape(4, -1) for data in map(ZstdDecompressor().decompress, parcels)]
+    return np.hstack([np.zeros((4, 0), np.uint8), *planes]).T.flatten().view(np.int32)
 
 
 def _lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
@@ -113,72 +117,65 @@ def _explode_words(texts: DataFrame, pattern: str, shards: int) -> DataFrame:
     schema = arrow_schema(_BLOCK)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern).findall
+        split, compress = regex.compile(pattern).findall, ZstdCompressor(1).compress
         for block in pieces(batches, BLOCK_BYTES):
             slot_of, slots, lengths = defaultdict(count().__next__), array("i"), []
             for text in block["text"]:
                 words = split(text.as_py(), concurrent=False)
                 slots.extend(map(slot_of.__getitem__, words))
                 lengths.append(len(words))
-            distinct = pa.array(list(slot_of), pa.large_string())
-            hashes = hash_strings(distinct)
-            order = np.argsort(hashes)
-            used, parts = shard_slices(hashes[order], shards)
+            words = pa.array(list(slot_of), pa.large_string())
+            shard_of = hash_strings(words) % np.uint64(shards)
             # Within a parcel words keep the order of their slots, so the shard of each slot restores the whole order.
-            parcels, parcel_of = [], np.zeros(len(order), np.int32)
-            for shard, part in zip(used, parts):
-                members = np.sort(order[part])
-                parcel_of[members] = shard
-                # The byte 0xFF never occurs in UTF-8.
-                parcels.append((shard, zstandard.compress(b"\xff".join(as_bytes(distinct.take(members))), 1)))
-            positions = _pack_numbers(np.concatenate([np.asarray(slots), parcel_of]))
-            yield batch_of(schema, [block["doc_id"].to_pylist()], [lengths], [positions], [parcels])
+            order = np.argsort(shard_of, kind="stable")
+            dealt, starts = as_bytes(words)[order].tolist(), run_starts(shard_of[order]).tolist()
+            parcels = [compress(_BETWEEN_WORDS.join(dealt[a:b])) for a, b in zip(starts, [*starts[1:], len(dealt)])]
+            addressed = list(zip(shard_of[order[starts]].tolist(), parcels))
+            positions = compress(_byte_planes(slots.tobytes() + shard_of.astype(np.int32).tobytes()))
+            yield batch_of(schema, [block["doc_id"].to_pylist()], [lengths], [positions], [addressed])
 
     return map_batches(texts, run, _BLOCK)
 
 
 def _encode_words(parcels: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Answer each parcel of words with their number, the number of ids of each, and the ids."""
+    """Answer each parcel of words with their ids, the last id of each word being marked."""
     shared, schema = parcels.sparkSession.sparkContext.broadcast(vocabulary.ranks), arrow_schema(_PARCEL)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared.value
+    def marked_ids(word: bytes) -> bytes:
+        ids = array("i", merge_word(word, shared.value))
+        ids[-1] |= _ENDS_WORD
+        return ids.tobytes()
+
+    def answers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        compress, decompress = ZstdCompressor(1).compress, ZstdDecompressor().decompress
         for shard, rows in shard_runs(batches):
-            known: dict[bytes, bytes] = {}
+            ids_of = cache(marked_ids)
             for row in rows:
-                words = zstandard.decompress(row["parcel"]).split(b"\xff")
-                known.update({w: array("i", merge_word(w, ranks)).tobytes() for w in words if w not in known})
-                ids = [known[word] for word in words]
-                lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
-                numbers = np.concatenate([[len(ids)], lengths, np.frombuffer(b"".join(ids), np.int32)])
-                yield batch_of(schema, [row["block"]], [shard], [_pack_numbers(numbers)])
+                ids = b"".join(map(ids_of, decompress(row["parcel"]).split(_BETWEEN_WORDS)))
+                yield row["block"], shard, compress(_byte_planes(ids))
 
-    return map_batches(by_shard(parcels), run, _PARCEL)
+    return map_batches(by_shard(parcels), lambda batches: parcel_batches(schema, answers(batches)), _PARCEL)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: `doc_id` and the `ids` of its whole text, without special tokens.
 
     A null or empty text has no ids. Every input row gives one row, whatever its id, and other columns are ignored.
-    A task holds one block at a time, or the distinct words of one shard; there are `SHARDS_PER_TASK` shards for each
-    of the session's shuffle partitions.
+    A task holds one block at a time, or the distinct words of one shard, and the shards grow in number with the corpus.
     """
     schema = arrow_schema(_ENCODED)
 
     def reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         n_words = block["n_words"][0].values.to_numpy()
-        slots, parcel_of = np.split(_unpack_numbers(block["positions"][0].as_py()), [n_words.sum()])
-        lengths, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for numbers in map(_unpack_numbers, answers.sort_by("shard")["parcel"].to_pylist()):
-            lengths.append(numbers[1 : 1 + numbers[0]])
-            ids.append(numbers[1 + numbers[0] :])
-        answer_of = np.argsort(np.argsort(parcel_of, kind="stable")).astype(np.int32)
-        laid_out = _lists(np.concatenate(lengths), np.concatenate(ids)).take(answer_of[slots])
+        slots, shard_of = np.split(_unpack_numbers(as_bytes(block["positions"])), [n_words.sum()])
+        marked = _unpack_numbers(as_bytes(answers.sort_by("shard")["parcel"]))
+        word_ids = _lists(np.diff(np.flatnonzero(marked < 0), prepend=-1), marked & ~_ENDS_WORD)
+        answer_of = np.argsort(np.argsort(shard_of, kind="stable")).astype(np.int32)
+        laid_out = word_ids.take(answer_of[slots])
         n_ids = np.diff(laid_out.offsets.to_numpy()[np.r_[0, np.cumsum(n_words)]])
         return table_of(schema, block["doc_ids"][0].values, _lists(n_ids, laid_out.values))
 
-    shards = SHARDS_PER_TASK * shuffle_tasks(docs.sparkSession)
-    blocks = store_blocks(_explode_words(id_and_text(docs), vocabulary.pattern, shards))
+    blocks = store_blocks(_explode_words(id_and_text(docs), vocabulary.pattern, shards_for(docs, TEXT_BYTES_PER_SHARD)))
     answers = _encode_words(blocks.select("block", F.explode("parcels").alias("shard", "parcel")), vocabulary)
     positions = blocks.drop("parcels")
     together = positions.toDF(*positions.columns).groupBy("block").cogroup(answers.groupBy("block"))

@@ -25,7 +25,7 @@ from tablewright.llm.arrays import (
     arrow_schema,
     map_texts,
     run_starts,
-    shard_slices,
+    shard_parcels,
     split_words,
     stored_arrays,
     table_of,
@@ -158,8 +158,7 @@ def _loners(members: DataFrame, counts: DataFrame, rule: Similarity) -> DataFram
         entries["shingle"] = np.concatenate(sets)
         entries["owner"] = np.repeat(rows["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
         entries = merged(entries)
-        shards, parts = shard_slices(entries["shingle"], rows["target_slices"][0].as_py())
-        parcels = [entries[part].tobytes() for part in parts]
+        shards, parcels = shard_parcels(entries, entries["shingle"], rows["target_slices"][0].as_py())
         return table_of(parcel_schema, [rows["hub"][0].as_py()] * len(shards), shards, parcels)
 
     def count_own(parcels: pa.Table) -> pa.Table:

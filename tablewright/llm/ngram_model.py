@@ -19,27 +19,28 @@ from pyspark.sql import functions as F
 from tablewright.llm import bloom
 from tablewright.llm.arrays import (
     arrow_schema,
+    as_bytes,
     batch_of,
     chain,
     map_batches,
     map_texts,
     pieces,
     run_starts,
+    shard_parcels,
     shard_slices,
     split_words,
-    stored_arrays,
     table_of,
 )
-from tablewright.llm.blocks import by_shard, shard_runs, store_blocks
+from tablewright.llm.blocks import by_shard, parcel_batches, shard_runs, shards_for, store_blocks
 from tablewright.llm.tables import id_and_text, whole_text
 from tablewright.runtime import materialize_table
 
 MAX_BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 16 << 20
-MIN_SHARDS = 128
 MAX_LEVEL = 48
 _BLOCK_BYTES = 5 << 20
-_PENDING_KEYS = 1 << 21
+_PENDING_BYTES = 16 << 20
+_TALLY = np.dtype([("key", np.uint64), ("count", np.uint8)])
 _END = np.uint64(0x5BD1E9955BD1E995)
 _SHARD = "shard int, bits binary, words binary, counts binary, n_tokens long, n_words long"
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
@@ -86,23 +87,29 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return rows, keys, np.arange(order)[:, None] <= places + 1
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    joined = np.concatenate(keys)
-    order = np.argsort(joined)
-    starts = run_starts(joined[order])
-    return joined[order[starts]], np.add.reduceat(np.concatenate(counts, dtype=np.int64)[order], starts)
+def _summed(keys: np.ndarray, counts: np.ndarray, parcels: bytearray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct keys and their counts, after adding the tallies in some parcels."""
+    tallies = np.frombuffer(parcels, _TALLY)
+    keys, counts = np.concatenate([keys, tallies["key"]]), np.concatenate([counts, tallies["count"]])
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _tallies(ngrams: np.ndarray) -> np.ndarray:
+    """The keys in order with their counts. Nearly all counts are small, so a large one takes several entries."""
+    keys = np.sort(ngrams)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]] | (np.arange(len(keys)) % 255 == 0))
+    return np.rec.fromarrays([keys[starts], np.diff(starts, append=len(keys))], _TALLY).view(np.ndarray)
 
 
 def _build_shard(parcels: Iterable[dict], bits_per_entry: int) -> tuple:
-    keys, counts, pending = [], [], 0
-    for parcel in parcels:
-        keys.append(np.frombuffer(parcel["keys"], np.uint64))
-        counts.append(np.frombuffer(parcel["counts"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel())
-        pending += len(keys[-1])
-        if pending > _PENDING_KEYS:
-            keys, counts = ([part] for part in _summed(keys, counts))
-            pending = 0
-    keys, counts = _summed(keys, counts)
+    keys, counts, pending = np.zeros(0, np.uint64), np.zeros(0, np.int64), bytearray()
+    for row in parcels:
+        pending += row["parcel"]
+        if len(pending) > _PENDING_BYTES:
+            (keys, counts), pending = _summed(keys, counts, pending), bytearray()
+    keys, counts = _summed(keys, counts, pending)
     levels = np.frexp(counts)[1]
     bits = np.zeros(math.ceil(levels.sum() * bits_per_entry / 64) + 8, np.uint64)
     for level in range(1, levels.max() + 1):
@@ -118,21 +125,15 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -
     text is empty, and a repeated row counts again. Twelve bits an entry make about one probe in a hundred a false
     hit. Words are told apart by 63-bit hashes.
     """
-    texts = docs.select(whole_text())
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(MIN_SHARDS, math.ceil(text_bytes * max(order - 1, 1) / TEXT_BYTES_PER_SHARD))
-    parcel_ddl = "shard int, keys binary, counts binary"
+    texts, n_shards = docs.select(whole_text()), shards_for(docs, TEXT_BYTES_PER_SHARD / max(order - 1, 1))
+    parcel_ddl = "shard int, parcel binary"
     parcel_schema, shard_schema = arrow_schema(parcel_ddl), arrow_schema(_SHARD)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, _BLOCK_BYTES):
             _, ngrams, exist = _ngrams(piece["text"], order)
-            keys, counts = np.unique(ngrams[exist], return_counts=True)
-            # Laid out byte by byte, the counts are mostly runs of zeros, which the shuffle compresses away.
-            planes = counts.astype(np.uint32).view(np.uint8).reshape(-1, 4)
-            shards, parts = shard_slices(keys, n_shards)
-            packed = [[values[part].T.tobytes() for part in parts] for values in (keys, planes)]
-            yield batch_of(parcel_schema, shards, *packed)
+            tallies = _tallies(ngrams[exist])
+            yield batch_of(parcel_schema, *shard_parcels(tallies, tallies["key"], n_shards))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, parcels in shard_runs(batches):
@@ -207,21 +208,23 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel) -> DataFrame:
         for batch in batches:
             for block, members in zip(batch["block"].to_pylist(), batch["texts"]):
                 keys = np.unique(_ngrams(members.values, smoothing.order)[1])
-                shards, parts = shard_slices(keys, n_shards)
-                yield batch_of(parcel_schema, [block] * len(shards), shards, [keys[part].tobytes() for part in parts])
+                shards, parcels = shard_parcels(keys, keys, n_shards)
+                yield batch_of(parcel_schema, [block] * len(shards), shards, parcels)
 
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def replies(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for shard, rows in shard_runs(batches):
             stored = None
             for row in rows:
                 if row["block"] is None:
                     stored = row
                 else:
-                    answers = _answer(stored, np.frombuffer(row["parcel"], np.uint64))
-                    yield batch_of(parcel_schema, [row["block"]], [shard], [answers.tobytes()])
+                    yield row["block"], shard, _answer(stored, np.frombuffer(row["parcel"], np.uint64)).tobytes()
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parcel_batches(parcel_schema, replies(batches))
 
     def score(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        answers = np.concatenate(stored_arrays(parcels.sort_by("shard")["parcel"], np.int64)).reshape(-1, 2)
+        answers = np.frombuffer(b"".join(as_bytes(parcels.sort_by("shard")["parcel"])), np.int64).reshape(-1, 2)
         scores = _score(block["texts"][0].values, smoothing, lambda _: answers)
         return table_of(result_schema, block["doc_ids"][0].values, *scores)
 
