@@ -1,6 +1,7 @@
 """Language identification by compression: a text belongs to the language whose dictionary shrinks it most."""
 
 from collections.abc import Mapping
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import as_bytes, map_texts
 from tablewright.llm.tables import id_and_text, whole_text
-from tablewright.operators.ranking import top_k
 from tablewright.runtime import collect_bounded, local_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+_SLOTS_PER_EXCERPT = 4
 # Compression matches strings of four bytes and more, so signs between the words would hide what it goes by.
 _SIGNS = bytes(code for code in range(33, 127) if not chr(code).isalpha())
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -41,10 +42,12 @@ def fit_dictionaries(labelled: DataFrame, excerpts: int = 320, excerpt_chars: in
     middle = F.greatest(F.lit(0), (F.length("text") - excerpt_chars) / 2).cast("int") + 1
     cut = usable.select("lang", F.substring("text", middle, excerpt_chars).alias("excerpt"))
     cut = cut.withColumn("draw", F.xxhash64("excerpt"))
-    # Only hashes are shuffled to make the choice. A second scan fetches the few texts that were chosen.
-    draws = top_k(cut.select("lang", "draw").distinct(), ["draw"], excerpts, ["lang"]).drop("rank")
-    drawn = collect_bounded(draws, MAX_LANGUAGES * excerpts, "dictionary excerpts")
-    chosen = F.broadcast(local_table(labelled.sparkSession, drawn, "lang string, draw long"))
+    # Only the smallest hash of each slot is shuffled to make the choice. A second scan fetches the chosen texts.
+    slots = _SLOTS_PER_EXCERPT * excerpts
+    draws = cut.groupBy("lang", F.pmod("draw", slots)).agg(F.min("draw").alias("draw")).select("lang", "draw")
+    drawn = sorted(collect_bounded(draws, MAX_LANGUAGES * slots, "dictionary excerpts"))
+    smallest = [row for _, own in groupby(drawn, lambda row: row.lang) for row in islice(own, excerpts)]
+    chosen = F.broadcast(local_table(labelled.sparkSession, smallest, "lang string, draw long"))
     samples: dict[str, list[str]] = {}
     for lang, _, excerpt in sorted(cut.join(chosen, ["lang", "draw"], "left_semi").distinct().collect()):
         samples.setdefault(lang, []).append(excerpt)
