@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 8 << 20
+from tablewright.llm.batches import map_batches
+
 PIECE_BYTES = 2 << 20
 ROW_BYTES = 128
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,18 +49,6 @@ def pieces(
             start = stop
 
 
-def map_batches(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
-    """`mapInArrow`, after lowering the session's Arrow batch size to `BATCH_BYTES` if it is larger.
-
-    Both the JVM and the Python worker hold a few copies of a batch outside the heap.
-    """
-    spark = rows.sparkSession
-    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    if in_bytes(spark.conf.get(_BATCH_SETTING)) > BATCH_BYTES:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    return rows.mapInArrow(run, schema)
-
-
 def map_texts(rows: DataFrame, describe: Callable[[pa.Array], Sequence[Sequence]], ddl: str) -> DataFrame:
     """Replace `text` by the columns `ddl`, which `describe` computes for an array of texts. Nothing is shuffled."""
     carried = rows.drop("text").schema

@@ -25,16 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tablewright.llm.arrays import (
-    arrow_schema,
-    as_bytes,
-    batch_of,
-    hash_strings,
-    map_batches,
-    pieces,
-    run_starts,
-    table_of,
-)
+from tablewright.llm.arrays import arrow_schema, as_bytes, batch_of, hash_strings, pieces, run_starts, table_of
+from tablewright.llm.batches import map_batches
 from tablewright.llm.blocks import by_shard, parcel_batches, shard_runs, shards_for, store_blocks
 from tablewright.llm.tables import id_and_text
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import bloom
-from tablewright.llm.arrays import arrow_schema, batch_of, map_batches, pieces
+from tablewright.llm.arrays import arrow_schema, batch_of, pieces
+from tablewright.llm.batches import map_batches
 from tablewright.llm.tables import keyed_text, without
 from tablewright.llm.templates import templates
 from tablewright.operators.joins import attach

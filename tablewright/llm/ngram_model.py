@@ -22,7 +22,6 @@ from tablewright.llm.arrays import (
     as_bytes,
     batch_of,
     chain,
-    map_batches,
     map_texts,
     pieces,
     run_starts,
@@ -31,6 +30,7 @@ from tablewright.llm.arrays import (
     split_words,
     table_of,
 )
+from tablewright.llm.batches import map_batches
 from tablewright.llm.blocks import by_shard, parcel_batches, shard_runs, shards_for, store_blocks
 from tablewright.llm.tables import id_and_text, whole_text
 from tablewright.runtime import materialize_table
