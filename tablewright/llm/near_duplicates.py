@@ -50,7 +50,7 @@ class Similarity:
 
     words: int = 5
     percent: int = 80
-    slice_documents: int = 1024
+    slice_documents: int = 512
     slice_shingles: int = 1 << 20
 
     def __post_init__(self) -> None:
@@ -219,7 +219,7 @@ def _near_links(texts: DataFrame, originals: DataFrame, rule: Similarity) -> Dat
     suspects = texts.join(cells.hint("shuffle_hash"), "doc_id").distinct()
     sets = materialize_table(map_texts(suspects, full_sets, "n_shingles long, shingles binary").where("n_shingles > 0"))
     roots = _link_cells(sets, rule)
-    return roots.union(_link_groups(sets, seats, roots, rule))
+    return roots.union(materialize(_link_groups(sets, seats, roots, rule)))
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
