@@ -99,6 +99,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Each vector under its `k + 1` smallest ids. Copies tie and the smaller id wins, so no list can hold another."""
+    return top_k(vectors.distinct(), ["vec_id"], k + 1, ["embedding"]).drop("rank")
+
+
 def _bucketed(vectors: DataFrame, index: CrossPolytope, probes: int) -> DataFrame:
     struct = vectors.withColumn("buckets", F.lit(None).cast("array<long>")).schema
     schema = to_arrow_schema(struct)
@@ -210,8 +215,8 @@ def nearest_neighbours(
     repeated id counts once, with its best score. A query whose probes find fewer than `k` is compared with all
     vectors, so a list is short only when the table is. Empty tables give no rows.
     """
+    queries, vectors = _usable(queries), materialize_table(_contenders(_usable(vectors), k))
     index = index or tune_index(vectors, queries, k)
-    queries, vectors = (_usable(side) for side in (queries, vectors))
     fits = F.size("embedding") <= index.axes
     probes, stored = _bucketed(queries.where(fits), index, index.probes), _bucketed(vectors.where(fits), index, 1)
     cells = shuffle_tasks(vectors.sparkSession) + 2 * stored.count() // TILE_VECTORS

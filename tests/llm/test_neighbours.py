@@ -1,9 +1,11 @@
 import numpy as np
 import pyarrow as pa
 
+from tablewright.llm import neighbours
 from tablewright.llm.jobs import embedding_neighbours
 from tablewright.llm.neighbours import CrossPolytope, exact_neighbours, hadamard, nearest_neighbours, tune_index
 from tablewright.llm.tables import read_corpus
+from tablewright.operators.tiles import cogroup_tiles
 from tablewright.runtime import local_table
 from tests.support import assert_rows
 
@@ -52,7 +54,7 @@ def test_the_sample_table_is_searched_with_high_recall_and_exact_scores(spark, d
     assert np.mean([exact[row.query_id, row.vec_id][0] <= 5 for row in found]) >= 0.9
 
 
-def test_tuning_on_a_few_queries_carries_over_to_the_others_and_a_hot_vector_is_tiled(spark):
+def test_tuning_on_a_few_queries_carries_over_to_the_others_and_copies_tie_by_id(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(300, 32)).repeat(15, axis=0) + 0.4 * draw.normal(size=(4500, 32))
     vectors = dict(enumerate([*points.tolist(), *[[1.0] * 32] * 2500]))
@@ -65,6 +67,30 @@ def test_tuning_on_a_few_queries_carries_over_to_the_others_and_a_hot_vector_is_
     assert [row.vec_id for row in sorted(found) if row.query_id == 4500] == [4501, 4502, 4503, 4504, 4505]
 
 
+def test_a_flood_of_copies_is_not_compared_with_itself(spark, monkeypatch):
+    compared = []
+
+    def counting(probes, targets, counts, key, member):
+        compared.append(probes.select("bucket").join(targets.select("bucket"), "bucket").count())
+        return cogroup_tiles(probes, targets, counts, key, member)
+
+    monkeypatch.setattr(neighbours, "cogroup_tiles", counting)
+    vectors = dict.fromkeys(range(3000), [3.0, 4.0])
+    rows = table(spark, vectors.items())
+    found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), index=CrossPolytope(2, tables=1))
+    assert_rows(found, brute_force(vectors, range(0, 3000, 3)))
+    assert compared == [1000 * 6]
+
+
+def test_a_bucket_of_several_tiles_loses_no_neighbour(spark):
+    crowd = [1.0, 2.0, 3.0, 4.0] + 1e-2 * np.random.default_rng(2).normal(size=(5000, 4))
+    vectors, index = dict(enumerate(crowd.tolist())), CrossPolytope(4, tables=2)
+    assert np.unique(index.buckets(pa.array(crowd.tolist()), 1), return_counts=True)[1].max() == len(crowd)
+    rows = table(spark, vectors.items())
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), index=index)
+    assert_rows(found, brute_force(vectors, range(0, 5000, 100)))
+
+
 def test_odd_vectors_take_no_part_and_short_lists_hold_all_candidates(spark):
     odd = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [np.nan, 1.0]), (15, [-np.inf, 1.0])]
     plain = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (2, [1e300, 0.0]), (4, [-1e-300, 0.0])]
