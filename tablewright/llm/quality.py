@@ -17,6 +17,7 @@ from tablewright.llm.arrays import map_texts, run_starts, split_words, text_byte
 from tablewright.llm.logistic import fit_logistic
 from tablewright.llm.tables import keyed_text, without
 from tablewright.operators.quantiles import exact_quantiles
+from tablewright.operators.series import running_total, split_long_series
 from tablewright.runtime import materialize, materialize_table
 
 BYTE_CLASSES = {
@@ -122,6 +123,18 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
     return exact_quantiles(ranked, "strength", {"cut": (below - 0.5) / (count - 1)}).first().cut
 
 
+def separating_strength(judged: DataFrame) -> float:
+    """The cut between two strengths that misjudges the `quality` of the fewest rows, and of equal cuts the lowest.
+
+    It is minus infinity where no cut does better than keeping every row.
+    """
+    steps = materialize(judged.groupBy("strength").agg(F.sum(2 * F.col("quality") - 1).alias("step")))
+    costs = running_total(*split_long_series(steps, [], ["strength"]), "step", "added_errors")
+    below = costs.where("added_errors < 0").agg(F.min(F.struct("added_errors", "strength"))["strength"]).first()[0]
+    above = steps.where(F.col("strength") > F.lit(below)).agg(F.min("strength")).first()[0]
+    return -np.inf if above is None else (below + above) / 2
+
+
 def apply_quantile(ranked: DataFrame, drop_share: float) -> DataFrame:
     """Add `score`, the chance of beating a document at the `drop_share` quantile of all rows, and `kept`."""
     lead = F.col("strength") - strength_quantile(ranked, drop_share)
@@ -136,8 +149,8 @@ def score_quality(
 
     `labels` has `doc_id` and `quality`, 1 or 0; other values, nulls and unknown ids teach nothing. At most
     `max_pairs` preferences are fitted. The weakest `drop_share` of all documents is not kept. By default that
-    share is estimated, since labelled rows need not be typical: it is the part of the corpus that is as weak as the
-    weakest labelled rows, taking as many of those as are labelled 0.
+    share is estimated, since labelled rows need not be typical: it is the part of the corpus that lies below the
+    `separating_strength` of the labelled rows.
 
     Equal texts tie, and rows that tie with the quantile are kept. A text that is null or has no word scores 0.
     Without labels of both kinds, every other text is kept. Every input row gives one row, whatever its id, and
@@ -149,8 +162,7 @@ def score_quality(
     weights = fit_weights(labelled, preferences_from_labels(labelled), max_pairs)
     ranked = strengths(features, weights)
     if drop_share is None:
-        labelled_bad = labelled.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
-        weak = F.col("strength") < strength_quantile(strengths(labelled, weights), labelled_bad % 1)
+        weak = F.col("strength") < separating_strength(strengths(labelled, weights))
         drop_share = ranked.agg(F.avg(weak.cast("int"))).first()[0] or 0.0
     return apply_quantile(ranked, drop_share)
 

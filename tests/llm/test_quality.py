@@ -62,6 +62,13 @@ def test_the_filter_judges_odd_rows_by_their_own_whole_text(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(taught[1::2] + good, key=str)
 
 
+def test_wrong_labels_on_good_texts_do_not_push_the_cut_into_the_good_ones(spark):
+    texts = [shouted(n) if n < 60 else prose(n, 150) for n in range(300)]
+    labels = labels_of(spark, [(n, int(n >= 60 and n % 15 > 0)) for n in range(300)])
+    kept = set(by_id(drop_low_quality(corpus(spark, texts), labels)))
+    assert min(kept) >= 60 and kept >= {n for n in range(60, 300) if n % 15}
+
+
 def test_labels_of_one_kind_reject_nothing_and_an_empty_table_gives_no_rows(spark):
     scored = score_quality(corpus(spark, ["one text", shouted(1), ""]), labels_of(spark, [(1, 0)]))
     assert {row.doc_id: row.score for row in scored.collect()} == {0: 1.0, 1: 1.0, 2: 0.0}
