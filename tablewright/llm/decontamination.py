@@ -30,7 +30,7 @@ _WINDOWS = "doc_id long, text_hash long, reading int, key long, width int, place
 class Overlap:
     """When a document holds an item.
 
-    Windows have `window` tokens, of which at least half are literal words. A shorter item is one window, and one of
+    Windows have `window` tokens, of which at most half are placeholders. A shorter item is one window, and one of
     fewer than `shortest_item` tokens is too common a phrase to look for. An alignment must cover `enough_tokens`
     tokens or a share `enough_share` of the item, and reach `min_consistency`: the item's distinct slot values
     divided by the distinct pairs of its value and the document's.

@@ -68,9 +68,10 @@ def _spaced(texts: pa.Array) -> pa.Array:
 
 
 def templates(texts: pa.Array) -> Iterator[Template]:
-    """Two readings of the texts, both without case and punctuation: with names as they stand, and as placeholders.
+    """Three readings without case and punctuation: as written, with slots for numbers and units, and for names too.
 
-    Names are known by their capitals. The first reading is there for copies whose case was changed.
+    The first finds copies of items that are mostly numbers, whose templates would fit any table. Names are known by
+    their capitals, so the second is there for variants whose case was changed.
     """
     vocabulary, slots, rows = split_words(_spaced(texts))
     folded = pc.utf8_lower(pc.utf8_upper(pc.replace_substring(vocabulary, "ß", "ss")))
@@ -92,6 +93,7 @@ def templates(texts: pa.Array) -> Iterator[Template]:
     hashes, same_text = hashes[slots], rows[1:] == rows[:-1]
     kinds[1:][among(UNIT_SIGNS)[slots[1:]] & (kinds[:-1] == NUMBER) & same_text] = UNIT
 
+    yield Template(rows, hashes, np.zeros_like(hashes))
     placeholders = mix(np.arange(1, 5, dtype=np.uint64))
     for reading in (np.where(kinds == NAME, LITERAL, kinds), kinds):
         # "1,250.50" and "Mary Ann" each fill one slot.

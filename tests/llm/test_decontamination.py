@@ -49,6 +49,14 @@ def test_new_parameters_are_caught_if_they_fill_the_slots_consistently(spark):
     assert found[0][2:5] == found[4][2:5] == (1, 7, 1.0) and found[3].coverage < 0.6
 
 
+def test_items_that_are_mostly_numbers_are_found_only_with_their_own_numbers(spark):
+    items = ["What is 17 * 23 + 5?", "Sort: 812, 77, 405, 9, 3310, 56, 280, 14, 663, 51"]
+    others = ["What is 3 * 4 + 5?", "Sort: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10"]
+    docs = corpus(spark, [f"{prose(1, 40)} {text} {prose(2, 40)}" for text in items + others])
+    found = by_id(flag_contaminated(docs, benchmark(spark, enumerate(items))))
+    assert [found[at].item_id for at in range(4)] == [0, 1, None, None]
+
+
 def test_the_filter_judges_odd_rows_by_their_own_whole_text(spark):
     clean = [(1, None), (2, ""), (None, "plain words"), (3, "plain words"), (3, "plain words"), (6, "?!")]
     dirty = [(None, ORIGINAL), (3, ORIGINAL), (4, prose(3, 200_000) + " " + ORIGINAL), (5, f"{ORIGINAL} " * 500)]
