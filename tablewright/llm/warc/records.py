@@ -13,6 +13,8 @@ MAX_HEADER_LINE = 16 << 20
 _SIZED_HEADER = "<4s6s6sII"
 _HEADER_BYTES = struct.calcsize(_SIZED_HEADER)
 _MAGIC, _SKIP_LENGTHS = b"\x1f\x8b\x08\x04", b"\x0c\x00sl\x08\x00"
+_BETWEEN_RECORDS = b"\r\n\r\n"
+_SEARCH_BYTES = 1 << 20
 _IRREGULAR_FIELDS = {"record_type": "WARC-Type", "content_type": "Content-Type", "content_length": "Content-Length"}
 
 Wanted = Callable[[dict[str, str]], bool]
@@ -35,7 +37,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
         f"{name}: " + re.sub(r"[\x00-\x1f\x7f]", lambda found: f"%{ord(found[0]):02X}", value)
         for name, value in (present | {"Content-Length": str(len(block))}).items()
     ]
-    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
+    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + _BETWEEN_RECORDS
 
 
 def gzip_member(record: bytes) -> bytes:
@@ -121,13 +123,66 @@ class _Member(io.RawIOBase):
         return 0
 
 
-def read_records(file: BinaryIO, wanted: Wanted, with_blocks: bool) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields and, if asked for, the block of each record whose fields are `wanted`.
+class _Shortened(io.RawIOBase):
+    """A file that seems to end after `size` bytes."""
+
+    def __init__(self, file: BinaryIO, size: int) -> None:
+        self._file, self._size = file, size
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, target) -> int:
+        return self._file.readinto(memoryview(target)[: max(0, self._size - self._file.tell())])
+
+
+def _starts_record(file: BinaryIO, offset: int, gzipped: bool) -> bool:
+    file.seek(offset)
+    try:
+        return "warc-type" in (_read_fields(io.BufferedReader(_Member(file), 512) if gzipped else file) or {})
+    except (DamagedArchive, zlib.error):
+        return False
+
+
+def _first_record(file: BinaryIO, start: int, stop: int) -> int:
+    """The first offset from `start` at which a record, or a gzip member with one, begins; `stop` if none is before."""
+    if start == 0:
+        return 0
+    file.seek(0)
+    gzipped = file.read(2) == _MAGIC[:2]
+    lead, sign = (b"", _MAGIC[:3]) if gzipped else (_BETWEEN_RECORDS, b"WARC/")
+    for offset in range(max(start, len(lead)), stop, _SEARCH_BYTES):
+        file.seek(offset - len(lead))
+        stretch = file.read(min(_SEARCH_BYTES, stop - offset) + len(lead + sign) - 1)
+        for found in re.finditer(re.escape(lead + sign), stretch):
+            if _starts_record(file, offset + found.start(), gzipped):
+                return offset + found.start()
+    return stop
+
+
+def read_records(
+    file: BinaryIO, wanted: Wanted, with_blocks: bool, start: int = 0, stop: int | None = None
+) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields and, if asked for, the block of each `wanted` record that begins between two offsets.
 
     Other blocks are stepped over unread in plain files and in gzip members that state their length. Any other gzip
     stream has to be inflated to find the next record, but its unwanted blocks are never held.
+
+    A range ends exactly where the reader of the next one will begin. Should that be a record which is only quoted
+    within a block, this range therefore fails as cut off, and no record is lost or invented unnoticed.
     """
-    size, start = file.seek(0, io.SEEK_END), 0
+    size = file.seek(0, io.SEEK_END)
+    stop = size if stop is None else stop
+    if (start := _first_record(file, start, stop)) == stop:
+        return
+    size = _first_record(file, stop, size)
+    file = io.BufferedReader(_Shortened(file, size))
     try:
         while start < size:
             file.seek(start)

@@ -5,7 +5,8 @@ import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -62,11 +63,24 @@ def _holds(condition: datasource.Filter, value_of: Callable[[str], object]) -> b
     return None if value is None or operand is None else _COMPARISONS[type(condition)](value, operand)
 
 
+class Section(NamedTuple):
+    """The records of an archive that begin within a range of its bytes."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 class WarcReader(datasource.DataSourceReader):
     """Packs archives into partitions, and tests a record's header before it touches the block."""
 
     def __init__(self, schema: StructType, options: dict[str, str]) -> None:
         self.schema, self.options, self.conditions = schema, options, []
+        self.ignore_damage = options.get("ignoreDamage", "false").lower() == "true"
         self.field_names = {column: field_name(column).lower() for column in schema.names}
         self.numbers = {field.name for field in schema if isinstance(field.dataType, IntegralType)}
 
@@ -80,8 +94,13 @@ class WarcReader(datasource.DataSourceReader):
             else:
                 yield condition
 
+    def _sections(self, file: fs.FileInfo) -> list[Section]:
+        # A cut in the wrong place shows as damage, so files stay whole where that would go unreported.
+        count = 1 if self.ignore_damage else max(1, file.size // int(self.options.get("splitBytes", FILE_BYTES)))
+        return [Section(file.path, *ends) for ends in pairwise(file.size * n // count for n in range(count + 1))]
+
     def partitions(self) -> list[datasource.InputPartition]:
-        """Runs of whole archives of about equal size."""
+        """Runs of about equal size, made of small archives and of sections of large ones."""
         store, root = fs.FileSystem.from_uri(self.options["path"])
         files = [store.get_file_info(root)]
         if not files[0].is_file:
@@ -90,12 +109,12 @@ class WarcReader(datasource.DataSourceReader):
         even_share = sum(file.size for file in files) / int(self.options.get("minPartitions", 1))
         room = min(int(self.options.get("maxPartitionBytes", FILE_BYTES)), even_share)
         runs, used = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if runs[-1] and used + file.size > room:
+        for section in sorted(chain.from_iterable(map(self._sections, files)), key=lambda part: (-part.size, part)):
+            if runs[-1] and used + section.size > room:
                 runs.append([])
                 used = 0
-            runs[-1].append(file.path)
-            used += file.size
+            runs[-1].append(section)
+            used += section.size
         return [datasource.InputPartition(run) for run in runs]
 
     def _value(self, column: str, path: str, fields: dict[str, str], block: bytes = b""):
@@ -108,23 +127,25 @@ class WarcReader(datasource.DataSourceReader):
             return value
         return int(value) if value.removeprefix("-").isdecimal() else None
 
-    def _rows(self, store: fs.FileSystem, path: str) -> Iterator[tuple[dict, int]]:
+    def _rows(self, store: fs.FileSystem, section: Section) -> Iterator[tuple[dict, int]]:
+        path, with_blocks = section.path, bool(_BODY_COLUMNS & set(self.schema.names))
+
         def wanted(fields: dict[str, str]) -> bool:
             return all(_holds(test, lambda column: self._value(column, path, fields)) for test in self.conditions)
 
         with io.BufferedReader(store.open_input_file(path), 1 << 16) as file:
             try:
-                for fields, block in read_records(file, wanted, bool(_BODY_COLUMNS & set(self.schema.names))):
+                for fields, block in read_records(file, wanted, with_blocks, section.start, section.stop):
                     yield {column: self._value(column, path, fields, block) for column in self.schema.names}, len(block)
             except DamagedArchive as error:
-                if self.options.get("ignoreDamage", "false").lower() != "true":
+                if not self.ignore_damage:
                     raise DamagedArchive(f"{path}: {error}") from error
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         """The wanted records of a partition, in batches of bounded size."""
         store, schema = fs.FileSystem.from_uri(self.options["path"])[0], to_arrow_schema(self.schema)
         rows, held = [], 0
-        for row, size in chain.from_iterable(self._rows(store, path) for path in partition.value):
+        for row, size in chain.from_iterable(self._rows(store, section) for section in partition.value):
             rows.append(row)
             held += size
             if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -223,7 +244,9 @@ def read_warc(
     text or an integer, and is null where that is absent. What `where` asks of those is tested before the block is
     touched, and without `block` and `payload` none is. A folder without archives gives no rows.
 
-    Options: `maxPartitionBytes`, and `ignoreDamage` to keep the records before the damage instead of failing.
+    Options: `maxPartitionBytes`; `splitBytes`, the least size of the sections that a large archive is read in; and
+    `ignoreDamage`, to read archives whole and keep the records before the damage instead of failing. An archive that
+    holds other archives as payloads may fail as damaged when it is split; raise `splitBytes` to its size.
     """
     register_warc(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}

@@ -102,6 +102,32 @@ def test_header_filters_are_pushed_down_and_files_become_partitions(spark, tmp_p
     assert records.rdd.getNumPartitions() == 4 and records.count() == 12
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_two_sections_hold_each_record_once_wherever_the_cut_falls(layout):
+    def blocks(start: int, stop: int) -> list[bytes]:
+        return [block for _, block in read_records(io.BytesIO(data), lambda fields: True, True, start, stop)]
+
+    data = LAYOUTS[layout]
+    whole = blocks(0, len(data))
+    for cut in [*range(200), len(data) // 2, *range(len(data) - 300, len(data) + 1)]:
+        assert blocks(0, cut) + blocks(cut, len(data)) == whole and len(whole) == 3
+
+
+def test_a_cut_before_a_record_that_is_only_quoted_is_noticed():
+    nested = format_record({"WARC-Type": "resource"}, LAYOUTS["plain"])
+    with pytest.raises(DamagedArchive):
+        list(read_records(io.BytesIO(nested), lambda fields: False, False, 0, 500))
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path, pack):
+    records = [format_record({"WARC-Type": "resource", "WARC-Page-ID": n}, prose(n, 50).encode()) for n in range(400)]
+    size = (tmp_path / "large").write_bytes(b"".join(map(pack, records)))
+    read = read_warc(spark, str(tmp_path / "large"), "page_id long", splitBytes=size // 6, minPartitions=6)
+    assert column(read, "page_id") == list(range(400))
+    assert read.selectExpr("spark_partition_id()").distinct().count() == 6
+
+
 def test_damage_fails_the_read_unless_it_is_to_be_ignored(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(LAYOUTS["plain"][:-20])
     assert read_warc(spark, str(tmp_path / "cut.warc"), ignoreDamage=True).count() == 2
