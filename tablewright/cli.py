@@ -42,19 +42,19 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     parser.add_argument("--result-dir", help="store the result as Parquet in <folder>/<job> instead of showing it")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """The command line, with a subcommand per job."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one of the Spark jobs.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(title="jobs", metavar="<job>", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run the job that the arguments name, and show or store its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, master, result_dir = (arguments.pop(name) for name in ("job", "master", "result_dir"))
     result = job(build_session(job.__name__, master), **arguments)
     if result_dir:
