@@ -138,3 +138,17 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+JOBS = (
+    embedding_neighbours,
+    personal_data_report,
+    language_report,
+    license_report,
+    quality_report,
+    likelihood_report,
+    duplicate_groups,
+    contamination_report,
+    page_captures,
+    token_report,
+)
