@@ -5,6 +5,7 @@ from tablewright.plans.reports import arrivals, ledgers, vehicles
 JOBS = (
     vehicles.vehicle_master_refresh,
     vehicles.domestic_report_load,
+    vehicles.vehicle_year_overview,
     vehicles.import_report_load,
     vehicles.report_column_types,
     arrivals.ingest_vehicle_sales,

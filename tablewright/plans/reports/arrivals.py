@@ -8,11 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.ranking import latest_per_key
 from tablewright.operators.reshape import union_all
 from tablewright.operators.sheets import FILE
 from tablewright.plans.reports.paths import of_kind, with_origin
-from tablewright.plans.reports.vehicles import NAMES, domestic_rows, import_rows, unknown_names
+from tablewright.plans.reports.vehicles import NAMES, current_rows, domestic_rows, import_rows, unknown_names
 from tablewright.runtime import concurrently, map_concurrently, materialize, output_folder
 from tablewright.sources.sinks import read_stored
 from tablewright.sources.tables import SCHEMAS, read_table
@@ -34,7 +33,7 @@ _LOG_SCHEMA = (
 def apply_domestic_reports(cells: DataFrame, lookups: DataFrame, out_dir: str, batch: int) -> None:
     """Let each valid domestic report replace its territory's month in the sales table, unless that is newer."""
     rows = domestic_rows(cells, lookups)
-    sales = latest_per_key(rows.where("accepted"), ["territory", "year", "month"], FILE).selectExpr(
+    sales = current_rows(rows).selectExpr(
         "territory", "year", "month", "row_no", "'Domestic' AS import_or_domestic", *NAMES, "domestic AS qty", FILE
     )
     month = ["import_or_domestic", "year", "month"]

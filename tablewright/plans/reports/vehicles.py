@@ -8,7 +8,8 @@ from tablewright.functions.numbers import plain_decimal, plain_integer
 from tablewright.functions.text import clean_text, drop_newlines, drop_spaces, empty_to_null, halve_spaces, strip
 from tablewright.operators.dictionaries import build_dictionary, canonicalize, override_by_membership, unknown_keys
 from tablewright.operators.joins import mark_members
-from tablewright.operators.reshape import split_by_entity
+from tablewright.operators.ranking import latest_per_key
+from tablewright.operators.reshape import split_by_entity, transpose_keyed
 from tablewright.operators.sheets import FILE, drop_subtotals, fill_merged, filled_cells, sheet_region, sheet_rows
 from tablewright.plans.reports.paths import of_kind, with_origin
 from tablewright.runtime import concurrently, materialize, output_folder
@@ -34,6 +35,7 @@ SUB_BRAND = "Velmora"
 
 COUNTS = ("production", "domestic", "export")
 NAMES = ("company", "brand", "model")
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
 def clean_master(master: DataFrame) -> DataFrame:
@@ -109,6 +111,11 @@ def import_rows(cells: DataFrame, lookups: DataFrame) -> DataFrame:
     return _with_verdict(rows, binding)
 
 
+def current_rows(rows: DataFrame) -> DataFrame:
+    """Of `domestic_rows`, those of the last accepted report of each territory and month."""
+    return latest_per_key(rows.where("accepted"), ["territory", "year", "month"], FILE)
+
+
 def unknown_names(rows: DataFrame) -> DataFrame:
     """Each file's unknown names with their `field` and number of rows."""
     return rows.select(FILE, F.inline("unknown")).groupBy(FILE, "field", "name").agg(F.count("*").alias("n_rows"))
@@ -134,6 +141,18 @@ def domestic_report_load(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows.drop("unknown")
 
 
+def year_overview(rows: DataFrame) -> DataFrame:
+    """Sum `domestic_rows` over the territories: a row per year, brand and `measure`, and a column per month."""
+    month = F.try_element_at(F.lit(list(MONTHS)), F.nullifzero("month")).alias("month")
+    totals = current_rows(rows).groupBy("year", "brand", month).agg(*[F.sum(count).alias(count) for count in COUNTS])
+    return transpose_keyed(totals, "month", MONTHS, ["year", "brand"], "measure")
+
+
+def vehicle_year_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's production, domestic sales and exports with the months side by side; unreported ones are null."""
+    return year_overview(domestic_rows(*read_tables(spark, data_dir, "report_cells", "lookups")))
+
+
 def import_report_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all registration reports as one row per model and month.
 

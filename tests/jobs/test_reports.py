@@ -3,9 +3,10 @@
 import pytest
 
 from tablewright.plans.reports import JOBS
-from tablewright.plans.reports.vehicles import vehicle_master_refresh
+from tablewright.plans.reports.vehicles import vehicle_master_refresh, year_overview
+from tablewright.runtime import local_table
 from tablewright.sources.tables import table_path
-from tests.support import assert_matches_definition, defined_in_sql, mae, run_sql, same_rows
+from tests.support import assert_matches_definition, assert_rows, defined_in_sql, mae, run_sql, same_rows
 
 
 @pytest.mark.parametrize("name", defined_in_sql(JOBS))
@@ -21,6 +22,21 @@ def test_each_file_is_either_stored_or_quarantined(runs, kind):
     assert set(run.table(f"quarantine/{kind}_reports").file_path) == set(rows[~rows.accepted].file_path) != set()
 
 
+def test_the_year_overview_sums_the_last_accepted_report_of_each_territory(spark):
+    reports = [
+        ("north/1/a", "north", 1, 900, 900, 900, True),
+        ("north/1/b", "north", 1, 10, 6, 4, True),
+        ("north/1/c", "north", 1, 800, 800, 800, False),
+        ("south/1/a", "south", 1, 5, 5, 0, True),
+        ("south/3/a", "south", 3, 7, 1, 2, True),
+    ]
+    counts = "production long, domestic long, export long"
+    schema = f"file_path string, territory string, month int, {counts}, accepted boolean"
+    rows = local_table(spark, reports, schema).selectExpr("*", "2022 AS year", "'Acme' AS brand")
+    first_quarter = [("production", 15, None, 7), ("domestic", 11, None, 1), ("export", 4, None, 2)]
+    assert_rows(year_overview(rows), [(2022, "Acme", *row, *[None] * 9) for row in first_quarter])
+
+
 def test_models_missing_from_the_master_are_stored(runs):
     run = runs["import_report_load"]
     assert set(run.table("models_missing_from_master").model) == set(run.frame.query("not known_model").model) != set()
