@@ -83,7 +83,7 @@ blessing; blessing legal; in place of a legal notice here is a blessing
 sleepycat; accompanied db; must be accompanied by information on how to obtain complete source code for the db
 commons-clause; sell grant; the license does not grant to you the right to sell the software
 elastic-2.0; hosted managed; you may not provide the software to third parties as a hosted or managed service
-busl-1.1; production licensor; create derivative works redistribute and make non production use of the licensed work
+busl-1.1; production redistribute; create derivative works redistribute and make non production use of the licensed work
 vim; vim unmodified; there are no restrictions on distributing unmodified copies of vim
 unicode; unicode files; any person obtaining a copy of the unicode data files
 proprietary; unauthorized prohibited; unauthorized copying of this \S+ (?:via any medium )?is strictly prohibited
