@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tablewright.runtime import before_fan_out, materialize
+from tablewright.runtime import before_fan_out, materialize_table
 
 
 def slice_count(share: Column) -> Column:
@@ -23,7 +23,7 @@ def tile_counts(probes: DataFrame, targets: DataFrame, key: str, share: Column)
         targets.select(key, F.lit(0.0), share)
     )
     counts = [slice_count(F.col(side)).alias(f"{side}_slices") for side in ("probe", "target")]
-    return materialize(sides.groupBy(key).agg(*counts).where("probe_slices > 0 AND target_slices > 0"))
+    return materialize_table(sides.groupBy(key).agg(*counts).where("probe_slices > 0 AND target_slices > 0"))
 
 
 def cogroup_tiles(
