@@ -167,7 +167,7 @@ def _loners(members: DataFrame, counts: DataFrame, rule: Similarity) -> DataFram
         return table_of(own_schema, [parcels["hub"][0].as_py()] * len(owners), owners, own)
 
     crowd = members.join(counts, "hub").withColumn("slice", slice_of("doc_id", "target_slices"))
-    parcels = crowd.groupBy("hub", "slice").applyInArrow(deal, parcel_ddl)
+    parcels = before_fan_out(crowd, "hub", "slice").groupBy("hub", "slice").applyInArrow(deal, parcel_ddl)
     own = parcels.groupBy("hub", "shard").applyInArrow(count_own, own_ddl)
     tallies = own.unionByName(crowd.select("hub", "doc_id", "n_shingles"), allowMissingColumns=True)
     hopeless = 100 * (F.sum("n_shingles") - F.sum("own")) < rule.percent * F.min("n_shingles")
