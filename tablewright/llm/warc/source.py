@@ -226,6 +226,8 @@ class WarcDataSource(datasource.DataSource):
 def register_warc(spark: SparkSession) -> None:
     """Make `format("warc")` known to the session, and let Python sources take over filters."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the active session, and a thread that did not start the session has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

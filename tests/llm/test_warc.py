@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import io
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
@@ -128,6 +129,15 @@ def test_one_large_archive_is_read_by_many_tasks(spark, tmp_path, pack):
     assert read.selectExpr("spark_partition_id()").distinct().count() == 6
 
 
+def test_archives_are_written_and_read_from_any_thread(spark, tmp_path):
+    def round_trip() -> int:
+        archive_pages(pages(spark, [(1, "u", "text")]), str(tmp_path))
+        return list_captures(spark, str(tmp_path)).count()
+
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(round_trip).result() == 1
+
+
 def test_damage_fails_the_read_unless_it_is_to_be_ignored(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(LAYOUTS["plain"][:-20])
     assert read_warc(spark, str(tmp_path / "cut.warc"), ignoreDamage=True).count() == 2
