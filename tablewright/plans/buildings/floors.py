@@ -15,7 +15,7 @@ from tablewright.operators.ranking import last_per_key
 from tablewright.operators.repair import repair_readings
 from tablewright.operators.reshape import select_columns, split_by_entity
 from tablewright.operators.series import Series, flag_steps, split_long_series
-from tablewright.runtime import concurrently, materialize, output_folder
+from tablewright.runtime import concurrently, materialize, output_folder, shuffle_tasks
 from tablewright.sources.files import exists
 from tablewright.sources.sinks import write_table
 from tablewright.sources.tables import read_table
@@ -28,6 +28,7 @@ READING_MINUTES = 15
 MAX_STEP_DEGREES = 3.0
 WINTER_MONTHS = (11, 12, 1, 2, 3)
 MIN_HEATED_MINUTES = 60
+READINGS_PER_TASK = 150_000
 
 FLOOR = ["building_id", "floor"]
 FLOOR_DAY = [*FLOOR, "day"]
@@ -63,12 +64,20 @@ def by_floor(
     return split_by_entity(wide, "floor", floors, shared)
 
 
+def _in_bounded_tasks(exports: DataFrame) -> DataFrame:
+    """Deal whole buildings to as many tasks as the readings need, since a task holds its share in several sorts."""
+    tasks = -(-exports.count() // READINGS_PER_TASK)
+    return exports.repartition(max(tasks, shuffle_tasks(exports.sparkSession)), "building_id") if tasks > 1 else exports
+
+
 def repair_floors(exports: DataFrame, air_handlers: Mapping[str, str] = AIR_HANDLERS) -> Floors:
     """Repair outdoor spikes and room temperature dropouts, then give each floor its own rows.
 
     The repair runs on the wide rows, so the shared outdoor series is sorted and repaired once for all floors.
     """
     wide, series = split_long_series(current_readings(exports), ["building_id"], ["ts"], sized_by=exports)
+    if series.span is None:
+        wide = current_readings(_in_bounded_tasks(exports.where("ts IS NOT NULL")))
     rooms = [f"{handler}_return_temp" for handler in air_handlers]
     wide = repair_readings(wide, series, MAX_STEP_DEGREES, spikes=["outdoor_temp"], dropouts=rooms)
     shared = [*series.piece, "ts", "outdoor_temp", "outdoor_temp_faulty"]
