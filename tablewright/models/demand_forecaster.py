@@ -22,7 +22,7 @@ from tablewright.models.encoding import one_hot
 from tablewright.models.linear import LinearModel, fit_ridge
 from tablewright.operators.calendars import flag_holidays, resample
 from tablewright.operators.joins import attach
-from tablewright.operators.quantiles import quantiles_of_counts, value_counts
+from tablewright.operators.quantiles import quantiles_of_counts
 from tablewright.runtime import before_fan_out, concurrently, local_table, materialize, materialize_table
 from tablewright.sources.sinks import write_table
 
@@ -74,6 +74,24 @@ def _scale(cell: Cell, other: Cell) -> float:
     return 2 ** ((cell[0] - other[0]) / BANDS_PER_DOUBLING)
 
 
+def _with_rates(sums: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the `rate`: what was `sold` per unit of the traffic before the step `start`."""
+    seen = attach(sums, calendar.selectExpr("step AS start", "seen"), ["start"])
+    return seen.selectExpr("item_id", "start", "last", "try_divide(sold, seen) AS rate")
+
+
+def _steps_ahead(rates: DataFrame) -> DataFrame:
+    return rates.selectExpr("*", "explode(sequence(start, last)) AS step")
+
+
+def _with_cells(ahead: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the `band` that the `rate` gives at the `step`, and the range of its `lead` from `start`."""
+    band = F.round(F.log2(F.col("rate") * F.col("traffic")) * BANDS_PER_DOUBLING)
+    band = F.least(F.greatest(band, F.lit(BANDS[0])), F.lit(BANDS[-1])).cast("int")
+    lead = F.length(F.bin(F.col("step") - F.col("start") + 1)) - 1
+    return attach(ahead, calendar, ["step"]).withColumns({"band": band, "lead": lead})
+
+
 @dataclass(frozen=True)
 class DemandForecaster:
     """The traffic model and the demand quantiles per band and range of lead times, for periods from `origin` on."""
@@ -111,7 +129,7 @@ class DemandForecaster:
         first = ((F.floor(self._step() / stride) + 1) * stride).alias("first")
         sums = history.where("demand != 0").groupBy("item_id", first).agg(self._faded_sum("demand").alias("sold"))
         sums = sums.withColumns({"sold": F.sum("sold").over(ordered), "next": F.lead("first", 1, 0).over(ordered)})
-        starts = before_fan_out(sums.where("first < 0")).selectExpr(
+        starts = before_fan_out(sums.where("first < 0"), "item_id").selectExpr(
             "item_id", "sold", f"explode(sequence(first, next - {stride}, {stride})) AS start"
         )
         return starts.selectExpr("*", f"least(start + {horizon}, 0) - 1 AS last")
@@ -123,14 +141,23 @@ class DemandForecaster:
         """
         calendar = self._calendar(history, holidays, horizon)
         sums = (self._sold_before_earlier_origins if replay else self._sold_before_origin)(history, horizon)
-        ahead = attach(sums, calendar.selectExpr("step AS start", "seen"), ["start"]).selectExpr(
-            "item_id", "start", "try_divide(sold, seen) AS rate", "explode(sequence(start, last)) AS step"
-        )
-        ahead = attach(ahead, calendar, ["step"])
-        band = F.round(F.log2(F.col("rate") * F.col("traffic")) * BANDS_PER_DOUBLING)
-        band = F.least(F.greatest(band, F.lit(BANDS[0])), F.lit(BANDS[-1])).cast("int")
-        lead = F.length(F.bin(F.col("step") - F.col("start") + 1)) - 1
-        return ahead.select("item_id", "period_start", band.alias("band"), lead.alias("lead"))
+        ahead = _with_cells(_steps_ahead(_with_rates(sums, calendar)), calendar)
+        return ahead.select("item_id", "period_start", "band", "lead")
+
+    def outcome_counts(self, history: DataFrame, holidays: DataFrame, horizon: int) -> DataFrame:
+        """How often, as `n`, each `demand` followed a replayed expectation of each `band` and `lead`.
+
+        All replayed periods are counted as empty where they arise, so they are never shuffled. Each of the few with
+        a sale then moves its count from 0 to its demand.
+        """
+        calendar = self._calendar(history, holidays, horizon)
+        rates = _with_rates(self._sold_before_earlier_origins(history, horizon), calendar)
+        sales = history.where("demand != 0").join(calendar, "period_start").select("item_id", "step", "demand")
+        sold = rates.join(sales, "item_id").where("step BETWEEN start AND last")
+        moves = "inline(array(struct(demand, 1L AS n), struct(0 AS demand, -1L AS n)))"
+        empty = _steps_ahead(rates).selectExpr("rate", "start", "step", "0 AS demand", "1L AS n")
+        outcomes = _with_cells(empty.union(sold.selectExpr("rate", "start", "step", moves)), calendar)
+        return outcomes.groupBy("band", "lead", "demand").agg(F.sum("n").alias("n")).where("n > 0")
 
     def forecast(self, history: DataFrame, holidays: DataFrame, horizon: int) -> DataFrame:
         """`p10`, `p50` and `p90` for every item of the history and the `horizon` periods from the origin on."""
@@ -175,9 +202,7 @@ def fit_demand_forecaster(
     history: DataFrame, holidays: DataFrame, traffic: LinearModel, freq: str, origin: dt.date, horizon: int
 ) -> DemandForecaster:
     """Calibrate the quantiles up to `horizon` on a daily (`D`) or monthly (`M`) history that ends before `origin`."""
-    expected = DemandForecaster(freq, origin, traffic, {}).expectations(history, holidays, horizon, replay=True)
-    outcomes = expected.join(history, ["item_id", "period_start"], "left").fillna(0, ["demand"])
-    counts = materialize(value_counts(outcomes, ["band", "lead", "demand"]))
+    counts = materialize(DemandForecaster(freq, origin, traffic, {}).outcome_counts(history, holidays, horizon))
     sizes = {(band, lead): n for band, lead, n in counts.groupBy("band", "lead").sum("n").collect()}
     pools = local_table(history.sparkSession, _pools(sizes), "cell array<int>, band int, lead int, scale double")
     pooled = attach(counts, pools, ["band", "lead"]).groupBy("cell", F.expr("demand * scale AS demand"))
