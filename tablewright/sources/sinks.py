@@ -64,10 +64,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), few_
     return read_stored(df.sparkSession, path, df.schema)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Export headered UTF-8 CSV, which `read_csv` reads back without loss."""
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
+    """Export headered UTF-8 CSV, which `read_csv` reads back without loss, also under a `compression` like gzip."""
     times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    _writer(df, path, partition_by).options(**CSV_DIALECT, timestampNTZFormat=times).csv(path)
+    _writer(df, path, partition_by).options(**CSV_DIALECT, timestampNTZFormat=times).csv(path, compression=compression)
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
