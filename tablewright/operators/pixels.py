@@ -4,6 +4,7 @@ An image is `width`, `height`, `channels` and `pixels`: values from 0 to 255, ro
 pixel's channels together. All functions but `is_readable` expect readable images.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -18,6 +19,7 @@ from tablewright.operators.reshape import with_computed
 
 IMAGE = ["width", "height", "channels", "pixels"]
 WHITE = 255
+VALUES_PER_RESIZE = 250_000
 
 
 def is_readable() -> Column:
@@ -118,22 +120,31 @@ def _area_shares(length: int, parts: int) -> np.ndarray:
     return np.maximum(overlap, 0) * parts / length
 
 
+def _area_means(width: pa.Array, height: pa.Array, channels: pa.Array, pixels: pa.Array, size: int) -> np.ndarray:
+    """Resize a batch a few images at a time, because the products widen every value to a double."""
+    by_shape = defaultdict(list)
+    for row, shape in enumerate(zip(height.to_pylist(), width.to_pylist(), channels.to_pylist())):
+        by_shape[shape].append(row)
+    small = np.empty((len(pixels), size, size, 3))
+    for shape, alike in by_shape.items():
+        down, across = _area_shares(shape[0], size), _area_shares(shape[1], size).T
+        at_once = max(VALUES_PER_RESIZE // math.prod(shape), 1)
+        for start in range(0, len(alike), at_once):
+            rows = alike[start : start + at_once]
+            planes = pixels.take(rows).flatten().to_numpy().reshape(-1, *shape).transpose(0, 3, 1, 2)
+            small[rows] = (down @ planes @ across).transpose(0, 2, 3, 1)
+    return small
+
+
 def downsample_pixels(size: int, means: Sequence[float], deviations: Sequence[float]) -> Column:
     """The image as `size` x `size` RGB area means from 0 to 1, standardised per channel; grey fills all three.
 
-    The resize is two matrix products, which numpy does for all equally shaped images of a batch at once.
+    The resize is two matrix products, which numpy does for several equally shaped images at once.
     """
 
     @F.arrow_udf("array<double>")
     def resize(width: pa.Array, height: pa.Array, channels: pa.Array, pixels: pa.Array) -> pa.Array:
-        by_shape = defaultdict(list)
-        for row, shape in enumerate(zip(height.to_pylist(), width.to_pylist(), channels.to_pylist())):
-            by_shape[shape].append(row)
-        small = np.empty((len(pixels), size, size, 3))
-        for shape, rows in by_shape.items():
-            planes = pixels.take(rows).flatten().to_numpy().reshape(-1, *shape).transpose(0, 3, 1, 2)
-            small[rows] = (_area_shares(shape[0], size) @ planes @ _area_shares(shape[1], size).T).transpose(0, 2, 3, 1)
-        values = ((small / WHITE - means) / deviations).ravel()
+        values = ((_area_means(width, height, channels, pixels, size) / WHITE - means) / deviations).ravel()
         return pa.ListArray.from_arrays(np.arange(len(pixels) + 1, dtype=np.int32) * size * size * 3, values)
 
     return resize(*IMAGE)
