@@ -13,7 +13,7 @@ from tablewright.operators.series import Series, flag_steps
 from tablewright.operators.splits import TEST, TRAIN, split_where
 from tablewright.plans.buildings.floors import FLOOR, FLOOR_DAY, READING_MINUTES, heated_days, load_floors
 from tablewright.plans.buildings.warmups import EPISODE, measure_warmups
-from tablewright.runtime import materialize, output_folder
+from tablewright.runtime import in_sized_tasks, materialize, output_folder
 from tablewright.sources.sinks import write_table
 from tablewright.sources.versions import latest_path, publishing
 
@@ -21,6 +21,7 @@ READINGS_PER_DAY = 24 * 60 // READING_MINUTES
 LOOK_BACK_DAYS = 7
 FIRST_TEST_DAY = dt.date(2022, 4, 1)
 RAMP_START_HOUR = 5
+POINTS_PER_TASK = 400_000
 
 
 def day_samples(
@@ -89,8 +90,8 @@ def estimate_warmups(warmups: DataFrame, curves: DataFrame) -> DataFrame:
     curve's first rise from 05:00 on. Warm-ups without a curve are left out.
     """
     points = curves.select(*FLOOR, F.to_date("ts").alias("episode_date"), "ts", "predicted")
-    points = flag_steps(points, Series(EPISODE, ["ts"]), "predicted", "rising")
-    ramp = first_run(points, EPISODE, "ts", (F.col("rising") == 1) & (F.hour("ts") >= RAMP_START_HOUR), READING_MINUTES)
+    steps = flag_steps(in_sized_tasks(points, EPISODE, POINTS_PER_TASK), Series(EPISODE, ["ts"]), "predicted", "rising")
+    ramp = first_run(steps, EPISODE, "ts", (F.col("rising") == 1) & (F.hour("ts") >= RAMP_START_HOUR), READING_MINUTES)
     point = F.struct(minute_of_day("ts").alias("time"), F.col("predicted").alias("value"))
     ramps = ramp.groupBy(*EPISODE).agg(F.sort_array(F.collect_list(point)).alias("ramp"))
 
@@ -144,8 +145,10 @@ def _learned_curves(heated: DataFrame, out: str, first_test_day: dt.date) -> Dat
 
 
 def _load_heated(spark: SparkSession, data_dir: str) -> DataFrame:
-    heated = heated_days(load_floors(spark, data_dir).with_rising())
-    return materialize(heated.select(*FLOOR_DAY, "ts", "return_temp", "fan_minutes", "rising"))
+    """The readings of heated days in tasks of whole floors, or of whole days where a floor is too long for one."""
+    floors = load_floors(spark, data_dir)
+    heated = heated_days(floors.with_rising()).select(*FLOOR_DAY, "ts", "return_temp", "fan_minutes", "rising")
+    return in_sized_tasks(materialize(heated), FLOOR_DAY if floors.series.span else FLOOR, POINTS_PER_TASK)
 
 
 def _with_stored_errors(estimates: DataFrame, path: str) -> DataFrame:
