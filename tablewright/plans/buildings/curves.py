@@ -177,7 +177,8 @@ def heating_time_from_forecast(
     out, heated = output_folder(spark, out_dir), _load_heated(spark, data_dir)
     points = _learned_curves(heated, out, first_test_day)
     curve = F.when(F.count("predicted") > 0, F.sort_array(F.collect_list(F.struct("step", "predicted")))["predicted"])
-    curves = points.groupBy(*FLOOR, F.to_date("ts").alias("episode_date")).agg(curve.alias("curve"))
+    days = in_sized_tasks(points.withColumn("episode_date", F.to_date("ts")), EPISODE, POINTS_PER_TASK)
+    curves = days.groupBy(*EPISODE).agg(curve.alias("curve"))
     rounded = points.withColumn("predicted", _in_hundredths(F.col("predicted")))
     estimates = estimate_warmups(measure_warmups(heated).join(curves, EPISODE), rounded)
     return _with_stored_errors(estimates, f"{out}/forecast_warmup_errors")

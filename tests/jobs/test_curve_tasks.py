@@ -41,3 +41,8 @@ def _sized_shuffles(spark, monkeypatch, job, readings_dir) -> list[str]:
 def test_more_readings_and_curve_points_get_more_tasks(spark, monkeypatch, readings_dir):
     shuffles = _sized_shuffles(spark, monkeypatch, curves.heating_time_to_target, readings_dir)
     assert {"episode_date" in keys for keys in shuffles} == {False, True}
+
+
+def test_learned_curves_are_collected_and_searched_in_sized_tasks(spark, monkeypatch, readings_dir):
+    shuffles = _sized_shuffles(spark, monkeypatch, curves.heating_time_from_forecast, readings_dir)
+    assert sum("episode_date" in keys for keys in shuffles) >= 2
