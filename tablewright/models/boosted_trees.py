@@ -8,10 +8,13 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.models.joint_boosting import fit_jointly
 from tablewright.models.training_rows import feature_array, single_examples
 from tablewright.runtime import local_table, map_concurrently, materialize
 from tablewright.sources.sinks import write_table
 
+JOINT_FIT_ROWS = 100_000
+
 _DESCRIPTION = "features array<string>, targets array<string>, fitted array<string>"
 
 
@@ -73,34 +76,41 @@ def fit_boosted_trees(
     """Fit the targets side by side, each twice.
 
     The first fit leaves out the rows that `validates` marks, and stops when their error no longer improves. The second
-    grows as many trees on all rows. If all rows or none are marked, they serve for both.
+    grows as many trees on all rows. If all rows or none are marked, they serve for both. Above `JOINT_FIT_ROWS`, all
+    these fits share their passes over the rows.
     """
     others = {name: F.col(name) for name in targets} | {"validates": validates}
     examples = single_examples(df, feature_array(features), **others)
     if examples is None:
         return BoostedTrees(features, targets, {})
     examples = trial = materialize(examples.withColumnRenamed("features", "_features"))
-    sides, *spreads = examples.agg(F.count_distinct("validates"), *map(F.stddev_pop, targets)).first()
-    if sides < 2:
+    both_sides = F.min("validates") != F.max("validates")
+    rows, holds_out, *spreads = examples.agg(F.count("*"), both_sides, *map(F.stddev_pop, targets)).first()
+    spreads = {target: spread or 1 for target, spread in zip(targets, spreads)}
+    if not holds_out:
         trial = examples.withColumn("validates", F.explode(F.lit([False, True])))
 
-    def fit(entry: tuple[str, float]) -> GBTRegressionModel:
-        target, spread = entry
-        estimator = GBTRegressor(
+    def estimator(**options: str | int) -> GBTRegressor:
+        return GBTRegressor(
             featuresCol="_features",
-            labelCol=target,
-            predictionCol=f"{target}_estimate",
             maxDepth=settings.depth,
             stepSize=settings.rate,
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.bins,
             validationTol=settings.min_gain,
             seed=settings.seed,
+            **options,
         )
-        # MLlib's tolerance turns absolute for small errors, so the trial sees the target in standard deviations.
-        stopping = estimator.copy().setMaxIter(settings.max_trees).setValidationIndicatorCol("validates")
-        trees = stopping.fit(trial.withColumn(target, F.col(target) / (spread or 1))).getNumTrees
-        return estimator.setMaxIter(trees).fit(examples)
 
-    models = map_concurrently(df.sparkSession, fit, zip(targets, spreads))
-    return BoostedTrees(features, targets, dict(zip(targets, models)))
+    def fit(target: str) -> GBTRegressionModel:
+        # MLlib's tolerance turns absolute for small errors, so the trial sees the target in standard deviations.
+        stopping = estimator(labelCol=target, maxIter=settings.max_trees, validationIndicatorCol="validates")
+        trees = stopping.fit(trial.withColumn(target, F.col(target) / spreads[target])).getNumTrees
+        return estimator(labelCol=target, maxIter=trees).fit(examples)
+
+    if rows > JOINT_FIT_ROWS:
+        models = fit_jointly(examples, spreads, estimator(maxIter=settings.max_trees), holds_out)
+    else:
+        models = map_concurrently(df.sparkSession, fit, targets)
+    models = {target: model.setPredictionCol(f"{target}_estimate") for target, model in zip(targets, models)}
+    return BoostedTrees(features, targets, models)
