@@ -218,6 +218,7 @@ def _boost(blocks: RDD, targets: list[str], starts: Mapping, estimator: GBTRegre
             sums = _summed(blocks, dict.fromkeys(fits, {1: {}}), {(fit, 1) for fit in fits})
             if earlier:
                 earlier.unpersist()
+                earlier = None
             for target in [target for stage, target in trees if stage == "final"]:
                 error = np.divide(*sums[("trial", target), "error"])
                 if lowest[target] - error < estimator.getValidationTol() * max(error, 0.01) or error == lowest[target]:

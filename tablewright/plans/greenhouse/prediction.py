@@ -25,7 +25,7 @@ from tablewright.plans.greenhouse.climate import (
     load_split_series,
 )
 from tablewright.plans.greenhouse.messages import MINUTE, READING, load_series
-from tablewright.runtime import concurrently, local_table, materialize, output_folder
+from tablewright.runtime import concurrently, local_table, materialize, on_wide_rows, output_folder
 from tablewright.sources.sinks import write_table
 from tablewright.sources.versions import latest_version, publishing, version_path
 
@@ -114,6 +114,7 @@ def fit_climate_model(experiment: Experiment, horizon: int, boosting: BoostSetti
     return ClimateModel(experiment.preparation, linear, trees, horizon)
 
 
+@on_wide_rows
 def telemetry_multi_target_model(
     spark: SparkSession,
     data_dir: str,
@@ -169,6 +170,7 @@ def telemetry_batch_scoring(
     return score_readings(spark, data_dir, f"{out}/climate_model", out)
 
 
+@on_wide_rows
 def telemetry_feature_importance(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON, boosting: BoostSettings = BoostSettings()
 ) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import gc
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import Any
 from urllib.parse import urlparse
 
@@ -17,6 +20,10 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 MAX_CONCURRENT_ROWS = 45_000_000
+METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+MAX_COMPILED_METHOD_BYTES = 8_000
+
+_wide_jobs, _wide_jobs_lock = Counter(), threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,6 +76,32 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_wide_rows(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job that computes dozens of columns at once, so that its generated code stays fit to be compiled.
+
+    Spark fuses a stage into one method, and the JVM only interprets a method above `MAX_COMPILED_METHOD_BYTES`. While
+    such jobs run, the session leaves those stages unfused, unless it has a limit of its own.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **options: Any) -> DataFrame:
+        with _wide_jobs_lock:
+            if limits := _wide_jobs[spark] or spark.conf.get(METHOD_SIZE_SETTING, None) is None:
+                spark.conf.set(METHOD_SIZE_SETTING, MAX_COMPILED_METHOD_BYTES)
+                _wide_jobs[spark] += 1
+        try:
+            return job(spark, *args, **options)
+        finally:
+            if limits:
+                with _wide_jobs_lock:
+                    _wide_jobs[spark] -= 1
+                    if not _wide_jobs[spark]:
+                        del _wide_jobs[spark]
+                        spark.conf.unset(METHOD_SIZE_SETTING)
+
+    return run
+
+
 def before_fan_out(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all shuffle tasks, evenly or by key, ahead of a step that multiplies them.
 
