@@ -143,6 +143,7 @@ def telemetry_multi_target_model(
     return scored.select(*READING, "target", "actual", "predicted")
 
 
+@on_wide_rows
 def score_readings(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the climate from every complete reading with the newest finished model; fails if there is none.
 
