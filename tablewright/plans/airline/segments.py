@@ -87,9 +87,10 @@ def fare_flight_holdout(
 
     Whole flight numbers are held out, so no ticket of a test flight is among the training rows.
     """
-    rows = materialize(load_candidates(spark, data_dir).select("flight_number", "startseg", TARGET, *ALL_FEATURES))
+    tickets = load_candidates(spark, data_dir)
+    rows = materialize_table(tickets.select("flight_number", "startseg", TARGET, *ALL_FEATURES))
     held_out = split_random(rows.select("flight_number").distinct(), 1 - held_out_share, forest.seed).where(TEST)
-    rows = split_by_group(rows, ["flight_number"], held_out)
+    rows = split_by_group(rows, ["flight_number"], materialize_table(held_out))
     model = fit_forest(rows.where(TRAIN), ALL_FEATURES, TARGET, forest)
     errors = regression_metrics(model.predict(rows, "predicted"), TARGET, "predicted", ["startseg", "split"])
     return errors.select("startseg", "split", "n_rows", "rmse", "mae", "r2")
