@@ -39,10 +39,11 @@ def _forecast_series(
             fit_demand_forecaster(history, holidays, traffic, freq, forecast_start, HORIZONS[freq]).save(spark, folder)
         quantiles = materialize(DemandForecaster.load(spark, folder).forecast(history, holidays, HORIZONS[freq]))
         write_csv(quantiles.withColumnRenamed("period_start", "date"), f"{out}/demand_forecast/{FREQUENCIES[freq]}")
-        actual = F.when(F.col("period_start") < orders_end, F.zeroifnull("demand"))
-        return quantiles.join(series[freq].where(~is_history), ["item_id", "period_start"], "left").select(
-            F.lit(freq).alias("freq"), "item_id", "period_start", actual.alias("actual"), *QUANTILES
-        )
+        # Most periods lie beyond the last orders. They have no actual, and need not be shuffled to find none.
+        is_known = F.col("period_start") < orders_end
+        known = quantiles.where(is_known).join(series[freq].where(~is_history), ["item_id", "period_start"], "left")
+        rows = union_all(known.withColumn("actual", F.zeroifnull("demand")), quantiles.where(~is_known))
+        return rows.select(F.lit(freq).alias("freq"), "item_id", "period_start", "actual", *QUANTILES)
 
     return union_all(*map_concurrently(spark, forecast, FREQUENCIES))
 

@@ -28,9 +28,9 @@ def daily_demand(orders: DataFrame) -> DataFrame:
 
 
 def demand_series(orders: DataFrame) -> dict[str, DataFrame]:
-    """The demand by frequency. The months are added up from the days, so the orders are read once."""
+    """The demand by frequency. The months are added up from the days, so each is summed only once."""
     daily = materialize(daily_demand(orders))
-    return {"D": daily, "M": resample(daily, ["item_id"], "period_start", "M", demand=F.sum("demand"))}
+    return {"D": daily, "M": materialize(resample(daily, ["item_id"], "period_start", "M", demand=F.sum("demand")))}
 
 
 def demand_series_export(
