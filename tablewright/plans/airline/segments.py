@@ -130,7 +130,8 @@ def publish_cluster_models(
     """Fit the projection, the centres and a forest per cluster, and return the version folder holding them."""
     spark = training.sparkSession
     projection = fit_projection(training, CORE_FEATURES)
-    points = training.withColumns(projection.scores(len(PLANE)))
+    # Stored, or else the filter for a cluster would compute the projection again in every term of every distance.
+    points = materialize_table(training.select(TARGET, *named(projection.scores(len(PLANE)))))
     centres = fit_centres(points, PLANE, [k]).get(k, [])
     with publishing(spark, model_dir) as folder:
 
@@ -153,7 +154,7 @@ def predict_by_cluster(rows: DataFrame, folder: str) -> DataFrame:
     """Add `pc1`, `pc2`, `cluster` and `predicted_fare` from what `publish_cluster_models` saved."""
     spark = rows.sparkSession
     centres = load_centres(spark, f"{folder}/centres")
-    points = rows.withColumns(Projection.load(spark, f"{folder}/projection").scores(len(PLANE)))
+    points = materialize_table(rows.withColumns(Projection.load(spark, f"{folder}/projection").scores(len(PLANE))))
     points = points.withColumn("cluster", F.zeroifnull(nearest_centre(PLANE, centres)))
 
     def predict(cluster: int) -> DataFrame:
