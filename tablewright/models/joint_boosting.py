@@ -60,7 +60,7 @@ def _cuts(sample: np.ndarray, expected_rows: float, bins: int) -> np.ndarray:
 
 
 def _thresholds(features: DataFrame, bins: int, seed: int) -> list[np.ndarray]:
-    """Each feature's candidate thresholds, from the sample of about `THRESHOLD_ROWS` that MLlib takes with this seed."""
+    """Each feature's thresholds, from the sample of about `THRESHOLD_ROWS` that MLlib takes with this seed."""
     spark, rows = features.sparkSession, features.count()
     share = min(max(bins * bins, THRESHOLD_ROWS) / rows, 1.0)
     # Python's samplers would draw other rows, and a model would change with the way that it was fitted.

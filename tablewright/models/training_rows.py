@@ -68,8 +68,8 @@ def single_examples(df: DataFrame, features: Column, deep_trees: bool = False, *
     over the tasks and unpacked there.
 
     `deep_trees` on many rows have a mass of nodes, and every task fills and shuffles a histogram for each. So they get
-    fewer tasks, in which like rows follow each other and find their histograms still in the processor's cache. These rows
-    are stored, because MLlib reads its input several times and would have them sorted anew for each.
+    fewer tasks, in which like rows follow each other and find their histograms still in the processor's cache. These
+    rows are stored, because MLlib reads its input several times and would have them sorted anew for each.
     """
     distinct = _counted(df, {"features": features, **others})
     rows = distinct.agg(F.sum("weight")).first()[0]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.logic import quoted
 from tablewright.functions.numbers import stable_uniform
-from tablewright.operators.joins import attach, mark_members
+from tablewright.operators.joins import attach, distinct_keys
 from tablewright.operators.series import Series, number_rows, split_long_series
+from tablewright.runtime import materialize_table
 
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
@@ -50,4 +51,5 @@ def split_by_time(df: DataFrame, ts: str, train_share: float, by: Sequence[str]
 
 def split_by_group(df: DataFrame, keys: Sequence[str], held_out: DataFrame) -> DataFrame:
     """The whole groups that `held_out` lists test, such as flights that a model must never have seen."""
-    return split_where(mark_members(df, held_out, keys, "_held_out"), ~F.col("_held_out")).drop("_held_out")
+    listed = materialize_table(distinct_keys(held_out, keys).withColumn("_held_out", F.lit(True)))
+    return split_where(attach(df, listed, keys, "left"), F.isnull("_held_out")).drop("_held_out")
